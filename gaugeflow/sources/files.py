@@ -1,0 +1,95 @@
+"""Paths on any file system that Spark can read, and the commit records kept beside outputs."""
+
+import json
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class MissingInputError(FileNotFoundError):
+    """A job can't start because something it needs doesn't exist."""
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    spark: SparkSession
+    uri: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    @property
+    def path(self) -> JavaObject:
+        """The Hadoop ``Path``."""
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @property
+    def file_system(self) -> JavaObject:
+        """The Hadoop ``FileSystem`` that holds the path."""
+        return self.path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self.file_system.exists(self.path)
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted relative names under this folder that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        matches = self.file_system.globStatus((self / pattern).path) or []
+        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        stream = self.file_system.open(self.path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small text file; an existing one is never overwritten."""
+        stream = self.file_system.create(self.path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+class Commits:
+    """Numbered JSON records of which the newest says what an output currently consists of.
+
+    Data is written to a fresh folder first and its record appears last, by a rename. A job that
+    stops at any point therefore leaves readers with the previous complete state. An output has
+    one writer at a time.
+    """
+
+    def __init__(self, output: Location) -> None:
+        self._folder = output / "_commits"
+
+    def latest(self) -> dict[str, Any] | None:
+        """The newest record, with its number under ``version``; None before the first."""
+        # Versions have no gaps, so the newest is found by doubling and halving, not by listing.
+        known, beyond = 0, 1
+        while self._record(beyond).exists():
+            known, beyond = beyond, beyond * 2
+        while beyond - known > 1:
+            middle = (known + beyond) // 2
+            known, beyond = (middle, beyond) if self._record(middle).exists() else (known, middle)
+        return json.loads(self._record(known).read_text()) if known else None
+
+    def add(self, record: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
+        """Publish the successor of the record ``after``; fails if another writer did so first."""
+        record = {**record, "version": after["version"] + 1 if after else 1}
+        draft, final = self._folder / f"draft-{uuid.uuid4().hex}", self._record(record["version"])
+        draft.write_text(json.dumps(record, indent=1))
+        if final.exists() or not draft.file_system.rename(draft.path, final.path):
+            raise FileExistsError(f"Another writer has already committed {final.uri}")
+        return record
+
+    def _record(self, version: int) -> Location:
+        return self._folder / f"{version:08d}.json"
