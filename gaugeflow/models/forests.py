@@ -76,7 +76,9 @@ class Forest(RandomForestRegressionModel):
     @classmethod
     def load(cls, path: str) -> "Forest":
         """Read a forest that was saved in MLlib's own format."""
-        return cls(RandomForestRegressionModel.read()._jread.load(path))
+        forest = cls(RandomForestRegressionModel.read()._jread.load(path))
+        forest._transfer_params_from_java()
+        return forest
 
 
 class _Regressor(RandomForestRegressor):
@@ -154,6 +156,7 @@ def train_forecaster(
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         seed=settings.seed,
+        cacheNodeIds=True,
     )
     forest = regressor.fit(_assemble(rows, settings.features).select("features", "label"))
     return Forecaster(training_set, settings.features, forest)

@@ -43,9 +43,8 @@ def board_cards(documents: DataFrame, board_targets: DataFrame) -> DataFrame:
     """The cards of parsed forecast documents, for the entries that have both numbers."""
     numbers = ("current_value", "projected")
     issued = F.nullif(F.try_element_at("doc", F.lit("timestamp")), F.lit(""))
-    entries = forecast_entries(
-        documents.select("basin_id", F.coalesce(issued, F.lit("Just Now")).alias("last_update"), "doc")
-    )
+    last_update = F.coalesce(issued, F.lit("Just Now")).alias("last_update")
+    entries = forecast_entries(documents.select("basin_id", last_update, "doc"))
     current, projected, unit = F.col("current_value"), F.col("projected"), F.col("unit")
     return label_sites(entries.dropna(subset=numbers), board_targets, numbers).select(
         "basin_id",

@@ -15,7 +15,7 @@ from gaugeflow.functions.clock import add_hours, epoch_hour, hours_between, loca
 from gaugeflow.operators.hourly import BASIN, BASIN_HOUR, BASIN_SERIES
 from gaugeflow.operators.network import is_stage_or_flow, name_series
 from gaugeflow.operators.revisions import current_readings
-from gaugeflow.operators.timeseries import align_series, each_hour, in_time_order, number_runs
+from gaugeflow.operators.timeseries import each_hour, in_time_order, number_runs
 
 # Hourly means this close together are equal; they may differ by the order of summation.
 _TIE = 1e-9
@@ -43,16 +43,19 @@ def daily_summary(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def flow_duration(
-    readings: DataFrame, percents: tuple[int, ...] = (1, 10, 25, 50, 75, 90, 99), accuracy: int = 1_000
+    readings: DataFrame,
+    percents: tuple[int, ...] = (1, 10, 25, 50, 75, 90, 99),
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Percentiles of each site's flows, from sketches whose rank is off by ``1 / accuracy``."""
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), quantiles)
     return (
         current_readings(readings.where(F.col("code") == FLOW_CODE))
         .dropna(subset="value")
         .groupBy("site_id")
-        .agg(F.count("*").alias("n_readings"), quantiles.alias("flows"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "flows")).alias("p", "flow"))
+        .agg(F.count("*").alias("n_readings"), by_percent.alias("flows"))
+        .select("*", F.explode("flows").alias("p", "flow"))
         .select("site_id", "p", "n_readings", "flow")
     )
 
@@ -63,15 +66,11 @@ def travel_times(gauge_hours: DataFrame, max_lag: int = 24, min_pairs: int = 24)
     Every hour sees the upstream values of the last ``max_lag`` hours through a window, so all
     lags and routes are scored after a single shuffle and without a self-join.
     """
-    series = UPSTREAM_SERIES + DOWNSTREAM_SERIES
-    known = gauge_hours.where(F.col("series").isin(*series) & F.col("value").isNotNull())
     recent = F.collect_list(F.struct("ts", *UPSTREAM_SERIES)).over(
         in_time_order(BASIN).rangeBetween(-max_lag, 0)
     )
-    lagged = (
-        align_series(known.repartition(*BASIN), BASIN_HOUR, series)
-        .withColumn("recent", recent)
-        .select(*BASIN_HOUR, *DOWNSTREAM_SERIES, F.explode("recent").alias("earlier"))
+    lagged = gauge_hours.withColumn("recent", recent).select(
+        *BASIN_HOUR, *DOWNSTREAM_SERIES, F.explode("recent").alias("earlier")
     )
     routes = [_route_score(up, down) for up in UPSTREAM_SERIES for down in DOWNSTREAM_SERIES]
     route = [*BASIN, "upstream", "downstream"]
@@ -105,11 +104,8 @@ def _route_score(upstream: str, downstream: str) -> Column:
 def spill_episodes(gauge_hours: DataFrame, level: float = SPILLWAY_FEET) -> DataFrame:
     """Each run of hours in which a lake stood at its spillway or above."""
     height = F.col("lake_height")
-    full_hours = (
-        align_series(gauge_hours.repartition(*BASIN), BASIN_HOUR, ("lake_height", "outlet_flow"))
-        .withColumn("newest_ts", F.max("ts").over(Window.partitionBy(*BASIN)))
-        .where(height >= level - _TIE)
-    )
+    newest = F.max("ts").over(Window.partitionBy(*BASIN))
+    full_hours = gauge_hours.withColumn("newest_ts", newest).where(height >= level - _TIE)
     return (
         number_runs(full_hours, BASIN)
         .withColumn("peak", F.max(height).over(Window.partitionBy(*BASIN, "run")))
@@ -150,10 +146,11 @@ def storms(rain_hours: DataFrame, max_break: int = 6) -> DataFrame:
 
 def outlet_response(storms: DataFrame, gauge_hours: DataFrame, watch_hours: int = 24) -> DataFrame:
     """Add to each storm the outlet's flow before it and its peak up to ``watch_hours`` after."""
-    flows = gauge_hours.where(F.col("series") == "outlet_flow").select(*BASIN_HOUR, "value")
+    flows = gauge_hours.select(*BASIN_HOUR, F.col("outlet_flow").alias("value"))
     watched = each_hour(storms, epoch_hour("start_ts") - 1, epoch_hour("last_ts") + watch_hours)
     elapsed = hours_between("start_ts", "ts")
     during = F.when(elapsed >= 0, F.col("value"))
+    at_peak = during >= F.col("peak") - _TIE
     return (
         watched.join(flows, list(BASIN_HOUR), "left")
         .withColumn("peak", F.max(during).over(Window.partitionBy(*BASIN, "start_ts")))
@@ -161,6 +158,6 @@ def outlet_response(storms: DataFrame, gauge_hours: DataFrame, watch_hours: int
         .agg(
             F.max(F.when(elapsed < 0, F.col("value"))).alias("flow_before"),
             F.max(during).alias("peak_flow"),
-            F.min(F.when(during >= F.col("peak") - _TIE, elapsed)).cast("int").alias("hours_to_peak"),
+            F.min(F.when(at_peak, elapsed)).cast("int").alias("hours_to_peak"),
         )
     )

@@ -1,6 +1,6 @@
 """The hourly feature table that training and scoring read."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import (
@@ -55,8 +55,9 @@ def derive_features(
     ``REACH_HOURS`` before it are there as far as the basin's gauge record goes back.
     """
     day_of_year = F.dayofyear(utc_date("ts"))
-    windowed = lag_features(hours, BASIN, UPSTREAM_SERIES, LAG_HOURS).withColumns(
+    windowed = hours.withColumns(
         {
+            **lag_features(UPSTREAM_SERIES, BASIN, LAG_HOURS),
             **{f"{n}_saturation": rolling_sum(n, BASIN, SATURATION_HOURS) for n in RAIN_SERIES},
             "headwater_trend": first_difference("headwater_height", BASIN),
         }
@@ -82,9 +83,7 @@ def build_features(
 
     ``missing_flow`` is the bridge's flow in an hour without a bridge stage.
     """
-    has_lake = F.count("lake_height").over(Window.partitionBy(*BASIN)) > 0
-    recorded = within_gauge_record(hours.withColumn("has_lake", has_lake))
-    return derive_features(recorded, ratings, missing_flow)
+    return derive_features(within_gauge_record(hours), ratings, missing_flow)
 
 
 def newest_conditions(features: DataFrame) -> DataFrame:

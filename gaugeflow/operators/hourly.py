@@ -1,28 +1,28 @@
 """Gauges and rain on an hourly grid.
 
-Readings are reduced to hours per site before they meet the station list or each other, so a fast
-sensor weighs no more than any other from there on.
+A basin's readings are put side by side by exact time, then reduced to hours, and only then
+gathered by basin. From there on a fast sensor weighs no more than any other.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.config import (
-    EXPECTED_RAIN,
     GAUGE_SERIES,
+    NETWORK_SERIES,
     OBSERVED_RAIN,
     RAIN_SERIES,
     SATURATION_HOURS,
 )
 from gaugeflow.functions.clock import clock_as_utc, hour_start, normalize_zone
-from gaugeflow.operators.network import is_stage_or_flow, name_series, place_rain
-from gaugeflow.operators.revisions import current_rain, current_readings
+from gaugeflow.operators.network import place_rain
+from gaugeflow.operators.revisions import clean_rain, current_rain, latest_copies
 from gaugeflow.operators.timeseries import (
     align_series,
     densify,
-    resample_mean,
+    ensure_columns,
     resample_sum,
     rolling_sum,
 )
@@ -33,32 +33,50 @@ BASIN_HOUR = ("basin_id", "ts")
 RAIN_PLACE = ("location_id", "basin_id", "series")
 
 
-def gauge_hours(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """The mean ``value`` of each basin, series and hour that has an archived reading."""
-    means = resample_mean(current_readings(readings.where(is_stage_or_flow())), ["site_id", "code"])
-    return name_series(means, stations).select(*BASIN_SERIES, "ts", "value", "n_readings")
+def gauge_hours(network: DataFrame, series: Sequence[str] = GAUGE_SERIES) -> DataFrame:
+    """The means of a network table's ``series``, in every hour in which the basin has a row."""
+    return network.groupBy(*BASIN, hour_start("ts").alias("ts")).agg(
+        *[F.avg(name).alias(name) for name in series]
+    )
 
 
-def gauge_grid(hours: DataFrame) -> DataFrame:
-    """Gauge hours with every series present in every hour of its basin's record."""
-    return densify(hours, BASIN_SERIES, BASIN).fillna(0, ["n_readings"])
+def gauge_grid(readings: DataFrame) -> DataFrame:
+    """The mean ``value`` and ``n_readings`` of named readings, by series and without gaps.
 
+    Every series that has a reading at all gets every hour of its basin's record.
+    """
 
-def rain_hours(rain: DataFrame, locations: DataFrame, convert_zones: bool = True) -> DataFrame:
-    """The total ``value`` of each listed location and hour that has an archived reading.
+    def hourly(name: str) -> Column:
+        value = F.col(name)["value"]
+        cell = F.struct(F.avg(value).alias("value"), F.count(value).alias("n_readings"))
+        return F.when(F.count(name) > 0, cell).alias(name)
+
+    def as_row(name: str) -> Column:
+        reported = F.count(name).over(Window.partitionBy(*BASIN)) > 0
+        return F.when(reported, F.struct(F.lit(name).alias("series"), F.col(name).alias("cell")))
+
+    copies = readings.groupBy(*BASIN_HOUR).agg(*latest_copies(NETWORK_SERIES))
+    hours = copies.groupBy(*BASIN, hour_start("ts").alias("ts")).agg(*map(hourly, NETWORK_SERIES))
+    return (
+        densify(hours, BASIN)
+        .withColumn("rows", F.array(*map(as_row, NETWORK_SERIES)))
+        .select(*BASIN_HOUR, F.inline("rows"))
+        .dropna(subset="series")
+        .select(*BASIN_SERIES, "ts", "cell.*")
+        .fillna(0, ["n_readings"])
+    )
 
-    Without ``convert_zones`` the local clock is taken for UTC. That is how the operational
-    feature table matches rain to gauges, and it shows the rain some hours before it fell.
-    """
-    clock = F.col("local_time")
-    ts = normalize_zone(clock, F.col("time_zone")) if convert_zones else clock_as_utc(clock)
+
+def rain_hours(rain: DataFrame, locations: DataFrame) -> DataFrame:
+    """The total ``value`` of each listed location in each UTC hour that has a reading."""
+    ts = normalize_zone(F.col("local_time"), F.col("time_zone"))
     placed = place_rain(current_rain(rain), locations)
     return resample_sum(placed.withColumns({"ts": ts, "value": F.col("precip_mm")}), RAIN_PLACE)
 
 
 def rain_grid(hours: DataFrame) -> DataFrame:
     """Rain hours without gaps: ``precip_mm`` and ``n_readings`` are 0 in an unobserved hour."""
-    return densify(hours, RAIN_PLACE, ["location_id"]).select(
+    return densify(hours, RAIN_PLACE).select(
         "location_id",
         "ts",
         *BASIN_SERIES,
@@ -74,53 +92,57 @@ def saturation(grid: DataFrame, hours: int = SATURATION_HOURS) -> DataFrame:
         "location_id",
         "ts",
         *BASIN_SERIES,
-        rolling_sum("precip_mm", ["location_id"], hours).alias("saturation_mm"),
-        rolling_sum(reported, ["location_id"], hours).cast("int").alias("hours_observed"),
+        rolling_sum("precip_mm", RAIN_PLACE, hours).alias("saturation_mm"),
+        rolling_sum(reported, RAIN_PLACE, hours).cast("int").alias("hours_observed"),
     )
 
 
-def expected_rain_hours(outlook: DataFrame) -> DataFrame:
-    """Forecast rain as a series; an interval's total lands wholly in its first hour."""
-    amounts = outlook.withColumns({"series": F.lit(EXPECTED_RAIN), "value": F.col(EXPECTED_RAIN)})
-    return resample_sum(amounts, BASIN_SERIES)
+def archived_rain(rain: DataFrame, locations: DataFrame, convert_zones: bool) -> DataFrame:
+    """The rain archive with a column per place of a basin, at the times ``ts``.
 
-
-def network_hours(network: DataFrame) -> DataFrame:
-    """Gauge hours from a wide network table instead of the archive."""
-    means = network.groupBy("basin_id", hour_start("ts").alias("ts")).agg(
-        *[F.avg(name).alias(name) for name in GAUGE_SERIES]
-    )
-    return means.unpivot(BASIN_HOUR, GAUGE_SERIES, "series", "value")
-
-
-def observed_rain_hours(observed: DataFrame) -> DataFrame:
-    """Rain hours, local clock unconverted, from a wide rain table instead of the archive."""
-    ts = hour_start(clock_as_utc(F.col("local_time")))
-    totals = observed.groupBy("basin_id", ts.alias("ts")).agg(
-        *[F.sum(name).alias(name) for name in OBSERVED_RAIN]
-    )
-    return totals.unpivot(BASIN_HOUR, OBSERVED_RAIN, "series", "value")
+    Without ``convert_zones`` the local clock is taken for UTC. That is how the operational
+    feature table matches rain to gauges, and it shows the rain some hours before it fell.
+    """
+    clock = F.col("local_time")
+    ts = normalize_zone(clock, F.col("time_zone")) if convert_zones else clock_as_utc(clock)
+    placed = place_rain(clean_rain(rain), locations).withColumnRenamed("precip_mm", "value")
+    # Two clock times can name one instant, and are still two readings.
+    keys = ["basin_id", "local_time", "ts"]
+    return align_series(placed.withColumn("ts", ts), keys, OBSERVED_RAIN)
 
 
-def basin_hours(*sources: DataFrame) -> DataFrame:
-    """Join hourly gauge and rain series into one row per basin and hour that any of them has.
+def basin_hours(network: DataFrame, *rain: DataFrame) -> DataFrame:
+    """Join a network table with tables of observed or forecast rain, by basin and hour.
 
-    Unknown rain is 0, and ``gauged`` marks the hours with a gauge reading. The sources are
-    stacked and shuffled once, by basin, which also serves every window that follows.
+    Gauges are averaged and rain is totalled, with 0 where none is known. There is a row for each
+    hour that any table has, and ``gauged`` marks those of the network. The tables are stacked and
+    reduced in one aggregation; the shuffle by basin then serves every window that follows.
     """
-    stacked = reduce(DataFrame.union, [s.select(*BASIN_SERIES, "ts", "value") for s in sources])
-    gauged = F.bool_or(~F.col("series").isin(*RAIN_SERIES)).alias("gauged")
-    wide = align_series(stacked.repartition(*BASIN), BASIN_HOUR, GAUGE_SERIES + RAIN_SERIES, gauged)
-    return wide.fillna(0.0, RAIN_SERIES)
+    stacked = ensure_columns(network, {"gauged": F.lit(True)})
+    for table in rain:
+        stacked = stacked.unionByName(table, allowMissingColumns=True)
+    no_rain = dict.fromkeys(RAIN_SERIES, F.lit(0.0))
+    hours = ensure_columns(stacked, no_rain).groupBy(*BASIN, hour_start("ts").alias("ts"))
+    return hours.agg(
+        *[F.expr(f"avg({name}) AS {name}") for name in GAUGE_SERIES],
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in RAIN_SERIES],
+        (F.count_if("gauged") > 0).alias("gauged"),
+    ).repartition(*BASIN)
 
 
 def within_gauge_record(hours: DataFrame) -> DataFrame:
-    """Drop the rain from before a basin's first gauge reading and after its last."""
+    """Drop the rain from before a basin's first gauge reading and after its last.
+
+    Adds ``has_lake``, which tells whether that record holds any lake level.
+    """
     basin, gauged_ts = Window.partitionBy(*BASIN), F.when(F.col("gauged"), F.col("ts"))
-    inside = F.col("ts").between(F.min(gauged_ts).over(basin), F.max(gauged_ts).over(basin))
-    return hours.withColumn("_inside", inside).where("_inside").drop("_inside", "gauged")
+    facts = {
+        "inside": F.col("ts").between(F.min(gauged_ts).over(basin), F.max(gauged_ts).over(basin)),
+        "has_lake": F.count("lake_height").over(basin) > 0,
+    }
+    return hours.withColumns(facts).where("inside").drop("inside", "gauged")
 
 
 def basin_grid(hours: DataFrame) -> DataFrame:
     """Basin hours without gaps, from each basin's first gauge reading to its last."""
-    return densify(within_gauge_record(hours), BASIN, BASIN).fillna(0.0, RAIN_SERIES)
+    return densify(within_gauge_record(hours).drop("has_lake"), BASIN).fillna(0.0, RAIN_SERIES)

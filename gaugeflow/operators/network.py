@@ -1,5 +1,6 @@
 """From readings of sites and places to the named series of basins."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import LOOKBACK_DAYS, MEASURES, NETWORK_SERIES, OBSERVED_RAIN
 from gaugeflow.functions.clock import add_hours, utc_date
 from gaugeflow.operators.revisions import (
+    ARCHIVE_RANK,
     ENTRY_RANK,
     POINT_RANK,
     RAIN_KEY,
@@ -64,28 +66,29 @@ def newest_rain_entries(payloads: DataFrame) -> DataFrame:
     return keep_latest(entries, RAIN_KEY, ENTRY_RANK)
 
 
-def network_table(readings: DataFrame) -> DataFrame:
+def network_table(readings: DataFrame, rank: Sequence[str] = ARCHIVE_RANK) -> DataFrame:
     """Named readings side by side: one row per basin and exact time, one column per series."""
-    return align_series(readings, ["basin_id", "ts"], NETWORK_SERIES)
+    return align_series(readings, ["basin_id", "ts"], NETWORK_SERIES, rank)
 
 
 def ingest_gauges(
     payloads: DataFrame, stations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The named stage and flow readings of the last ``days`` in landed gauge responses."""
+    """The named stage and flow points of the last ``days`` in landed gauge responses."""
     recent = flatten_gauge_json(payloads).where(lookback(F.col("ts"), as_of, days))
-    return name_series(newest_points(recent), stations)
+    return name_series(recent, stations)
 
 
 def ingest_hourly_precip(
     payloads: DataFrame, locations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Each basin's observed rain on the local clock, from ``days`` before ``as_of``'s date."""
-    recent = newest_rain_entries(payloads).where(
-        lookback(F.col("local_time"), as_of, days, whole_days=True)
+    recent = (
+        rain_entries(place_rain(payloads, locations))
+        .where(lookback(F.col("local_time"), as_of, days, whole_days=True))
+        .withColumnRenamed("precip_mm", "value")
     )
-    placed = place_rain(recent, locations).withColumnRenamed("precip_mm", "value")
-    return align_series(placed, ["basin_id", "local_time"], OBSERVED_RAIN)
+    return align_series(recent, ["basin_id", "local_time"], OBSERVED_RAIN, ENTRY_RANK)
 
 
 def ingest_precip_forecast(payloads: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def interpolate_flow(stages: DataFrame, tables: DataFrame, ratings: DataFrame) -
     on_point = stage == F.col("from_stage")
     in_step = on_point | ((stage > F.col("from_stage")) & (stage < F.col("next_stage")))
     in_range = (stage > 0) & stage.between(F.col("stage_min"), F.col("stage_max"))
-    located = lookup(stages, materialize(ratings.join(ranges, "site_id", "left")), ["site_id"]).select(
+    sites = materialize(ratings.join(ranges, "site_id", "left"))
+    located = lookup(stages, sites, ["site_id"]).select(
         *stages.columns,
         apply_rating(stage).alias("formula_flow"),
         F.when(in_range, cell(stage)).alias("cell"),

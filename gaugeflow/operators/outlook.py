@@ -42,11 +42,13 @@ def rain_to_come(vintages: DataFrame, spans: tuple[int, ...] = (6, 24, 72)) -> D
     now = hour_start("fetched_at")
 
     def total(hours: int) -> Column:
-        overlap = seconds_between(F.greatest("start_ts", now), F.least("end_ts", add_hours(now, hours)))
+        end = F.least("end_ts", add_hours(now, hours))
+        overlap = seconds_between(F.greatest("start_ts", now), end)
         share = F.when(overlap > 0, overlap / seconds_between("start_ts", "end_ts"))
-        return F.coalesce(F.sum(F.col(EXPECTED_RAIN) * share), F.lit(0.0)).alias(f"next_{hours}h_mm")
+        return F.coalesce(F.sum(F.col(EXPECTED_RAIN) * share), F.lit(0.0))
 
-    issues = vintages.groupBy("basin_id", "fetched_at").agg(*[total(hours) for hours in spans])
+    totals = [total(hours).alias(f"next_{hours}h_mm") for hours in spans]
+    issues = vintages.groupBy("basin_id", "fetched_at").agg(*totals)
     return keep_latest(issues, ["basin_id"], ["fetched_at"])
 
 

@@ -12,7 +12,7 @@ from gaugeflow.functions.clock import (
     seconds_between,
     utc_date,
 )
-from gaugeflow.operators.hourly import BASIN, BASIN_SERIES
+from gaugeflow.operators.hourly import BASIN_SERIES
 from gaugeflow.operators.network import is_stage_or_flow
 from gaugeflow.operators.revisions import (
     RESPONSE_RANK,
@@ -92,47 +92,28 @@ def newest_response_status(sources: DataFrame, payloads: DataFrame, kind: str) -
     )
 
 
-def outages(gauge_hours: DataFrame) -> DataFrame:
-    """Every run of hours in a basin's record in which one of its series has no value.
-
-    The runs are read off neighbouring known hours, so empty hours are never generated.
-    """
-    basin, series = Window.partitionBy(*BASIN), in_time_order(BASIN_SERIES)
-    known = F.when(F.col("value").isNotNull(), F.struct("ts", "value"))
-    neighbours = gauge_hours.repartition(*BASIN).select(
-        *BASIN_SERIES,
-        F.min("ts").over(basin).alias("grid_start"),
-        add_hours(F.max("ts").over(basin), 1).alias("grid_end"),
-        F.last(known, True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias("previous"),
-        known.alias("this"),
-        F.lead("ts").over(series).isNull().alias("is_last"),
-    )
-
-    def gap(before: Column, after: Column) -> Column:
-        return F.struct(before.alias("before"), after.alias("after"))
-
-    # A known hour closes the gap before it, and a series' last row the gap up to the grid's end.
-    closed_here = F.array(
-        F.when(F.col("this").isNotNull(), gap(F.col("previous"), F.col("this"))),
-        F.when(F.col("is_last"), gap(F.coalesce("this", "previous"), F.lit(None))),
-    )
-    start = F.coalesce(add_hours("before.ts", 1), "grid_start")
-    end = F.coalesce("after.ts", "grid_end")
-    leading, trailing = F.col("before").isNull(), F.col("after").isNull()
+def outages(grid: DataFrame) -> DataFrame:
+    """Every run of empty hours in a gapless gauge grid, with the values on either side."""
+    order = in_time_order(BASIN_SERIES)
+    empty_hours = grid.withColumns(
+        {
+            # The count of known values stands still throughout a run, and so names it.
+            "run": F.count("value").over(order),
+            "before": F.lag("value").over(order),
+            "after": F.lead("value").over(order),
+        }
+    ).where(F.col("value").isNull())
+    leading, trailing = F.max("before").isNull(), F.max("after").isNull()
     kind = F.when(leading & trailing, "whole").when(leading, "leading").when(trailing, "trailing")
-    return (
-        neighbours.select("*", F.inline(F.array_compact(closed_here)))
-        .where(start < end)
-        .select(
-            *BASIN_SERIES,
-            start.alias("start_ts"),
-            end.alias("end_ts"),
-            hours_between(start, end).alias("n_hours"),
-            F.col("before.value").alias("value_before"),
-            F.col("after.value").alias("value_after"),
-            kind.otherwise("inner").alias("kind"),
-        )
+    runs = empty_hours.groupBy(*BASIN_SERIES, "run").agg(
+        F.min("ts").alias("start_ts"),
+        add_hours(F.max("ts"), 1).alias("end_ts"),
+        F.count("*").alias("n_hours"),
+        F.max("before").alias("value_before"),
+        F.max("after").alias("value_after"),
+        kind.otherwise("inner").alias("kind"),
     )
+    return runs.drop("run")
 
 
 def sensor_health(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -220,10 +201,10 @@ def _join_slices(profiles: DataFrame) -> DataFrame:
 
 def delivery_profile(readings: DataFrame, refetch_days: int = LOOKBACK_DAYS) -> DataFrame:
     """How late each sensor's readings first arrive, and how often they change afterwards."""
-    deliveries = current_readings(readings, first_copy().alias("first"), F.count("*").alias("n_rows"))
+    deliveries = current_readings(readings, first_copy().alias("first"), F.count("*").alias("n"))
     delay = seconds_between("ts", "first.fetched_at")
     return deliveries.groupBy(*SENSOR).agg(
-        F.sum("n_rows").alias("n_rows"),
+        F.sum("n").alias("n_rows"),
         F.count("*").alias("n_readings"),
         F.count_if(~F.col("value").eqNullSafe(F.col("first.value"))).alias("n_revised"),
         F.max(F.abs(F.col("value") - F.col("first.value"))).alias("max_revision"),

@@ -14,7 +14,7 @@ COEFFICIENTS = ("low_a", "low_b", "high_a", "high_b")
 
 def has_both_segments() -> Column:
     """Whether all four coefficients on the row are known."""
-    return F.forall(F.array(*COEFFICIENTS), F.isnotnull)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COEFFICIENTS))
 
 
 def resolve_rating_params(stations: DataFrame, documents: DataFrame) -> DataFrame:

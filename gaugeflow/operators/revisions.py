@@ -32,6 +32,14 @@ def keep_latest(
     return winners.select(*keys, "_winner.*", *extra).select(*df.columns, *extra)
 
 
+def latest_copies(
+    series: Sequence[str], rank: Sequence[str] = ARCHIVE_RANK, named_by: str = "series"
+) -> list[Column]:
+    """Aggregates a group's rows to the top copy of each series, a struct with its ``value``."""
+    copy = f"struct({', '.join(dict.fromkeys([*rank, 'value']))})"
+    return [F.expr(f"max({copy}) FILTER (WHERE {named_by} = '{n}') AS `{n}`") for n in series]
+
+
 def first_copy() -> Column:
     """Aggregates a reading's rows to the ``value`` and ``fetched_at`` it first arrived with."""
     earliness = (-F.unix_micros("fetched_at")).alias("earliness")

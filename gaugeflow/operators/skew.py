@@ -38,7 +38,8 @@ def lookup(
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values(), "_salt")
+    joined = rows.join(table.withColumnsRenamed(renamed), matches, how)
+    return joined.drop(*renamed.values(), "_salt")
 
 
 def sliced(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -65,8 +66,8 @@ def running_totals(
     part = [*keys, "slice"]
     terms = {**up_to, **beyond}
 
-    def earlier(by: Sequence[str], sort: Column, last_row: int) -> WindowSpec:
-        return Window.partitionBy(*by).orderBy(sort).rowsBetween(Window.unboundedPreceding, last_row)
+    def earlier(by: Sequence[str], sort: Column, end: int) -> WindowSpec:
+        return Window.partitionBy(*by).orderBy(sort).rowsBetween(Window.unboundedPreceding, end)
 
     def total(term: Column | str, frame: WindowSpec) -> Column:
         return F.coalesce(F.sum(term).over(frame), F.lit(0))

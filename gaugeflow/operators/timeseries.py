@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import add_hours, epoch_hour, from_epoch_hour, hour_start
+from gaugeflow.operators.revisions import ARCHIVE_RANK, latest_copies
 
 # A gap is expanded in blocks of this many hours, so that no gap is too long for one array.
 _BLOCK_HOURS = 4_096
@@ -47,47 +48,43 @@ def resample_sum(df: DataFrame, keys: Sequence[str], value: str = "value") -> Da
 
 
 def align_series(
-    long: DataFrame, keys: Sequence[str], series: Sequence[str], *summaries: Column
+    readings: DataFrame,
+    keys: Sequence[str],
+    series: Sequence[str],
+    rank: Sequence[str] = ARCHIVE_RANK,
+    *summaries: Column,
 ) -> DataFrame:
-    """Give each of ``series`` a column, matching rows on ``keys``, which include the time.
+    """Give each of ``series`` a column, matching readings on ``keys``, which include the time.
 
-    This is a full outer join of all series in a single aggregation. A series may occur only once
-    per key; one that is absent gives nulls, so the schema is always the same.
+    One aggregation both picks each reading's top copy by ``rank`` and outer-joins all the series.
+    A series that is absent gives nulls, so the schema is always the same.
     """
-    columns = [
-        F.max(F.when(F.col("series") == name, F.col("value"))).alias(name) for name in series
-    ]
-    return long.groupBy(*keys).agg(*columns, *summaries)
+    copies = readings.groupBy(*keys).agg(*latest_copies(series, rank), *summaries)
+    return copies.selectExpr(*[f"{n}.value AS {n}" if n in series else n for n in copies.columns])
 
 
 def each_hour(df: DataFrame, first: Column, last: Column, name: str = "ts") -> DataFrame:
-    """Repeat every row for the numbered hours ``first`` to ``last``, whose starts go in ``name``."""
+    """Repeat every row for the numbered hours ``first`` to ``last``; ``name`` gets their starts."""
     block, end = F.col("_block"), F.col("_last")
+    blocks = F.sequence("_first", end, F.lit(_BLOCK_HOURS).cast("long"))
     return (
         df.withColumns({"_first": first, "_last": last})
-        .withColumn("_block", F.explode(F.sequence("_first", end, F.lit(_BLOCK_HOURS).cast("long"))))
+        .withColumn("_block", F.explode(blocks))
         .withColumn("_hour", F.explode(F.sequence(block, F.least(block + _BLOCK_HOURS - 1, end))))
         .withColumn(name, from_epoch_hour(F.col("_hour")))
         .drop("_first", "_last", "_block", "_hour")
     )
 
 
-def densify(hourly: DataFrame, keys: Sequence[str], grid_keys: Sequence[str]) -> DataFrame:
-    """Add a row of nulls for every hour that a series lacks.
+def densify(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for every hour that a key lacks between its first hour and its last.
 
-    All series that agree on ``grid_keys``, a subset of ``keys``, share one grid from their first
-    hour to their last. Each row generates the empty hours next to it, so no join is needed.
+    Each row generates the empty hours that follow it, so no join with a calendar is needed.
     """
-    hour, series, grid = epoch_hour("ts"), in_time_order(keys), Window.partitionBy(*grid_keys)
-    first = F.when(F.lag("ts").over(series).isNull(), F.min(hour).over(grid)).otherwise(hour)
-    last = F.coalesce(F.lead(hour).over(series) - 1, F.max(hour).over(grid))
-    values = [
-        F.when(F.col("_grid_ts") == F.col("ts"), F.col(name)).alias(name)
-        for name in hourly.drop(*keys, "ts").columns
-    ]
-    return each_hour(hourly.repartition(*grid_keys), first, last, "_grid_ts").select(
-        *keys, F.col("_grid_ts").alias("ts"), *values
-    )
+    hour = epoch_hour("ts")
+    last = F.coalesce(F.lead(hour).over(in_time_order(keys)) - 1, hour)
+    values = [f"IF(_grid_ts = ts, {n}, NULL) AS {n}" for n in hourly.drop(*keys, "ts").columns]
+    return each_hour(hourly, hour, last, "_grid_ts").selectExpr(*keys, "_grid_ts AS ts", *values)
 
 
 def shifted(column: Column | str, keys: Sequence[str], hours: int) -> Column:
@@ -96,12 +93,10 @@ def shifted(column: Column | str, keys: Sequence[str], hours: int) -> Column:
 
 
 def lag_features(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], steps: Sequence[int]
-) -> DataFrame:
-    """Add ``COLUMN_Nh_ago`` for each column and step. Empty hours are never skipped."""
-    return df.withColumns(
-        {f"{name}_{step}h_ago": shifted(name, keys, -step) for name in columns for step in steps}
-    )
+    columns: Sequence[str], keys: Sequence[str], steps: Sequence[int]
+) -> dict[str, Column]:
+    """``COLUMN_Nh_ago`` for each column and step. Empty hours are never skipped."""
+    return {f"{name}_{step}h_ago": shifted(name, keys, -step) for name in columns for step in steps}
 
 
 def first_difference(column: str, keys: Sequence[str]) -> Column:
@@ -122,8 +117,8 @@ def last_known(column: Column | str, keys: Sequence[str]) -> Column:
 
 def first_known(column: Column | str, keys: Sequence[str]) -> Column:
     """The first value that the row's key ever has."""
-    everything = in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.first(column, ignorenulls=True).over(everything)
+    whole = in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.first(column, ignorenulls=True).over(whole)
 
 
 def nearest_known(column: Column | str, keys: Sequence[str]) -> Column:

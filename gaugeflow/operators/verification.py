@@ -34,17 +34,11 @@ def forecast_history(published: DataFrame) -> DataFrame:
 
 def observed_targets(gauge_hours: DataFrame, bridge_ratings: DataFrame) -> DataFrame:
     """The ``observed`` value of each basin and target in the hour ``valid_ts``; never filled."""
-    is_bridge = F.col("series") == "bridge_height"
-    rated = apply_rating(F.col("value"), missing=None)
     return (
-        gauge_hours.where(is_bridge | F.col("series").isin(*TARGETS))
-        .join(bridge_ratings, "basin_id", "left")
-        .select(
-            "basin_id",
-            F.when(is_bridge, "bridge_flow_est").otherwise(F.col("series")).alias("target"),
-            F.col("ts").alias("valid_ts"),
-            F.when(is_bridge, rated).otherwise(F.col("value")).alias("observed"),
-        )
+        gauge_hours.join(bridge_ratings, "basin_id", "left")
+        .withColumn("bridge_flow_est", apply_rating(F.col("bridge_height"), missing=None))
+        .withColumnRenamed("ts", "valid_ts")
+        .unpivot(["basin_id", "valid_ts"], TARGETS, "target", "observed")
     )
 
 

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import NETWORK_SERIES
-from gaugeflow.operators.network import (
-    name_series,
-    network_table,
-    newest_points,
-    newest_rain_entries,
-)
+from gaugeflow.operators.network import network_table, newest_points, newest_rain_entries
 from gaugeflow.operators.revisions import (
     RAIN_KEY,
     READING_KEY,
@@ -20,6 +14,7 @@ from gaugeflow.operators.revisions import (
     keep_latest,
     merge_revisions,
 )
+from gaugeflow.plans.series.steps import read_named_readings
 from gaugeflow.session import materialize
 from gaugeflow.sources.gauges import flatten_gauge_json
 from gaugeflow.sources.store import Outputs, StoredTable
@@ -92,7 +87,6 @@ def network_csv_import(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def network_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the gauge archive as wide CSV files per basin, and return what they hold."""
-    inputs = Inputs(spark, data_dir)
-    readings = name_series(current_readings(inputs.read("gauge_readings")), inputs.read("stations"))
-    export = BasinCsvExport(Outputs(spark, out_dir).folder / "network_csv", NETWORK_SERIES)
+    readings = read_named_readings(Inputs(spark, data_dir))
+    export = BasinCsvExport(Outputs(spark, out_dir).folder / "network_csv")
     return export.write(network_table(readings))

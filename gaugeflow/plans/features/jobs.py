@@ -18,6 +18,7 @@ from gaugeflow.plans.features.steps import (
 )
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
+from gaugeflow.sources.wide_csv import BasinCsvExport
 from gaugeflow.streaming.feature_store import FeatureStore, observations
 
 
@@ -29,6 +30,12 @@ def hourly_feature_table(
     return feature_table(Outputs(spark, out_dir)).replace(features)
 
 
+def feature_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the feature table as CSV per basin, for spreadsheets and single-river notebooks."""
+    features = operational_features(Inputs(spark, data_dir))
+    return BasinCsvExport(Outputs(spark, out_dir).folder / "feature_csv").write(features)
+
+
 def zone_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table for backtests, in which rain never shows before it fell."""
     return backtest_features(Inputs(spark, data_dir))

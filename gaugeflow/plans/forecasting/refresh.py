@@ -5,11 +5,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugeflow.functions.clock import clock_as_utc
 from gaugeflow.models.forests import ForestSettings
 from gaugeflow.models.registry import SPARK_FAILURES
-from gaugeflow.operators import hourly
 from gaugeflow.operators.features import build_features
+from gaugeflow.operators.hourly import basin_hours
 from gaugeflow.plans.features.steps import feature_table, read_bridge_ratings
 from gaugeflow.plans.forecasting.steps import publish_forecasts, train_models
 from gaugeflow.plans.ingest import steps as ingest
@@ -32,26 +34,26 @@ def ingest_sources(inputs: Inputs, outputs: Outputs) -> None:
 
     def problem_with(table: str) -> str | None:
         try:
-            return "empty" if _SOURCES[table](inputs, outputs, keep_if_empty=True).isEmpty() else None
+            rows = _SOURCES[table](inputs, outputs, keep_if_empty=True)
         except (MissingInputError, *SPARK_FAILURES):
             log.exception("Ingesting %s failed; its earlier table stays in use", table)
             return "failed"
+        return "empty" if rows.isEmpty() else None
 
     problems = zip(_SOURCES, concurrently(inputs.spark, problem_with, _SOURCES))
     stale = [(table, problem) for table, problem in problems if problem]
-    outputs.report("stale_sources", small_table(inputs.spark, stale, "source string, problem string"))
+    report = small_table(inputs.spark, stale, "source string, problem string")
+    outputs.report("stale_sources", report)
 
 
 def merge_sources(inputs: Inputs, outputs: Outputs) -> None:
     """Build the feature table from the ingested tables, of which observed rain is optional."""
-    series = [
-        hourly.network_hours(outputs.table(ingest.NETWORK_TABLE).read()),
-        hourly.expected_rain_hours(outputs.table(ingest.FORECAST_RAIN_TABLE).read()),
-    ]
+    network = outputs.table(ingest.NETWORK_TABLE).read()
+    rain = [outputs.table(ingest.FORECAST_RAIN_TABLE).read()]
     observed = outputs.table(ingest.OBSERVED_RAIN_TABLE)
     if observed.exists:
-        series.append(hourly.observed_rain_hours(observed.read()))
-    features = build_features(hourly.basin_hours(*series), read_bridge_ratings(inputs))
+        rain.append(observed.read().withColumn("ts", clock_as_utc(F.col("local_time"))))
+    features = build_features(basin_hours(network, *rain), read_bridge_ratings(inputs))
     feature_table(outputs).replace(features)
 
 

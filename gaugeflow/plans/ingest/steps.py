@@ -11,6 +11,7 @@ from gaugeflow.operators.network import (
     ingest_precip_forecast,
     network_table,
 )
+from gaugeflow.operators.revisions import POINT_RANK
 from gaugeflow.operators.timeseries import latest_time
 from gaugeflow.session import materialize
 from gaugeflow.sources.store import Outputs
@@ -31,14 +32,11 @@ def store_network(
     """Decode the gauge responses into the network table, and report stations without readings."""
     payloads, stations = inputs.read("gauge_payloads"), inputs.read("stations")
     as_of = as_of or latest_time(payloads, "fetched_at")
-    readings = materialize(
-        ingest_gauges(payloads, stations, as_of, days).select(
-            "site_id", "basin_id", "series", "ts", "value"
-        )
-    )
-    silent = stations.join(readings.select("site_id").distinct(), "site_id", "left_anti")
+    points = materialize(ingest_gauges(payloads, stations, as_of, days))
+    silent = stations.join(points.select("site_id").distinct(), "site_id", "left_anti")
     outputs.report("stations_without_readings", silent)
-    return outputs.table(NETWORK_TABLE, time="ts").replace(network_table(readings), keep_if_empty)
+    network = network_table(points, POINT_RANK)
+    return outputs.table(NETWORK_TABLE, time="ts").replace(network, keep_if_empty)
 
 
 def store_observed_rain(

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import quality
-from gaugeflow.plans.series.steps import read_gauge_hours
+from gaugeflow.plans.series.jobs import gauge_hourly_means
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
 
@@ -37,7 +37,7 @@ def source_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of empty hours in each gauge series, with the values on either side."""
-    return quality.outages(read_gauge_hours(Inputs(spark, data_dir)))
+    return quality.outages(gauge_hourly_means(spark, data_dir))
 
 
 def station_health(spark: SparkSession, data_dir: str) -> DataFrame:

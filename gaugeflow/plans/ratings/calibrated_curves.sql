@@ -12,7 +12,8 @@ WITH pairs AS (
     GROUP BY site_id, low
     HAVING count(DISTINCT stage) > 1
 ), sites AS (
-    SELECT site_id, count(*) AS n_pairs, min(stage) AS stage_min, max(stage) AS stage_max, breakpoint
+    SELECT site_id, count(*) AS n_pairs, min(stage) AS stage_min, max(stage) AS stage_max,
+           breakpoint
     FROM pairs
     GROUP BY site_id, breakpoint
 )

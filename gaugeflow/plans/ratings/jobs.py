@@ -41,9 +41,11 @@ def rating_curve_calibration(
     """Fit each site's curve to landed gauge responses, and store the pairs and the documents."""
     outputs = Outputs(spark, out_dir)
     points = flatten_gauge_json(Inputs(spark, data_dir).read("gauge_payloads"))
-    pairs = outputs.table("paired_stage_flow").replace(calibration.pair_stage_flow(points, POINT_RANK))
+    pairs = calibration.pair_stage_flow(points, POINT_RANK)
+    pairs = outputs.table("paired_stage_flow").replace(pairs)
     curves = materialize(calibration.fit_rating_curves(pairs).drop("n_low"))
-    outputs.table("calibrated_rating_params").replace(rating_documents(curves.where(has_both_segments())))
+    documents = rating_documents(curves.where(has_both_segments()))
+    outputs.table("calibrated_rating_params").replace(documents)
     return curves.withColumn("document", F.when(has_both_segments(), rating_params_json()))
 
 
@@ -123,7 +125,9 @@ def official_rating_ingest(
     unusable = downloads.where(~holds_rating_table(F.col("body"))).drop("body")
     outputs.report("unusable_rating_downloads", unusable)
     tables = official.official_tables(downloads)
-    points = official.table_points(tables).select("site_id", "point_no", "stage", "flow", "download_id")
+    points = official.table_points(tables).select(
+        "site_id", "point_no", "stage", "flow", "download_id"
+    )
     store = outputs.table("official_ratings", key="site_id")
     store.upsert(points, scope=tables.select("site_id"))
     return store.read()

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.config import DOWNSTREAM_SERIES, UPSTREAM_SERIES
 from gaugeflow.operators import events
-from gaugeflow.plans.series.steps import read_gauge_hours, read_rain_hours
+from gaugeflow.operators.hourly import gauge_hours
+from gaugeflow.operators.network import network_table
+from gaugeflow.plans.series.steps import read_gauge_hours, read_named_readings, read_rain_hours
 from gaugeflow.sources.tables import Inputs
 
 
@@ -20,15 +23,18 @@ def flow_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wave_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that a wave takes from each upstream gauge to each forecast site."""
-    return events.travel_times(read_gauge_hours(Inputs(spark, data_dir)))
+    hours = read_gauge_hours(Inputs(spark, data_dir), UPSTREAM_SERIES + DOWNSTREAM_SERIES)
+    return events.travel_times(hours)
 
 
 def lake_spill_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a lake was full, with its peak level and the peak flow below it."""
-    return events.spill_episodes(read_gauge_hours(Inputs(spark, data_dir)))
+    network = network_table(read_named_readings(Inputs(spark, data_dir)))
+    return events.spill_episodes(gauge_hours(network))
 
 
 def storm_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every storm, the wetness of the soil before it and the flow peak that followed."""
     inputs = Inputs(spark, data_dir)
-    return events.outlet_response(events.storms(read_rain_hours(inputs)), read_gauge_hours(inputs))
+    storms = events.storms(read_rain_hours(inputs))
+    return events.outlet_response(storms, read_gauge_hours(inputs, ("outlet_flow",)))

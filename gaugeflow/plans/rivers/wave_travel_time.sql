@@ -15,7 +15,8 @@ WITH sent AS (
        AND max(d.value) - min(d.value) > 1e-6
 ), best AS (
     SELECT * FROM scores
-    QUALIFY correlation >= max(correlation) OVER (PARTITION BY basin_id, upstream, downstream) - 1e-9
+    QUALIFY correlation
+        >= max(correlation) OVER (PARTITION BY basin_id, upstream, downstream) - 1e-9
 )
 SELECT * FROM best
 QUALIFY lag_hours = min(lag_hours) OVER (PARTITION BY basin_id, upstream, downstream)

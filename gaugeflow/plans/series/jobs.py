@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.config import LAG_HOURS
 from gaugeflow.operators.hourly import BASIN_SERIES, basin_grid, gauge_grid, rain_grid, saturation
 from gaugeflow.operators.timeseries import fill_with_provenance, first_difference, lag_features
-from gaugeflow.plans.series.steps import read_basin_hours, read_gauge_hours, read_rain_hours
+from gaugeflow.plans.series.steps import read_basin_hours, read_named_readings, read_rain_hours
 from gaugeflow.sources.tables import Inputs
 
 
 def gauge_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every gauge series in every hour of its basin's record, null where empty."""
-    return gauge_grid(read_gauge_hours(Inputs(spark, data_dir)))
+    return gauge_grid(read_named_readings(Inputs(spark, data_dir)))
 
 
 def rain_hourly_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def soil_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gauge_lags_and_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gauge hour with the values three and six hours before it and its hourly change."""
     grid = gauge_hourly_means(spark, data_dir).drop("n_readings")
-    lagged = lag_features(grid, BASIN_SERIES, ["value"], LAG_HOURS)
-    return lagged.withColumn("trend", first_difference("value", BASIN_SERIES))
+    lags = lag_features(["value"], BASIN_SERIES, LAG_HOURS)
+    return grid.withColumns({**lags, "trend": first_difference("value", BASIN_SERIES)})
 
 
 def gap_filled_series(spark: SparkSession, data_dir: str) -> DataFrame:

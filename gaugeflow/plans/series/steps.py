@@ -1,15 +1,22 @@
-"""The hourly series of the input tables, from which most jobs start."""
+"""The series of the archives, from which most jobs start."""
 
 from pyspark.sql import DataFrame
 
-from gaugeflow.operators.hourly import basin_hours, expected_rain_hours, gauge_hours, rain_hours
-from gaugeflow.operators.network import ingest_precip_forecast
+from gaugeflow.operators.hourly import archived_rain, basin_hours, gauge_hours, rain_hours
+from gaugeflow.operators.network import ingest_precip_forecast, name_series, network_table
+from gaugeflow.operators.revisions import clean_readings
 from gaugeflow.sources.tables import Inputs
 
 
-def read_gauge_hours(inputs: Inputs) -> DataFrame:
-    """The hourly means of the gauge archive."""
-    return gauge_hours(inputs.read("gauge_readings"), inputs.read("stations"))
+def read_named_readings(inputs: Inputs) -> DataFrame:
+    """All archived copies of the listed stations' stage and flow readings."""
+    return name_series(clean_readings(inputs.read("gauge_readings")), inputs.read("stations"))
+
+
+def read_gauge_hours(inputs: Inputs, series: tuple[str, ...]) -> DataFrame:
+    """The hourly means of some gauge series, side by side."""
+    readings = read_named_readings(inputs)
+    return gauge_hours(network_table(readings.where(readings.series.isin(*series))), series)
 
 
 def read_rain_hours(inputs: Inputs) -> DataFrame:
@@ -21,7 +28,7 @@ def read_basin_hours(inputs: Inputs, convert_zones: bool = False) -> DataFrame:
     """Gauges, observed rain and forecast rain side by side. Only observed rain may be absent."""
     rain, locations = inputs.read_optional("rain_readings"), inputs.read_optional("rain_locations")
     return basin_hours(
-        read_gauge_hours(inputs),
-        rain_hours(rain, locations, convert_zones),
-        expected_rain_hours(ingest_precip_forecast(inputs.read("outlook_payloads"))),
+        network_table(read_named_readings(inputs)),
+        archived_rain(rain, locations, convert_zones),
+        ingest_precip_forecast(inputs.read("outlook_payloads")),
     )

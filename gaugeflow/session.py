@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,9 +26,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The feature job alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folders: ContextVar[list[Location]] = ContextVar("scratch_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -63,15 +68,33 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it back.
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the
-    result's true size. The folder is made here and goes away when the application ends.
+    result's true size. The folder made here goes away with the enclosing ``scratch_scope``, or
+    else when the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.parquet(folder.uri)
-    folder.file_system.deleteOnExit(folder.path)
+    scope = _scratch_folders.get(None)
+    if scope is None:
+        folder.file_system.deleteOnExit(folder.path)
+    else:
+        scope.append(folder)
     return spark.read.schema(df.schema).parquet(folder.uri)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what ``materialize`` wrote within a block, so that a stream doesn't pile it up."""
+    made: list[Location] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.path, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block; lost parts are recomputed."""
@@ -87,5 +110,8 @@ def concurrently(
 ) -> list[R]:
     """Submit the independent Spark jobs of ``action`` side by side; results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]

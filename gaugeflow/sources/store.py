@@ -38,9 +38,8 @@ class StoredTable:
         self._time, self._key = time, key
         self._commits = Commits(location)
         self._state = self._commits.latest()
-        self._buckets = (
-            self._state["buckets"] if self._state else int(self._spark.conf.get(BUCKETS_SETTING, "1"))
-        )
+        configured = int(self._spark.conf.get(BUCKETS_SETTING, "1"))
+        self._buckets = self._state["buckets"] if self._state else configured
 
     @property
     def exists(self) -> bool:

@@ -36,10 +36,10 @@ SCHEMAS = {
     "network_files": "file_id bigint, basin_id bigint, exported_at timestamp, body string",
 }
 
-# These tables compress so well that one input split can hold minutes of work. When a scan has
-# fewer splits than the cluster has cores, its rows are dealt out by these columns first.
+# These tables compress so well that a few megabytes hold much work. A scan that is too small to
+# occupy a third of the cores has its rows dealt out by these columns; larger ones are left alone.
 _SPREAD_BY = {
-    "gauge_readings": ("site_id", "ts"),
+    "gauge_readings": ("ts",),
     "gauge_payloads": ("payload_id",),
     "rain_payloads": ("payload_id",),
     "outlook_payloads": ("payload_id",),
@@ -65,7 +65,7 @@ class Inputs:
         """A table that the job can't do without."""
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self._require(name).uri)
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _SPREAD_BY and table.rdd.getNumPartitions() < cores:
+        if name in _SPREAD_BY and 3 * table.rdd.getNumPartitions() < cores:
             return table.repartition(cores, *_SPREAD_BY[name])
         return table
 

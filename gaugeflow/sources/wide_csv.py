@@ -1,7 +1,7 @@
 """Wide CSV files: the time in the first column, then one column per series."""
 
 import uuid
-from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,10 @@ def csv_cells(files: DataFrame) -> DataFrame:
     """
     envelope = files.drop("body").columns
     header = F.split(F.regexp_extract("body", r"\A([^\n]*?)\r?\n", 1), ",")
+    numbered = F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")
     lines = (
         files.withColumn("header", evaluated_once(header))
-        .select(*envelope, "header", F.posexplode(split_lines(F.col("body"))).alias("line_no", "line"))
+        .select(*envelope, "header", numbered)
         .where(F.col("line_no") > 0)
         .withColumn("ts", evaluated_once(parse_export_time(F.substring_index("line", ",", 1))))
         .where(F.col("ts").isNotNull())
@@ -41,56 +42,55 @@ def csv_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def read_series_csv(
-    spark: SparkSession, path: str, series: Sequence[str], folder_key: str | None = None
-) -> DataFrame:
-    """Read wide files whose first column is the time, under any name, followed by ``series``.
+def read_series_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read wide files against a schema that lists their columns in order, whatever the header says.
 
-    Times without an offset are UTC. ``folder_key`` declares a column that is held in the folder
-    names, like ``"basin_id bigint"``.
+    Times without an offset are UTC, and numbers that aren't finite become null.
     """
-    fields = ["ts timestamp", *[f"{name} double" for name in series]]
-    schema = ", ".join([*fields, folder_key] if folder_key else fields)
     table = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
-    return table.withColumns({name: finite(F.col(name)) for name in series})
+    return table.withColumns({n: finite(F.col(n)) for n, kind in table.dtypes if kind == "double"})
 
 
 class BasinCsvExport:
-    """A set of wide CSV files with one folder per basin, replaced as a whole by each export."""
+    """A wide table as CSV files with one folder per basin, replaced as a whole by each export."""
 
-    def __init__(self, location: Location, series: Sequence[str]) -> None:
+    def __init__(self, location: Location) -> None:
         self._location = location
-        self._series = series
         self._commits = Commits(location)
 
     def write(self, wide: DataFrame) -> DataFrame:
-        """Export ``wide`` and return it as read back. No rows leave the earlier export in use."""
-        name = f"export-{uuid.uuid4().hex}"
-        folder = self._location / name
+        """Export a table that begins with ``basin_id`` and ``ts``, and return it as read back.
+
+        No rows leave the earlier export in use.
+        """
+        export = {"folder": f"export-{uuid.uuid4().hex}", "columns": wide.dtypes}
         (
-            wide.select("basin_id", "ts", *self._series)
-            .hint("rebalance", "basin_id")
+            wide.hint("rebalance", "basin_id")
             .sortWithinPartitions("basin_id", "ts")
             .write.partitionBy("basin_id")
             .options(**_CSV_OPTIONS, timestampFormat=_TIME_FORMAT)
-            .csv(folder.uri)
+            .csv((self._location / export["folder"]).uri)
         )
-        exported = self._read(folder)
+        exported = self._read(export)
         if not exported.isEmpty():
-            self._commits.add({"folder": name}, after=self._commits.latest())
+            self._commits.add(export, after=self._commits.latest())
         return exported
 
     def current_folder(self) -> Location:
         """The folder of the export in use."""
-        commit = self._commits.latest()
-        if commit is None:
-            raise MissingInputError(f"Nothing has been exported to {self._location.uri}")
-        return self._location / commit["folder"]
+        return self._location / self._current()["folder"]
 
     def read(self) -> DataFrame:
         """The rows of the export in use."""
-        return self._read(self.current_folder())
+        return self._read(self._current())
+
+    def _current(self) -> dict[str, Any]:
+        export = self._commits.latest()
+        if export is None:
+            raise MissingInputError(f"Nothing has been exported to {self._location.uri}")
+        return export
 
-    def _read(self, folder: Location) -> DataFrame:
-        rows = read_series_csv(folder.spark, folder.uri, self._series, "basin_id bigint")
-        return rows.select("basin_id", "ts", *self._series)
+    def _read(self, export: dict[str, Any]) -> DataFrame:
+        folder = self._location / export["folder"]
+        schema = ", ".join(f"{name} {kind}" for name, kind in export["columns"])
+        return read_series_csv(folder.spark, folder.uri, schema).select(*dict(export["columns"]))

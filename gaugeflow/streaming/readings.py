@@ -113,7 +113,8 @@ def stream_closed_hours(
 
     def apply_batch(batch: DataFrame) -> None:
         clock = advance_clock(waiting, batch)
-        rows = batch.where((F.col("fetched_at") <= deadline) & ~is_closed(waiting.notes.get("clock")))
+        on_time = F.col("fetched_at") <= deadline
+        rows = batch.where(on_time & ~is_closed(waiting.notes.get("clock")))
         if waiting.exists:
             rows = rows.unionByName(waiting.read())
         counted = rows.groupBy(*READING_KEY).agg(first_copy().alias("first"))
@@ -147,19 +148,19 @@ def stream_rain_saturation(
         newest = materialize(hours.groupBy("location_id").agg(F.max("ts").alias("newest_ts")))
         last = epoch_hour("newest_ts")
         window = each_hour(newest, last - SATURATION_HOURS + 1, last).drop("newest_ts")
-        in_newest_hour = F.when(F.col("ts") == F.col("newest_ts"), F.col("precip_mm"))
+        this_hour = F.when(F.col("ts") == F.col("newest_ts"), F.col("precip_mm"))
         totals = (
             lookup(log.current(window), newest, ["location_id"])
             .groupBy(*RAIN_PLACE, F.col("newest_ts").alias("ts"))
-            .agg(F.sum(in_newest_hour).alias("precip_mm"), F.sum("precip_mm").alias("saturation_mm"))
+            .agg(F.sum(this_hour).alias("precip_mm"), F.sum("precip_mm").alias("saturation_mm"))
             .fillna(0.0, ["precip_mm", "saturation_mm"])
         )
         table.upsert(totals, scope=newest.select("location_id"))
 
     rain = clean_rain(inputs.stream("rain_readings", pace.files_per_batch))
     hour = hour_start(normalize_zone(F.col("local_time"), F.col("time_zone")))
-    stream = place_rain(rain, inputs.read("rain_locations")).withColumn("ts", hour).drop("time_zone")
-    return maintain(table, stream, apply_batch, pace)
+    stream = place_rain(rain, inputs.read("rain_locations")).withColumn("ts", hour)
+    return maintain(table, stream.drop("time_zone"), apply_batch, pace)
 
 
 def stream_rating_check(
@@ -176,12 +177,14 @@ def stream_rating_check(
         keys=READING_KEY,
         rank=ARCHIVE_RANK,
     )
-    ratings = materialize(river_ratings(inputs.read("stations"), inputs.read_optional("rating_params")))
+    documents = inputs.read_optional("rating_params")
+    ratings = materialize(river_ratings(inputs.read("stations"), documents))
 
     def apply_batch(batch: DataFrame) -> None:
         touched, current = log.absorb(batch, ["site_id", "ts"])
         rated = rate_stages(pair_stage_flow(current), ratings).drop("segment")
-        table.upsert(rated.withColumn("flow_ratio", F.try_divide("flow_est", "flow")), scope=touched)
+        checked = rated.withColumn("flow_ratio", F.try_divide("flow_est", "flow"))
+        table.upsert(checked, scope=touched)
 
     stream = clean_readings(inputs.stream("gauge_readings", pace.files_per_batch))
     return maintain(table, stream.where(is_stage_or_flow()), apply_batch, pace)

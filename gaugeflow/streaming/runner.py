@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gaugeflow.operators.timeseries import latest_time
+from gaugeflow.session import scratch_scope
 from gaugeflow.sources.store import StoredTable
 
 
@@ -40,12 +41,17 @@ def maintain(
     The checkpoint lies in the table's folder, so a second run goes on where the first stopped.
     It may see the last batch again, which ``apply_batch`` must be able to apply twice.
     """
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply_batch(batch)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", (table.location / "_checkpoint").uri)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(run_batch)
         .start()
     )
     try:
