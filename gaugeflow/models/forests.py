@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import FEATURES, MIN_EXAMPLES, TARGETS
+from gaugeflow.operators.hourly import BASIN, BASIN_HOUR
+from gaugeflow.operators.timeseries import without_spikes
 from gaugeflow.session import concurrently, materialize
 
 # Every task of a fit shuffles split statistics for all open nodes, however few rows it has. So a
@@ -28,6 +30,10 @@ class ForestSettings:
 
     ``features_per_split`` defaults to the square root of the number of features, rounded down.
     ``max_depth`` bounds the size of a model, whatever the size of its training data.
+
+    A few absurd labels would decide most splits of a pooled forest. So a label that stands out
+    from its neighbouring hours by over ``spike_size`` times the usual range of all labels is
+    learnt as their median. A flood lasts and is left alone. None learns every label as it is.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -37,6 +43,7 @@ class ForestSettings:
     max_depth: int = 8
     max_bins: int = 32
     seed: int = 42
+    spike_size: float | None = 10.0
 
     @property
     def tried_per_split(self) -> int:
@@ -46,13 +53,17 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A summary of the examples of one model; ``key`` is like ``{"target": "outlet_flow"}``."""
+    """A summary of the examples of one model; ``key`` is like ``{"target": "outlet_flow"}``.
+
+    ``usual_range`` is the distance from the 5th to the 95th percentile of the labels.
+    """
 
     key: dict[str, str | int]
     n_examples: int
     label_min: float
     label_max: float
     label_mean: float
+    usual_range: float
     feature_means: dict[str, float]
 
     @property
@@ -116,6 +127,11 @@ class Forecaster:
         """Each feature's share of the reduction in squared error that the splits achieve."""
         return dict(zip(self.features, self.forest.featureImportances.toArray().tolist()))
 
+    def top_features(self, k: int = 3) -> list[str]:
+        """The ``k`` most important features, ties in alphabetical order."""
+        shares = self.importances()
+        return sorted(shares, key=lambda name: (-shares[name], name))[:k]
+
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
@@ -125,11 +141,13 @@ def training_sets(
     examples: DataFrame, keys: Sequence[str] = ("target",), features: Sequence[str] = FEATURES
 ) -> list[TrainingSet]:
     """Summarize the examples of each model. One row per model leaves the cluster."""
+    usual = F.percentile_approx("label", [0.05, 0.95], 1_000)
     summaries = examples.groupBy(F.struct(*keys).alias("key")).agg(
         F.count("*").alias("n_examples"),
         F.min("label").alias("label_min"),
         F.max("label").alias("label_max"),
         F.avg("label").alias("label_mean"),
+        (usual[1] - usual[0]).alias("usual_range"),
         F.struct(*[F.avg(name).alias(name) for name in features]).alias("feature_means"),
     )
     return [TrainingSet(**row.asDict(recursive=True)) for row in sorted(summaries.collect())]
@@ -144,11 +162,11 @@ def train_forecaster(
     n = training_set.n_examples
     tasks = max(math.ceil(n / most), min(n // fewest, fair_share))
     # A fixed order makes the seeded bootstrap draw the same rows when a task is run again.
-    rows = (
-        training_set.select(examples)
-        .repartition(tasks, "basin_id", "ts")
-        .sortWithinPartitions("basin_id", "ts")
-    )
+    rows = training_set.select(examples).repartition(tasks, *BASIN)
+    rows = rows.sortWithinPartitions(*BASIN_HOUR)
+    if settings.spike_size and training_set.usual_range > 0:
+        tolerance = settings.spike_size * training_set.usual_range
+        rows = rows.withColumn("label", without_spikes("label", BASIN, tolerance))
     regressor = _Regressor(
         numTrees=settings.trees,
         minInstancesPerNode=settings.min_leaf,

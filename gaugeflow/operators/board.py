@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.config import TARGETS
 from gaugeflow.functions.display import format_by_unit, trend_direction
 from gaugeflow.operators.revisions import keep_latest
 from gaugeflow.operators.skew import lookup
@@ -59,12 +58,8 @@ def board_cards(documents: DataFrame, board_targets: DataFrame) -> DataFrame:
     )
 
 
-def site_history(features: DataFrame, board_targets: DataFrame) -> DataFrame:
-    """The known hourly values of every dashboard site."""
-    measured = features.withColumn(
-        "bridge_flow_est", F.when(F.col("bridge_height").isNotNull(), F.col("bridge_flow_est"))
-    )
-    values = measured.unpivot(["basin_id", "ts"], TARGETS, "target", "value").dropna(subset="value")
-    return label_sites(values, board_targets, ("value",)).select(
+def site_history(observed: DataFrame, board_targets: DataFrame) -> DataFrame:
+    """The observed hourly values of the targets, as those of the dashboard's sites."""
+    return label_sites(observed, board_targets, ("value",)).select(
         "basin_id", "target", "ts", "display_name", "unit", "derived", "value"
     )

@@ -100,3 +100,13 @@ def newest_conditions(features: DataFrame) -> DataFrame:
         *shown,
         missing.alias("missing_features"),
     )
+
+
+def observed_targets(gauge_hours: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ``value`` of each basin, hour and ``target`` that is known; nothing is filled in."""
+    return (
+        gauge_hours.join(ratings, list(BASIN), "left")
+        .withColumn("bridge_flow_est", apply_rating(F.col("bridge_height"), missing=None))
+        .unpivot(BASIN_HOUR, TARGETS, "target", "value")
+        .dropna(subset="value")
+    )

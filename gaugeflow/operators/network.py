@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.config import LOOKBACK_DAYS, MEASURES, NETWORK_SERIES, OBSERVED_RAIN
+from gaugeflow.config import LOOKBACK_DAYS, MEASURES, NETWORK_SERIES, OBSERVED_RAIN, ROLES
 from gaugeflow.functions.clock import add_hours, utc_date
+from gaugeflow.functions.display import names_where
 from gaugeflow.operators.revisions import (
     ARCHIVE_RANK,
     ENTRY_RANK,
@@ -71,6 +72,16 @@ def network_table(readings: DataFrame, rank: Sequence[str] = ARCHIVE_RANK) -> Da
     return align_series(readings, ["basin_id", "ts"], NETWORK_SERIES, rank)
 
 
+def stations_without_values(network: DataFrame, stations: DataFrame) -> DataFrame:
+    """The stations that have neither a stage nor a flow anywhere in a network table."""
+    roles = names_where(
+        {role: F.count(F.coalesce(f"{role}_flow", f"{role}_height")) > 0 for role in ROLES}
+    )
+    heard = network.groupBy("basin_id").agg(roles.alias("roles"))
+    heard = heard.select("basin_id", F.explode("roles").alias("site_role"))
+    return stations.join(heard, heard.columns, "left_anti")
+
+
 def ingest_gauges(
     payloads: DataFrame, stations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
 ) -> DataFrame:

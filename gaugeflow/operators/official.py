@@ -12,7 +12,7 @@ from gaugeflow.operators.skew import lookup
 from gaugeflow.session import materialize
 from gaugeflow.sources.ratings import holds_rating_table, normalize_rating_table
 
-_BY_STAGE = ("site_id", "stage")
+_STEPS_PER_CELL = 2
 
 
 def official_tables(downloads: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def table_steps(tables: DataFrame) -> DataFrame:
     rising = Window.partitionBy("site_id").orderBy("stage")
     return (
         table_points(tables)
-        .groupBy(*_BY_STAGE)
+        .groupBy("site_id", "stage")
         .agg(F.max_by("flow", "point_no").alias("flow"), F.count("*").alias("n_points"))
         .withColumns({f"next_{name}": F.lead(name).over(rising) for name in ("stage", "flow")})
     )
@@ -73,54 +73,54 @@ def interpolate_flow(stages: DataFrame, tables: DataFrame, ratings: DataFrame) -
     """Convert the stages of the sites in ``ratings`` by table where it reaches, else by formula.
 
     Finding the step that holds a stage is a range join. To make it an equi-join, each table's
-    range is cut into as many equal cells as it has points, and a reading is compared only with
-    the steps that cross its cell.
+    range is cut into equal cells, and a reading is compared only with the steps that cross its
+    cell. The cells also spread a busy site, and adaptive execution splits a busy cell.
     """
-    stage = F.col("stage")
     tables = materialize(tables)
     ranges = tables.select(
         "site_id",
         F.array_min("points.stage").alias("stage_min"),
         F.array_max("points.stage").alias("stage_max"),
-        F.size("points").alias("n_cells"),
+        F.ceil(F.size("points") / _STEPS_PER_CELL).alias("n_cells"),
     )
-
-    def cell(of: Column) -> Column:
-        share = F.try_divide(of - F.col("stage_min"), F.col("stage_max") - F.col("stage_min"))
-        return F.coalesce(F.floor(share * F.col("n_cells")), F.lit(0))
-
-    crossed = F.sequence(cell(stage), cell(F.coalesce("next_stage", stage)))
+    stage, step = F.col("stage"), F.col("step")
+    crossed = F.sequence(_cell(stage), _cell(F.coalesce("next_stage", stage)))
     steps = table_steps(tables).join(ranges, "site_id").select(
-        "site_id",
-        F.explode(crossed).alias("cell"),
-        stage.alias("from_stage"),
-        F.col("flow").alias("from_flow"),
-        "next_stage",
-        "next_flow",
+        F.struct("site_id", "stage", "flow", "next_stage", "next_flow").alias("step"),
+        F.explode(crossed).alias("step_cell"),
     )
 
-    on_point = stage == F.col("from_stage")
-    in_step = on_point | ((stage > F.col("from_stage")) & (stage < F.col("next_stage")))
     in_range = (stage > 0) & stage.between(F.col("stage_min"), F.col("stage_max"))
     sites = materialize(ratings.join(ranges, "site_id", "left"))
     located = lookup(stages, sites, ["site_id"]).select(
         *stages.columns,
         apply_rating(stage).alias("formula_flow"),
-        F.when(in_range, cell(stage)).alias("cell"),
+        F.when(in_range, _cell(stage)).alias("cell"),
     )
-    share = (stage - F.col("from_stage")) / (F.col("next_stage") - F.col("from_stage"))
-    between = F.col("from_flow") + share * (F.col("next_flow") - F.col("from_flow"))
-    no_step = F.col("from_stage").isNull()
-    return lookup(located, materialize(steps), ["site_id", "cell"], "left", in_step).select(
-        *stages.columns,
-        F.when(no_step, "formula").otherwise("table").alias("method"),
-        F.when(no_step, F.col("formula_flow"))
-        .when(on_point, F.col("from_flow"))
-        .otherwise(between)
-        .alias("flow_est"),
+
+    on_point = stage == step.stage
+    holds = [
+        F.col("site_id") == step.site_id,
+        F.col("cell") == F.col("step_cell"),
+        on_point | ((stage > step.stage) & (stage < step.next_stage)),
+    ]
+    share = (stage - step.stage) / (step.next_stage - step.stage)
+    flow = (
+        F.when(step.isNull(), F.col("formula_flow"))
+        .when(on_point, step.flow)
+        .otherwise(step.flow + share * (step.next_flow - step.flow))
+    )
+    method = F.when(step.isNull(), "formula").otherwise("table")
+    return located.join(materialize(steps), holds, "left").select(
+        *stages.columns, method.alias("method"), flow.alias("flow_est")
     )
 
 
+def _cell(stage: Column) -> Column:
+    share = F.try_divide(stage - F.col("stage_min"), F.col("stage_max") - F.col("stage_min"))
+    return F.coalesce(F.floor(share * F.col("n_cells")), F.lit(0))
+
+
 def compare_with_formula(tables: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per site, the ratio of the formula's flow to the official flow over the table's points."""
     points = table_points(tables.join(ratings, "site_id"))

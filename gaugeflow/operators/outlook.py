@@ -71,7 +71,8 @@ def verify_rain_forecasts(vintages: DataFrame, rain_hours: DataFrame) -> DataFra
     ahead = vintages.where(F.col(EXPECTED_RAIN).isNotNull() & (F.col("lead_seconds") >= 0))
     due = lookup(ahead, records, ["basin_id"]).where(last <= F.col("last_observed"))
     intervals = (
-        lookup(each_hour(due, first, last), observed, ["basin_id", "ts"])
+        each_hour(due, first, last)
+        .join(observed, ["basin_id", "ts"])
         .groupBy(*vintages.columns)
         .agg(F.sum("value").alias("fallen"), F.count("*").alias("n_hours"))
         .where(F.col("n_hours") == last - first + 1)

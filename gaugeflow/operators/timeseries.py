@@ -109,6 +109,14 @@ def rolling_sum(column: Column | str, keys: Sequence[str], hours: int) -> Column
     return F.sum(column).over(in_time_order(keys).rangeBetween(1 - hours, 0))
 
 
+def without_spikes(column: str, keys: Sequence[str], tolerance: float) -> Column:
+    """The value, or the median of the five rows around it if that is over ``tolerance`` away."""
+    around = Window.partitionBy(*keys).orderBy("ts").rowsBetween(-2, 2)
+    nearby = F.sort_array(F.collect_list(column).over(around))
+    median = F.get(nearby, F.floor(F.size(nearby) / 2).cast("int"))
+    return F.when(F.abs(F.col(column) - median) > tolerance, median).otherwise(F.col(column))
+
+
 def last_known(column: Column | str, keys: Sequence[str]) -> Column:
     """The row's value, else the nearest earlier one, however old."""
     so_far = in_time_order(keys).rowsBetween(Window.unboundedPreceding, 0)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import HORIZON_HOURS, TARGETS
 from gaugeflow.functions.clock import add_hours
-from gaugeflow.functions.hydrology import apply_rating
 from gaugeflow.functions.parsing import parse_issue_time
 from gaugeflow.operators.board import DOCUMENT_RANK
 from gaugeflow.operators.revisions import keep_latest
@@ -32,23 +31,14 @@ def forecast_history(published: DataFrame) -> DataFrame:
     )
 
 
-def observed_targets(gauge_hours: DataFrame, bridge_ratings: DataFrame) -> DataFrame:
-    """The ``observed`` value of each basin and target in the hour ``valid_ts``; never filled."""
-    return (
-        gauge_hours.join(bridge_ratings, "basin_id", "left")
-        .withColumn("bridge_flow_est", apply_rating(F.col("bridge_height"), missing=None))
-        .withColumnRenamed("ts", "valid_ts")
-        .unpivot(["basin_id", "valid_ts"], TARGETS, "target", "observed")
-    )
-
-
 def verify_forecasts(history: DataFrame, observed: DataFrame) -> DataFrame:
     """Add the outcome, the error and whether the direction was right to each full forecast."""
     current, projected, outcome = F.col("current_value"), F.col("projected"), F.col("observed")
     same_direction = (projected >= current) == (outcome >= current - _LEVEL_TOLERANCE)
+    outcomes = observed.withColumnsRenamed({"ts": "valid_ts", "value": "observed"})
     return (
         history.dropna(subset=["current_value", "projected"])
-        .join(observed, ["basin_id", "target", "valid_ts"], "left")
+        .join(outcomes, ["basin_id", "target", "valid_ts"], "left")
         .select(
             *history.drop("document_id").columns,
             outcome,

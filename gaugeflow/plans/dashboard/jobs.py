@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import DOWNSTREAM_SERIES
+from gaugeflow.config import ANCHOR_SERIES, DOWNSTREAM_SERIES
 from gaugeflow.operators import board, outlook, verification
-from gaugeflow.operators.features import build_features
-from gaugeflow.operators.hourly import basin_hours
-from gaugeflow.operators.network import network_table
+from gaugeflow.operators.features import observed_targets
 from gaugeflow.plans.features.steps import read_bridge_ratings
-from gaugeflow.plans.series.steps import read_gauge_hours, read_named_readings, read_rain_hours
+from gaugeflow.plans.series.steps import read_gauge_hours, read_rain_hours
 from gaugeflow.session import materialize
 from gaugeflow.sources.forecasts import parse_forecast_documents
 from gaugeflow.sources.store import Outputs
@@ -29,10 +27,11 @@ def forecast_board(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def hourly_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly values of every site on the dashboard, derived sites included."""
     inputs = Inputs(spark, data_dir)
-    # No site's value depends on rain, so only the gauges are read.
-    hours = basin_hours(network_table(read_named_readings(inputs)))
-    features = build_features(hours, read_bridge_ratings(inputs))
-    return board.site_history(features, inputs.read("board_targets"))
+    # These are the hours of the feature table, but none of its rain or windows is needed.
+    hours = read_gauge_hours(inputs, (*DOWNSTREAM_SERIES, "outlet_height"))
+    anchored = hours.dropna("all", subset=ANCHOR_SERIES)
+    observed = observed_targets(anchored, read_bridge_ratings(inputs))
+    return board.site_history(observed, inputs.read("board_targets"))
 
 
 def published_forecast_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published forecast beside the value observed six hours later."""
     inputs = Inputs(spark, data_dir)
     hours = read_gauge_hours(inputs, DOWNSTREAM_SERIES)
-    observed = verification.observed_targets(hours, read_bridge_ratings(inputs))
+    observed = observed_targets(hours, read_bridge_ratings(inputs))
     return verification.verify_forecasts(published_forecast_history(spark, data_dir), observed)
 
 

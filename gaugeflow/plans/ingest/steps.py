@@ -10,10 +10,10 @@ from gaugeflow.operators.network import (
     ingest_hourly_precip,
     ingest_precip_forecast,
     network_table,
+    stations_without_values,
 )
 from gaugeflow.operators.revisions import POINT_RANK
 from gaugeflow.operators.timeseries import latest_time
-from gaugeflow.session import materialize
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
 
@@ -32,11 +32,11 @@ def store_network(
     """Decode the gauge responses into the network table, and report stations without readings."""
     payloads, stations = inputs.read("gauge_payloads"), inputs.read("stations")
     as_of = as_of or latest_time(payloads, "fetched_at")
-    points = materialize(ingest_gauges(payloads, stations, as_of, days))
-    silent = stations.join(points.select("site_id").distinct(), "site_id", "left_anti")
-    outputs.report("stations_without_readings", silent)
-    network = network_table(points, POINT_RANK)
-    return outputs.table(NETWORK_TABLE, time="ts").replace(network, keep_if_empty)
+    points = ingest_gauges(payloads, stations, as_of, days)
+    table = outputs.table(NETWORK_TABLE, time="ts")
+    network = table.replace(network_table(points, POINT_RANK), keep_if_empty)
+    outputs.report("stations_without_readings", stations_without_values(network, stations))
+    return network
 
 
 def store_observed_rain(

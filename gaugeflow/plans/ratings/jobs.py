@@ -45,7 +45,8 @@ def rating_curve_calibration(
     pairs = outputs.table("paired_stage_flow").replace(pairs)
     curves = materialize(calibration.fit_rating_curves(pairs).drop("n_low"))
     documents = rating_documents(curves.where(has_both_segments()))
-    outputs.table("calibrated_rating_params").replace(documents)
+    table = outputs.table("calibrated_rating_params", key="site_id")
+    table.upsert(documents, scope=documents.select("site_id"))
     return curves.withColumn("document", F.when(has_both_segments(), rating_params_json()))
 
 
@@ -81,12 +82,15 @@ def rating_params_refresh(
 ) -> DataFrame:
     """Refit the stations from the archive and update the parameter store where both segments fit.
 
-    The first run fills the store from the saved documents. The new curves are also stored as
+    A station enters the store with its saved parameters. The new curves are also stored as
     ``refitted_rating_params``, in the layout of the ``rating_params`` input.
     """
     outputs = Outputs(spark, out_dir)
     store = outputs.table("rating_store", key="site_id")
-    stored = store.read() if store.exists else rating_params_resolved(spark, data_dir)
+    stored = rating_params_resolved(spark, data_dir)
+    if store.exists:
+        new_stations = stored.join(store.read(), "site_id", "left_anti")
+        stored = store.read().unionByName(new_stations, allowMissingColumns=True)
     curves = calibration.fit_rating_curves(_archive_pairs(spark, data_dir))
     updated = store.replace(calibration.adopt_curves(stored, curves))
     refitted = updated.where(F.col("origin") == "fitted")

@@ -122,7 +122,8 @@ def test_streamed_forecasts_equal_batch_forecasts_of_the_same_models(spark, odd_
     documents = document_table(Outputs(spark, out)).read()
     batch = latest_forecast(spark, None, out)
     assert_same(streamed, batch.select(*streamed.columns))
-    assert_same(documents, batch.select("basin_id", "ts", "document").distinct())
+    published = batch.select("basin_id", "document").distinct()
+    assert rows(documents.select("basin_id", "body")) == rows(published)
 
     withdrawn = [reading("033", STAGE, hour, None, delay=200) for hour in range(1, 5)]
     write_tables(landing, gauge_readings=withdrawn)
@@ -142,6 +143,6 @@ def test_models_are_swapped_daily_while_forecasts_go_on(spark, tmp_path):
     issued = log.where("basin_id = 1 AND target = 'outlet_flow'").orderBy("ts").collect()
     # The second batch starts the new day's training and, rather than wait, uses the old models.
     assert [(row.model_version, row.model_date.day) for row in issued] == [(1, 1), (1, 1), (2, 2)]
-    document = document_table(Outputs(spark, out)).read().where("basin_id = 1").first().document
+    document = document_table(Outputs(spark, out)).read().where("basin_id = 1").first().body
     published = json.loads(document)["outlet_flow"]["projected"]
     assert published == pytest.approx(issued[-1].projected, abs=0.005)
