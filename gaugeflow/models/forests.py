@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import FEATURES, MIN_EXAMPLES, TARGETS
 from gaugeflow.operators.hourly import BASIN, BASIN_HOUR
 from gaugeflow.operators.timeseries import without_spikes
-from gaugeflow.session import concurrently, materialize
+from gaugeflow.session import cached, concurrently, materialize
 
 # Every task of a fit shuffles split statistics for all open nodes, however few rows it has. So a
 # fit uses more tasks only if each gets the lower number of rows, and must if each had the upper.
@@ -176,7 +176,8 @@ def train_forecaster(
         seed=settings.seed,
         cacheNodeIds=True,
     )
-    forest = regressor.fit(_assemble(rows, settings.features).select("features", "label"))
+    with cached(rows.select("label", *settings.features)) as kept:
+        forest = regressor.fit(_assemble(kept, settings.features))
     return Forecaster(training_set, settings.features, forest)
 
 

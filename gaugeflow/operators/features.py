@@ -46,6 +46,11 @@ def bridge_ratings(stations: DataFrame, documents: DataFrame) -> DataFrame:
     return resolve_rating_params(bridges, documents).select(*BASIN, *RATING_COLUMNS)
 
 
+def drop_unobserved(hours: DataFrame) -> DataFrame:
+    """Keep the hours in which the stage was observed at the bridge or at the outlet."""
+    return hours.dropna("all", subset=ANCHOR_SERIES)
+
+
 def derive_features(
     hours: DataFrame, ratings: DataFrame, missing_flow: float | None = 0.0
 ) -> DataFrame:
@@ -69,7 +74,7 @@ def derive_features(
         "bridge_flow_est": apply_rating(F.col("bridge_height"), missing_flow),
     }
     return (
-        windowed.dropna("all", subset=ANCHOR_SERIES)
+        drop_unobserved(windowed)
         .join(ratings, list(BASIN), "left")
         .withColumns(pointwise)
         .select(*FEATURE_TABLE_COLUMNS)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.config import ANCHOR_SERIES, DOWNSTREAM_SERIES
+from gaugeflow.config import DOWNSTREAM_SERIES
 from gaugeflow.operators import board, outlook, verification
-from gaugeflow.operators.features import observed_targets
+from gaugeflow.operators.features import drop_unobserved, observed_targets
 from gaugeflow.plans.features.steps import read_bridge_ratings
 from gaugeflow.plans.series.steps import read_gauge_hours, read_rain_hours
 from gaugeflow.session import materialize
@@ -29,8 +29,7 @@ def hourly_target_history(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     # These are the hours of the feature table, but none of its rain or windows is needed.
     hours = read_gauge_hours(inputs, (*DOWNSTREAM_SERIES, "outlet_height"))
-    anchored = hours.dropna("all", subset=ANCHOR_SERIES)
-    observed = observed_targets(anchored, read_bridge_ratings(inputs))
+    observed = observed_targets(drop_unobserved(hours), read_bridge_ratings(inputs))
     return board.site_history(observed, inputs.read("board_targets"))
 
 

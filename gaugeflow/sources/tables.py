@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from gaugeflow.sources.files import Location, MissingInputError
@@ -36,6 +38,10 @@ SCHEMAS = {
     "network_files": "file_id bigint, basin_id bigint, exported_at timestamp, body string",
 }
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A slip in a hand-kept list should stop the job, not turn into nulls.
+_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "timeZone": "UTC"}
+
 # These tables compress so well that a few megabytes hold much work. A scan that is too small to
 # occupy a third of the cores has its rows dealt out by these columns; larger ones are left alone.
 _SPREAD_BY = {
@@ -55,7 +61,13 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 class Inputs:
-    """A folder that holds each input table as ``NAME.parquet``, a file or a folder of files."""
+    """A folder that holds each input table in the first of these forms that exists.
+
+    * ``NAME.parquet``: a Parquet file or a folder of them.
+    * ``NAME.csv``: likewise as CSV with a header, which suits lists that are kept by hand.
+    * ``NAME.raw/SOURCE/*``: for a table with a ``body``, one file per body as it was downloaded,
+      in a folder named by the id of its site, location or basin. Its time is the file's.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -63,7 +75,7 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """A table that the job can't do without."""
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._require(name).uri)
+        table = self._load(self.spark.read, name)
         cores = self.spark.sparkContext.defaultParallelism
         if name in _SPREAD_BY and 3 * table.rdd.getNumPartitions() < cores:
             return table.repartition(cores, *_SPREAD_BY[name])
@@ -71,25 +83,37 @@ class Inputs:
 
     def read_optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it doesn't exist."""
-        return self.read(name) if self.has(name) else small_table(self.spark, [], SCHEMAS[name])
+        return self.read(name) if self._form(name) else small_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are in it or land in it later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default a stream ignores files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path must be a folder, whereas a glob pattern may also match a single file.
-        return reader.parquet(self._require(name).uri.removesuffix("parquet") + "{parquet}")
-
-    def has(self, name: str) -> bool:
-        """Whether the table exists."""
-        return self._location(name).exists()
-
-    def _location(self, name: str) -> Location:
-        return self._folder / f"{name}.parquet"
-
-    def _require(self, name: str) -> Location:
-        location = self._location(name)
-        if not location.exists():
-            raise MissingInputError(f"The input table {name} doesn't exist at {location.uri}")
-        return location
+        return self._load(reader, name)
+
+    def _form(self, name: str) -> str | None:
+        forms = ("parquet", "csv", "raw") if "body" in SCHEMAS[name] else ("parquet", "csv")
+        return next((form for form in forms if (self._folder / f"{name}.{form}").exists()), None)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        form = self._form(name)
+        if form is None:
+            raise MissingInputError(f"The input table {name} doesn't exist in {self._folder.uri}")
+        if form == "raw":
+            files = reader.format("binaryFile").schema(_FILE_SCHEMA)
+            return _as_landed(files.load((self._folder / f"{name}.raw/*").uri), SCHEMAS[name])
+        if form == "csv":
+            reader = reader.options(**_STRICT_CSV)
+        # A stream's plain path must be a folder, whereas a glob pattern may also match a file.
+        suffix = f"{{{form}}}" if isinstance(reader, DataStreamReader) else form
+        return reader.load((self._folder / f"{name}.{suffix}").uri, form, SCHEMAS[name])
+
+
+def _as_landed(files: DataFrame, schema: str) -> DataFrame:
+    """Files as the rows of a table whose columns are an id, a source, a time and a body."""
+    source = F.element_at(F.split("path", "/"), -2)
+    values = [F.xxhash64("path"), source, F.col("modificationTime"), F.col("content")]
+    fields = StructType.fromDDL(schema)
+    return files.select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, fields)])

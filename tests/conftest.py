@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from gaugeflow.session import build_session
 from tests import odd_network
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,19 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Small inputs take the paths of large ones: salted joins, many slices, several buckets.
-
-    The session's time zone is one that no result may depend on.
-    """
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.gaugeflow.buckets": "2",
-        "spark.gaugeflow.salts": "3",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -19,6 +19,17 @@ from gaugeflow.sources.tables import SCHEMAS
 FLOW, STAGE = "00060", "00065"
 START = datetime(2025, 10, 31, tzinfo=timezone.utc)
 
+# Makes small inputs take the paths of large ones: salted joins, many slices, several buckets.
+# The time zone is one that no result may depend on.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.gaugeflow.buckets": "2",
+    "spark.gaugeflow.salts": "3",
+}
+
 _TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

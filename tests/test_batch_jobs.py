@@ -1,5 +1,6 @@
 """What the batch jobs store and report, and how they treat reruns and absent inputs."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from gaugeflow.plans.ingest.jobs import gauge_network_ingest
 from gaugeflow.sources.files import MissingInputError
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.wide_csv import BasinCsvExport, read_series_csv
+from gaugeflow.streaming.readings import stream_gauge_ingest
 from tests import odd_network
 from tests.compare import assert_same, expected, rows
 from tests.support import at, clock, despite_stops, write_tables
@@ -47,6 +49,25 @@ def test_features_do_without_observed_rain_and_saved_ratings(spark, tmp_path):
     assert_same(features, expected(folder, "hourly_feature_table"))
 
 
+def test_inputs_may_be_downloaded_files_and_csv_lists(spark, tmp_path):
+    tables = odd_network.tables()
+    payloads = [(n, site, at(104 + n), body or "") for n, site, _, body in tables["gauge_payloads"]]
+    parquet = write_tables(tmp_path / "a", stations=tables["stations"], gauge_payloads=payloads)
+
+    files = tmp_path / "b"
+    for n, site, fetched_at, body in payloads:
+        file = files / "gauge_payloads.raw" / site / f"{n}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(body)
+        os.utime(file, (0, fetched_at.timestamp()))
+    lines = [f"{site},{basin},{role}," for site, basin, role, _ in tables["stations"]]
+    (files / "stations.csv").write_text("\n".join(["site_id,basin_id,site_role,site_name", *lines]))
+
+    assert_same(gauge_network_ingest(spark, files), expected(parquet, "gauge_network_ingest"))
+    streamed = stream_gauge_ingest(spark, files).drop("payload_id")
+    assert_same(streamed, expected(parquet, "stream_gauge_ingest").drop_columns("payload_id"))
+
+
 def test_compaction_stores_by_day_and_a_rerun_doubles_nothing(spark, odd_dir, tmp_path):
     for _ in range(2):
         archive.gauge_archive_compaction(spark, odd_dir, tmp_path)
