@@ -69,7 +69,7 @@ class Commits:
     """
 
     def __init__(self, output: Location) -> None:
-        self._folder = output / "_commits"
+        self.folder = output / "_commits"
 
     def latest(self) -> dict[str, Any] | None:
         """The newest record, with its number under ``version``; None before the first."""
@@ -85,11 +85,11 @@ class Commits:
     def add(self, record: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
         """Publish the successor of the record ``after``; fails if another writer did so first."""
         record = {**record, "version": after["version"] + 1 if after else 1}
-        draft, final = self._folder / f"draft-{uuid.uuid4().hex}", self._record(record["version"])
+        draft, final = self.folder / f"draft-{uuid.uuid4().hex}", self._record(record["version"])
         draft.write_text(json.dumps(record, indent=1))
         if final.exists() or not draft.file_system.rename(draft.path, final.path):
             raise FileExistsError(f"Another writer has already committed {final.uri}")
         return record
 
     def _record(self, version: int) -> Location:
-        return self._folder / f"{version:08d}.json"
+        return self.folder / f"{version:08d}.json"

@@ -69,6 +69,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to; there are at most days times buckets."""
+        if not self._is_partitioned:
+            return ["bucket=0"]
         levels = [F.concat(F.lit(f"{name}="), value) for name, value in self._layout(rows).items()]
         return [row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()]
 
@@ -114,6 +116,10 @@ class StoredTable:
         found = self.location.find("rows-*/bucket=*") + self.location.find("rows-*/*/bucket=*")
         return [(self.location / folder).uri for folder in found if folder not in used]
 
+    @property
+    def _is_partitioned(self) -> bool:
+        return bool(self._time or (self._key and self._buckets > 1))
+
     def _layout(self, rows: DataFrame) -> dict[str, Column]:
         bucket = F.pmod(F.xxhash64(self._key), self._buckets) if self._key else F.lit(0)
         if not self._time:
@@ -125,7 +131,7 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         layout = self._layout(rows)
         arranged = rows.withColumns(layout)
-        if self._time or (self._key and self._buckets > 1):
+        if self._is_partitioned:
             # Gathers each partition into few files, and splits one that is too big for a task.
             arranged = arranged.hint("rebalance", *layout)
         name = f"rows-{uuid.uuid4().hex}"

@@ -1,13 +1,21 @@
+"""Sessions, input folders, and a marker that lets slow tests overlap."""
+
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from gaugeflow.session import build_session
+from gaugeflow.sources.files import Commits
 from tests import odd_network
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import add_commit_or_stop, write_tables
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +34,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, AS_IF_LARGE):
+@pytest.fixture(scope="session")
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session in which small inputs take the paths of large ones.
+
+    Joins are salted, and there are several slices and buckets. Its time zone is one that no
+    result may depend on.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.gaugeflow.buckets": "2",
+        "spark.gaugeflow.salts": "6",
+    }
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits() -> Iterator[None]:
+    with mock.patch.object(Commits, "add", add_commit_or_stop):
         yield
 
 
@@ -47,9 +76,34 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_network.tables())
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def any_dir(request: pytest.FixtureRequest) -> str:
-    """The sample network, and then the odd rows on the paths of large inputs."""
-    if request.param == "odd_dir":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def networks(
+    spark: SparkSession, data_dir: str, as_if_large: SparkSession, odd_dir: str
+) -> dict[str, tuple[SparkSession, str]]:
+    """The session and input folder for each ``network`` of ``support.on_both_networks``."""
+    return {"sample": (spark, data_dir), "odd": (as_if_large, odd_dir)}
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run a module's ``side_by_side`` tests together when the first of them is due.
+
+    A job on a few rows mostly waits for Spark to plan and schedule it. Such tests may use
+    ``tmp_path`` and fixtures of module or session scope, and must leave the sessions as they are.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(5) as pool:
+            for item in pyfuncitem.session.items:
+                if item.parent is pyfuncitem.parent and item.get_closest_marker("side_by_side"):
+                    item.stash[_OUTCOME] = pool.submit(item.obj, **_arguments(item, pyfuncitem))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _arguments(item: pytest.Function, running: pytest.Function) -> dict[str, object]:
+    fixture = running._request.getfixturevalue
+    own = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+    own["tmp_path"] = fixture("tmp_path_factory").mktemp("test")
+    names = inspect.signature(item.obj).parameters
+    return {name: own[name] if name in own else fixture(name) for name in names}

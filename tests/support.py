@@ -1,15 +1,15 @@
 """Building inputs for tests, and stopping jobs half-way."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
-from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +19,7 @@ from gaugeflow.sources.tables import SCHEMAS
 FLOW, STAGE = "00060", "00065"
 START = datetime(2025, 10, 31, tzinfo=timezone.utc)
 
-# Makes small inputs take the paths of large ones: salted joins, many slices, several buckets.
-# The time zone is one that no result may depend on.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.gaugeflow.buckets": "2",
-    "spark.gaugeflow.salts": "3",
-}
+on_both_networks = pytest.mark.parametrize("network", ["sample", "odd"])
 
 _TYPES = {
     "string": pa.string(),
@@ -66,48 +57,42 @@ def reading(site: str, code: str, hours: float, value: float | None, delay: floa
     return site, code, at(hours), value, None, at(hours + delay)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class SimulatedStop(Exception):
     """Stands for the loss of the whole application."""
 
 
-@contextmanager
-def stopping_after(commits: int) -> Iterator[None]:
-    """Let so many commits through; the next one finds its data written but never happens."""
-    add, made = Commits.add, count()
+_commits_left: dict[Path, Iterator[int]] = {}
+_add_commit = Commits.add
+
 
-    def add_or_stop(self: Commits, *args: object, **kwargs: object) -> dict:
-        if next(made) >= commits:
+def add_commit_or_stop(self: Commits, record: dict, after: dict | None) -> dict:
+    """Takes the place of ``Commits.add`` during the tests, to serve ``stopping_after``."""
+    for folder, left in _commits_left.copy().items():
+        if Path(self.folder.uri).is_relative_to(folder) and next(left) <= 0:
             raise SimulatedStop
-        return add(self, *args, **kwargs)
+    return _add_commit(self, record, after)
+
 
-    with mock.patch.object(Commits, "add", add_or_stop):
+@contextmanager
+def stopping_after(commits: int, out: Path) -> Iterator[None]:
+    """Let so many commits in ``out`` through; the next has its data written but never happens."""
+    _commits_left[out] = count(commits, -1)
+    try:
         yield
+    finally:
+        del _commits_left[out]
 
 
-def despite_stops(job: Callable[[], DataFrame], first: int = 0, step: int = 1) -> DataFrame:
-    """Stop a job again and again, each time some commits later, until it gets through."""
-    for commits in count(first, step):
+def despite_stops(
+    job: Callable[..., DataFrame], spark: SparkSession, folder: str | Path, out: Path, step: int = 1
+) -> DataFrame:
+    """Stop a job again and again, each time ``step`` commits later, until it gets through."""
+    for commits in count(step - 1, step):
         try:
-            with stopping_after(commits):
-                result = job()
+            with stopping_after(commits, out):
+                result = job(spark, folder, out)
         except (SimulatedStop, StreamingQueryException) as stop:
             assert "SimulatedStop" in repr(stop) + str(stop)
         else:
-            assert commits > first, "the job was never stopped"
+            assert commits >= step, "the job was never stopped"
             return result

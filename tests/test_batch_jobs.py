@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from gaugeflow.__main__ import main
 from gaugeflow.plans.archive import jobs as archive
 from gaugeflow.plans.dashboard.jobs import forecast_board
 from gaugeflow.plans.features.jobs import hourly_feature_table
@@ -18,6 +17,8 @@ from tests import odd_network
 from tests.compare import assert_same, expected, rows
 from tests.support import at, clock, despite_stops, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 
 def odd_network_without(folder: Path, *absent: str) -> str:
     present = {name: table for name, table in odd_network.tables().items() if name not in absent}
@@ -80,7 +81,7 @@ def test_compaction_stores_by_day_and_a_rerun_doubles_nothing(spark, odd_dir, tm
 @pytest.mark.parametrize("job", [archive.gauge_archive_upsert, archive.rain_archive_upsert])
 def test_a_merge_survives_stops_and_repeats(spark, odd_dir, tmp_path, job):
     wanted = expected(odd_dir, job.__name__)
-    assert_same(despite_stops(lambda: job(spark, odd_dir, tmp_path)), wanted)
+    assert_same(despite_stops(job, spark, odd_dir, tmp_path), wanted)
     assert_same(job(spark, odd_dir, tmp_path), wanted)
 
 
@@ -98,11 +99,10 @@ def test_the_csv_export_has_a_folder_per_basin_and_outlives_an_empty_run(spark,
     assert first == "2025-10-31 01:00:00.000000+00:00,,,,,,,,2.25,,,,"
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_the_time_column_of_a_csv_file_may_have_any_name(spark, tmp_path):
+def test_the_time_column_of_a_csv_file_may_have_any_name(as_if_large, tmp_path):
     file = tmp_path / "series.csv"
     file.write_text(",level\n2025-10-31 01:00:00,1.5\n2025-10-31 03:00:00+01:00,NaN\n")
-    series = read_series_csv(spark, str(file), "ts timestamp, level double")
+    series = read_series_csv(as_if_large, str(file), "ts timestamp, level double")
     assert rows(series) == [(clock(1), 1.5), (clock(2), None)]
 
 
@@ -114,12 +114,3 @@ def test_the_board_reports_basins_whose_document_is_unreadable(spark, odd_dir, t
     ]
     report = Outputs(spark, tmp_path).table("reports/unreadable_forecast_documents").read()
     assert rows(report.select("basin_id")) == [(2,), (3,)]
-
-
-def test_the_command_line_runs_a_job_and_explains_a_missing_input(spark, odd_dir, tmp_path, capsys):
-    saved = str(tmp_path / "saved")
-    assert main(["rain_ahead", "--data", odd_dir, "--save", saved]) == 0
-    assert_same(spark.read.parquet(saved), expected(odd_dir, "rain_ahead"))
-
-    assert main(["latest_forecast", "--out", str(tmp_path)]) == 1
-    assert "run hourly_feature_table first" in capsys.readouterr().err

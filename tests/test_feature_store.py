@@ -8,10 +8,11 @@ from gaugeflow.streaming.forecasts import stream_feature_table
 from tests.compare import assert_same, expected
 from tests.support import STAGE, at, clock, despite_stops, reading, write_tables
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def update(spark, tmp_path):
-    """Lands rows on a month of stored features, checks the result and tells which days changed."""
+
+def stored_month(spark, tmp_path):
+    """A function that lands rows on a month of features, checks them and lists the changed days."""
     landing, out = tmp_path / "in", tmp_path / "out"
 
     def folders() -> dict[str, list[str]]:
@@ -35,18 +36,21 @@ def update(spark, tmp_path):
     return land
 
 
-def test_late_rows_rewrite_only_the_days_within_their_reach(update):
+def test_late_rows_rewrite_only_the_days_within_their_reach(spark, tmp_path):
+    update = stored_month(spark, tmp_path)
     late_rain = (1, clock(241), 5.0, at(800))
     assert update(rain_readings=[late_rain]) == ["11-10", "11-11", "11-12", "11-13"]
     withdrawn = reading("o", STAGE, 480, None, delay=400)
     assert update(gauge_readings=[withdrawn]) == ["11-20", "11-21", "11-22"]
 
 
-def test_an_earlier_start_lets_earlier_rain_count(update):
+def test_an_earlier_start_lets_earlier_rain_count(spark, tmp_path):
+    update = stored_month(spark, tmp_path)
     assert update(gauge_readings=[reading("h", STAGE, -500, None)]) == ["10-31", "11-01", "11-02"]
 
 
-def test_the_first_and_the_last_lake_level_change_headroom_throughout(update):
+def test_the_first_and_the_last_lake_level_change_headroom_throughout(spark, tmp_path):
+    update = stored_month(spark, tmp_path)
     levels = [reading("l", STAGE, hour, 910.0) for hour in (24, 600)]
     assert len(update(gauge_readings=levels)) == 30
     assert len(update(gauge_readings=[reading("l", STAGE, 600, None, delay=900)])) == 3
@@ -55,6 +59,6 @@ def test_the_first_and_the_last_lake_level_change_headroom_throughout(update):
 
 def test_a_daily_update_survives_stops_and_repeats(spark, odd_dir, tmp_path):
     wanted = expected(odd_dir, "feature_table_incremental")
-    resumed = despite_stops(lambda: feature_table_incremental(spark, odd_dir, tmp_path), 3, 4)
+    resumed = despite_stops(feature_table_incremental, spark, odd_dir, tmp_path, step=4)
     assert_same(resumed, wanted)
     assert_same(feature_table_incremental(spark, odd_dir, tmp_path), wanted)

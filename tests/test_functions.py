@@ -74,21 +74,21 @@ def test_interval_lengths(spark):
     assert evaluate(spark, parsing.interval_hours, lengths, "string") == list(lengths.values())
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("zone", ["America/Chicago", "Australia/Lord_Howe", "Asia/Kathmandu"])
-def test_clocks_convert_like_the_zone_database(spark, zone):
+def test_clocks_convert_like_the_zone_database(as_if_large, zone):
+    def in_zone(function, values, kind):
+        return evaluate(as_if_large, lambda x: function(x, zone), values, kind)
+
     changes = [date(2025, 3, 9), date(2025, 4, 6), date(2025, 10, 5), date(2025, 11, 2)]
     days = [*changes, date(1969, 12, 31)]
     clocks = [datetime(d.year, d.month, d.day, n // 4, n % 4 * 15) for d in days for n in range(96)]
     instants = [c.replace(tzinfo=ZoneInfo(zone)).astimezone(timezone.utc) for c in clocks]
-    converted = evaluate(spark, lambda x: clock.normalize_zone(x, zone), clocks, "timestamp_ntz")
+    converted = in_zone(clock.normalize_zone, clocks, "timestamp_ntz")
     assert converted == [instant.replace(tzinfo=None) for instant in instants]
 
     shown = [f"{instant.astimezone(ZoneInfo(zone)):%Y-%m-%d %I:%M %p}" for instant in instants]
-    written = evaluate(spark, lambda x: clock.local_issue_time(x, zone), instants, "timestamp")
-    assert written == shown
-    read_back = evaluate(spark, lambda x: parsing.parse_issue_time(x, zone), shown, "string")
-    assert read_back == converted
+    assert in_zone(clock.local_issue_time, instants, "timestamp") == shown
+    assert in_zone(parsing.parse_issue_time, shown, "string") == converted
 
 
 @batches

@@ -12,7 +12,9 @@ from gaugeflow.operators.rating import resolve_rating_params
 from gaugeflow.plans.ratings import jobs
 from gaugeflow.sources.store import Outputs
 from tests.compare import assert_same, expected, rows
-from tests.support import FLOW, STAGE, at, despite_stops, reading, write_tables
+from tests.support import FLOW, STAGE, at, despite_stops, on_both_networks, reading, write_tables
+
+pytestmark = pytest.mark.side_by_side
 
 
 def archive(folder, **pairs_by_site: list[tuple[float, float]]) -> str:
@@ -74,9 +76,11 @@ def test_the_search_finds_a_planted_knee_and_takes_the_lowest_of_equals(spark, t
     assert_same(found, table_like(found, planted))
 
 
-def test_the_search_agrees_with_trying_every_stage(spark, any_dir):
+@on_both_networks
+def test_the_search_agrees_with_trying_every_stage(networks, network):
+    spark, folder = networks[network]
     best = []
-    for (site,), pairs in pairs_by(any_dir, "site_id").items():
+    for (site,), pairs in pairs_by(folder, "site_id").items():
         tried = []
         for stage in sorted(set(pairs[:, 0])):
             sides = pairs[pairs[:, 0] <= stage], pairs[pairs[:, 0] > stage]
@@ -86,7 +90,7 @@ def test_the_search_agrees_with_trying_every_stage(spark, any_dir):
                 tried.append((site, stage, *map(len, sides), *low[:2], *high[:2], error))
         smallest = min((candidate[-1] for candidate in tried), default=0)
         best += [candidate for candidate in tried if candidate[-1] <= smallest + 1e-9][:1]
-    found = jobs.rating_breakpoint_search(spark, any_dir)
+    found = jobs.rating_breakpoint_search(spark, folder)
     assert_same(found, table_like(found, best))
 
 
@@ -111,21 +115,22 @@ def test_the_robust_fit_agrees_with_clipping_in_a_loop(spark, data_dir):
     assert_same(found, table_like(found, clipped_fits(data_dir)))
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_the_robust_fit_stops_after_ten_refits_or_before_a_single_stage(spark, tmp_path):
+def test_the_robust_fit_stops_after_ten_refits_or_before_a_single_stage(as_if_large, tmp_path):
     exact = [(1 + n / 500, 7 * (1 + n / 500) ** 2) for n in range(1500)]
     ever_smaller_spikes = [(1.5, 15.75 * math.exp(20 / 1.1**n * (-1) ** n)) for n in range(170)]
     lone_stage = [(1, 5)] * 60 + [(1.5, 0.01), (1.5, 900)] + [(3, 9)] * 62
     folder = archive(tmp_path, spiky=exact[::6] + ever_smaller_spikes, lone=lone_stage, exact=exact)
-    found = jobs.rating_robust_fit(spark, folder)
+    found = jobs.rating_robust_fit(as_if_large, folder)
     assert_same(found, table_like(found, clipped_fits(folder)))
     refits = dict(found.where("segment = 'low'").select("site_id", "rounds").collect())
     assert refits == {"spiky": 10, "lone": 0, "exact": 0}
 
 
-def test_the_approximate_median_is_close_and_the_rest_is_exact(spark, any_dir):
-    sites = pairs_by(any_dir, "site_id")
-    curves = jobs.rating_fit_approx(spark, any_dir).collect()
+@on_both_networks
+def test_the_approximate_median_is_close_and_the_rest_is_exact(networks, network):
+    spark, folder = networks[network]
+    sites = pairs_by(folder, "site_id")
+    curves = jobs.rating_fit_approx(spark, folder).collect()
     assert len(curves) == len(sites)
     for curve in curves:
         pairs = sites[curve.site_id,]
@@ -137,9 +142,11 @@ def test_the_approximate_median_is_close_and_the_rest_is_exact(spark, any_dir):
             assert found == pytest.approx(least_squares(side)[:2] if varies(side) else (None, None))
 
 
-def test_calibration_writes_documents_that_the_feature_job_can_read(spark, any_dir, tmp_path):
-    curves = jobs.rating_curve_calibration(spark, any_dir, tmp_path)
-    assert_same(curves.drop("document"), expected(any_dir, "calibrated_curves"))
+@on_both_networks
+def test_calibration_writes_documents_that_the_feature_job_can_read(networks, network, tmp_path):
+    spark, folder = networks[network]
+    curves = jobs.rating_curve_calibration(spark, folder, tmp_path)
+    assert_same(curves.drop("document"), expected(folder, "calibrated_curves"))
 
     outputs, fitted = Outputs(spark, tmp_path), curves.dropna(subset=["low_b", "high_b"])
     documents = outputs.table("calibrated_rating_params").read()
@@ -153,7 +160,7 @@ def test_calibration_writes_documents_that_the_feature_job_can_read(spark, any_d
 
 
 def test_refreshing_the_parameters_survives_stops_and_repeats(spark, odd_dir, tmp_path):
-    store = despite_stops(lambda: jobs.rating_params_refresh(spark, odd_dir, tmp_path))
+    store = despite_stops(jobs.rating_params_refresh, spark, odd_dir, tmp_path)
     assert_same(store, expected(odd_dir, "rating_params_refresh"))
     documents = Outputs(spark, tmp_path).table("refitted_rating_params").read()
     fitted = store.where("origin = 'fitted'").drop("origin", "n_pairs")

@@ -16,6 +16,8 @@ from gaugeflow.sources.store import Outputs
 from tests.compare import assert_same, expected, frame, rows
 from tests.support import SimulatedStop, at, stopping_after, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 SMALL_FOREST = ForestSettings(trees=10, max_depth=5)
 SETUP = ("stations", "rain_locations", "rating_params")
 
@@ -62,7 +64,7 @@ def test_features_equal_those_of_an_archive_of_the_same_rows(spark, data_dir, re
 
 def test_a_stopped_refresh_resumes_with_the_step_it_was_in(spark, data_dir, refreshed, tmp_path):
     for commits in (2, 7, 3):
-        with pytest.raises(SimulatedStop), stopping_after(commits):
+        with pytest.raises(SimulatedStop), stopping_after(commits, tmp_path):
             full_refresh(spark, data_dir, tmp_path, SMALL_FOREST)
     finished = sorted(tmp_path.glob("*/rows-*"))
     resumed = full_refresh(spark, data_dir, tmp_path, SMALL_FOREST)

@@ -6,27 +6,32 @@ from gaugeflow.crosscheck import duckdb_sql
 from gaugeflow.plans.monitoring.jobs import network_coverage_approx
 from gaugeflow.plans.rivers.jobs import flow_duration_approx
 from tests.compare import rows, run_sql
+from tests.support import on_both_networks
 
 
-def test_daily_coverage_is_within_five_percent(spark, any_dir):
+@on_both_networks
+def test_daily_coverage_is_within_five_percent(networks, network):
+    spark, folder = networks[network]
     exact = run_sql(
-        any_dir,
+        folder,
         """SELECT ts::DATE AS day, code, count(*) AS n, count(DISTINCT site_id) AS sites,
                   count(DISTINCT (site_id, ts)) AS readings
            FROM gauge_readings GROUP BY ALL""",
     )
-    for found, true in zip(rows(network_coverage_approx(spark, any_dir)), rows(exact), strict=True):
+    for found, true in zip(rows(network_coverage_approx(spark, folder)), rows(exact), strict=True):
         assert found[:3] == true[:3]
         assert np.allclose(found[3:], true[3:], rtol=0.05, atol=0)
 
 
-def test_flow_percentiles_are_within_one_percent_of_their_rank(spark, any_dir):
+@on_both_networks
+def test_flow_percentiles_are_within_one_percent_of_their_rank(networks, network):
+    spark, folder = networks[network]
     sites = run_sql(
-        any_dir,
+        folder,
         f"""SELECT site_id, list(value) AS flows FROM ({duckdb_sql("current_readings")})
             WHERE code = '00060' AND value IS NOT NULL GROUP BY ALL""",
     )
-    found = rows(flow_duration_approx(spark, any_dir))
+    found = rows(flow_duration_approx(spark, folder))
     assert len(found) == 7 * sites.num_rows
     for site, flows in rows(sites):
         own, flows = [row[1:] for row in found if row[0] == site], np.array(flows)

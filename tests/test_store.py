@@ -10,9 +10,10 @@ from gaugeflow.session import materialize, shared_folder
 from gaugeflow.sources.files import MissingInputError
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import small_table
+from gaugeflow.streaming.readings import stream_gauge_ingest
 from gaugeflow.streaming.revision_log import RevisionLog
 from tests.compare import rows
-from tests.support import SimulatedStop, at, session_settings, stopping_after
+from tests.support import SimulatedStop, at, stopping_after
 
 
 @pytest.fixture
@@ -48,9 +49,9 @@ def test_an_upsert_inserts_updates_and_deletes_within_the_touched_days(reopen, l
     assert len(reopen().superseded()) == 3
 
 
-def test_a_stopped_or_failed_write_leaves_the_table_as_it_was(reopen, levels):
+def test_a_stopped_or_failed_write_leaves_the_table_as_it_was(reopen, levels, tmp_path):
     reopen().replace(levels(("a", 0, 1)))
-    with pytest.raises(SimulatedStop), stopping_after(0):
+    with pytest.raises(SimulatedStop), stopping_after(0, tmp_path):
         reopen().replace(levels(("a", 0, 2)))
     with pytest.raises(Exception, match="disk on fire"):
         reopen().replace(reopen().read().where(F.raise_error("disk on fire").isNull()))
@@ -73,12 +74,12 @@ def test_a_second_writer_is_refused(reopen, levels):
         second.append(levels(("b", 0, 1)))
 
 
-def test_a_table_keeps_the_bucket_count_it_was_created_with(spark, reopen, levels):
-    with session_settings(spark, {"spark.gaugeflow.buckets": "4"}):
-        reopen().replace(levels(*[(site, 0, 1) for site in "abcdefghijklmnop"]))
+def test_a_table_keeps_the_bucket_count_it_was_created_with(as_if_large, tmp_path, reopen, levels):
+    in_two_buckets = Outputs(as_if_large, tmp_path).table("levels", time="ts", key="site")
+    in_two_buckets.replace(levels(*[(site, 0, 1) for site in "abcdefghijklmnop"]))
     change = levels(("e", 0, 2))
     reopen().upsert(change, change.select("site", "ts"))
-    assert (len(reopen().partitions), len(reopen().superseded())) == (4, 1)
+    assert (len(reopen().partitions), len(reopen().superseded())) == (2, 1)
     assert reopen().read().agg(F.sum("level")).first()[0] == 17
 
 
@@ -95,6 +96,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_stream_leaves_no_intermediate_results_behind(spark, odd_dir, tmp_path):
+    shared = Path(shared_folder(spark).uri)
+    before = set(shared.iterdir())
+    stream_gauge_ingest(spark, odd_dir, tmp_path)
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

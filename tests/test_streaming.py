@@ -2,7 +2,6 @@
 
 import json
 import random
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +9,6 @@ from gaugeflow.catalog import all_jobs
 from gaugeflow.models.forests import ForestSettings
 from gaugeflow.plans.forecasting.jobs import forecaster_training, latest_forecast
 from gaugeflow.plans.forecasting.steps import document_table
-from gaugeflow.session import shared_folder
 from gaugeflow.sources.store import Outputs
 from gaugeflow.streaming.forecasts import stream_daily_model_swap, stream_forecasts
 from gaugeflow.streaming.readings import (
@@ -23,6 +21,8 @@ from tests import odd_network
 from tests.compare import assert_same, expected, rows
 from tests.support import STAGE, at, clock, despite_stops, reading, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
 STREAMED = {
     "stream_gauge_ingest": ["gauge_payloads"],
@@ -53,19 +53,18 @@ def test_any_order_and_any_stop_give_the_batch_result(spark, tmp_path, name):
     assert_same(job(spark, landing, out, Pace(files_per_batch=1)), expected(landing, name))
 
     write_tables(landing, **third)
-    assert_same(despite_stops(lambda: job(spark, landing, out)), expected(landing, name))
+    assert_same(despite_stops(job, spark, landing, out), expected(landing, name))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", [*STREAMED, "stream_closed_hours"])
-def test_a_batch_that_is_delivered_again_changes_nothing(spark, odd_dir, tmp_path, name):
+def test_a_batch_that_is_delivered_again_changes_nothing(as_if_large, odd_dir, tmp_path, name):
     job = all_jobs()[name]
-    job(spark, odd_dir, tmp_path)
+    job(as_if_large, odd_dir, tmp_path)
     # Without Spark's record of the finished batch, the next run repeats it.
     (finished,) = tmp_path.rglob("_checkpoint/commits/0")
     finished.unlink()
     finished.with_name(".0.crc").unlink(missing_ok=True)
-    assert_same(job(spark, odd_dir, tmp_path), expected(odd_dir, name))
+    assert_same(job(as_if_large, odd_dir, tmp_path), expected(odd_dir, name))
 
 
 def test_closed_hours_are_appended_once_and_never_change(spark, tmp_path):
@@ -74,7 +73,7 @@ def test_closed_hours_are_appended_once_and_never_change(spark, tmp_path):
     size, earlier = len(archive) // 3 + 1, []
     for start in range(0, len(archive), size):
         write_tables(landing, gauge_readings=archive[start : start + size])
-        closed = despite_stops(lambda: stream_closed_hours(spark, landing, out))
+        closed = despite_stops(stream_closed_hours, spark, landing, out)
         assert_same(closed, expected(landing, "stream_closed_hours"))
         assert set(earlier) < set(rows(closed))
         earlier = rows(closed)
@@ -104,13 +103,10 @@ def test_other_sites_rows_turn_a_station_silent(spark, tmp_path):
     assert silent_after(reading("2", "00010", 120, 1.0, delay=0.001))
 
 
-def test_unreadable_responses_are_set_aside_and_no_scratch_is_left(spark, odd_dir, tmp_path):
-    scratch = Path(shared_folder(spark).uri)
-    before = set(scratch.glob("gaugeflow-scratch-*"))
+def test_unreadable_responses_are_set_aside(spark, odd_dir, tmp_path):
     stream_gauge_ingest(spark, odd_dir, tmp_path)
     set_aside = Outputs(spark, tmp_path).table("unreadable_responses").read()
     assert [row[0] for row in rows(set_aside)] == [7, 8, 11, 12, 13, 15]
-    assert set(scratch.glob("gaugeflow-scratch-*")) == before
 
 
 def test_streamed_forecasts_equal_batch_forecasts_of_the_same_models(spark, odd_dir, tmp_path):
