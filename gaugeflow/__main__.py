@@ -7,9 +7,9 @@ import sys
 from collections.abc import Sequence
 
 from gaugeflow.catalog import all_jobs
+from gaugeflow.files import MissingInputError
 from gaugeflow.models.forests import ForestSettings
 from gaugeflow.session import build_session
-from gaugeflow.sources.files import MissingInputError
 from gaugeflow.streaming.runner import Pace
 
 
@@ -22,7 +22,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         needs_data = parameters["data_dir"].annotation is str
         command.add_argument("--data", required=needs_data, help="folder of the input tables")
-        command.add_argument("--save", help="write the result as Parquet to this new folder")
+        command.add_argument("--save", help="write the result to this new folder")
+        command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         if "out_dir" in parameters:
             command.add_argument("--out", help="folder of the stored tables and models")
         if "pace" in parameters:
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(missing, file=sys.stderr)
         return 1
     if args.save:
-        result.write.parquet(args.save)
+        result.write.save(args.save, args.format, header=True)
     else:
         result.show()
     return 0

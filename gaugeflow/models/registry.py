@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from gaugeflow.files import Commits, Location, MissingInputError
 from gaugeflow.models.forests import Forecaster, Forest, TrainingSet, stack_scores
 from gaugeflow.session import concurrently, materialize
-from gaugeflow.sources.files import Commits, Location, MissingInputError
 
 log = logging.getLogger(__name__)
 

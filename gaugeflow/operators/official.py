@@ -91,11 +91,13 @@ def interpolate_flow(stages: DataFrame, tables: DataFrame, ratings: DataFrame) -
     )
 
     in_range = (stage > 0) & stage.between(F.col("stage_min"), F.col("stage_max"))
+    # Readings that no table reaches get cells that match nothing, rather than one shared null.
+    no_cell = -1 - F.spark_partition_id()
     sites = materialize(ratings.join(ranges, "site_id", "left"))
     located = lookup(stages, sites, ["site_id"]).select(
         *stages.columns,
         apply_rating(stage).alias("formula_flow"),
-        F.when(in_range, _cell(stage)).alias("cell"),
+        F.when(in_range, _cell(stage)).otherwise(no_cell).alias("cell"),
     )
 
     on_point = stage == step.stage

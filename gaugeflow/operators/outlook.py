@@ -72,7 +72,7 @@ def verify_rain_forecasts(vintages: DataFrame, rain_hours: DataFrame) -> DataFra
     due = lookup(ahead, records, ["basin_id"]).where(last <= F.col("last_observed"))
     intervals = (
         each_hour(due, first, last)
-        .join(observed, ["basin_id", "ts"])
+        .join(observed.hint("merge"), ["basin_id", "ts"])
         .groupBy(*vintages.columns)
         .agg(F.sum("value").alias("fallen"), F.count("*").alias("n_hours"))
         .where(F.col("n_hours") == last - first + 1)

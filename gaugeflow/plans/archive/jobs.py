@@ -31,7 +31,8 @@ def gauge_archive_compaction(
         F.min("fetched_at").alias("first_fetched_at"),
         F.count("*").alias("n_rows"),
     )
-    return Outputs(spark, out_dir).table("compacted_readings", time="ts").replace(compacted)
+    table = Outputs(spark, out_dir).table("compacted_readings", time="ts", key="site_id")
+    return table.replace(compacted)
 
 
 def gauge_archive_upsert(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import add_hours
+from gaugeflow.incremental.feature_store import FeatureStore, observations
 from gaugeflow.operators.examples import evaluation_rows, readiness, training_rows
 from gaugeflow.operators.features import newest_conditions
 from gaugeflow.operators.hourly import BASIN_HOUR
@@ -19,7 +20,6 @@ from gaugeflow.plans.features.steps import (
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
 from gaugeflow.sources.wide_csv import BasinCsvExport
-from gaugeflow.streaming.feature_store import FeatureStore, observations
 
 
 def hourly_feature_table(
@@ -54,21 +54,22 @@ def feature_table_incremental(
     store = FeatureStore(outputs, "incremental_features", read_bridge_ratings(inputs))
     first_build = outputs.table("incremental_features/first_build")
     readings = inputs.read("gauge_readings")
-    arrivals = observations(
-        inputs, readings, inputs.read_optional("rain_readings"), inputs.read("outlook_payloads")
-    )
+    feeds = [readings, inputs.read_optional("rain_readings"), inputs.read("outlook_payloads")]
 
     def cutoff(clock: datetime | None) -> Column:
         return add_hours(F.lit(clock).cast("timestamp"), -update_hours)
 
+    def apply(fetched: Column) -> None:
+        store.update(observations(inputs, *[feed.where(fetched) for feed in feeds]))
+
     if first_build.exists:
         since = cutoff(store.clock)
     else:
         since = cutoff(latest_time(readings, "fetched_at"))
-        store.update(arrivals.where(F.col("fetched_at") <= since))
+        apply(F.col("fetched_at") <= since)
         first_build.replace(store.features.read().select(*BASIN_HOUR))
-    store.update(arrivals.where(since.isNull() | (F.col("fetched_at") > since)))
-    known = first_build.read().withColumn("is_new", F.lit(False))
+    apply(since.isNull() | (F.col("fetched_at") > since))
+    known = first_build.read().withColumn("is_new", F.lit(False)).hint("merge")
     return store.features.read().join(known, list(BASIN_HOUR), "left").fillna(True, ["is_new"])
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from gaugeflow.files import MissingInputError
 from gaugeflow.operators.features import bridge_ratings, build_features
 from gaugeflow.plans.series.steps import read_basin_hours
-from gaugeflow.sources.files import MissingInputError
 from gaugeflow.sources.store import Outputs, StoredTable
 from gaugeflow.sources.tables import Inputs
 

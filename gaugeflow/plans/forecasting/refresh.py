@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.files import Commits, MissingInputError
 from gaugeflow.functions.clock import clock_as_utc
 from gaugeflow.models.forests import ForestSettings
 from gaugeflow.models.registry import SPARK_FAILURES
@@ -16,7 +17,6 @@ from gaugeflow.plans.features.steps import feature_table, read_bridge_ratings
 from gaugeflow.plans.forecasting.steps import publish_forecasts, train_models
 from gaugeflow.plans.ingest import steps as ingest
 from gaugeflow.session import concurrently
-from gaugeflow.sources.files import Commits, MissingInputError
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs, small_table
 

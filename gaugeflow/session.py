@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.sources.files import Location
+from gaugeflow.files import Location
 
 T = TypeVar("T")
 R = TypeVar("R")

@@ -7,19 +7,21 @@ write goes to a new folder, and a commit record then names the folders that make
 import logging
 import uuid
 from collections.abc import Collection, Iterable
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from gaugeflow.files import Commits, Location, MissingInputError
 from gaugeflow.functions.clock import utc_date
 from gaugeflow.session import cached, new_folder
-from gaugeflow.sources.files import Commits, Location, MissingInputError
 
 log = logging.getLogger(__name__)
 
 BUCKETS_SETTING = "spark.gaugeflow.buckets"
+_MAX_BROADCAST_KEYS = 200_000
 
 
 class StoredTable:
@@ -63,16 +65,18 @@ class StoredTable:
         wanted = self.partitions if partitions is None else partitions
         return self._scan(folder for name in wanted for folder in self.partitions.get(name, []))
 
+    def since(self, first_day: date) -> DataFrame:
+        """The rows from a day on; the folders of earlier days aren't even listed."""
+        return self.read(name for name in self.partitions if name >= f"day={first_day}")
+
     def matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``scope`` on its columns."""
-        return self.read(self.partitions_of(scope)).join(scope, scope.columns, "left_semi")
+        partitions, keys = self._locate(scope)
+        return self.read(partitions).join(keys, scope.columns, "left_semi")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to; there are at most days times buckets."""
-        if not self._is_partitioned:
-            return ["bucket=0"]
-        levels = [F.concat(F.lit(f"{name}="), value) for name, value in self._layout(rows).items()]
-        return [row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()]
+        return self._locate(rows)[0]
 
     def replace(self, rows: DataFrame, keep_if_empty: bool = False, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as written.
@@ -106,8 +110,8 @@ class StoredTable:
             self.replace(rows, **notes)
             return
         with cached(scope):
-            touched = self.partitions_of(scope)
-            kept = self.read(touched).join(scope, scope.columns, "left_anti")
+            touched, keys = self._locate(scope)
+            kept = self.read(touched).join(keys, scope.columns, "left_anti")
             self.rewrite(touched, rows.unionByName(kept), **notes)
 
     def superseded(self) -> list[str]:
@@ -120,6 +124,18 @@ class StoredTable:
     def _is_partitioned(self) -> bool:
         return bool(self._time or (self._key and self._buckets > 1))
 
+    def _locate(self, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The partitions of some keys, and the keys with a join strategy that suits their number.
+
+        Runs of hours compress so well that their size on disk is no guide to it.
+        """
+        if not self._is_partitioned:
+            return ["bucket=0"], keys
+        levels = [F.concat(F.lit(f"{name}="), value) for name, value in self._layout(keys).items()]
+        counts = dict(keys.groupBy(F.concat_ws("/", *levels)).count().collect())
+        few = sum(counts.values()) <= _MAX_BROADCAST_KEYS
+        return list(counts), keys.hint("broadcast" if few else "merge")
+
     def _layout(self, rows: DataFrame) -> dict[str, Column]:
         bucket = F.pmod(F.xxhash64(self._key), self._buckets) if self._key else F.lit(0)
         if not self._time:
@@ -134,6 +150,9 @@ class StoredTable:
         if self._is_partitioned:
             # Gathers each partition into few files, and splits one that is too big for a task.
             arranged = arranged.hint("rebalance", *layout)
+        if self._key and self._time:
+            # Series then compress well, and a reader can skip to the one it wants.
+            arranged = arranged.sortWithinPartitions(*layout, self._key, self._time)
         name = f"rows-{uuid.uuid4().hex}"
         arranged.write.partitionBy(*layout).parquet((self.location / name).uri)
         found = (self.location / name).find("/".join(f"{level}=*" for level in layout))
@@ -158,8 +177,11 @@ class StoredTable:
         self._state = self._commits.add(record, after=self._state)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._state["schema"]))
-        return reader.parquet(*[(self.location / folder).uri for folder in folders])
+        schema = StructType.fromJson(self._state["schema"])
+        if paths := [(self.location / folder).uri for folder in folders]:
+            return self._spark.read.schema(schema).parquet(*paths)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self._spark.range(0).select(*columns)
 
 
 class Outputs:

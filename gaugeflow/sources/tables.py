@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from gaugeflow.sources.files import Location, MissingInputError
+from gaugeflow.files import Location, MissingInputError
 
 SCHEMAS = {
     "stations": "site_id string, basin_id bigint, site_role string, site_name string",

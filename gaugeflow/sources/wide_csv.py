@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.config import MEASURES
+from gaugeflow.files import Commits, Location, MissingInputError
 from gaugeflow.functions.parsing import finite, parse_export_time, parse_number, split_lines
 from gaugeflow.sources.bodies import evaluated_once
-from gaugeflow.sources.files import Commits, Location, MissingInputError
 
 _CSV_OPTIONS = {"header": "true", "timeZone": "UTC"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"

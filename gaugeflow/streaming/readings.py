@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import LOOKBACK_DAYS, SATURATION_HOURS
 from gaugeflow.functions.clock import add_hours, epoch_hour, hour_start, normalize_zone
+from gaugeflow.incremental.progress import advance_clock
+from gaugeflow.incremental.revision_log import RevisionLog
 from gaugeflow.operators.calibration import pair_stage_flow
 from gaugeflow.operators.hourly import BASIN_SERIES, RAIN_PLACE
 from gaugeflow.operators.network import is_stage_or_flow, name_series, place_rain
@@ -29,8 +31,7 @@ from gaugeflow.session import materialize
 from gaugeflow.sources.gauges import gauge_entries, timed_points
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
-from gaugeflow.streaming.revision_log import RevisionLog
-from gaugeflow.streaming.runner import Pace, advance_clock, maintain
+from gaugeflow.streaming.runner import Pace, maintain
 
 
 def stream_gauge_ingest(

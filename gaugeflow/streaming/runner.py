@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gaugeflow.operators.timeseries import latest_time
 from gaugeflow.session import scratch_scope
 from gaugeflow.sources.store import StoredTable
 
@@ -22,13 +21,6 @@ class Pace:
     every: str | None = None
 
 
-def advance_clock(table: StoredTable, batch: DataFrame) -> str | None:
-    """The later of the table's ``clock`` note and the batch's newest fetch, as ISO text in UTC."""
-    fetched = latest_time(batch, "fetched_at")
-    times = [table.notes.get("clock"), fetched and fetched.isoformat(timespec="microseconds")]
-    return max(filter(None, times), default=None)
-
-
 def maintain(
     table: StoredTable,
     stream: DataFrame,

@@ -10,8 +10,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import SparkSession
 
+from gaugeflow.files import Commits
 from gaugeflow.session import build_session
-from gaugeflow.sources.files import Commits
 from tests import odd_network
 from tests.support import add_commit_or_stop, write_tables
 

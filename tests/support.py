@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.sources.files import Commits
+from gaugeflow.files import Commits
 from gaugeflow.sources.tables import SCHEMAS
 
 FLOW, STAGE = "00060", "00065"
@@ -57,6 +57,11 @@ def reading(site: str, code: str, hours: float, value: float | None, delay: floa
     return site, code, at(hours), value, None, at(hours + delay)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark starts out with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 class SimulatedStop(Exception):
     """Stands for the loss of the whole application."""
 

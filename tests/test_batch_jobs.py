@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from gaugeflow.files import MissingInputError
 from gaugeflow.plans.archive import jobs as archive
 from gaugeflow.plans.dashboard.jobs import forecast_board
 from gaugeflow.plans.features.jobs import hourly_feature_table
 from gaugeflow.plans.ingest.jobs import gauge_network_ingest
-from gaugeflow.sources.files import MissingInputError
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.wide_csv import BasinCsvExport, read_series_csv
 from gaugeflow.streaming.readings import stream_gauge_ingest

@@ -10,12 +10,13 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from gaugeflow.config import FEATURES, TARGETS
+from gaugeflow.files import MissingInputError
 from gaugeflow.models.forests import ForestSettings, train_forecasters, training_sets
-from gaugeflow.models.per_basin import train_basin_forests
+from gaugeflow.models.per_basin import score_basin_forests, train_basin_forests
 from gaugeflow.models.registry import ModelRegistry
 from gaugeflow.operators.board import board_cards
 from gaugeflow.plans.forecasting import jobs, steps
-from gaugeflow.sources.files import MissingInputError
+from gaugeflow.session import materialize
 from gaugeflow.sources.forecasts import parse_forecast_documents
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
@@ -167,6 +168,19 @@ def test_a_basin_that_fails_does_not_affect_another(spark, examples):
     assert {row.basin_id for row in models.where("error IS NOT NULL").collect()} == {second}
 
 
+def test_a_long_history_is_grown_in_groves_that_score_as_one_forest(spark):
+    hours = spark.range(30_000).select(
+        F.lit(1).cast("long").alias("basin_id"),
+        F.lit("outlet_flow").alias("target"),
+        F.timestamp_seconds(F.col("id") * 3_600).alias("ts"),
+        *[(F.col("id") % 50).cast("double").alias(name) for name in ("label", *FEATURES)],
+    )
+    models = materialize(train_basin_forests(hours, ForestSettings(trees=40, max_depth=7)))
+    assert len(models.first().groves) == 2
+    newest = hours.limit(18).where("label = 17").drop("label")
+    assert score_basin_forests(models, newest).first().projected == pytest.approx(17)
+
+
 def test_ten_examples_are_enough_and_nine_are_not(spark, tmp_path):
     def summary(hours: int) -> list[tuple]:
         sensors = [("010", STAGE), ("011", FLOW), ("013", STAGE), ("015", FLOW)]

@@ -6,12 +6,12 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pytest
 
+from gaugeflow.files import MissingInputError
 from gaugeflow.models.forests import ForestSettings
 from gaugeflow.operators.revisions import RAIN_KEY, READING_KEY
 from gaugeflow.plans.features.steps import stored_features
 from gaugeflow.plans.forecasting.jobs import full_refresh
 from gaugeflow.plans.forecasting.steps import document_table
-from gaugeflow.sources.files import MissingInputError
 from gaugeflow.sources.store import Outputs
 from tests.compare import assert_same, expected, frame, rows
 from tests.support import SimulatedStop, at, stopping_after, write_tables

@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.files import MissingInputError
+from gaugeflow.incremental.revision_log import RevisionLog
 from gaugeflow.session import materialize, shared_folder
-from gaugeflow.sources.files import MissingInputError
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import small_table
 from gaugeflow.streaming.readings import stream_gauge_ingest
-from gaugeflow.streaming.revision_log import RevisionLog
 from tests.compare import rows
-from tests.support import SimulatedStop, at, stopping_after
+from tests.support import SimulatedStop, at, physical_plan, stopping_after
 
 
 @pytest.fixture
@@ -47,6 +47,14 @@ def test_an_upsert_inserts_updates_and_deletes_within_the_touched_days(reopen, l
     first_day = "day=2025-10-31/bucket=0"
     assert reopen().partitions[first_day] == before.partitions[first_day]
     assert len(reopen().superseded()) == 3
+    assert [row[-1] for row in rows(reopen().since(at(30).date()))] == [20, 50, 4]
+
+
+def test_keys_are_broadcast_only_while_they_are_few(spark, reopen, levels):
+    reopen().replace(levels(("a", 0, 1)))
+    for n_keys, broadcast in ((10, True), (300_000, False)):
+        keys = spark.range(n_keys).select(F.lit("a").alias("site"), F.lit(at(0)).alias("ts"))
+        assert ("Broadcast" in physical_plan(reopen().matching(materialize(keys)))) == broadcast
 
 
 def test_a_stopped_or_failed_write_leaves_the_table_as_it_was(reopen, levels, tmp_path):
