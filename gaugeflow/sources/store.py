@@ -27,9 +27,9 @@ _MAX_BROADCAST_KEYS = 200_000
 class StoredTable:
     """A table partitioned by the date of ``time`` and by a hash bucket of ``key``.
 
-    Updates read and rewrite only the partitions they touch. The number of buckets is taken from
-    ``spark.gaugeflow.buckets`` when the table is first written. ``notes`` are small values, such
-    as a stream's progress, that are committed together with the rows.
+    Updates read and rewrite only the partitions they touch. The layout is fixed by the first
+    write, with as many buckets as ``spark.gaugeflow.buckets`` says. ``notes`` are small values,
+    such as a stream's progress, that are committed together with the rows.
 
     An instance shows the table as it was when opened, plus its own writes.
     """
@@ -37,11 +37,10 @@ class StoredTable:
     def __init__(self, location: Location, time: str | None = None, key: str | None = None) -> None:
         self.location = location
         self._spark = location.spark
-        self._time, self._key = time, key
         self._commits = Commits(location)
         self._state = self._commits.latest()
-        configured = int(self._spark.conf.get(BUCKETS_SETTING, "1"))
-        self._buckets = self._state["buckets"] if self._state else configured
+        wanted = time, key, int(self._spark.conf.get(BUCKETS_SETTING, "1"))
+        self._time, self._key, self._buckets = self._state["layout"] if self._state else wanted
 
     @property
     def exists(self) -> bool:
@@ -170,7 +169,7 @@ class StoredTable:
             partitions[name] = [*partitions.get(name, []), folder]
         record = {
             "schema": schema.jsonValue(),
-            "buckets": self._buckets,
+            "layout": [self._time, self._key, self._buckets],
             "partitions": dict(sorted(partitions.items())),
             "notes": {**self.notes, **notes},
         }
