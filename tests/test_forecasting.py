@@ -96,6 +96,7 @@ def test_every_basin_gets_a_forecast_and_a_document(spark, data_dir, trained, fe
 
 def test_importances_are_shares_ranked_per_target(spark, trained):
     ranked = frame(jobs.forecast_drivers(spark, None, trained[0]))
+    assert set(ranked["target"]) == set(TARGETS)
     for _, own in ranked.sort_values("driver_rank").groupby("target"):
         assert sorted(own["feature"]) == sorted(FEATURES)
         assert own["importance"].sum() == pytest.approx(1) and own["importance"].min() >= 0
