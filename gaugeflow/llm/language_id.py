@@ -138,7 +138,8 @@ def _draw_sample(docs: DataFrame, settings: TrainingSettings) -> dict[str, list[
     """The words of each language's excerpts."""
     labelled = docs.select(F.col("lang").cast("string"), texts.text().alias("text"))
     labelled = labelled.dropna(subset="lang")
-    one_in = F.greatest(F.floor(F.count("*") / (2 * settings.rows_per_language)), F.lit(1))
+    n_texts = F.approx_count_distinct("text")
+    one_in = F.greatest(F.floor(n_texts / (2 * settings.rows_per_language)), F.lit(1))
     rates = labelled.groupBy("lang").agg(one_in).collect()
     if not rates:
         return {}
