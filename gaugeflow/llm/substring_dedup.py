@@ -66,7 +66,9 @@ class Chunking:
 
         firsts = cuts[cuts <= len(words) - self.match_words]
         beyonds = cuts[cuts.searchsorted(firsts + self.match_words)]
-        offsets = np.concatenate([[0], spaces + 1])
+        # One more digest reaches the chunks at the very end.
+        firsts, beyonds = np.append(firsts, firsts[-1]), np.append(beyonds, len(words))
+        offsets = np.append(0, spaces + 1)
         ranges = zip(offsets[firsts].tolist(), offsets[beyonds].tolist())
         digests = np.array([xxh3_64_intdigest(spaced[a:b]) for a, b in ranges], np.uint64)
         return digests.view(np.int64), firsts, beyonds
