@@ -14,6 +14,7 @@ import zstandard
 # The skippable frame that the format reserves for the dictionary: its magic number, then its size.
 _DICTIONARY_MAGIC = 0x184D2A5D
 _FRAME_HEADER = "<II"
+_READ_BYTES = 1 << 17
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -74,15 +75,12 @@ def dictionary_frame(dictionary: bytes) -> bytes:
 
 def read_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's fields, under lower-case names, and its block; one record is held at a time."""
-    reader = zstandard.ZstdDecompressor(_read_dictionary(file))
-    stream = io.BufferedReader(reader.stream_reader(file, read_across_frames=True))
-    while version := stream.readline():
-        if not version.startswith(b"WARC/"):
-            raise ValueError(f"A WARC record can't begin with {version[:40]!r}")
-        fields = read_fields(stream)
-        block = stream.read(int(fields["content-length"]))
-        if stream.read(4) != b"\r\n\r\n":
-            raise ValueError(f"The record {fields.get('warc-record-id')} is cut off")
+    for frame in _read_frames(file):
+        record = io.BytesIO(frame)
+        version, fields = record.readline(), read_fields(record)
+        block = record.read(int(fields.get("content-length", 0)))
+        if not version.startswith(b"WARC/") or record.read() != b"\r\n\r\n":
+            raise ValueError(f"The frame that begins {frame[:40]!r} isn't one WARC record")
         yield fields, block
 
 
@@ -95,6 +93,19 @@ def read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
+def _read_frames(file: BinaryIO) -> Iterator[bytes]:
+    decompressor, unread = zstandard.ZstdDecompressor(_read_dictionary(file)), b""
+    while unread := unread or file.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        content = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (more := file.read(_READ_BYTES)):
+                raise ValueError("The last record is cut off")
+            content.append(frame.decompress(more))
+        yield b"".join(content)
+        unread = frame.unused_data
+
+
 def _read_dictionary(file: BinaryIO) -> zstandard.ZstdCompressionDict | None:
     magic, size = struct.unpack(_FRAME_HEADER, file.read(struct.calcsize(_FRAME_HEADER)))
     if magic != _DICTIONARY_MAGIC:
