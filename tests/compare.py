@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gaugeflow.crosscheck import duckdb_sql
-from gaugeflow.sources.tables import SCHEMAS
 
 Rows = DataFrame | pd.DataFrame | pa.Table
 
@@ -18,11 +17,9 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as db:
         db.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                db.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            db.read_parquet(str(files)).create_view(path.stem)
         return db.sql(sql).to_arrow_table()
 
 
