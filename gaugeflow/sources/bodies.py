@@ -15,12 +15,16 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def parse_bodies(landed: DataFrame, schema: str) -> DataFrame:
-    """Replace ``body`` by ``doc``, its content under ``schema``.
+def parse_bodies(landed: DataFrame, data_type: str) -> DataFrame:
+    """Replace ``body`` by ``doc``, its content as a struct or map of this type.
 
-    ``doc`` is null unless the whole body is a JSON object, so a response that was cut off gives
-    nothing instead of its first few values.
+    ``doc`` is null unless the whole body is one JSON object, so a response that was cut off gives
+    nothing instead of its first few values. Spark's parser stops after the first value. To make it
+    see any text after that, the body is read as the only element of a list inside an envelope.
     """
-    parsed = F.from_json("body", f"{schema}, _unreadable string", _JSON_OPTIONS)
-    doc = F.when(F.col("doc._unreadable").isNull(), F.col("doc"))
+    enveloped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
+    layout = f"values array<{data_type}>, closed boolean, _unreadable string"
+    parsed = F.from_json(enveloped, layout, _JSON_OPTIONS)
+    whole = F.col("doc._unreadable").isNull() & F.col("doc.closed") & (F.size("doc.values") == 1)
+    doc = F.when(whole, F.col("doc.values")[0])
     return landed.withColumn("doc", evaluated_once(parsed)).drop("body").withColumn("doc", doc)

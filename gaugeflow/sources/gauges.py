@@ -37,7 +37,7 @@ def gauge_entries(payloads: DataFrame) -> DataFrame:
     """
     envelope = [*payloads.drop("body").columns, "readable"]
     series = (
-        parse_bodies(payloads, GAUGE_RESPONSE)
+        parse_bodies(payloads, f"struct<{GAUGE_RESPONSE}>")
         .withColumn("readable", F.col("doc").isNotNull())
         .withColumn("series", F.explode_outer(_last_series_per_code(F.col("doc.value.timeSeries"))))
         .select(

@@ -62,7 +62,8 @@ def parse_rating_params(documents: DataFrame) -> DataFrame:
         "high_b": "high_flow.B",
     }
     parameters = {name: finite(F.col(f"doc.{field}")) for name, field in fields.items()}
-    return parse_bodies(documents, RATING_DOCUMENT).withColumns(parameters).drop("doc")
+    parsed = parse_bodies(documents, f"struct<{RATING_DOCUMENT}>")
+    return parsed.withColumns(parameters).drop("doc")
 
 
 def rating_params_json() -> Column:

@@ -25,7 +25,7 @@ def rain_entries(payloads: DataFrame) -> DataFrame:
     paired = F.array_size(times) == F.array_size(amounts)
     zipped = F.when(paired, F.arrays_zip(times.alias("time"), amounts.alias("amount")))
     entries = (
-        parse_bodies(payloads, RAIN_RESPONSE)
+        parse_bodies(payloads, f"struct<{RAIN_RESPONSE}>")
         .withColumn("readable", F.coalesce(paired, F.col("doc").isNotNull()))
         .select(*envelope, "readable", F.posexplode_outer(zipped).alias("position", "entry"))
     )
@@ -48,7 +48,7 @@ def outlook_entries(payloads: DataFrame) -> DataFrame:
     envelope = payloads.drop("body").columns
     intervals = F.col("doc.properties.quantitativePrecipitation.values")
     entries = (
-        parse_bodies(payloads, OUTLOOK_RESPONSE)
+        parse_bodies(payloads, f"struct<{OUTLOOK_RESPONSE}>")
         .withColumn("readable", F.col("doc").isNotNull())
         .select(*envelope, "readable", F.posexplode_outer(intervals).alias("position", "entry"))
     )
