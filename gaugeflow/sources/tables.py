@@ -42,16 +42,6 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 # A slip in a hand-kept list should stop the job, not turn into nulls.
 _STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "timeZone": "UTC"}
 
-# These tables compress so well that a few megabytes hold much work. A scan that is too small to
-# occupy a third of the cores has its rows dealt out by these columns; larger ones are left alone.
-_SPREAD_BY = {
-    "gauge_readings": ("ts",),
-    "gauge_payloads": ("payload_id",),
-    "rain_payloads": ("payload_id",),
-    "outlook_payloads": ("payload_id",),
-    "network_files": ("file_id",),
-}
-
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few literal rows. Passed as Arrow, they can be read without starting Python workers."""
@@ -75,11 +65,7 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """A table that the job can't do without."""
-        table = self._load(self.spark.read, name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _SPREAD_BY and 3 * table.rdd.getNumPartitions() < cores:
-            return table.repartition(cores, *_SPREAD_BY[name])
-        return table
+        return self._load(self.spark.read, name)
 
     def read_optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it doesn't exist."""
