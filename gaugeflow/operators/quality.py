@@ -20,12 +20,13 @@ from gaugeflow.operators.revisions import (
     first_copy,
     keep_latest,
 )
-from gaugeflow.operators.skew import lookup, sliced
+from gaugeflow.operators.skew import lookup
 from gaugeflow.operators.timeseries import in_time_order
 from gaugeflow.sources.gauges import gauge_entries
 from gaugeflow.sources.weather import outlook_entries, rain_entries
 
 SENSOR = ("site_id", "code")
+_SLICE_HOURS = 6
 
 
 def mark_listed(payloads: DataFrame, stations: DataFrame) -> DataFrame:
@@ -119,11 +120,12 @@ def outages(grid: DataFrame) -> DataFrame:
 def sensor_health(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Coverage, bad values, longest silence and longest flat run of every listed sensor.
 
-    Gaps and runs need the readings in order. They are measured within evenly sized slices of
-    the archive and then joined up across the slices, so no task sorts a whole sensor's record.
+    Gaps and runs need the readings in order. They are measured within slices of a few hours and
+    then joined up across the slices, so no task sorts a whole sensor's record.
     """
-    current = current_readings(readings.where(is_stage_or_flow())).drop("fetched_at")
-    health = _join_slices(_profile_slices(sliced(current, SENSOR, "ts")))
+    listed = lookup(readings.where(is_stage_or_flow()), stations.select("site_id"), ["site_id"])
+    slices = current_readings(listed).withColumn("slice", F.floor(epoch_hour("ts") / _SLICE_HOURS))
+    health = _join_slices(_profile_slices(slices))
     sensors = stations.select("site_id", F.explode(F.lit(list(MEASURES))).alias("code"), "basin_id")
     counts = ["n_readings", "n_null", "n_nonpositive", "n_hours", "longest_flat_run"]
     return sensors.join(health, list(SENSOR), "left").fillna(0, counts)
