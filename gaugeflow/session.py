@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -66,22 +66,28 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"gaugeflow-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and read it back.
-
-    This cuts the lineage in a way that survives lost executors, and tells the optimizer the
-    result's true size. The folder made here goes away with the enclosing ``scratch_scope``, or
-    else when the application ends.
-    """
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder that goes away with the enclosing ``scratch_scope``, or with the application."""
     folder = new_folder(spark, "scratch")
-    df.write.parquet(folder.uri)
+    folder.file_system.mkdirs(folder.path)
     scope = _scratch_folders.get(None)
     if scope is None:
         folder.file_system.deleteOnExit(folder.path)
     else:
         scope.append(folder)
-    return spark.read.schema(df.schema).parquet(folder.uri)
+    return folder
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a ``scratch_folder`` and read it back.
+
+    This cuts the lineage in a way that survives lost executors, and tells the optimizer the
+    result's true size. A filter on the ``partition_by`` columns then reads only its own files.
+    """
+    rows = scratch_folder(df.sparkSession) / "rows"
+    df.write.parquet(rows.uri, partitionBy=list(partition_by))
+    stored = df.sparkSession.read.schema(df.schema).parquet(rows.uri)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 @contextmanager
