@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
             forest: ForestSettings = parameters["settings"].default
             command.add_argument("--trees", type=int, default=forest.trees)
             command.add_argument("--max-depth", type=int, default=forest.max_depth)
+            command.add_argument("--max-bins", type=int, default=forest.max_bins)
     return parser
 
 
@@ -45,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "every" in args:
         options["pace"] = Pace(args.files_per_batch, args.every)
     if "trees" in args:
-        options["settings"] = ForestSettings(trees=args.trees, max_depth=args.max_depth)
+        options["settings"] = ForestSettings(
+            trees=args.trees, max_depth=args.max_depth, max_bins=args.max_bins
+        )
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("gaugeflow").setLevel(logging.INFO)

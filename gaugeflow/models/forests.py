@@ -29,18 +29,19 @@ class ForestSettings:
     """How a forest is grown.
 
     ``features_per_split`` defaults to the square root of the number of features, rounded down.
-    ``max_depth`` bounds the size of a model, whatever the size of its training data.
+    ``max_depth`` bounds the size of a model, whatever the size of its training data: every task that
+    scores holds up to ``trees * 2 ** (max_depth + 1)`` nodes.
 
-    A few absurd labels would decide most splits of a pooled forest. So a label that stands out
-    from its neighbouring hours by over ``spike_size`` times the usual range of all labels is
-    learnt as their median. A flood lasts and is left alone. None learns every label as it is.
+    A few absurd labels would decide most splits of a pooled forest. So a single hour's label that
+    stands out from both its neighbours by over ``spike_size`` times the usual range of all labels
+    is learnt as their mean. A flood of two hours is left alone. None learns every label as it is.
     """
 
     features: tuple[str, ...] = FEATURES
     trees: int = 150
     min_leaf: int = 1
     features_per_split: int | None = None
-    max_depth: int = 8
+    max_depth: int = 10
     max_bins: int = 32
     seed: int = 42
     spike_size: float | None = 10.0
@@ -153,6 +154,14 @@ def training_sets(
     return [TrainingSet(**row.asDict(recursive=True)) for row in sorted(summaries.collect())]
 
 
+def learnt_label(training_set: TrainingSet, settings: ForestSettings) -> Column:
+    """The label of one of the set's rows as it reaches the fit."""
+    tolerance = (settings.spike_size or 0) * training_set.usual_range
+    if 0 < tolerance < training_set.label_max - training_set.label_min:
+        return without_spikes("label", BASIN, tolerance)
+    return F.col("label")
+
+
 def train_forecaster(
     examples: DataFrame, training_set: TrainingSet, settings: ForestSettings
 ) -> Forecaster:
@@ -164,9 +173,7 @@ def train_forecaster(
     # A fixed order makes the seeded bootstrap draw the same rows when a task is run again.
     rows = training_set.select(examples).repartition(tasks, *BASIN)
     rows = rows.sortWithinPartitions(*BASIN_HOUR)
-    if settings.spike_size and training_set.usual_range > 0:
-        tolerance = settings.spike_size * training_set.usual_range
-        rows = rows.withColumn("label", without_spikes("label", BASIN, tolerance))
+    rows = rows.withColumn("label", learnt_label(training_set, settings))
     regressor = _Regressor(
         numTrees=settings.trees,
         minInstancesPerNode=settings.min_leaf,

@@ -77,6 +77,12 @@ def data_dir() -> str:
     return _sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def spiky_dir() -> str:
+    """An optional sample in which about two percent of the stages are absurd."""
+    return _sample_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_network.tables())
