@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hourly rows are small and their windows costly, so small inputs still get every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A month of a table's folders is listed faster than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The feature job alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

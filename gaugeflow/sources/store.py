@@ -7,7 +7,6 @@ write goes to a new folder, and a commit record then names the folders that make
 import logging
 import uuid
 from collections.abc import Collection, Iterable
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +27,8 @@ class StoredTable:
     """A table partitioned by the date of ``time`` and by a hash bucket of ``key``.
 
     Updates read and rewrite only the partitions they touch. The layout is fixed by the first
-    write, with as many buckets as ``spark.gaugeflow.buckets`` says. ``notes`` are small values,
-    such as a stream's progress, that are committed together with the rows.
+    write, with as many buckets as ``spark.gaugeflow.buckets`` says, by default four a day.
+    ``notes`` are small values, such as a stream's progress, that are committed with the rows.
 
     An instance shows the table as it was when opened, plus its own writes.
     """
@@ -39,7 +38,7 @@ class StoredTable:
         self._spark = location.spark
         self._commits = Commits(location)
         self._state = self._commits.latest()
-        wanted = time, key, int(self._spark.conf.get(BUCKETS_SETTING, "1"))
+        wanted = time, key, int(self._spark.conf.get(BUCKETS_SETTING, "4" if time else "1"))
         self._time, self._key, self._buckets = self._state["layout"] if self._state else wanted
 
     @property
@@ -47,6 +46,11 @@ class StoredTable:
         """Whether anything has been committed, if only an empty table."""
         return self._state is not None
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"] if self._state else 0
+
     @property
     def notes(self) -> dict[str, Any]:
         """The newest value of every note."""
@@ -64,10 +68,6 @@ class StoredTable:
         wanted = self.partitions if partitions is None else partitions
         return self._scan(folder for name in wanted for folder in self.partitions.get(name, []))
 
-    def since(self, first_day: date) -> DataFrame:
-        """The rows from a day on; the folders of earlier days aren't even listed."""
-        return self.read(name for name in self.partitions if name >= f"day={first_day}")
-
     def matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``scope`` on its columns."""
         partitions, keys = self._locate(scope)
@@ -77,6 +77,12 @@ class StoredTable:
         """The partitions that ``rows`` belong to; there are at most days times buckets."""
         return self._locate(rows)[0]
 
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The partitions, of any day, that may hold the keys of ``rows``."""
+        found = rows.select(self._bucket()).distinct().collect()
+        endings = tuple(f"bucket={bucket}" for (bucket,) in found)
+        return [name for name in self.partitions if name.endswith(endings)]
+
     def replace(self, rows: DataFrame, keep_if_empty: bool = False, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as written.
 
@@ -135,8 +141,11 @@ class StoredTable:
         few = sum(counts.values()) <= _MAX_BROADCAST_KEYS
         return list(counts), keys.hint("broadcast" if few else "merge")
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), self._buckets) if self._key else F.lit(0)
+
     def _layout(self, rows: DataFrame) -> dict[str, Column]:
-        bucket = F.pmod(F.xxhash64(self._key), self._buckets) if self._key else F.lit(0)
+        bucket = self._bucket()
         if not self._time:
             return {"bucket": bucket}
         is_instant = rows.schema[self._time].dataType == TimestampType()

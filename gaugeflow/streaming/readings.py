@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import LOOKBACK_DAYS, SATURATION_HOURS
 from gaugeflow.functions.clock import add_hours, epoch_hour, hour_start, normalize_zone
+from gaugeflow.incremental.keyed_table import KeyedTable
 from gaugeflow.incremental.progress import advance_clock
 from gaugeflow.incremental.revision_log import RevisionLog
 from gaugeflow.operators.calibration import pair_stage_flow
@@ -23,7 +24,6 @@ from gaugeflow.operators.revisions import (
     clean_rain,
     clean_readings,
     first_copy,
-    keep_latest,
 )
 from gaugeflow.operators.skew import lookup
 from gaugeflow.operators.timeseries import each_hour, resample_mean
@@ -31,7 +31,7 @@ from gaugeflow.session import materialize
 from gaugeflow.sources.gauges import gauge_entries, timed_points
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
-from gaugeflow.streaming.runner import Pace, maintain
+from gaugeflow.streaming.runner import Pace, batch_number, maintain
 
 
 def stream_gauge_ingest(
@@ -39,7 +39,9 @@ def stream_gauge_ingest(
 ) -> DataFrame:
     """Keep a table of current named readings as gauge responses land; set unreadable ones aside."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    table = outputs.table("live_readings", time="ts", key="basin_id")
+    table = RevisionLog(
+        outputs.table("live_readings", time="ts", key="basin_id"), [*BASIN_SERIES, "ts"], POINT_RANK
+    )
     set_aside = outputs.table("unreadable_responses", time="fetched_at", key="payload_id")
 
     def apply_batch(payloads: DataFrame) -> None:
@@ -48,10 +50,7 @@ def stream_gauge_ingest(
         set_aside.upsert(unreadable, scope=unreadable)
 
         points = name_series(timed_points(entries), inputs.read("stations"))
-        points = points.select(*BASIN_SERIES, "ts", "value", *POINT_RANK)
-        touched = table.partitions_of(points) if table.exists else []
-        copies = points.union(table.read(touched)) if touched else points
-        table.rewrite(touched, keep_latest(copies, [*BASIN_SERIES, "ts"], POINT_RANK))
+        table.add(points.select(*BASIN_SERIES, "ts", "value", *POINT_RANK))
 
     stream = inputs.stream("gauge_payloads", pace.files_per_batch)
     return maintain(table, stream, apply_batch, pace).drop("point_index")
@@ -66,7 +65,9 @@ def stream_hourly_means(
 ) -> DataFrame:
     """Keep hourly gauge means current, taking in rows fetched up to five days after the fact."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    table = outputs.table("live_hourly_means/means", time="ts", key="basin_id")
+    table = KeyedTable(
+        outputs.table("live_hourly_means/means", time="ts", key="basin_id"), [*BASIN_SERIES, "ts"]
+    )
     sensor_hour = ["site_id", "code", "hour"]
     log = RevisionLog(
         outputs.table("live_hourly_means/readings", time="hour", key="site_id"),
@@ -102,11 +103,14 @@ def stream_closed_hours(
 
     The first copy of a reading counts. Hours close by the newest ``fetched_at``, so batches must
     come in that order. A watermark on ``ts`` would instead let one sensor with a wrong clock
-    close everyone's hours. Only the readings of open hours are remembered.
+    close everyone's hours. Only the readings of open hours are remembered. Rows that were fetched
+    on time but land after their hour has closed are listed in ``reports/missed_closed_hours``.
     """
     outputs = Outputs(spark, out_dir)
-    closed = outputs.table("closed_hours/means", time="ts")
+    closed = outputs.table("closed_hours/means", time="ts", key="site_id")
+    compacting = RevisionLog(closed, READING_KEY, rank=["n_readings"])
     waiting = outputs.table("closed_hours/waiting")
+    missed = outputs.table("reports/missed_closed_hours", time="fetched_at")
     deadline = add_hours(hour_start("ts"), 1 + wait_hours)
 
     def is_closed(clock: str | None) -> Column:
@@ -114,16 +118,19 @@ def stream_closed_hours(
 
     def apply_batch(batch: DataFrame) -> None:
         clock = advance_clock(waiting, batch)
-        on_time = F.col("fetched_at") <= deadline
-        rows = batch.where(on_time & ~is_closed(waiting.notes.get("clock")))
+        on_time = batch.where(F.col("fetched_at") <= deadline)
+        was_closed = is_closed(waiting.notes.get("clock"))
+        too_late, rows = on_time.where(was_closed), on_time.where(~was_closed)
         if waiting.exists:
             rows = rows.unionByName(waiting.read())
+            if waiting.notes.get("batch") != batch_number.get() and not too_late.isEmpty():
+                RevisionLog(missed, [*READING_KEY, "fetched_at"], rank=["value"]).add(too_late)
         counted = rows.groupBy(*READING_KEY).agg(first_copy().alias("first"))
         counted = counted.select(*READING_KEY, "first.*")
         # After a stop between the two writes, the first table's clock shows what it already has.
         due = counted.where(is_closed(clock) & ~is_closed(closed.notes.get("clock")))
-        closed.append(resample_mean(due, ["site_id", "code"]), clock=clock)
-        waiting.replace(counted.where(~is_closed(clock)), clock=clock)
+        compacting.add(resample_mean(due, ["site_id", "code"]), clock=clock)
+        waiting.replace(counted.where(~is_closed(clock)), clock=clock, batch=batch_number.get())
 
     stream = clean_readings(Inputs(spark, data_dir).stream("gauge_readings", pace.files_per_batch))
     return maintain(closed, stream, apply_batch, pace)
@@ -172,7 +179,9 @@ def stream_rating_check(
     The halves of a pair may arrive any time apart, and a revision updates or removes it.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    table = outputs.table("live_rating_check/pairs", time="ts", key="site_id")
+    table = KeyedTable(
+        outputs.table("live_rating_check/pairs", time="ts", key="site_id"), ["site_id", "ts"]
+    )
     log = RevisionLog(
         outputs.table("live_rating_check/readings", time="ts", key="site_id"),
         keys=READING_KEY,

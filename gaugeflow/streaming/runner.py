@@ -1,13 +1,19 @@
 """Running a stream that maintains a stored table."""
 
 from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from gaugeflow.incremental.keyed_table import KeyedTable
+from gaugeflow.incremental.revision_log import RevisionLog
 from gaugeflow.session import scratch_scope
 from gaugeflow.sources.store import StoredTable
 
+# The number of the batch that is being applied; a batch that comes again has the same one.
+batch_number: ContextVar[int] = ContextVar("batch_number", default=-1)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,7 +28,7 @@ class Pace:
 
 
 def maintain(
-    table: StoredTable,
+    table: StoredTable | KeyedTable | RevisionLog,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], object],
     pace: Pace,
@@ -33,15 +39,17 @@ def maintain(
     The checkpoint lies in the table's folder, so a second run goes on where the first stopped.
     It may see the last batch again, which ``apply_batch`` must be able to apply twice.
     """
+    stored = table if isinstance(table, StoredTable) else table.stored
 
-    def run_batch(batch: DataFrame, _: int) -> None:
+    def run_batch(batch: DataFrame, number: int) -> None:
+        batch_number.set(number)
         with scratch_scope():
             apply_batch(batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", (table.location / "_checkpoint").uri)
+        .option("checkpointLocation", (stored.location / "_checkpoint").uri)
         .trigger(**trigger)
         .foreachBatch(run_batch)
         .start()
@@ -50,6 +58,6 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
-    if not table.exists:
+    if not stored.exists:
         apply_batch(stream.sparkSession.createDataFrame([], stream.schema))
     return table.read()

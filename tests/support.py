@@ -1,5 +1,7 @@
 """Building inputs for tests, and stopping jobs half-way."""
 
+import os
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +31,9 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Streams take files by their times, which a fast test would otherwise leave equal.
+_landing_times = count(int(time.time()) - 100_000)
+
 
 def at(hours: float) -> datetime:
     """An instant, in hours after the start of the tests' calendar."""
@@ -48,7 +53,9 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         table = pa.Table.from_pylist(records, schema)
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        file = folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(table, file)
+        os.utime(file, (next(_landing_times),) * 2)
     return str(folder)
 
 

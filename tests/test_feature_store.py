@@ -1,12 +1,14 @@
 """Updates of the stored feature table reach as far as they must, and no further."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow.plans.features.jobs import feature_table_incremental
 from gaugeflow.sources.store import Outputs
 from gaugeflow.streaming.forecasts import stream_feature_table
+from gaugeflow.streaming.readings import stream_hourly_means, stream_rating_check
 from tests.compare import assert_same, expected
-from tests.support import STAGE, at, clock, despite_stops, reading, write_tables
+from tests.support import FLOW, STAGE, at, clock, despite_stops, reading, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -36,7 +38,7 @@ def stored_month(spark, tmp_path):
     return land
 
 
-def test_late_rows_rewrite_only_the_days_within_their_reach(spark, tmp_path):
+def test_late_rows_change_only_the_days_within_their_reach(spark, tmp_path):
     update = stored_month(spark, tmp_path)
     late_rain = (1, clock(241), 5.0, at(800))
     assert update(rain_readings=[late_rain]) == ["11-10", "11-11", "11-12", "11-13"]
@@ -57,6 +59,28 @@ def test_the_first_and_the_last_lake_level_change_headroom_throughout(spark, tmp
     assert len(update(gauge_readings=[reading("l", STAGE, 24, None, delay=900)])) == 30
 
 
+@pytest.mark.parametrize("job", [stream_feature_table, stream_hourly_means, stream_rating_check])
+def test_neither_a_new_hour_nor_a_late_reading_rewrites_the_networks_day(spark, tmp_path, job):
+    landing, out = tmp_path / "in", tmp_path / "out"
+    stations = [(str(basin), basin, "outlet", None) for basin in range(50)]
+    empty = dict.fromkeys(["rain_locations", "rain_readings", "outlook_payloads", "rating_params"], [])
+    write_tables(landing, stations=stations, **empty)
+
+    def rows_written(readings: list[tuple]) -> int:
+        before = set(out.rglob("*.parquet"))
+        result = job(spark, write_tables(landing, gauge_readings=readings), out)
+        assert_same(result, expected(landing, job.__name__))
+        return sum(pq.read_metadata(file).num_rows for file in set(out.rglob("*.parquet")) - before)
+
+    def network(hours: range) -> list[tuple]:
+        sensors = [(site, code) for site, *_ in stations for code in (STAGE, FLOW)]
+        return [reading(*sensor, hour, 1.0 + hour) for sensor in sensors for hour in hours]
+
+    assert rows_written(network(range(20))) >= 3000
+    assert rows_written(network(range(20, 21))) <= 6 * len(stations)
+    assert rows_written([reading("7", STAGE, 3, 9.0, delay=30)]) <= 25
+
+
 def test_a_daily_update_survives_stops_and_repeats(spark, odd_dir, tmp_path):
     wanted = expected(odd_dir, "feature_table_incremental")
     resumed = despite_stops(feature_table_incremental, spark, odd_dir, tmp_path, step=4)

@@ -88,6 +88,17 @@ def test_an_hour_stays_open_while_the_clock_is_on_its_deadline(spark, tmp_path):
     same_fetch, too_late = reading("1", STAGE, 0, 2.0, delay=3), reading("1", STAGE, 0.5, 9.0, 2.51)
     assert closed_after(same_fetch, too_late) == [("1", STAGE, clock(0), 2.0, 1)]
     assert closed_after(reading("1", STAGE, 0.25, 9.0)) == [("1", STAGE, clock(0), 2.0, 1)]
+    missed = Outputs(spark, tmp_path / "out").table("reports/missed_closed_hours").read()
+    assert rows(missed) == [("1", STAGE, clock(0.25), 9.0, clock(0.75))]
+
+
+def test_closed_hours_are_compacted(spark, tmp_path):
+    landing, out = tmp_path / "in", tmp_path / "out"
+    for hour in range(22):
+        write_tables(landing, gauge_readings=[reading("1", STAGE, hour, 1.0)])
+    assert stream_closed_hours(spark, landing, out, Pace(files_per_batch=1)).count() == 19
+    (pieces,) = Outputs(spark, out).table("closed_hours/means").partitions.values()
+    assert len(pieces) == 3
 
 
 def test_other_sites_rows_turn_a_station_silent(spark, tmp_path):
