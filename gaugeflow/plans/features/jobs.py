@@ -1,11 +1,10 @@
 """Jobs that build the feature table and turn it into examples for the models."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import add_hours
+from gaugeflow.incremental.applied_files import AppliedFiles
 from gaugeflow.incremental.feature_store import FeatureStore, observations
 from gaugeflow.operators.examples import evaluation_rows, readiness, training_rows
 from gaugeflow.operators.features import newest_conditions
@@ -44,31 +43,27 @@ def zone_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, update_hours: int = 24
 ) -> DataFrame:
-    """Apply the last day's arrivals to a stored feature table, recomputing only what they reach.
+    """Apply new arrivals to a stored feature table, recomputing only what they reach.
 
-    The first run builds the table from what arrived before that day, and ``is_new`` marks the
-    hours which that build lacked. A later run applies what was fetched since its predecessor's
-    last day began, so neither a skipped nor a repeated run does harm.
+    The first run builds the table from all but the last ``update_hours`` of fetches and then
+    applies those; ``is_new`` marks the hours which that build lacked. A later run applies every
+    file that has landed or changed since, however long ago its rows were fetched.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     store = FeatureStore(outputs, "incremental_features", read_bridge_ratings(inputs))
     first_build = outputs.table("incremental_features/first_build")
-    readings = inputs.read("gauge_readings")
-    feeds = [readings, inputs.read_optional("rain_readings"), inputs.read("outlook_payloads")]
-
-    def cutoff(clock: datetime | None) -> Column:
-        return add_hours(F.lit(clock).cast("timestamp"), -update_hours)
-
-    def apply(fetched: Column) -> None:
-        store.update(observations(inputs, *[feed.where(fetched) for feed in feeds]))
-
-    if first_build.exists:
-        since = cutoff(store.clock)
-    else:
-        since = cutoff(latest_time(readings, "fetched_at"))
-        apply(F.col("fetched_at") <= since)
+    files = AppliedFiles(inputs, outputs.table("incremental_features/applied_files"))
+    readings, rain = files.unapplied("gauge_readings"), files.unapplied("rain_readings", True)
+    arrivals = observations(inputs, readings, rain, files.unapplied("outlook_payloads"))
+
+    if not first_build.exists:
+        newest = F.lit(latest_time(readings, "fetched_at")).cast("timestamp")
+        is_early = (F.col("fetched_at") <= add_hours(newest, -update_hours)).eqNullSafe(True)
+        store.update(arrivals.where(is_early))
         first_build.replace(store.features.read().select(*BASIN_HOUR))
-    apply(since.isNull() | (F.col("fetched_at") > since))
+        arrivals = arrivals.where(~is_early)
+    store.update(arrivals)
+    files.record()
     known = first_build.read().withColumn("is_new", F.lit(False)).hint("merge")
     return store.features.read().join(known, list(BASIN_HOUR), "left").fillna(True, ["is_new"])
 

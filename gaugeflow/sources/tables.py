@@ -67,9 +67,13 @@ class Inputs:
         """A table that the job can't do without."""
         return self._load(self.spark.read, name)
 
+    def has(self, name: str) -> bool:
+        """Whether the table exists in any form."""
+        return self._form(name) is not None
+
     def read_optional(self, name: str) -> DataFrame:
         """A table that counts as empty when it doesn't exist."""
-        return self.read(name) if self._form(name) else small_table(self.spark, [], SCHEMAS[name])
+        return self.read(name) if self.has(name) else small_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are in it or land in it later."""

@@ -1,5 +1,7 @@
 """Updates of the stored feature table reach as far as they must, and no further."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ from gaugeflow.plans.features.jobs import feature_table_incremental
 from gaugeflow.sources.store import Outputs
 from gaugeflow.streaming.forecasts import stream_feature_table
 from gaugeflow.streaming.readings import stream_hourly_means, stream_rating_check
+from tests import odd_network
 from tests.compare import assert_same, expected
 from tests.support import FLOW, STAGE, at, clock, despite_stops, reading, write_tables
 
@@ -86,3 +89,22 @@ def test_a_daily_update_survives_stops_and_repeats(spark, odd_dir, tmp_path):
     resumed = despite_stops(feature_table_incremental, spark, odd_dir, tmp_path, step=4)
     assert_same(resumed, wanted)
     assert_same(feature_table_incremental(spark, odd_dir, tmp_path), wanted)
+
+
+def test_rows_that_land_a_week_after_their_fetch_are_applied(spark, tmp_path):
+    landing, out = tmp_path / "in", tmp_path / "out"
+    tables = odd_network.tables()
+    feeds = ["gauge_readings", "rain_readings", "outlook_payloads"]
+    write_tables(landing, **tables | {name: tables[name][::2] for name in feeds})
+    last_fetch = max(row[-1] for row in tables["gauge_readings"])
+    a_week_on = (*reading("010", STAGE, 0, 1.0)[:-1], last_fetch + timedelta(weeks=1))
+    write_tables(landing, gauge_readings=[a_week_on])
+    feature_table_incremental(spark, landing, out)
+
+    write_tables(landing, **{name: tables[name][1::2] for name in feeds})
+    updated = feature_table_incremental(spark, landing, out).drop("is_new")
+    assert_same(updated, expected(landing, "hourly_feature_table"))
+
+    stored = set(out.glob("incremental_features/features/*/*/*/*.parquet"))
+    feature_table_incremental(spark, landing, out)
+    assert set(out.glob("incremental_features/features/*/*/*/*.parquet")) == stored
