@@ -21,7 +21,7 @@ SPARK_FAILURES = (PySparkException, Py4JJavaError)
 
 @dataclass(frozen=True)
 class ModelSet:
-    """The models of one training run that could be loaded."""
+    """The models of one saved set that could be loaded."""
 
     version: int
     notes: dict[str, Any]
@@ -57,8 +57,13 @@ class ModelRegistry:
         commit = self._commits.latest()
         return commit["notes"] if commit else None
 
-    def save(self, forecasters: Sequence[Forecaster], **notes: Any) -> None:
-        """Store a set of models in MLlib's format, and only then put it in force."""
+    def save(
+        self, forecasters: Sequence[Forecaster], keep_others: bool = False, **notes: Any
+    ) -> None:
+        """Store a set of models in MLlib's format, and only then put it in force.
+
+        With ``keep_others``, the models in force that none of these replaces join the set.
+        """
         folder = f"models-{uuid.uuid4().hex}"
 
         def store(forecaster: Forecaster) -> dict[str, Any]:
@@ -68,7 +73,10 @@ class ModelRegistry:
             return {"path": path, "features": forecaster.features, "trained_on": summary}
 
         entries = concurrently(self.location.spark, store, forecasters)
-        self._commits.add({"models": entries, "notes": notes}, after=self._commits.latest())
+        earlier, replaced = self._commits.latest(), [f.trained_on.key for f in forecasters]
+        if keep_others and earlier:
+            entries += [e for e in earlier["models"] if e["trained_on"]["key"] not in replaced]
+        self._commits.add({"models": entries, "notes": notes}, after=earlier)
 
     def load(self) -> ModelSet:
         """The set in force. A model that is missing or damaged is logged and left out."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import FEATURES, HORIZON_HOURS, MIN_EXAMPLES, TARGETS
-from gaugeflow.functions.clock import add_hours, hours_between
+from gaugeflow.functions.clock import add_hours
 from gaugeflow.functions.display import names_where
 from gaugeflow.operators.hourly import BASIN, BASIN_HOUR
 from gaugeflow.operators.timeseries import (
@@ -94,26 +94,28 @@ def history_rows(features: DataFrame) -> DataFrame:
     )
 
 
-def newest_rows(features: DataFrame, max_age_hours: int | None = None) -> DataFrame:
-    """Each basin's newest hour, per target, with the target's unfilled ``current_value``.
+def last_known_features(features: DataFrame) -> DataFrame:
+    """Each basin's newest hour, its unfilled targets and every feature's last value, however old.
 
-    A missing feature takes its last known value, unless that is older than ``max_age_hours``.
+    ``known_at`` lists the hours that the row is made of: the newest, then each feature's.
     """
-    newest = F.max("ts")
-
-    def carried(name: str) -> Column:
-        known_at = F.when(F.col(name).isNotNull(), F.col("ts"))
-        value = F.max_by(name, known_at)
-        if max_age_hours is None:
-            return value
-        return F.when(hours_between(F.max(known_at), newest) <= max_age_hours, value)
-
-    basins = features.groupBy(*BASIN).agg(
-        newest.alias("ts"),
+    times = [F.when(F.col(name).isNotNull(), F.col("ts")) for name in FEATURES]
+    return features.groupBy(*BASIN).agg(
+        F.max("ts").alias("ts"),
         *[F.max_by(target, "ts").alias(target) for target in TARGETS],
-        *[carried(name).alias(name) for name in FEATURES],
+        *[F.max_by(name, time).alias(name) for name, time in zip(FEATURES, times)],
+        F.array(F.max("ts"), *map(F.max, times)).alias("known_at"),
     )
-    return basins.select(*BASIN_HOUR, per_target(current_value=_targets()), *FEATURES)
+
+
+def rows_to_score(hours: DataFrame) -> DataFrame:
+    """Each hour once per target, with the target's ``current_value``."""
+    return hours.select(*BASIN_HOUR, per_target(current_value=_targets()), *FEATURES)
+
+
+def newest_rows(features: DataFrame) -> DataFrame:
+    """Each basin's newest hour, per target, with missing features at their last known values."""
+    return rows_to_score(last_known_features(features))
 
 
 def readiness(features: DataFrame, basins: DataFrame, min_rows: int = MIN_EXAMPLES) -> DataFrame:

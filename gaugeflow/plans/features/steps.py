@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gaugeflow.files import MissingInputError
+from gaugeflow.operators.examples import last_known_features
 from gaugeflow.operators.features import bridge_ratings, build_features
 from gaugeflow.plans.series.steps import read_basin_hours
 from gaugeflow.sources.store import Outputs, StoredTable
@@ -38,3 +39,11 @@ def stored_features(outputs: Outputs) -> DataFrame:
             f"There is no feature table at {table.location.uri}; run hourly_feature_table first"
         )
     return table.read()
+
+
+def stored_last_known(outputs: Outputs) -> DataFrame:
+    """The ``last_known_features`` of the stored table, which are worked out once per build."""
+    table, build = outputs.table("last_known_features"), feature_table(outputs).version
+    if table.notes.get("build") != build:
+        table.replace(last_known_features(stored_features(outputs)), build=build)
+    return table.read()
