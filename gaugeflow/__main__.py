@@ -26,6 +26,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         if "out_dir" in parameters:
             command.add_argument("--out", help="folder of the stored tables and models")
+        if "use_refits" in parameters:
+            command.add_argument("--use-refits", action="store_true", help="use fitted ratings")
         if "pace" in parameters:
             command.add_argument("--every", help='keep running, with a batch every, say, "1 hour"')
             command.add_argument("--files-per-batch", type=int, help="divide a backlog")
@@ -43,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = {}
     if "out" in args:
         options["out_dir"] = args.out
+    if "use_refits" in args:
+        options["use_refits"] = args.use_refits
     if "every" in args:
         options["pace"] = Pace(args.files_per_batch, args.every)
     if "trees" in args:

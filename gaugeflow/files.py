@@ -37,6 +37,11 @@ class Location:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.path)
 
+    def make_folder(self) -> str:
+        """Create this folder if need be, and return its URI in a form that any machine can use."""
+        self.file_system.mkdirs(self.path)
+        return self.file_system.makeQualified(self.path).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted relative names under this folder that match a glob pattern."""
         depth = pattern.count("/") + 1

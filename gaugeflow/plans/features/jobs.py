@@ -22,11 +22,15 @@ from gaugeflow.sources.wide_csv import BasinCsvExport
 
 
 def hourly_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, use_refits: bool = False
 ) -> DataFrame:
-    """Store the table that training and scoring read: levels, lags, rain, season and lake state."""
-    features = operational_features(Inputs(spark, data_dir))
-    return feature_table(Outputs(spark, out_dir)).replace(features)
+    """Store the table that training and scoring read: levels, lags, rain, season and lake state.
+
+    With ``use_refits``, rating curves that have been fitted into ``out_dir`` are put to use.
+    """
+    outputs = Outputs(spark, out_dir)
+    features = operational_features(Inputs(spark, data_dir), outputs if use_refits else None)
+    return feature_table(outputs).replace(features)
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,14 +10,21 @@ from gaugeflow.sources.store import Outputs, StoredTable
 from gaugeflow.sources.tables import Inputs
 
 
-def read_bridge_ratings(inputs: Inputs) -> DataFrame:
-    """Each basin's bridge rating; the defaults apply where no parameters are saved."""
-    return bridge_ratings(inputs.read("stations"), inputs.read_optional("rating_params"))
+def read_bridge_ratings(inputs: Inputs, refits: Outputs | None = None) -> DataFrame:
+    """Each basin's bridge rating; the defaults apply where no parameters are saved.
 
+    The curves that calibration jobs have stored in ``refits`` count like any saved document.
+    """
+    documents = inputs.read_optional("rating_params")
+    for name in ("calibrated_rating_params", "refitted_rating_params"):
+        if refits and (fitted := refits.table(name)).exists:
+            documents = documents.unionByName(fitted.read())
+    return bridge_ratings(inputs.read("stations"), documents)
 
-def operational_features(inputs: Inputs) -> DataFrame:
+
+def operational_features(inputs: Inputs, refits: Outputs | None = None) -> DataFrame:
     """The features of the published forecasts: rain by local clock, unknown bridge flow as 0."""
-    return build_features(read_basin_hours(inputs), read_bridge_ratings(inputs))
+    return build_features(read_basin_hours(inputs), read_bridge_ratings(inputs, refits))
 
 
 def backtest_features(inputs: Inputs) -> DataFrame:

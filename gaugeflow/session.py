@@ -71,7 +71,7 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
 def scratch_folder(spark: SparkSession) -> Location:
     """A new folder that goes away with the enclosing ``scratch_scope``, or with the application."""
     folder = new_folder(spark, "scratch")
-    folder.file_system.mkdirs(folder.path)
+    folder.make_folder()
     scope = _scratch_folders.get(None)
     if scope is None:
         folder.file_system.deleteOnExit(folder.path)

@@ -1,0 +1,44 @@
+"""Files with names of their own, written by the executors. Spark's writers choose the names."""
+
+import sys
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# The code that runs in tasks travels with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a URI as Hadoop writes it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+@contextmanager
+def whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden draft, which takes the place of ``name`` once it is complete."""
+    file_system, path = resolve(folder)
+    draft = f"{path}/.{name}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(draft, f"{path}/{name}")
+
+
+def write_text_files(files: DataFrame, folder: str) -> None:
+    """Write each row, a file name and a text, as a file in ``folder``."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(*batch.to_pydict().values()):
+                with whole_file(folder, name) as stream:
+                    stream.write(text.encode())
+            yield batch
+
+    files.mapInArrow(write, files.schema).write.save(format="noop", mode="append")
