@@ -1,13 +1,11 @@
 """Web archives compressed with a shared Zstandard dictionary, written and read by the executors."""
 
 import io
-import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain
 
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from gaugeflow.llm.warc_format import (
     response_record,
     revisit_record,
 )
+from gaugeflow.sources.task_files import resolve, whole_file
 
 _INDEX = "page_id bigint, url string, record_type string, file string, offset bigint, length bigint"
 _RECORDS = """
@@ -75,8 +74,7 @@ def write_archives(
     archives, index = root / "archives", root / "index"
     if archives.exists():
         raise FileExistsError(f"There are archives in {root.uri} already")
-    archives.file_system.mkdirs(archives.path)
-    target = archives.file_system.makeQualified(archives.path).toString()
+    target = archives.make_folder()
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
@@ -99,7 +97,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(paths: Rows) -> Rows:
         for (uri,) in paths:
-            file_system, path = _resolve(uri)
+            file_system, path = resolve(uri)
             with file_system.open_input_file(path) as file:
                 for fields, block in read_records(file):
                     if fields["warc-type"] in ("response", "revisit"):
@@ -154,9 +152,7 @@ class _Writer:
         compress = zstandard.ZstdCompressor(
             self.settings.level, zstandard.ZstdCompressionDict(self.dictionary), write_checksum=True
         ).compress
-        file_system, folder = _resolve(self.folder)
-        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, None, buffer_size=1 << 20) as file:
+        with whole_file(self.folder, name) as file:
             offset = file.write(dictionary_frame(self.dictionary))
             offset += file.write(compress(info_record(name, self.date)))
             for page, payload, original, _ in rows:
@@ -171,13 +167,6 @@ class _Writer:
                 offset += length
                 if offset >= self.settings.file_bytes:
                     break
-        file_system.move(draft, f"{folder}/{name}")
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _as_row(fields: dict[str, str], block: bytes) -> tuple:
