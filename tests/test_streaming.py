@@ -22,7 +22,7 @@ from gaugeflow.streaming.readings import (
 from gaugeflow.streaming.runner import Pace
 from tests import odd_network
 from tests.compare import assert_same, expected, rows
-from tests.support import STAGE, at, clock, despite_stops, reading, write_tables
+from tests.support import FLOW, STAGE, clock, despite_stops, reading, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
