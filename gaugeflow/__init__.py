@@ -1,3 +1,3 @@
 """River-gauge and rainfall analytics on Apache Spark: from landed responses to forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

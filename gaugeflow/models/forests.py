@@ -29,7 +29,7 @@ class ForestSettings:
     """How a forest is grown.
 
     ``features_per_split`` defaults to the square root of the number of features, rounded down.
-    ``max_depth`` bounds the size of a model, whatever the size of its training data: every task that
+    ``max_depth`` bounds the size of a model, whatever the size of its training data: a task that
     scores holds up to ``trees * 2 ** (max_depth + 1)`` nodes.
 
     A few absurd labels would decide most splits of a pooled forest. So a single hour's label that
@@ -167,7 +167,7 @@ def train_forecaster(
 ) -> Forecaster:
     """Fit a forest to all the examples of one training set."""
     fewest, most = _ROWS_PER_TASK
-    fair_share = examples.sparkSession.sparkContext.defaultParallelism // len(TARGETS)
+    fair_share = max(2, examples.sparkSession.sparkContext.defaultParallelism // len(TARGETS))
     n = training_set.n_examples
     tasks = max(math.ceil(n / most), min(n // fewest, fair_share))
     # A fixed order makes the seeded bootstrap draw the same rows when a task is run again.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import MEASURES
 from gaugeflow.files import Commits, Location, MissingInputError
+from gaugeflow.functions.clock import utc_date
 from gaugeflow.functions.parsing import finite, parse_export_time, parse_number, split_lines
 from gaugeflow.sources.bodies import evaluated_once
 
@@ -65,7 +66,9 @@ class BasinCsvExport:
         """
         export = {"folder": f"export-{uuid.uuid4().hex}", "columns": wide.dtypes}
         (
-            wide.hint("rebalance", "basin_id")
+            wide.withColumn("month", F.trunc(utc_date("ts"), "month"))
+            .hint("rebalance", "basin_id", "month")
+            .drop("month")
             .sortWithinPartitions("basin_id", "ts")
             .write.partitionBy("basin_id")
             .options(**_CSV_OPTIONS, timestampFormat=_TIME_FORMAT)
