@@ -47,8 +47,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         '<turn role="assistant">😀 see <document 3/> &amp; &lt;image 1/&gt;</turn>\n'
     )
     assert example.learned == "😀 see  & <image 1/>"
-    placed = [(a.uri, a.tokens, example.formatted[a.start :][: a.length]) for a in example.attachments]
-    assert placed == [
+    formatted = example.formatted
+    assert [(a.uri, a.tokens, formatted[a.start :][: a.length]) for a in example.attachments] == [
         ("a.png", 6, "<image 1/>"),
         ("b.wav", 51, "<audio 2/>"),
         ("c.pdf", 1500, "<document 3/>"),

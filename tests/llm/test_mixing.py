@@ -18,7 +18,8 @@ def schedules(spark, **weights):
 
 
 def test_the_sample_meets_its_targets_however_it_is_partitioned(spark, as_if_large, data_dir):
-    mix, docs = frame(curriculum_mix(spark, data_dir)), frame(read_table(spark, data_dir, "documents"))
+    mix = frame(curriculum_mix(spark, data_dir))
+    docs = frame(read_table(spark, data_dir, "documents"))
     assert list(mix["size"]) == [len(words_of(text)) for text in docs["text"]]
     assert (mix["taken"] <= 3 * mix["size"]).all()
     weights = np.resize([1, 2, 3], mix["source"].nunique())
@@ -57,8 +58,8 @@ def test_each_stretch_of_training_has_the_mix_that_the_schedules_ask_for(as_if_l
 
     words = stream["text"].str.count(" ") + 1
     quarter = (4 * (words.cumsum() - 1) // words.sum()).rename("quarter")
-    shares = words.groupby([stream["source"], quarter]).sum().unstack(fill_value=0) / words.sum() * 4
-    wanted = np.array([[2.25, 0.75, 0, 0], [0.75, 2.25, 3, 3], [1, 1, 1, 1]]) / 4
+    shares = words.groupby([stream["source"], quarter]).sum().unstack(fill_value=0) / words.sum()
+    wanted = np.array([[2.25, 0.75, 0, 0], [0.75, 2.25, 3, 3], [1, 1, 1, 1]]) / 16
     assert shares.to_numpy() == pytest.approx(wanted, abs=0.01)
 
 

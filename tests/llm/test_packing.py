@@ -35,7 +35,8 @@ def test_remembering_words_never_changes_the_ids(spark, name):
     file = str(Path(default_tokenizer()).with_name(name))
     encode, tokenizer = Encoder(spark, file), Tokenizer.from_file(file)
     spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0᠎ ​ 　"
-    fragments = st.sampled_from([*spaces, *"as1!'é😀", "'re", "the", "<|endoftext|>"])
+    others = "asZ1!'é×ɏɐß中😀\u0301\xad"
+    fragments = st.sampled_from([*spaces, *others, "'re", "the", "<|endoftext|>"])
 
     @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
     @given(st.lists(fragments, max_size=12).map("".join))
@@ -58,7 +59,7 @@ def test_each_id_of_the_sample_lies_in_one_piece_of_a_full_sequence(spark, tiny_
         assert piece.ids_crc32 == zlib.crc32(ids[4 * piece.start :][: 4 * piece.length])
     for whole, place in (("doc_id", "start"), ("sequence_id", "offset")):
         ordered = pieces.sort_values(place)
-        assert (ordered.groupby(whole)["length"].cumsum() - ordered["length"]).equals(ordered[place])
+        assert ordered.groupby(whole)["length"].cumsum().equals(ordered[place] + ordered["length"])
     assert pieces["length"].sum() * 4 == sum(map(len, wanted.values()))
 
     sequences = pieces.groupby(["sequence_id", "tier"], as_index=False)["length"].sum()

@@ -39,7 +39,8 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     mixed = ids_after("mixing")
     assert mixed.keys() <= {row[0] for row in clean} and max(mixed.values()) == 3
 
-    packed = pieces.fillna({"doc_id": -1}).groupby(["row_id", "doc_id", "doc_tokens"])["length"].sum()
+    by_row = pieces.fillna({"doc_id": -1}).groupby(["row_id", "doc_id", "doc_tokens"])
+    packed = by_row["length"].sum()
     assert list(packed) == list(packed.index.get_level_values("doc_tokens"))
     copies = Counter(packed.index.get_level_values("doc_id"))
     assert copies == {-1 if doc_id is None else doc_id: n for doc_id, n in mixed.items()}

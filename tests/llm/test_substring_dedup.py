@@ -50,7 +50,7 @@ def test_a_passage_of_fifty_words_is_found_in_any_surroundings():
         draw = random.Random(n)
         passage = prose(50, n) if n % 2 else " ".join(draw.choices("abcdefgh", k=50))
         copies = [
-            " ".join([prose(draw.randrange(30), (n, side)), passage, prose(draw.randrange(30), side)])
+            f"{prose(draw.randrange(30), (n, side))} {passage} {prose(draw.randrange(30), side)}"
             for side in range(2)
         ]
         assert digests(copies[0]) & digests(copies[1])
