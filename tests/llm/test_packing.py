@@ -34,7 +34,7 @@ def tokenizer():
 def test_remembering_words_never_changes_the_ids(spark, name):
     file = str(Path(default_tokenizer()).with_name(name))
     encode, tokenizer = Encoder(spark, file), Tokenizer.from_file(file)
-    spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0᠎ ​ 　"
+    spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0\u180e\u2003\u200b\u2028\u3000"
     others = "asZ1!'é×ɏɐß中😀\u0301\xad"
     fragments = st.sampled_from([*spaces, *others, "'re", "the", "<|endoftext|>"])
 
