@@ -72,7 +72,7 @@ def test_a_stopped_refresh_resumes_with_the_step_it_was_in(spark, data_dir, refr
     resumed = full_refresh(spark, data_dir, tmp_path, SMALL_FOREST)
     assert_same(resumed.drop("projected"), refreshed[1].drop("projected"))
     written = {folder.parent.name for folder in tmp_path.glob("*/rows-*") if folder not in finished}
-    assert written == {"latest_forecasts", "forecast_documents"}
+    assert written == {"last_known_features", "latest_forecasts", "forecast_documents"}
 
 
 def test_failed_and_empty_sources_leave_their_tables_in_use(spark, data_dir, refreshed, tmp_path):
