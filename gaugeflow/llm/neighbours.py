@@ -16,6 +16,9 @@ from gaugeflow.llm.collisions import collision_threshold
 from gaugeflow.llm.shuffles import numbers_below
 
 _DIAMETER = 2.0
+# Windows take in whole pages of a sorted array, so that a vector's place fits in one byte.
+_PAGES = 255
+_PROBES = 16
 
 
 @dataclass(frozen=True)
@@ -30,15 +33,15 @@ class SearchSettings:
 
     projections: int = 128
     reach: float = 1.4
-    recall: float = 0.97
-    first_radius: float = 0.25
+    recall: float = 0.95
+    min_radius: float = 0.05
     growth: float = 2.0
     seed: int = 0
     shard_rows: int = 8192
     block_rows: int = 1024
 
     def __post_init__(self) -> None:
-        if self.first_radius <= 0 or self.growth <= 1:
+        if self.min_radius <= 0 or self.growth <= 1:
             raise ValueError("The radius must start above 0 and grow")
 
     @property
@@ -62,44 +65,54 @@ class ProjectionIndex:
 
         projected = self._lines @ on_sphere.T
         order = projected.argsort(axis=1)
-        self._ranks = np.empty(order.shape, np.min_scalar_type(len(vectors)))
-        np.put_along_axis(self._ranks, order, np.arange(len(vectors)), axis=1)
+        self._page_rows = math.ceil(len(vectors) / _PAGES)
+        self._pages, self._workspace = np.empty((2, *order.shape), np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // self._page_rows, axis=1)
         # The sorted arrays lie far apart on one axis, so one binary search serves them all.
         spacing = 4 * (np.linalg.norm(self._lines, axis=1).max() + settings.reach * _DIAMETER)
         self._origins = np.arange(settings.projections) * spacing
         self._sorted = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
         self._firsts = np.arange(settings.projections) * len(vectors)
 
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def first_radius(self, k: int) -> float:
+        """A radius that few searches undercut, judged by the neighbours of some indexed vectors."""
+        probes = self._vectors[:: math.ceil(len(self._vectors) / _PROBES)]
+        needed = [self._kth_distance(self._vectors @ probe, probe, k + 1) for probe in probes]
+        return max(sorted(needed)[len(needed) // 4], self._settings.min_radius)
+
+    def search(self, query: np.ndarray, k: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """The rows that had to be verified to find the ``k`` nearest, and their inner products.
 
-        The windows widen, which stands in for hashing anew with wider buckets, until ``k`` verified
-        vectors lie within their radius.
+        The windows widen from ``radius``, which stands in for hashing anew with wider buckets,
+        until ``k`` verified vectors lie within it.
         """
-        norm = np.linalg.norm(query)
-        centres = self._lines[:, :-1] @ (query / norm) + self._origins
+        centres = self._lines[:, :-1] @ (query / np.linalg.norm(query)) + self._origins
         verified, scores = np.zeros(len(self._vectors), bool), np.empty(len(self._vectors))
-        radius = self._settings.first_radius
         while True:
             new = np.flatnonzero(self._colliding(centres, radius) & ~verified)
             # Unlike a matrix product, this gives equal vectors exactly equal scores.
-            scores[new], verified[new] = np.einsum("ij,j->i", self._vectors[new], query), True
-            found, distance = scores[verified], math.inf
-            if len(found) >= k:
-                cosine = np.partition(found, -k)[-k] / (norm * self._scale)
-                distance = math.sqrt(max(2 - 2 * cosine, 0))
+            scores[new] = np.einsum("ij,j->i", self._vectors.take(new, axis=0), query)
+            verified[new] = True
+            distance = self._kth_distance(scores[verified], query, k)
             if distance <= radius or radius >= _DIAMETER:
-                return np.flatnonzero(verified), found
+                return np.flatnonzero(verified), scores[verified]
             radius = min(radius * self._settings.growth, distance)
 
+    def _kth_distance(self, scores: np.ndarray, query: np.ndarray, k: int) -> float:
+        if len(scores) < k:
+            return math.inf
+        cosine = np.partition(scores, -k)[-k] / (np.linalg.norm(query) * self._scale)
+        return math.sqrt(max(0, 2 - 2 * cosine))
+
     def _colliding(self, centres: np.ndarray, radius: float) -> np.ndarray:
         if radius >= _DIAMETER:
             return np.ones(len(self._vectors), bool)
         reach = self._settings.reach * radius
-        edges = self._sorted.searchsorted([centres - reach, centres + reach]) - self._firsts
-        first, beyond = edges.astype(self._ranks.dtype)[:, :, None]
-        # Ranks are unsigned, so those before the window wrap around to large numbers.
-        inside = (self._ranks - first < beyond - first).view(np.uint8)
+        first, beyond = self._sorted.searchsorted([centres - reach, centres + reach]) - self._firsts
+        first, beyond = first // self._page_rows, -(-beyond // self._page_rows)
+        # Page numbers are unsigned, so those before the window wrap around to large numbers.
+        inside = np.subtract(self._pages, first.astype(np.uint8)[:, None], out=self._workspace)
+        np.less(inside, (beyond - first).astype(np.uint8)[:, None], out=inside.view(bool))
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside))) >= self._threshold
 
 
@@ -125,8 +138,11 @@ def nearest_neighbours(
         placed = _usable(rows).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
         return placed.withColumn(other, F.explode(numbers_below(n_other)))
 
+    # Shards are random, so one seldom holds more of a query's neighbours than this.
+    share = k - collision_threshold(k, 1 - 1 / shards, miss=0.001)
+
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, settings)
+        return _search_shard(shard, block, k, max(share, 1), settings)
 
     tile = "dimensions", "shard", "block"
     indexed = dealt(vectors, "shard", shards, "block", blocks).groupBy(*tile)
@@ -147,13 +163,18 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, block: pa.Table, k: int, share: int, settings: SearchSettings
+) -> pa.Table:
+    """Search until each query's ``share`` of neighbours is found; return the best ``k`` seen."""
     hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if shard.num_rows and block.num_rows:
         ids, vectors = _as_arrays(shard)
         index, held = ProjectionIndex(vectors, settings), set(ids.tolist())
+        sought = share if len(ids) > k + 1 else k
+        radius = index.first_radius(sought)
         for query_id, query in zip(*_as_arrays(block)):
-            rows, scores = index.search(query, k + (query_id in held))
+            rows, scores = index.search(query, sought + (query_id in held), radius)
             others = ids[rows] != query_id
             rows, scores = rows[others], scores[others]
             best = np.argsort(-scores, kind="stable")[:k]

@@ -51,7 +51,7 @@ def test_few_vectors_are_verified_where_neighbours_stand_out():
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     index = ProjectionIndex(matrix, SearchSettings())
     for query in matrix[::200]:
-        verified, _ = index.search(query, 10)
+        verified, _ = index.search(query, 10, radius=0.01)
         assert len(verified) < 100
         assert np.isin(np.argsort(-matrix @ query)[:10], verified).mean() >= 0.8
 
