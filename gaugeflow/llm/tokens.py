@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` file, with each frequent word encoded once per worker."""
 
+import codecs
 import json
 import re
 import struct
@@ -10,9 +11,21 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# A word with the white space before it. Python alone counts U+001C to U+001F as white space.
-_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-_REMEMBERED_WORDS = 500_000
+# Byte-level BPE first cuts a text by a pattern of its own. These coarser pieces end only where its
+# pieces do: a whole run of Latin letters, a line break before one, or anything up to the next white
+# space. Python alone counts U+001C to U+001F as white space.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_WORD = re.compile(
+    _LETTERS.pattern
+    + r"(?![A-Za-z\x80-\U0010ffff])|\n(?=[A-Za-z])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+"
+)
+# Its vocabulary spells the bytes that aren't printable with the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 40
 
 
@@ -34,10 +47,15 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         tokenizer, known = self._shared.value
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens, model = True, tokenizer.model
 
         def encode(word: str) -> bytes:
-            ids = id_bytes(tokenizer.encode(word, add_special_tokens=False).ids)
+            if self._by_word and _LETTERS.fullmatch(word):
+                # There is nothing left to cut, so the word can go straight to the merges.
+                spelled, _ = codecs.charmap_decode(word.encode(), "strict", _SPELLING)
+                ids = id_bytes([token.id for token in model.tokenize(spelled)])
+            else:
+                ids = id_bytes(tokenizer.encode(word, add_special_tokens=False).ids)
             if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
                 known[word] = ids
             return ids
