@@ -40,15 +40,19 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def merge_join(self, digests: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join distinct ``digests`` with the index, bucket by bucket."""
+    def look_up(self, digests: DataFrame) -> DataFrame:
+        """Give distinct, known ``digests`` their ``keep_id``, bucket by bucket."""
         aligned = digests.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", how)
+        return aligned.join(self.entries().hint("merge"), "digest")
+
+    def unseen(self, digests: DataFrame) -> DataFrame:
+        """Those of the distinct ``digests`` that are new, by a sort-merge anti-join."""
+        # Left in one plan, the join would be moved before whatever made the digests distinct.
+        return materialize(digests).join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
-        """Append those of the distinct ``digests`` that are new, as one sorted file per bucket."""
-        unseen = self.merge_join(digests.select("digest", "keep_id"), "left_anti")
-        unseen.write.insertInto(self._table)
+        """Append the ``unseen`` digests with their ``keep_id``, as one sorted file per bucket."""
+        self.unseen(digests.select("digest", "keep_id")).write.insertInto(self._table)
 
 
 def mark_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
@@ -93,7 +97,7 @@ def _decide(docs: DataFrame, index: DigestIndex) -> DataFrame:
         ["digest"],
         {"group_size": F.count("*"), "first_serial": first},
         spread_by="serial",
-        refine=lambda groups: index.merge_join(groups, "inner"),
+        refine=index.look_up,
     )
     is_first = F.col("serial") == F.col("first_serial")
     return decided.withColumn("kept", is_first & F.col("doc_id").eqNullSafe(F.col("keep_id")))
