@@ -82,7 +82,9 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def _identity() -> Column:
     """Tells apart rows that share an id, and joins even where the id is null."""
-    return F.struct(texts.doc_id(), F.xxhash64(texts.text()).alias("text_hash")).alias("identity")
+    # Nullable, as it comes back from Parquet; a cast between the two would cost a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    return F.struct(texts.doc_id(), text_hash).alias("identity")
 
 
 def _decide(docs: DataFrame, index: DigestIndex) -> DataFrame:
