@@ -139,7 +139,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix as many words as there are, and list the documents in the order they first come."""
     docs = read_table(spark, data_dir, "documents")
-    plan = plan_curriculum(docs, ramp_schedules(docs, SOURCE_WEIGHTS))
+    plan = plan_curriculum(docs, ramp_schedules(docs, SOURCE_WEIGHTS), carry=["doc_id", "source"])
     listed = plan.select(
         "row.doc_id",
         "size",

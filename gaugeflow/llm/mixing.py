@@ -38,7 +38,12 @@ def ramp_schedules(docs: DataFrame, weights: Sequence[float], ramp: float = 0.5)
 
 
 def plan_curriculum(
-    docs: DataFrame, schedules: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    schedules: DataFrame,
+    share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often each document is taken, and at which positions of training.
 
@@ -49,8 +54,9 @@ def plan_curriculum(
     the copy's middle. A large source is cut into ranges of that order, so no task gets it whole,
     and the result doesn't depend on partitioning.
 
-    Returns per row: the input as the struct ``row``, ``size`` in words, ``source_size``,
-    ``target`` and the ``positions`` of its copies.
+    Returns per row: the ``carry`` columns as the struct ``row``, ``size`` in words,
+    ``source_size``, ``target`` and the ``positions`` of its copies. Texts are shuffled only if they
+    are carried.
 
     A null source is a source of its own. A text of any length is counted whole; one that is null or
     has no words is never taken, nor is a source without a schedule. A weight that is null, negative
@@ -60,9 +66,9 @@ def plan_curriculum(
     """
     draw = F.xxhash64(F.lit(seed), texts.doc_id(), texts.text())
     slice_bits = shuffle_partitions(docs).bit_length() + 1
-    rows = docs.select(
-        texts.whole_row(), _source_key(), texts.word_count().alias("size"), draw.alias("draw")
-    ).withColumn("slice", F.shiftright("draw", 64 - slice_bits))
+    row, size = F.struct(*carry).alias("row"), texts.word_count().alias("size")
+    rows = docs.select(row, _source_key(), size, draw.alias("draw"))
+    rows = rows.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
 
     def words_before(words: str, group: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*group).orderBy(order)
