@@ -75,7 +75,7 @@ def plan_curriculum(
         return F.sum(words).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(words)
 
     part = ["source", "slice"]
-    slices = materialize(rows.groupBy(*part).agg(F.sum("size").alias("words")))
+    slices = _store_totals(rows.groupBy(*part).agg(F.sum("size").alias("words")))
     starts = slices.select(*part, words_before("words", ["source"], "slice").alias("start"))
     sources = _with_targets(_demands(slices, schedules), share, max_epochs)
     placed = rows.join(starts.join(sources, "source"), part).withColumn(
@@ -96,6 +96,11 @@ def training_order(plan: DataFrame) -> DataFrame:
     return copies.orderBy("position", "row.doc_id")
 
 
+def _store_totals(totals: DataFrame) -> DataFrame:
+    """Materialize a table of totals in a file per core, not one per shuffle partition."""
+    return materialize(totals.coalesce(totals.sparkSession.sparkContext.defaultParallelism))
+
+
 def _source_key() -> Column:
     """The source in a struct, which joins even if the source is null."""
     return F.struct(F.col("source").cast("string").alias("name")).alias("source")
@@ -115,7 +120,7 @@ def _demands(slices: DataFrame, schedules: DataFrame) -> DataFrame:
         total = F.aggregate(F.slice(weights, 1, place + 1), F.lit(0.0), lambda a, b: a + b)
         return (total - (weights[0] + weight) / 2) / steps
 
-    return materialize(
+    return _store_totals(
         slices.groupBy("source")
         .agg(F.sum("words").alias("source_size"))
         .join(given, "source", "left")
