@@ -1,67 +1,51 @@
-"""Token ids from a ``tokenizers`` file, with each frequent word encoded once per worker."""
+"""Token ids from a ``tokenizers`` file, in memory that doesn't grow with the text a worker meets."""
 
-import codecs
 import json
 import re
 import struct
-from pathlib import Path
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# Byte-level BPE first cuts a text by a pattern of its own. These coarser pieces end only where its
-# pieces do: a whole run of Latin letters, a line break before one, or anything up to the next white
-# space. Python alone counts U+001C to U+001F as white space.
-_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_WORD = re.compile(
-    _LETTERS.pattern
-    + r"(?![A-Za-z\x80-\U0010ffff])|\n(?=[A-Za-z])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+"
-)
+# The pieces that byte-level BPE cuts a text into, but for one rule: a run of white space leaves its
+# last character to what follows. That takes a look ahead, which slows the whole pattern and fails
+# on very long runs, so those cuts are made first. Python alone counts U+001C to U+001F as space.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_LAST_SPACE_BUT_ONE = re.compile(r"[^\S\x1c-\x1f](?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+
 # Its vocabulary spells the bytes that aren't printable with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_SPELLING = "".join(
-    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
-)
-
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 40
+_BYTE_OF = {
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte): byte
+    for byte in range(256)
+}
 
 
 class Encoder:
     """Turns a text into its ids, as unsigned 32-bit integers in one ``bytes``.
 
     No special tokens are added, and their strings inside a text are ordinary text. The file is
-    read where the job is planned and travels as a broadcast, the size of the vocabulary.
+    read where the job is planned and travels as a broadcast, the size of the vocabulary. Plain
+    byte-level BPE is applied by ``tiktoken``, which gives the same ids without tracking offsets.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
-        definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = _encodes_words_apart(json.loads(definition))
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_file(str(tokenizer_file))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # A worker keeps a broadcast between tasks, and with it the words it has met.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast(as_ranks(tokenizer) or tokenizer)
 
     def __call__(self, text: str) -> bytes:
-        tokenizer, known = self._shared.value
-        tokenizer.encode_special_tokens, model = True, tokenizer.model
-
-        def encode(word: str) -> bytes:
-            if self._by_word and _LETTERS.fullmatch(word):
-                # There is nothing left to cut, so the word can go straight to the merges.
-                spelled, _ = codecs.charmap_decode(word.encode(), "strict", _SPELLING)
-                ids = id_bytes([token.id for token in model.tokenize(spelled)])
-            else:
-                ids = id_bytes(tokenizer.encode(word, add_special_tokens=False).ids)
-            if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                known[word] = ids
-            return ids
-
-        words = _WORD.findall(text) if self._by_word else [text]
-        return b"".join([known.get(word) or encode(word) for word in words])
+        vocabulary = self._shared.value
+        if isinstance(vocabulary, Tokenizer):
+            vocabulary.encode_special_tokens = True
+            return id_bytes(vocabulary.encode(text, add_special_tokens=False).ids)
+        cuts = [0, *(space.end() for space in _LAST_SPACE_BUT_ONE.finditer(text)), len(text)]
+        return b"".join(id_bytes(vocabulary.encode_ordinary(text[a:b])) for a, b in pairwise(cuts))
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -69,14 +53,35 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether no token can reach across the end of a word, as in plain byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
+def as_ranks(tokenizer: Tokenizer) -> Encoding | None:
+    """The vocabulary as ranked byte strings, or None if merging by rank could give other ids.
+
+    Merging by rank joins any two neighbours that spell a token, lowest id first. That is the listed
+    merges in their order if the ids ascend with them and each token's spelling encodes to itself.
+    """
+    definition = json.loads(tokenizer.to_str())
+    if not _is_plain_byte_level(definition):
+        return None
+    ids, model = definition["model"]["vocab"], tokenizer.model
+    merged = ["".join(pair) for pair in definition["model"]["merges"]]
+    tokens = [*_BYTE_OF, *merged]
+    if any([part.value for part in model.tokenize(token)] != [token] for token in tokens):
+        return None
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        return None
+    ranks = {bytes(map(_BYTE_OF.get, token)): ids[token] for token in tokens}
+    return Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a text is only cut into the usual pieces, whose bytes are then merged."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(token["special"] for token in definition.get("added_tokens", []))
     )

@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gaugeflow.llm.jobs import default_tokenizer, list_pieces, packed_pieces, read_table
 from gaugeflow.llm.packing import PackingPlan, pack_documents
-from gaugeflow.llm.tokens import Encoder
+from gaugeflow.llm.tokens import Encoder, as_ranks
 from tests.compare import frame
 from tests.llm.corpus import documents, prose
 from tests.support import physical_plan
@@ -31,7 +33,7 @@ def tokenizer():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_never_changes_the_ids(spark, name):
+def test_the_ids_are_those_of_the_tokenizer(spark, name):
     file = str(Path(default_tokenizer()).with_name(name))
     encode, tokenizer = Encoder(spark, file), Tokenizer.from_file(file)
     spaces = " \t\n\r\x0b\x1c\x1f\x85\xa0\u180e\u2003\u200b\u2028\u3000"
@@ -46,6 +48,40 @@ def test_remembering_words_never_changes_the_ids(spark, name):
     check()
 
 
+def test_every_character_is_cut_and_merged_as_by_the_tokenizer(spark, tokenizer):
+    assert as_ranks(tokenizer) is not None
+    encode = Encoder(spark, default_tokenizer())
+    points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
+    blocks = [map(chr, points[start : start + 256]) for start in range(0, len(points), 256)]
+    texts = ["".join(f"\n\n{character}'s" for character in block) for block in blocks]
+    expected = plain_ids(texts, tokenizer, end=())
+    assert [hex(ord(text[2])) for text, ids in zip(texts, expected) if encode(text) != ids] == []
+
+
+@pytest.mark.parametrize("run", [" ", "\n", "a"])
+def test_a_run_of_over_a_million_characters_is_encoded_whole(spark, tokenizer, run):
+    text = f"x{run * 1_100_000}x"
+    assert [Encoder(spark, default_tokenizer())(text)] == plain_ids([text], tokenizer, end=())
+
+
+@pytest.mark.parametrize(
+    ("tokens", "merges"),
+    [
+        (["bc", "ab"], [("a", "b"), ("b", "c")]),
+        (["bc", "ab", "abc"], [("b", "c"), ("a", "b"), ("ab", "c")]),
+    ],
+    ids=["ids out of order", "a token that its own spelling doesn't reach"],
+)
+def test_merges_that_ranks_cannot_express_are_applied_as_listed(spark, tmp_path, tokens, merges):
+    # These vocabularies are made up for the test.
+    vocabulary = {token: place for place, token in enumerate([*ByteLevel.alphabet(), *tokens])}
+    odd, file = Tokenizer(BPE(vocabulary, merges)), str(tmp_path / "odd.json")
+    odd.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    odd.save(file)
+    assert as_ranks(odd) is None
+    assert [Encoder(spark, file)("abc abc")] == plain_ids(["abc abc"], odd, end=())
+
+
 @pytest.mark.side_by_side
 def test_each_id_of_the_sample_lies_in_one_piece_of_a_full_sequence(spark, tiny_dir, tokenizer):
     docs = frame(read_table(spark, tiny_dir, "documents"))
