@@ -1,7 +1,6 @@
 """Running a Python generator over each partition, with Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ Rows = Iterator[tuple]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 8 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -20,7 +20,7 @@ def use_small_batches(spark: SparkSession) -> None:
     A batch of texts exists in several copies, all outside the executor's heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BYTES_AT_ONCE))
 
 
 def map_partitions(df: DataFrame, generate: Callable[[Rows], Rows], schema: str) -> DataFrame:
@@ -29,8 +29,7 @@ def map_partitions(df: DataFrame, generate: Callable[[Rows], Rows], schema: str)
     layout = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = generate(_unbatched(batches))
-        while rows := list(islice(results, _ROWS_AT_ONCE)):
+        for rows in bounded_batches(generate(_unbatched(batches)), layout):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), layout)]
             yield pa.record_batch(columns, schema=layout)
 
@@ -38,6 +37,23 @@ def map_partitions(df: DataFrame, generate: Callable[[Rows], Rows], schema: str)
     return df.mapInArrow(run, struct)
 
 
+def bounded_batches(rows: Rows, layout: pa.Schema) -> Iterator[list[tuple]]:
+    """The rows, 256 at a time or as few as make 8 million bytes, characters and list items.
+
+    A run of very long texts would otherwise be held all at once, and overflow an Arrow array.
+    """
+    sized = [place for place, field in enumerate(layout) if not pa.types.is_primitive(field.type)]
+    batch, held = [], 0
+    for row in rows:
+        batch.append(row)
+        held += sum(len(row[place]) for place in sized if row[place] is not None)
+        if len(batch) == _ROWS_AT_ONCE or held >= _BYTES_AT_ONCE:
+            yield batch
+            batch, held = [], 0
+    if batch:
+        yield batch
+
+
 def _unbatched(batches: Iterator[pa.RecordBatch]) -> Rows:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
