@@ -129,7 +129,8 @@ def _with_originals(rows: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("page.page_id").isNull(), "page"))["page"]
     digested = rows.withColumn("digest", F.sha2("payload", 256))
     matched = with_group_summary(digested, ["digest"], {"original": first}, spread_by="page")
-    repeats = Window.partitionBy("digest", "salt").orderBy("page")
+    # With the page among its keys, the window doesn't gather again a join that was split for skew.
+    repeats = Window.partitionBy("digest", "salt", "page").orderBy("page")
     is_response = (F.col("page") == F.col("original")) & (F.row_number().over(repeats) == 1)
     original = F.when(~is_response, F.col("original")).alias("original")
     return matched.select("page", "payload", original).withColumn("part", F.spark_partition_id())

@@ -96,3 +96,19 @@ def test_no_pages_give_no_records_and_archives_are_never_overwritten(spark, tmp_
     assert read_archives(spark, tmp_path).count() == 0
     with pytest.raises(FileExistsError):
         write_archives(pages(spark, []), tmp_path)
+
+
+def test_copies_of_one_payload_are_written_by_more_tasks_than_there_are_salts(spark, tmp_path):
+    skewed = spark.newSession()
+    skewed.conf.set("spark.sql.shuffle.partitions", "130")
+    skewed.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    skewed.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    skewed.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    skewed.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    copies = skewed.range(2000, numPartitions=2).selectExpr(
+        "id AS page_id", "concat('https://example.org/', id) AS url", "'<p>Not found</p>' AS html"
+    )
+    index = write_archives(copies, tmp_path / "copies").collect()
+    assert sorted(record.page_id for record in index) == list(range(2000))
+    assert [record.page_id for record in index if record.record_type == "response"] == [0]
+    assert len({record.file for record in index}) > 64
