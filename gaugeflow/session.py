@@ -27,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hourly rows are small and their windows costly, so small inputs still get every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A reading takes about three bytes on disk, so the default smallest split of 4 MB would leave
+    # over a million of them to one core.
+    "spark.sql.files.openCostInBytes": "256k",
     # A month of a table's folders is listed faster than a job to list them is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
