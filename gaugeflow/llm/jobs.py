@@ -16,6 +16,9 @@ from gaugeflow.llm.mixing import plan_curriculum, ramp_schedules
 from gaugeflow.llm.near_dedup import mark_near_copies
 from gaugeflow.llm.neighbours import nearest_neighbours
 from gaugeflow.llm.packing import pack_documents
+from gaugeflow.llm.phrases import best_phrases, mine_phrases
+from gaugeflow.llm.quality import judge_quality
+from gaugeflow.llm.repair import repair_conversations, report_repairs
 from gaugeflow.llm.substring_dedup import remove_repeated_passages
 from gaugeflow.llm.tokens import ID_BYTES
 from gaugeflow.llm.warc import read_archives, write_archives
@@ -151,3 +154,21 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("positions").alias("last_position"),
     )
     return listed.orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def top_phrases(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """Each language's strongest collocations of two and three words, counted over all texts."""
+    return best_phrases(mine_phrases(read_table(spark, data_dir, "documents")), per_language)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that mend it."""
+    return report_repairs(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is kept, with its chance of being good and the rules against it."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "quality", "objections"),
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.session import materialize, scratch_scope
@@ -39,6 +39,24 @@ def with_group_summary(
     return salted.join(groups, [*keys, "salt"])
 
 
+def first_of_each(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, spread_by: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``rank``, found in a tournament.
+
+    A group is dealt into a heat per shuffle partition, and the winners of 64 heats meet in the next
+    round. So no task gets a large group whole, whatever the limit.
+    """
+    heats = shuffle_partitions(rows)
+    while True:
+        heat = Window.partitionBy(*keys, F.pmod(F.xxhash64(spread_by), F.lit(heats)))
+        ranked = rows.withColumn("rank", F.row_number().over(heat.orderBy(*order)))
+        rows = ranked.where(F.col("rank") <= limit)
+        if heats == 1:
+            return rows
+        heats = -(-heats // _SALTS)
+
+
 def materialize_and_release(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, and let executors delete the shuffles that led to it.
 

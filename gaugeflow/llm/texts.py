@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+UNDETERMINED = "und"
+
+_WHITE_SPACE = " \t\n\v\f\r"
+_SORTED_CHARACTERS = 32
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -21,7 +27,20 @@ def utf8_text() -> Column:
 
 def word_count() -> Column:
     """The number of words in the text."""
-    return F.regexp_count(text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text(), F.lit(WORD)).cast("long")
+
+
+def last_character(of: Column) -> Column:
+    """The last character that isn't white space, empty if there is none."""
+    return F.right(F.rtrim(of, F.lit(_WHITE_SPACE)), F.lit(1))
+
+
+def tie_break(of: Column) -> Column:
+    """A short sort key for texts: alphabetical as far as 32 characters tell, then by their hash.
+
+    A range partitioning gathers a sample of its keys, so those mustn't be whole texts.
+    """
+    return F.struct(F.left(of, F.lit(_SORTED_CHARACTERS)), F.xxhash64(of))
 
 
 def single_spaced() -> Column:

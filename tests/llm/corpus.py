@@ -19,6 +19,8 @@ WORKING_NAMES = """
     row salt salts digest serial identity kept keep_id group_size id group root weight payload size
     draw slice target position positions start score rank shard block vector page original part
     section prediction capture pattern day number body first_turn digests owners n_shingles
+    piece words word_0 phrase count length lines windows votes quality n_words content fault place
+    tie segment edit cost slice bound norm batch_id
 """.split()
 
 
