@@ -4,23 +4,18 @@ Only the longest windows are counted. Every word starts one, padded at the end o
 shorter phrase occurs as often as the windows that begin with it, and one ROLLUP gives all lengths.
 """
 
-import string
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import texts
 from gaugeflow.llm.shuffles import first_of_each, with_group_summary
+from gaugeflow.llm.word_windows import PADDING, count_windows
 from gaugeflow.session import materialize
 
 SCORE_SCALE = 1_000_000
 
-_END_OF_PIECE = r"[.,;:!?\x0A-\x0D]"
-_WORD = r"[^\x20\x09]+"
-# No word is empty, so padding can be told from words and from the nulls of the ROLLUP.
-_PADDING = ""
 _PHRASE = ["lang", "phrase"]
 
 
@@ -83,35 +78,16 @@ def count_phrases(docs: DataFrame, settings: PhraseSettings = PhraseSettings())
     The empty phrase, of length 0, counts the language's words. Every part of a frequent phrase is
     frequent too, so it is there.
     """
-    *leading, last = words = [f"word_{place}" for place in range(settings.max_words)]
-    is_frequent = F.col("count") >= settings.min_count
-    longest = _padded_windows(docs, words).groupBy("lang", *words).count()
-    # A rare window only adds to its prefixes, so it needn't be shuffled again as itself.
-    longest = longest.withColumn(last, F.when(is_frequent, F.col(last)).otherwise(_PADDING))
-    is_unpadded = reduce(Column.__and__, [~F.col(word).eqNullSafe(_PADDING) for word in words])
+    words = [f"word_{place}" for place in range(settings.max_words)]
+    is_unpadded = reduce(Column.__and__, [~F.col(word).eqNullSafe(PADDING) for word in words])
     length = sum(F.col(word).isNotNull().cast("int") for word in words)
     return (
-        longest.rollup("lang", *words)
+        count_windows(docs, words, settings.min_count)
+        .rollup("lang", *words)
         .agg(F.sum("count").alias("count"))
         .where(F.col("lang").isNotNull() & is_unpadded)
         .select("lang", F.concat_ws(" ", *words).alias("phrase"), length.alias("length"), "count")
-        .where(is_frequent)
-    )
-
-
-def _padded_windows(docs: DataFrame, names: list[str]) -> DataFrame:
-    """A row per word, with a column for each lead of it within its piece.
-
-    A piece's words are at hand in one array, so its leads need neither a shuffle nor a sort.
-    """
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(texts.UNDETERMINED)).alias("lang")
-    lowered = F.translate(texts.text(), string.ascii_uppercase, string.ascii_lowercase)
-    leads = [F.slice("words", 1 + lead, F.size("words")).alias(n) for lead, n in enumerate(names)]
-    return (
-        docs.select(lang, F.explode_outer(F.split(lowered, _END_OF_PIECE)).alias("piece"))
-        .select("lang", F.regexp_extract_all("piece", F.lit(_WORD), 0).alias("words"))
-        .select("lang", F.inline(F.arrays_zip(*leads)))
-        .fillna(_PADDING, names)
+        .where(F.col("count") >= settings.min_count)
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Rows = Iterator[tuple]
+Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
@@ -28,13 +29,20 @@ def map_partitions(df: DataFrame, generate: Callable[[Rows], Rows], schema: str)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_batches(generate(_unbatched(batches)), layout):
+    def run(batches: Batches) -> Batches:
+        for rows in bounded_batches(generate(unbatched(batches)), layout):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), layout)]
             yield pa.record_batch(columns, schema=layout)
 
+    return map_batches(df, run, struct)
+
+
+def map_batches(
+    df: DataFrame, generate: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Stream each partition's rows, as Arrow batches, through ``generate``."""
     use_small_batches(df.sparkSession)
-    return df.mapInArrow(run, struct)
+    return df.mapInArrow(generate, schema)
 
 
 def bounded_batches(rows: Rows, layout: pa.Schema) -> Iterator[list[tuple]]:
@@ -54,7 +62,8 @@ def bounded_batches(rows: Rows, layout: pa.Schema) -> Iterator[list[tuple]]:
         yield batch
 
 
-def _unbatched(batches: Iterator[pa.RecordBatch]) -> Rows:
+def unbatched(batches: Batches) -> Rows:
+    """The rows of some batches, as tuples."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
             columns = batch.slice(start, _ROWS_AT_ONCE).columns
