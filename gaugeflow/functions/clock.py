@@ -31,6 +31,11 @@ def add_hours(ts: Column | str, hours: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(hours).cast("long") * MICROS_PER_HOUR)
 
 
+def ceil_to_millisecond(ts: Column | str) -> Column:
+    """``ts`` rounded up. A watermark counts milliseconds, and so passes a deadline when ``ts`` does."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.pmod(-F.unix_micros(ts), F.lit(1_000)))
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """How many hour boundaries lie after ``start`` and up to ``end``."""
     return epoch_hour(end) - epoch_hour(start)

@@ -1,14 +1,28 @@
 """Which input files a job has applied, so that a row counts whenever it lands."""
 
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.sources.store import StoredTable
 from gaugeflow.sources.tables import Inputs
 
-_FILE = ("file_path", "file_size", "file_modification_time")
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+def file_id() -> Column:
+    """A number for the row's input file, which changes when the file is written anew."""
+    return F.expr(_FILE_ID).alias("file_id")
+
+
+def in_files(ids: Collection[int]) -> Column:
+    """Whether the row is in one of these files. Spark drops the others from its listing unopened.
+
+    The ids take a small part of the memory that the driver holds for that listing anyway.
+    """
+    return F.expr(f"{_FILE_ID} IN ({', '.join(f'{n}L' for n in ids)})") if ids else F.lit(False)
 
 
 class AppliedFiles:
@@ -23,12 +37,12 @@ class AppliedFiles:
         if optional and not self._inputs.has(name):
             return self._inputs.read_optional(name)
         rows = self._inputs.read(name)
-        files = rows.select(*[f"_metadata.{field}" for field in _FILE]).distinct()
+        files = rows.select(file_id()).distinct()
         self._listings.append(files)
         if not self._table.exists:
             return rows
-        new = files.join(self._table.read(), list(_FILE), "left_anti").collect()
-        return rows.where(F.col("_metadata.file_path").isin([file.file_path for file in new]))
+        new = files.join(self._table.read(), "file_id", "left_anti")
+        return rows.where(in_files(new.agg(F.collect_list("file_id")).first()[0]))
 
     def record(self) -> None:
         """Note as applied all files that were there when ``unapplied`` looked."""

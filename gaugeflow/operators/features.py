@@ -1,6 +1,6 @@
 """The hourly feature table that training and scoring read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import (
@@ -18,7 +18,7 @@ from gaugeflow.functions.clock import hours_between, local_issue_time, utc_date
 from gaugeflow.functions.display import names_where
 from gaugeflow.functions.hydrology import apply_rating, headroom, seasonal_cycle
 from gaugeflow.operators.hourly import BASIN, BASIN_HOUR, within_gauge_record
-from gaugeflow.operators.rating import resolve_rating_params
+from gaugeflow.operators.rating import resolve_rating_params, with_rollouts
 from gaugeflow.operators.revisions import keep_latest
 from gaugeflow.operators.timeseries import first_difference, lag_features, latest_time, rolling_sum
 from gaugeflow.session import materialize
@@ -40,10 +40,12 @@ FEATURE_TABLE_COLUMNS = (
 REACH_HOURS = max(SATURATION_HOURS - 1, *LAG_HOURS)
 
 
-def bridge_ratings(stations: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rating parameters of each basin's bridge station."""
-    bridges = stations.where(F.col("site_role") == "bridge")
-    return resolve_rating_params(bridges, documents).select(*BASIN, *RATING_COLUMNS)
+def bridge_ratings(
+    stations: DataFrame, documents: DataFrame, rolled_out: DataFrame | None = None
+) -> DataFrame:
+    """The rating parameters of each basin's bridge station, with the curves ``rolled_out`` since."""
+    bridges = resolve_rating_params(stations.where(F.col("site_role") == "bridge"), documents)
+    return with_rollouts(bridges, rolled_out).select(*BASIN, *RATING_COLUMNS)
 
 
 def drop_unobserved(hours: DataFrame) -> DataFrame:
@@ -51,6 +53,17 @@ def drop_unobserved(hours: DataFrame) -> DataFrame:
     return hours.dropna("all", subset=ANCHOR_SERIES)
 
 
+def pointwise_features(missing_flow: float | None = 0.0) -> dict[str, Column]:
+    """The features that follow from one hour, its basin's rating and its ``has_lake`` flag."""
+    day_of_year = F.dayofyear(utc_date("ts"))
+    return {
+        "day_of_year": day_of_year,
+        "seasonal_cycle": seasonal_cycle(day_of_year),
+        "lake_headroom": F.when(F.col("has_lake"), headroom(F.col("lake_height"))).otherwise(0.0),
+        "bridge_flow_est": apply_rating(F.col("bridge_height"), missing_flow),
+    }
+
+
 def derive_features(
     hours: DataFrame, ratings: DataFrame, missing_flow: float | None = 0.0
 ) -> DataFrame:
@@ -59,7 +72,6 @@ def derive_features(
     Windows count hours and not rows, so ``hours`` may have gaps. A row is right if the
     ``REACH_HOURS`` before it are there as far as the basin's gauge record goes back.
     """
-    day_of_year = F.dayofyear(utc_date("ts"))
     windowed = hours.withColumns(
         {
             **lag_features(UPSTREAM_SERIES, BASIN, LAG_HOURS),
@@ -67,16 +79,10 @@ def derive_features(
             "headwater_trend": first_difference("headwater_height", BASIN),
         }
     )
-    pointwise = {
-        "day_of_year": day_of_year,
-        "seasonal_cycle": seasonal_cycle(day_of_year),
-        "lake_headroom": F.when(F.col("has_lake"), headroom(F.col("lake_height"))).otherwise(0.0),
-        "bridge_flow_est": apply_rating(F.col("bridge_height"), missing_flow),
-    }
     return (
         drop_unobserved(windowed)
         .join(ratings, list(BASIN), "left")
-        .withColumns(pointwise)
+        .withColumns(pointwise_features(missing_flow))
         .select(*FEATURE_TABLE_COLUMNS)
     )
 
@@ -91,6 +97,16 @@ def build_features(
     return derive_features(within_gauge_record(hours), ratings, missing_flow)
 
 
+def rerate(features: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The feature rows, with the bridge's flow estimated anew in the basins that ``ratings`` lists."""
+    anew = F.when(F.col("breakpoint").isNotNull(), apply_rating(F.col("bridge_height")))
+    return (
+        features.join(ratings, list(BASIN), "left")
+        .withColumn("bridge_flow_est", anew.otherwise(F.col("bridge_flow_est")))
+        .select(*features.columns)
+    )
+
+
 def newest_conditions(features: DataFrame) -> DataFrame:
     """Each basin's newest feature row as it is, with its age and its missing model inputs."""
     shown = [*TARGETS, "lake_headroom", "headwater_trend"]

@@ -38,6 +38,38 @@ def resolve_rating_params(stations: DataFrame, documents: DataFrame) -> DataFram
     )
 
 
+def with_rollouts(resolved: DataFrame, rolled_out: DataFrame | None) -> DataFrame:
+    """Put fitted curves in force, each in the place of the document that it was rolled out over.
+
+    A document that is saved by hand afterwards counts again, whatever the clocks say.
+    """
+    if rolled_out is None:
+        return resolved
+    curve = F.struct(F.lit("fitted").alias("origin"), "params_id", *RATING_COLUMNS).alias("curve")
+    applies = F.col("curve").isNotNull() & F.col("curve.params_id").eqNullSafe(F.col("params_id"))
+    chosen = {
+        name: F.when(applies, F.col("curve")[name]).otherwise(F.col(name))
+        for name in ("origin", *RATING_COLUMNS)
+    }
+    joined = resolved.join(rolled_out.select("site_id", curve), "site_id", "left")
+    return joined.withColumns(chosen).select(*resolved.columns)
+
+
+def curves_to_roll_out(in_force: DataFrame, refitted: DataFrame, precision: float = 1e-12) -> DataFrame:
+    """The ``refitted`` curves, each with the ``params_id`` of the document that it replaces.
+
+    Two fits of the same pairs can differ in their last digits. So a curve in force is kept where
+    the new one agrees with it to a relative ``precision``, and its history needn't be rewritten.
+    """
+    old = in_force.select("site_id", "params_id", F.array(*RATING_COLUMNS).alias("old"))
+    new = F.array(*RATING_COLUMNS)
+    agrees = F.array_min(F.zip_with("old", new, lambda a, b: F.abs(a - b) <= precision * F.abs(a)))
+    chosen = F.when(agrees, F.col("old")).otherwise(new)
+    return refitted.join(old, "site_id").select(
+        "site_id", "params_id", *(chosen[n].alias(name) for n, name in enumerate(RATING_COLUMNS))
+    )
+
+
 def river_ratings(stations: DataFrame, documents: DataFrame) -> DataFrame:
     """The rating parameters of every station on a river; a lake's level implies no flow."""
     rivers = stations.where(F.col("site_role") != "lake")

@@ -18,6 +18,14 @@ RESPONSE_RANK = ("fetched_at", "payload_id")
 POINT_RANK = (*RESPONSE_RANK, "point_index")
 ENTRY_RANK = (*RESPONSE_RANK, "position")
 
+# Values that lie closer than this differ only by the order in which they were added up.
+NOISE = 1e-6
+
+
+def differs(before: Column, after: Column) -> Column:
+    """Whether a value has changed by more than ``NOISE``, appeared or been withdrawn."""
+    return F.coalesce(F.abs(after - before) > NOISE, before.isNull() != after.isNull())
+
 
 def keep_latest(
     df: DataFrame, keys: Sequence[str], rank: Sequence[str], *summaries: Column

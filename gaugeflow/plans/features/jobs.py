@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import add_hours
 from gaugeflow.incremental.applied_files import AppliedFiles
-from gaugeflow.incremental.feature_store import FeatureStore, observations
+from gaugeflow.incremental.observations import observations
 from gaugeflow.operators.examples import evaluation_rows, readiness, training_rows
 from gaugeflow.operators.features import newest_conditions
 from gaugeflow.operators.hourly import BASIN_HOUR
+from gaugeflow.operators.point_in_time import features_as_of, hourly_facts, hourly_runs
 from gaugeflow.operators.timeseries import latest_time
 from gaugeflow.plans.features.steps import (
     backtest_features,
     feature_table,
+    open_feature_store,
     operational_features,
     read_bridge_ratings,
 )
@@ -26,17 +28,19 @@ def hourly_feature_table(
 ) -> DataFrame:
     """Store the table that training and scoring read: levels, lags, rain, season and lake state.
 
-    With ``use_refits``, rating curves that have been fitted into ``out_dir`` are put to use.
+    Rating curves that have been rolled out in ``out_dir`` apply, and with ``use_refits`` also those
+    that have only been fitted there.
     """
     outputs = Outputs(spark, out_dir)
-    features = operational_features(Inputs(spark, data_dir), outputs if use_refits else None)
+    features = operational_features(Inputs(spark, data_dir), outputs, use_refits)
     return feature_table(outputs).replace(features)
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the feature table as CSV per basin, for spreadsheets and single-river notebooks."""
-    features = operational_features(Inputs(spark, data_dir))
-    return BasinCsvExport(Outputs(spark, out_dir).folder / "feature_csv").write(features)
+    outputs = Outputs(spark, out_dir)
+    features = operational_features(Inputs(spark, data_dir), outputs)
+    return BasinCsvExport(outputs.folder / "feature_csv").write(features)
 
 
 def zone_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +55,15 @@ def feature_table_incremental(
 
     The first run builds the table from all but the last ``update_hours`` of fetches and then
     applies those; ``is_new`` marks the hours which that build lacked. A later run applies every
-    file that has landed or changed since, however long ago its rows were fetched.
+    file that has landed or changed since, however long ago its rows were fetched. It also backfills
+    the basins whose stations, rain places or rating have changed.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    store = FeatureStore(outputs, "incremental_features", read_bridge_ratings(inputs))
+    store = open_feature_store(inputs, outputs, "incremental_features")
     first_build = outputs.table("incremental_features/first_build")
     files = AppliedFiles(inputs, outputs.table("incremental_features/applied_files"))
     readings, rain = files.unapplied("gauge_readings"), files.unapplied("rain_readings", True)
-    arrivals = observations(inputs, readings, rain, files.unapplied("outlook_payloads"))
+    arrivals = observations(readings, rain, files.unapplied("outlook_payloads"))
 
     if not first_build.exists:
         newest = F.lit(latest_time(readings, "fetched_at")).cast("timestamp")
@@ -72,6 +77,19 @@ def feature_table_incremental(
     return store.features.read().join(known, list(BASIN_HOUR), "left").fillna(True, ["is_new"])
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs that each hourly run could have known, and which of them changed later.
+
+    A basin runs at the end of every hour in which a row of its stations was fetched, and sees the
+    newest feature row that the gauge and rain rows fetched until then give.
+    """
+    inputs = Inputs(spark, data_dir)
+    gauges = inputs.read("gauge_readings"), inputs.read("stations")
+    rain = inputs.read_optional("rain_readings"), inputs.read_optional("rain_locations")
+    facts, runs = hourly_facts(*gauges, *rain), hourly_runs(*gauges)
+    return features_as_of(facts, runs, read_bridge_ratings(inputs))
+
+
 def latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basin's newest hour, how far it trails the network and which features it lacks."""
     return newest_conditions(operational_features(Inputs(spark, data_dir)))

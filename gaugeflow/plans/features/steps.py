@@ -1,30 +1,62 @@
 """Building, storing and finding the feature table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from gaugeflow.files import MissingInputError
+from gaugeflow.incremental.feature_store import FeatureStore
+from gaugeflow.incremental.observations import network_layout
 from gaugeflow.operators.examples import last_known_features
-from gaugeflow.operators.features import bridge_ratings, build_features
+from gaugeflow.operators.features import bridge_ratings, build_features, rerate
 from gaugeflow.plans.series.steps import read_basin_hours
+from gaugeflow.session import materialize
 from gaugeflow.sources.store import Outputs, StoredTable
 from gaugeflow.sources.tables import Inputs
 
 
-def read_bridge_ratings(inputs: Inputs, refits: Outputs | None = None) -> DataFrame:
-    """Each basin's bridge rating; the defaults apply where no parameters are saved.
+def rollout_table(outputs: Outputs) -> StoredTable:
+    """Where the fitted curves that have been put in force are kept."""
+    return outputs.table("rolled_out_ratings")
+
+
+def read_rollouts(outputs: Outputs | None) -> DataFrame | None:
+    """The curves that have been rolled out in an output folder, if any."""
+    return table.read() if outputs and (table := rollout_table(outputs)).exists else None
+
 
-    The curves that calibration jobs have stored in ``refits`` count like any saved document.
+def read_bridge_ratings(
+    inputs: Inputs, outputs: Outputs | None = None, use_refits: bool = False
+) -> DataFrame:
+    """Each basin's bridge rating: as rolled out in ``outputs``, else as saved, else the defaults.
+
+    With ``use_refits``, all curves that calibration jobs have stored there count as saved documents.
     """
     documents = inputs.read_optional("rating_params")
     for name in ("calibrated_rating_params", "refitted_rating_params"):
-        if refits and (fitted := refits.table(name)).exists:
+        if use_refits and (fitted := outputs.table(name)).exists:
             documents = documents.unionByName(fitted.read())
-    return bridge_ratings(inputs.read("stations"), documents)
+    return bridge_ratings(inputs.read("stations"), documents, read_rollouts(outputs))
+
+
+def read_network_layout(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """The stations, rain places and ratings as they are at this moment."""
+    stations, locations = inputs.read("stations"), inputs.read_optional("rain_locations")
+    return network_layout(stations, locations, read_bridge_ratings(inputs, outputs))
 
 
-def operational_features(inputs: Inputs, refits: Outputs | None = None) -> DataFrame:
+def open_feature_store(
+    inputs: Inputs, outputs: Outputs, name: str, for_scoring: bool = False
+) -> FeatureStore:
+    """A store that reads its lookup tables afresh for every batch."""
+    return FeatureStore(outputs, name, partial(read_network_layout, inputs, outputs), for_scoring)
+
+
+def operational_features(
+    inputs: Inputs, outputs: Outputs | None = None, use_refits: bool = False
+) -> DataFrame:
     """The features of the published forecasts: rain by local clock, unknown bridge flow as 0."""
-    return build_features(read_basin_hours(inputs), read_bridge_ratings(inputs, refits))
+    return build_features(read_basin_hours(inputs), read_bridge_ratings(inputs, outputs, use_refits))
 
 
 def backtest_features(inputs: Inputs) -> DataFrame:
@@ -48,6 +80,16 @@ def stored_features(outputs: Outputs) -> DataFrame:
     return table.read()
 
 
+def backfill_ratings(outputs: Outputs, before: DataFrame, after: DataFrame) -> None:
+    """Carry changed ratings through the stored history, rewriting only their basins' buckets.
+
+    The flow follows from the stored stage, so no reading is read again.
+    """
+    table, changed = feature_table(outputs), materialize(after.subtract(before))
+    if partitions := table.buckets_of(changed):
+        table.rewrite(partitions, rerate(table.read(partitions), changed))
+
+
 def stored_last_known(outputs: Outputs) -> DataFrame:
     """The ``last_known_features`` of the stored table, which are worked out once per build."""
     table, build = outputs.table("last_known_features"), feature_table(outputs).version

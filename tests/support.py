@@ -59,6 +59,14 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def replace_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Put these rows in the place of those that the test has landed in the named tables."""
+    for name in tables:
+        for file in (folder / f"{name}.parquet").iterdir():
+            file.unlink()
+    return write_tables(folder, **tables)
+
+
 def reading(site: str, code: str, hours: float, value: float | None, delay: float = 0.5) -> tuple:
     """A row of the gauge archive, fetched ``delay`` hours after it was measured."""
     return site, code, at(hours), value, None, at(hours + delay)
