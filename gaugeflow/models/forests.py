@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import FEATURES, MIN_EXAMPLES, TARGETS
 from gaugeflow.operators.hourly import BASIN, BASIN_HOUR
-from gaugeflow.operators.timeseries import without_spikes
+from gaugeflow.operators.spikes import screen_spikes
 from gaugeflow.session import cached, concurrently, materialize
 
 # Every task of a fit shuffles split statistics for all open nodes, however few rows it has. So a
@@ -32,9 +32,10 @@ class ForestSettings:
     ``max_depth`` bounds the size of a model, whatever the size of its training data: a task that
     scores holds up to ``trees * 2 ** (max_depth + 1)`` nodes.
 
-    A few absurd labels would decide most splits of a pooled forest. So a single hour's label that
-    stands out from both its neighbours by over ``spike_size`` times the usual range of all labels
-    is learnt as their mean. A flood of two hours is left alone. None learns every label as it is.
+    A few absurd labels would decide most splits of a pooled forest. So a label that
+    ``screen_spikes`` finds in its basin's series is learnt as its neighbours' mean, if it also
+    stands out by over ``spike_size`` times the usual range of all labels. A flood of two hours, and
+    a label beside a gap or at either end, is left alone. None learns every label as it is.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -154,12 +155,17 @@ def training_sets(
     return [TrainingSet(**row.asDict(recursive=True)) for row in sorted(summaries.collect())]
 
 
-def learnt_label(training_set: TrainingSet, settings: ForestSettings) -> Column:
-    """The label of one of the set's rows as it reaches the fit."""
-    tolerance = (settings.spike_size or 0) * training_set.usual_range
-    if 0 < tolerance < training_set.label_max - training_set.label_min:
-        return without_spikes("label", BASIN, tolerance)
-    return F.col("label")
+def screen_labels(rows: DataFrame, training_set: TrainingSet, settings: ForestSettings) -> DataFrame:
+    """Add to the rows of one set what their labels are ``learnt_as``, unless they say so already."""
+    if "learnt_as" in rows.columns:
+        return rows
+    margin = (settings.spike_size or 0) * training_set.usual_range
+    if not 0 < margin < training_set.label_max - training_set.label_min:
+        return rows.withColumn("learnt_as", F.col("label"))
+    # Without a time of their own, labels lie a fixed number of hours after their rows.
+    time = "label_ts" if "label_ts" in rows.columns else "ts"
+    screened = screen_spikes(rows, BASIN, "label", time, margin)
+    return screened.drop("is_spike").withColumnRenamed("screened_value", "learnt_as")
 
 
 def train_forecaster(
@@ -170,10 +176,10 @@ def train_forecaster(
     fair_share = max(2, examples.sparkSession.sparkContext.defaultParallelism // len(TARGETS))
     n = training_set.n_examples
     tasks = max(math.ceil(n / most), min(n // fewest, fair_share))
-    # A fixed order makes the seeded bootstrap draw the same rows when a task is run again.
     rows = training_set.select(examples).repartition(tasks, *BASIN)
+    rows = screen_labels(rows, training_set, settings).withColumn("label", F.col("learnt_as"))
+    # A fixed order makes the seeded bootstrap draw the same rows when a task is run again.
     rows = rows.sortWithinPartitions(*BASIN_HOUR)
-    rows = rows.withColumn("label", learnt_label(training_set, settings))
     regressor = _Regressor(
         numTrees=settings.trees,
         minInstancesPerNode=settings.min_leaf,

@@ -109,20 +109,6 @@ def rolling_sum(column: Column | str, keys: Sequence[str], hours: int) -> Column
     return F.sum(column).over(in_time_order(keys).rangeBetween(1 - hours, 0))
 
 
-def without_spikes(column: str, keys: Sequence[str], tolerance: float) -> Column:
-    """The value, or the mean of its neighbours if it alone is over ``tolerance`` away from both.
-
-    The neighbours must agree with each other, so whatever lasts two rows is left as it is. The
-    first and the last row are compared with the two rows next to them.
-    """
-    order, value = Window.partitionBy(*keys).orderBy("ts"), F.col(column)
-    before = F.coalesce(F.lag(column).over(order), F.lead(column, 2).over(order))
-    after = F.coalesce(F.lead(column).over(order), F.lag(column, 2).over(order))
-    stands_out = F.least(F.abs(value - before), F.abs(value - after)) > tolerance
-    is_spike = stands_out & (F.abs(after - before) <= tolerance)
-    return F.when(is_spike, (before + after) / 2).otherwise(value)
-
-
 def last_known(column: Column | str, keys: Sequence[str]) -> Column:
     """The row's value, else the nearest earlier one, however old."""
     so_far = in_time_order(keys).rowsBetween(Window.unboundedPreceding, 0)

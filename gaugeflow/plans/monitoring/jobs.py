@@ -5,6 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import quality
+from gaugeflow.operators.drift import input_drift
+from gaugeflow.operators.hourly import BASIN_SERIES
+from gaugeflow.operators.spikes import screen_spikes
+from gaugeflow.plans.features.steps import operational_features
 from gaugeflow.plans.series.jobs import gauge_hourly_means
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
@@ -40,6 +44,20 @@ def gauge_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outages(gauge_hourly_means(spark, data_dir))
 
 
+def gauge_spike_screening(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every hourly gauge series with its one-hour spikes levelled, and report each of them."""
+    outputs = Outputs(spark, out_dir)
+    screened = screen_spikes(gauge_hourly_means(spark, data_dir).drop("n_readings"), BASIN_SERIES)
+    stored = outputs.table("screened_series", time="ts", key="basin_id").replace(screened)
+    outputs.report("gauge_spikes", stored.where("is_spike").drop("is_spike"))
+    return stored
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's model inputs and targets have moved from those of the five days before."""
+    return input_drift(operational_features(Inputs(spark, data_dir)))
+
+
 def station_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, bad values, longest silence and longest stuck run of every listed sensor."""
     inputs = Inputs(spark, data_dir)
