@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import LOOKBACK_DAYS, MEASURES, NETWORK_SERIES, OBSERVED_RAIN, ROLES
-from gaugeflow.functions.clock import add_hours, utc_date
+from gaugeflow.functions.clock import add_hours, clock_as_utc, day_start, utc_date
 from gaugeflow.functions.display import names_where
 from gaugeflow.operators.revisions import (
     ARCHIVE_RANK,
@@ -19,7 +19,7 @@ from gaugeflow.operators.revisions import (
 )
 from gaugeflow.operators.skew import lookup
 from gaugeflow.operators.timeseries import align_series
-from gaugeflow.sources.gauges import flatten_gauge_json
+from gaugeflow.sources.gauges import timed_points
 from gaugeflow.sources.weather import outlook_entries, rain_entries
 
 
@@ -45,15 +45,19 @@ def place_rain(rain: DataFrame, locations: DataFrame) -> DataFrame:
     return lookup(rain, listed, ["location_id"])
 
 
-def lookback(time: Column, as_of: datetime | None, days: int, whole_days: bool = False) -> Column:
-    """Whether ``time`` is within ``days`` before ``as_of``, both ends included.
-
-    With ``whole_days``, the date of a local clock reading is compared with the UTC date.
-    """
+def window_ends(as_of: datetime | None, days: int, whole_days: bool = False) -> tuple[Column, Column]:
+    """The first and the last instant of the ``days`` before ``as_of``, or of their whole UTC days."""
     end = F.lit(as_of).cast("timestamp")
-    if whole_days:
-        return time.cast("date").between(F.date_sub(utc_date(end), days), utc_date(end))
-    return time.between(add_hours(end, -24 * days), end)
+    start = add_hours(end, -24 * days)
+    if not whole_days:
+        return start, end
+    midnight = day_start(F.date_add(utc_date(end), 1))
+    return day_start(utc_date(start)), F.timestamp_micros(F.unix_micros(midnight) - 1)
+
+
+def lookback(time: Column, as_of: datetime | None, days: int, whole_days: bool = False) -> Column:
+    """Whether ``time`` lies within the ``window_ends``, both included."""
+    return time.between(*window_ends(as_of, days, whole_days))
 
 
 def newest_points(points: DataFrame) -> DataFrame:
@@ -83,20 +87,19 @@ def stations_without_values(network: DataFrame, stations: DataFrame) -> DataFram
 
 
 def ingest_gauges(
-    payloads: DataFrame, stations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
+    entries: DataFrame, stations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The named stage and flow points of the last ``days`` in landed gauge responses."""
-    recent = flatten_gauge_json(payloads).where(lookback(F.col("ts"), as_of, days))
-    return name_series(recent, stations)
+    """The named stage and flow points of the last ``days`` among decoded ``gauge_entries``."""
+    return name_series(timed_points(entries).where(lookback(F.col("ts"), as_of, days)), stations)
 
 
 def ingest_hourly_precip(
-    payloads: DataFrame, locations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
+    entries: DataFrame, locations: DataFrame, as_of: datetime | None, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Each basin's observed rain on the local clock, from ``days`` before ``as_of``'s date."""
+    """Each basin's ``rain_entries`` on the local clock, from ``days`` before ``as_of``'s date."""
     recent = (
-        rain_entries(place_rain(payloads, locations))
-        .where(lookback(F.col("local_time"), as_of, days, whole_days=True))
+        place_rain(entries, locations)
+        .where(lookback(clock_as_utc(F.col("local_time")), as_of, days, whole_days=True))
         .withColumnRenamed("precip_mm", "value")
     )
     return align_series(recent, ["basin_id", "local_time"], OBSERVED_RAIN, ENTRY_RANK)

@@ -3,9 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.config import LOOKBACK_DAYS
-from gaugeflow.plans.ingest.steps import store_network, store_observed_rain, store_rain_forecast
+from gaugeflow.incremental.response_index import overlaps
+from gaugeflow.plans.ingest.steps import (
+    GAUGE_FEED,
+    RAIN_FEED,
+    Feed,
+    store_network,
+    store_observed_rain,
+    store_rain_forecast,
+)
 from gaugeflow.sources.gauges import flatten_gauge_json
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
@@ -26,7 +35,8 @@ def gauge_network_ingest(
     """Store each basin's recent stages and flows side by side, from landed gauge responses.
 
     The window ends at ``as_of``, by default the newest fetch. Stations that gave nothing are
-    reported, and an empty result leaves the stored table in place.
+    reported, and an empty result leaves the stored table in place. A later run with the same
+    ``out_dir`` decodes only new files and the responses that can reach into its window.
     """
     return store_network(Inputs(spark, data_dir), Outputs(spark, out_dir), days, as_of)
 
@@ -47,3 +57,25 @@ def rain_forecast_ingest(
 ) -> DataFrame:
     """Store the rain expected in each basin, taking every interval from its newest issue."""
     return store_rain_forecast(Inputs(spark, data_dir), Outputs(spark, out_dir))
+
+
+def response_time_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Index the reading times in landed responses, and show which fetch days an ingest still needs.
+
+    There is a row per ``feed`` and day of fetching. Rain is timed by its local clock. The responses
+    of a day whose ``last_ts`` lies before the window will never be decoded again.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+
+    def by_day(feed: Feed) -> DataFrame:
+        index = feed.index(inputs, outputs)
+        spans = index.parts.groupBy(F.lit(feed.table).alias("feed"), "fetch_date").agg(
+            F.sum("n_responses").alias("n_responses"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+        return spans.withColumn("needed", overlaps(*feed.window(index.newest_fetch, days)))
+
+    return by_day(GAUGE_FEED).union(by_day(RAIN_FEED))

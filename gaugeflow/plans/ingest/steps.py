@@ -1,27 +1,75 @@
 """The three ingest steps. Each replaces one stored table and returns the rows it produced."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gaugeflow.config import LOOKBACK_DAYS
+from gaugeflow.functions.clock import clock_as_utc
+from gaugeflow.incremental.response_index import ResponseIndex
 from gaugeflow.operators.network import (
     ingest_gauges,
     ingest_hourly_precip,
     ingest_precip_forecast,
     network_table,
     stations_without_values,
+    window_ends,
 )
 from gaugeflow.operators.revisions import POINT_RANK
 from gaugeflow.operators.timeseries import latest_time
+from gaugeflow.sources.gauges import gauge_entries
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
+from gaugeflow.sources.weather import rain_entries
 
 NETWORK_TABLE = "gauge_network"
 OBSERVED_RAIN_TABLE = "observed_rain"
 FORECAST_RAIN_TABLE = "forecast_rain"
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A table of landed responses of which only the last days are wanted."""
+
+    table: str
+    decoder: Callable[[DataFrame], DataFrame]
+    by_local_date: bool = False
+
+    def window(self, as_of: datetime | None, days: int) -> tuple[Column, Column]:
+        """The first and the last time that is wanted."""
+        return window_ends(as_of, days, whole_days=self.by_local_date)
+
+    def index(self, inputs: Inputs, outputs: Outputs) -> ResponseIndex:
+        """The stored index of the feed's reading times, brought up to date."""
+        time = clock_as_utc(F.col("local_time")) if self.by_local_date else F.col("ts")
+        stored = outputs.table(f"response_index/{self.table}")
+        return ResponseIndex(stored, inputs.read(self.table), self._decode, time)
+
+    def recent_entries(
+        self, inputs: Inputs, outputs: Outputs, days: int, as_of: datetime | None
+    ) -> tuple[DataFrame, datetime | None]:
+        """Decoded entries that include the window's, and ``as_of``, by default the newest fetch.
+
+        Only a folder that later runs will use gets an index, which spares them the old responses.
+        """
+        if not outputs.is_reused:
+            responses = inputs.read(self.table)
+            return self._decode(responses), as_of or latest_time(responses, "fetched_at")
+        index = self.index(inputs, outputs)
+        as_of = as_of or index.newest_fetch
+        return index.entries(*self.window(as_of, days)), as_of
+
+    def _decode(self, responses: DataFrame) -> DataFrame:
+        return self.decoder(responses).drop("readable", "raw_time", "raw_value")
+
+
+GAUGE_FEED = Feed("gauge_payloads", gauge_entries)
+RAIN_FEED = Feed("rain_payloads", rain_entries, by_local_date=True)
+
+
 def store_network(
     inputs: Inputs,
     outputs: Outputs,
@@ -30,9 +78,9 @@ def store_network(
     keep_if_empty: bool = True,
 ) -> DataFrame:
     """Decode the gauge responses into the network table, and report stations without readings."""
-    payloads, stations = inputs.read("gauge_payloads"), inputs.read("stations")
-    as_of = as_of or latest_time(payloads, "fetched_at")
-    points = ingest_gauges(payloads, stations, as_of, days)
+    stations = inputs.read("stations")
+    entries, as_of = GAUGE_FEED.recent_entries(inputs, outputs, days, as_of)
+    points = ingest_gauges(entries, stations, as_of, days)
     table = outputs.table(NETWORK_TABLE, time="ts")
     network = table.replace(network_table(points, POINT_RANK), keep_if_empty)
     outputs.report("stations_without_readings", stations_without_values(network, stations))
@@ -47,9 +95,9 @@ def store_observed_rain(
     keep_if_empty: bool = False,
 ) -> DataFrame:
     """Decode the rain responses into the observed-rain table."""
-    payloads = inputs.read("rain_payloads")
-    as_of = as_of or latest_time(payloads, "fetched_at")
-    rain = ingest_hourly_precip(payloads, inputs.read("rain_locations"), as_of, days)
+    locations = inputs.read("rain_locations")
+    entries, as_of = RAIN_FEED.recent_entries(inputs, outputs, days, as_of)
+    rain = ingest_hourly_precip(entries, locations, as_of, days)
     return outputs.table(OBSERVED_RAIN_TABLE, time="local_time").replace(rain, keep_if_empty)
 
 

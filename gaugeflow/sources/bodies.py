@@ -20,11 +20,15 @@ def parse_bodies(landed: DataFrame, data_type: str) -> DataFrame:
 
     ``doc`` is null unless the whole body is one JSON object, so a response that was cut off gives
     nothing instead of its first few values. Spark's parser stops after the first value. To make it
-    see any text after that, the body is read as the only element of a list inside an envelope.
+    see any text after that, the body is read as the only element of a list inside an envelope. That
+    is sealed with the body's hash, which the body itself can't spell out.
     """
-    enveloped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    layout = f"values array<{data_type}>, closed boolean, _unreadable string"
+    seal = F.col("_seal")
+    enveloped = F.concat(F.lit('{"values":['), "body", F.lit('],"seal":'), seal, F.lit("}"))
+    layout = f"values array<{data_type}>, seal bigint, _unreadable string"
     parsed = F.from_json(enveloped, layout, _JSON_OPTIONS)
-    whole = F.col("doc._unreadable").isNull() & F.col("doc.closed") & (F.size("doc.values") == 1)
+    sealed = F.col("doc._unreadable").isNull() & (F.col("doc.seal") == seal)
+    whole = sealed & (F.size("doc.values") == 1)
     doc = F.when(whole, F.col("doc.values")[0])
-    return landed.withColumn("doc", evaluated_once(parsed)).drop("body").withColumn("doc", doc)
+    opened = landed.withColumn("_seal", F.xxhash64("body")).withColumn("doc", evaluated_once(parsed))
+    return opened.withColumn("doc", doc).drop("body", "_seal")

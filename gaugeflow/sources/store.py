@@ -200,7 +200,7 @@ class Outputs:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
-        self.spark = spark
+        self.spark, self.is_reused = spark, bool(out_dir)
         self.folder = Location(spark, str(out_dir)) if out_dir else new_folder(spark, "run")
         log.info("Outputs are kept in %s", self.folder.uri)
 
