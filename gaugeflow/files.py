@@ -48,6 +48,12 @@ class Location:
         matches = self.file_system.globStatus((self / pattern).path) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a vacant place on the same file system."""
+        self.file_system.mkdirs(target.path.getParent())
+        if target.exists() or not self.file_system.rename(self.path, target.path):
+            raise OSError(f"{self.uri} can't be renamed to {target.uri}")
+
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self.file_system.open(self.path)

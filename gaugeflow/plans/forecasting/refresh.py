@@ -53,7 +53,7 @@ def merge_sources(inputs: Inputs, outputs: Outputs) -> None:
     observed = outputs.table(ingest.OBSERVED_RAIN_TABLE)
     if observed.exists:
         rain.append(observed.read().withColumn("ts", clock_as_utc(F.col("local_time"))))
-    features = build_features(basin_hours(network, *rain), read_bridge_ratings(inputs))
+    features = build_features(basin_hours(network, *rain), read_bridge_ratings(inputs, outputs))
     feature_table(outputs).replace(features)
 
 

@@ -82,7 +82,8 @@ def test_every_basin_gets_a_forecast_and_a_document(spark, data_dir, trained, fe
         assert own["projected"].between(own["label_min"], own["label_max"]).all()
         assert own["projected"].corr(own["current_value"]) > 0
     for row in forecasts.itertuples():
-        assert (out / "published" / f"{row.basin_id}.json").read_text() == row.document
+        file = out / "published" / str(row.basin_id) / "forecasts.json"
+        assert file.read_text() == f"{row.document}\n"
         document = json.loads(row.document)
         assert list(document) == ["timestamp", *TARGETS]
         assert document["timestamp"] == row.issued_local
