@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import calibration, official
+from gaugeflow.operators.features import rerate
+from gaugeflow.operators.hourly import BASIN_HOUR
 from gaugeflow.operators.rating import (
     COEFFICIENTS,
     current_stages,
+    curves_to_roll_out,
     has_both_segments,
     rate_stages,
     resolve_rating_params,
     river_ratings,
+    with_rollouts,
 )
 from gaugeflow.operators.refinement import fit_without_spikes, search_breakpoints
 from gaugeflow.operators.revisions import POINT_RANK
+from gaugeflow.plans.features import steps as features
 from gaugeflow.session import materialize
 from gaugeflow.sources.gauges import flatten_gauge_json
 from gaugeflow.sources.ratings import holds_rating_table, rating_documents, rating_params_json
@@ -98,6 +103,35 @@ def rating_params_refresh(
     return updated
 
 
+def rating_refit_rollout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit the ratings, put them in force over all stored history, and show each hour's new flow.
+
+    Every later feature build in ``out_dir`` uses these curves, and so do its incremental table and
+    its streams, which backfill by themselves. ``flow_before`` is the flow by the hand-set rating.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    hand_set = features.read_bridge_ratings(inputs)
+    before = materialize(features.read_bridge_ratings(inputs, outputs))
+    first_build = features.feature_table(outputs).replace(features.operational_features(inputs, outputs))
+
+    refreshed = rating_params_refresh(spark, data_dir, outputs.folder.uri)
+    in_force = with_rollouts(rating_params_resolved(spark, data_dir), features.read_rollouts(outputs))
+    curves = curves_to_roll_out(in_force, refreshed.where(F.col("origin") == "fitted"))
+    features.rollout_table(outputs).replace(curves)
+    features.backfill_ratings(outputs, before, features.read_bridge_ratings(inputs, outputs))
+
+    old_flows = rerate(first_build, hand_set.subtract(before)).select(
+        *BASIN_HOUR, F.col("bridge_flow_est").alias("flow_before")
+    )
+    bridges = inputs.read("stations").where(F.col("site_role") == "bridge").join(refreshed, "site_id")
+    return (
+        features.stored_features(outputs)
+        .join(old_flows.hint("merge"), list(BASIN_HOUR))
+        .join(bridges, "basin_id", "left")
+        .select(*BASIN_HOUR, "site_id", "origin", "bridge_height", "flow_before", "bridge_flow_est")
+    )
+
+
 def rating_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each site's measured flow compares with its fitted curve day by day, as beds shift."""
     pairs = materialize(_archive_pairs(spark, data_dir))

@@ -14,6 +14,8 @@ from gaugeflow.sources.store import StoredTable
 # The number of the batch that is being applied; a batch that comes again has the same one.
 batch_number: ContextVar[int] = ContextVar("batch_number", default=-1)
 
+_MAX_PIECES = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,15 +35,20 @@ def maintain(
     apply_batch: Callable[[DataFrame], object],
     pace: Pace,
     mode: str = "append",
+    even_if_idle: bool = False,
 ) -> DataFrame:
     """Feed ``stream`` to ``apply_batch`` until it ends, and return ``table`` as it is then.
 
     The checkpoint lies in the table's folder, so a second run goes on where the first stopped.
-    It may see the last batch again, which ``apply_batch`` must be able to apply twice.
+    It may see the last batch again, which ``apply_batch`` must be able to apply twice. A job that
+    also follows other inputs asks for an empty batch ``even_if_idle``.
     """
     stored = table if isinstance(table, StoredTable) else table.stored
+    is_idle = True
 
     def run_batch(batch: DataFrame, number: int) -> None:
+        nonlocal is_idle
+        is_idle = False
         batch_number.set(number)
         with scratch_scope():
             apply_batch(batch)
@@ -58,6 +65,15 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
-    if not stored.exists:
-        apply_batch(stream.sparkSession.createDataFrame([], stream.schema))
+    if not stored.exists or (is_idle and even_if_idle):
+        with scratch_scope():
+            apply_batch(stream.sparkSession.createDataFrame([], stream.schema))
     return table.read()
+
+
+def append_once(table: StoredTable, rows: DataFrame) -> None:
+    """Append the running batch's ``rows``, unless the table has them from before a stop."""
+    if table.notes.get("batch") != batch_number.get():
+        crowded = [name for name, pieces in table.partitions.items() if len(pieces) > _MAX_PIECES]
+        merged = rows.unionByName(table.read(crowded)) if crowded else rows
+        table.rewrite(crowded, merged, batch=batch_number.get())

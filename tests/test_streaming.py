@@ -139,7 +139,7 @@ def test_streamed_forecasts_equal_batch_forecasts_of_the_same_models(spark, odd_
     write_tables(landing, gauge_readings=withdrawn)
     assert {row.basin_id for row in stream_forecasts(spark, landing, out).collect()} == {1, 2}
     assert document_table(Outputs(spark, out)).read().count() == 2
-    assert json.loads((out / "published" / "3.json").read_text()) == {}
+    assert json.loads((out / "published" / "3" / "forecasts.json").read_text()) == {}
 
 
 def one_basin(hours: Iterable[int], headwater_until: float = math.inf) -> list[tuple]:
