@@ -4,8 +4,9 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import texts
-from gaugeflow.llm.tasks import use_small_batches
+from gaugeflow.llm.tasks import Rows, map_partitions, use_small_batches
+from gaugeflow.llm.texts import UNDETERMINED
+from gaugeflow.session import materialize, scratch_scope
 
-UNDETERMINED = "und"
+# A label, the buckets that an example's subwords fall into, and how many fall into each.
+_Example = tuple[int, np.ndarray, np.ndarray]
 
+_EXAMPLES = "lang string, held_back boolean, draw double, buckets binary, counts binary"
+_HELD_BACK_ONE_IN, _SPANS_PER_HELD_BACK = 5, 4
+_WORDS_OF_A_SHORT_TEXT = 200
 _LONGEST_SUBWORD = 4
 _BYTES_AT_ONCE = 1 << 15
 # 2**32 divided by the golden ratio, which spreads subwords evenly over the buckets.
@@ -30,13 +37,13 @@ _LETTERS_ONLY = bytes(
 class TrainingSettings:
     """The model's size and its training.
 
-    It is fitted to at most ``rows_per_language`` distinct texts of each language, with an excerpt
-    of at most ``excerpt_chars`` from each. A fifth of them is kept back for calibration, which sets
-    the threshold so that ``false_rejections`` of the rightly identified spans fall below it.
+    It is fitted to at most ``rows_per_language`` distinct texts of each language and ``max_rows``
+    in all, each of them whole. A fifth of them is kept back for calibration, which sets the
+    threshold so that ``false_rejections`` of the rightly identified spans fall below it.
     """
 
     rows_per_language: int = 1500
-    excerpt_chars: int = 1500
+    max_rows: int = 50_000
     bucket_bits: int = 17
     dimensions: int = 16
     updates_per_language: int = 3000
@@ -88,20 +95,34 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded sample of the documents.
 
+    Executors reduce each sampled text, whatever its length, to counts of its subwords, and do the
+    same for some spans of it, which stand for short texts. These examples stream past the descent.
+
     Rows with a null ``lang`` or without a letter teach nothing, and a repeated text counts once.
     The sample is drawn by the texts' hashes, so neither ids, other columns nor the order of rows
-    change the model. Without any usable row the model knows no language.
+    change the model. Without any usable row the model knows no language. More languages than
+    ``max_rows`` are refused.
     """
-    sample = _draw_sample(docs, settings)
+    labelled = docs.select(F.col("lang").cast("string"), texts.text().alias("text"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+    n_texts = dict(sizes.take(settings.max_rows + 1))
+    if len(n_texts) > settings.max_rows:
+        raise ValueError(f"There are more languages than the {settings.max_rows} sampled rows")
     random = np.random.default_rng(settings.seed)
     # Embeddings start at zero, so that subwords that were never seen speak for no language.
     model = LanguageModel(
-        languages=list(sample),
+        languages=sorted(n_texts),
         embeddings=np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32),
-        output=random.standard_normal((settings.dimensions, len(sample)), np.float32),
+        output=random.standard_normal((settings.dimensions, len(n_texts)), np.float32),
     )
-    _descend(model, [own[len(own) // 5 :] for own in sample.values()], settings, random)
-    return _calibrated(model, [own[: len(own) // 5] for own in sample.values()], settings, random)
+    if not n_texts:
+        return model
+    with scratch_scope():
+        examples = materialize(_as_examples(_draw_sample(usable, n_texts, settings), settings))
+        learnt, held_back = examples.where("NOT held_back"), examples.where("held_back")
+        _descend(model, _streamed(learnt, model), learnt.count(), settings)
+        return _calibrated(model, _streamed(held_back, model), settings)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,7 +131,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The prediction rests on the whole text, however long, and on nothing else; rows with null or
     repeated ids are treated like any other. A text that is null or has no letter is ``und`` with
     score 0, and rejected. A model without languages says ``und`` of every text, but rejects no
-    other. Equal chances go to the language that sorts first. An empty table gives no rows.
+    other. Equal chances go to the language that sorts first. Other columns are ignored, and an
+    empty table gives no rows.
     """
     predicted = docs.select("doc_id", _prediction(docs, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -134,31 +156,50 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     return predict.asNondeterministic()(texts.utf8_text())
 
 
-def _draw_sample(docs: DataFrame, settings: TrainingSettings) -> dict[str, list[list[bytes]]]:
-    """The words of each language's excerpts."""
-    labelled = docs.select(F.col("lang").cast("string"), texts.text().alias("text"))
-    labelled = labelled.dropna(subset="lang")
-    n_texts = F.approx_count_distinct("text")
-    one_in = F.greatest(F.floor(n_texts / (2 * settings.rows_per_language)), F.lit(1))
-    rates = labelled.groupBy("lang").agg(one_in).collect()
-    if not rates:
-        return {}
-    rate = F.create_map(*(F.lit(value) for row in rates for value in row))[F.col("lang")]
-    room = F.greatest(F.length("text") - settings.excerpt_chars, F.lit(0)) + 1
-    excerpt = F.substr("text", F.pmod(F.hash("text"), room) + 1, F.lit(settings.excerpt_chars))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    drawn = (
-        labelled.where(F.xxhash64("text") % rate == 0)
-        .select("lang", excerpt.alias("excerpt"))
+def _draw_sample(
+    usable: DataFrame, n_texts: dict[str, int], settings: TrainingSettings
+) -> DataFrame:
+    """Each language's texts with the lowest hashes, with their ``place`` and its sample's ``size``.
+
+    All but about twice as many are ruled out in the scan, so a large language isn't sorted.
+    """
+    quota = min(settings.rows_per_language, settings.max_rows // len(n_texts))
+    one_in = {lang: max(1, n // max(2 * quota, 64)) for lang, n in n_texts.items()}
+    rate = F.create_map(*(F.lit(value) for pair in one_in.items() for value in pair))[F.col("lang")]
+    language, draw = Window.partitionBy("lang"), F.col("draw")
+    return (
+        usable.withColumn("draw", F.xxhash64("lang", "text"))
+        .where(draw % rate == 0)
         .distinct()
-        .where(F.col("excerpt").rlike(r"\p{L}"))
-        .select("lang", F.row_number().over(order).alias("place"), "excerpt")
-        .where(F.col("place") <= settings.rows_per_language)
+        .withColumn("place", F.row_number().over(language.orderBy(draw, "text")))
+        .where(F.col("place") <= quota)
+        .select("lang", draw, "place", F.count("*").over(language).alias("size"), texts.utf8_text())
     )
-    sample = {}
-    for lang, _, text in sorted(drawn.collect()):
-        sample.setdefault(lang, []).append(_words(text))
-    return sample
+
+
+def _as_examples(sample: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """Every text once whole, and in as many spans as give each language its share of updates."""
+
+    def reduce(rows: Rows) -> Rows:
+        for lang, draw, place, size, text in rows:
+            random = np.random.default_rng([settings.seed, draw % 2**64])
+            words, held_back = _words(text.decode(errors="replace")), place % _HELD_BACK_ONE_IN == 0
+            rank, n_learnt = (n - n // _HELD_BACK_ONE_IN for n in (place - 1, size))
+            updates = range(rank, settings.updates_per_language, n_learnt)
+            n_spans = _SPANS_PER_HELD_BACK if held_back else len(updates)
+            spans = (_span(words, random) for _ in range(n_spans))
+            for part in spans if held_back else chain([words], spans):
+                counted = _count_subwords(part, 1 << settings.bucket_bits)
+                yield lang, held_back, random.random(), *(array.tobytes() for array in counted)
+
+    return map_partitions(sample, reduce, _EXAMPLES)
+
+
+def _streamed(examples: DataFrame, model: LanguageModel) -> Iterator[_Example]:
+    """The examples in their random order, of which the driver holds one partition at a time."""
+    labels = {lang: label for label, lang in enumerate(model.languages)}
+    for row in examples.orderBy("draw").toLocalIterator():
+        yield labels[row.lang], *(np.frombuffer(a, np.uint32) for a in (row.buckets, row.counts))
 
 
 def _words(text: str) -> list[bytes]:
@@ -179,28 +220,29 @@ def _subwords(words: Sequence[bytes], n_buckets: int) -> Iterator[np.ndarray]:
         yield np.concatenate(found) * np.uint32(_SPREAD) >> (33 - n_buckets.bit_length())
 
 
-def _span(excerpts: Sequence[list[bytes]], random: np.random.Generator) -> list[bytes]:
-    """Some consecutive words of one excerpt; each order of magnitude of length is as likely."""
-    words = excerpts[random.integers(len(excerpts))]
-    length = round(len(words) ** random.random())
+def _count_subwords(words: Sequence[bytes], n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the words' subwords fall into, and how many fall into each."""
+    buckets = counts = np.empty(0, np.uint32)
+    for more in _subwords(words, n_buckets):
+        buckets, places = np.unique(np.append(buckets, more), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.ones(len(more))))
+    return buckets, counts.astype(np.uint32)
+
+
+def _span(words: list[bytes], random: np.random.Generator) -> list[bytes]:
+    """A short text from anywhere in the words; each order of magnitude of length is as likely."""
+    length = int((min(len(words), _WORDS_OF_A_SHORT_TEXT) + 1) ** random.random())
     start = random.integers(len(words) - length + 1)
     return words[start : start + length]
 
 
 def _descend(
-    model: LanguageModel,
-    excerpts: Sequence[Sequence[list[bytes]]],
-    settings: TrainingSettings,
-    random: np.random.Generator,
+    model: LanguageModel, examples: Iterable[_Example], updates: int, settings: TrainingSettings
 ) -> None:
-    """Stochastic gradient descent on the log loss, one span at a time, the languages in turn."""
+    """Stochastic gradient descent on the log loss, one example at a time."""
     embeddings, output = model.embeddings, model.output
-    updates = settings.updates_per_language * len(excerpts)
-    for update in range(updates):
-        label = update % len(excerpts)
-        subwords = np.concatenate(list(_subwords(_span(excerpts[label], random), len(embeddings))))
-        buckets, counts = np.unique(subwords, return_counts=True)
-        shares = (counts / len(subwords)).astype(np.float32)
+    for update, (label, buckets, counts) in enumerate(examples):
+        shares = (counts / counts.sum()).astype(np.float32)
         average = shares @ embeddings[buckets]
         gradient = _softmax(average @ output)
         gradient[label] -= 1
@@ -210,20 +252,20 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel,
-    excerpts: Sequence[Sequence[list[bytes]]],
-    settings: TrainingSettings,
-    random: np.random.Generator,
+    model: LanguageModel, spans: Iterable[_Example], settings: TrainingSettings
 ) -> LanguageModel:
     """The model with the scaling that has the least log loss on held-back spans, and a threshold.
 
     The threshold stays between 0.5 and 0.9: a language must be likelier than all others together,
     and an easy sample mustn't make the model demand certainty.
     """
-    labels = np.repeat(np.arange(len(excerpts)), [4 * len(own) for own in excerpts] or 0)
-    if not len(labels):
+    judged = [
+        (label, counts @ model.embeddings[buckets] @ model.output / counts.sum(), int(counts.sum()))
+        for label, buckets, counts in spans
+    ]
+    if not judged:
         return model
-    logits, n = map(np.array, zip(*(model.logits(_span(excerpts[i], random)) for i in labels)))
+    labels, logits, n = map(np.array, zip(*judged))
 
     def loss(candidate: LanguageModel) -> float:
         chances = candidate.probabilities(logits, n[:, None])

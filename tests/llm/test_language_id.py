@@ -1,6 +1,8 @@
 """The language model on held-out texts, and on texts that it should refuse."""
 
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from gaugeflow.llm.language_id import (
     train_language_model,
 )
 from tests.compare import frame, rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import SYLLABLES, documents, prose
 
 pytestmark = pytest.mark.side_by_side
 
@@ -94,3 +96,37 @@ def test_a_language_is_learnt_even_from_one_text_that_is_repeated_often(spark):
     listed = [(n, prose(40, 1, lang), lang) for n in range(2000) for lang in ("aa", "bb")]
     model = train_language_model(documents(spark, listed), QUICK)
     assert [model.predict(prose(40, 2, lang))[0] for lang in ("aa", "bb")] == ["aa", "bb"]
+
+
+def test_a_few_words_before_a_long_table_of_numbers_are_learnt_from(spark):
+    table = " ".join(map(str, range(30_000)))
+    listed = [(n, f"{prose(60, n, 'bb')}\n{table}", "bb") for n in range(12)]
+    docs = documents(spark, listed + [(n, prose(60, n), "aa") for n in range(12, 24)])
+    predicted = identify_languages(docs, train_language_model(docs, QUICK))
+    assert rows(predicted.select("doc_id", "lang_pred")) == rows(docs.select("doc_id", "lang"))
+
+
+def test_scores_equal_a_plain_loop_over_the_subwords(model):
+    text = f"Ka, 12 ÜBER-{prose(9_000, 1, 'bb')} {prose(9_000, 1)}"
+    buckets = [
+        int.from_bytes(spaced[start:][:length]) * 0x9E3779B1 % 2**32 >> 32 - QUICK.bucket_bits
+        for word in re.findall(r"[^\W\d]+", text.lower())
+        for spaced in [f" {word} ".encode()]
+        for length in (2, 3, 4)
+        for start in range(len(spaced) - length + 1)
+    ]
+    scale = model.sharpness * len(buckets) / (len(buckets) + model.damping)
+    odds = np.exp(scale * model.embeddings[buckets].astype(float).mean(axis=0) @ model.output)
+    wanted = model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+    assert model.predict(text)[:2] == wanted
+    undecided = replace(model, output=np.zeros_like(model.output))
+    assert undecided.predict(text) == ("aa", 0.5, True)
+
+
+def test_the_bound_on_rows_is_shared_among_the_languages(spark):
+    docs = documents(spark, [(n, prose(80, n, lang), lang) for n in range(9) for lang in SYLLABLES])
+    model = train_language_model(docs, replace(QUICK, max_rows=5))
+    alike = train_language_model(docs, replace(QUICK, rows_per_language=1))
+    assert np.array_equal(model.embeddings, alike.embeddings)
+    with pytest.raises(ValueError, match="more languages"):
+        train_language_model(docs, replace(QUICK, max_rows=2))
