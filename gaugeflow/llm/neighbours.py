@@ -1,119 +1,26 @@
-"""Approximate search for the largest inner products, by collision counting.
-
-The method is query-aware locality-sensitive hashing (Huang et al., 2015). One more coordinate puts
-all vectors on a sphere, where the largest inner product is the smallest distance.
-"""
+"""Approximate search for the largest inner products, in a stored index of sorted projections."""
 
+import io
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.collisions import collision_threshold
-from gaugeflow.llm.shuffles import numbers_below
-
-_DIAMETER = 2.0
-# Windows take in whole pages of a sorted array, so that a vector's place fits in one byte.
-_PAGES = 255
-_PROBES = 16
-
-
-@dataclass(frozen=True)
-class SearchSettings:
-    """The hashing, and the size of a task's work.
+from gaugeflow.llm.projections import ProjectionIndex, SearchSettings
+from gaugeflow.llm.tasks import Rows, map_partitions
+from gaugeflow.operators.skew import lookup
+from gaugeflow.session import materialize
 
-    At radius ``r`` a window reaches ``reach * r`` to either side of the query in each of the
-    ``projections``. The collision threshold is set so that a vector within the radius passes it
-    with probability ``recall``. A task holds about ``shard_rows`` vectors and ``block_rows``
-    queries.
-    """
-
-    projections: int = 128
-    reach: float = 1.4
-    recall: float = 0.95
-    min_radius: float = 0.05
-    growth: float = 2.0
-    seed: int = 0
-    shard_rows: int = 8192
-    block_rows: int = 1024
-
-    def __post_init__(self) -> None:
-        if self.min_radius <= 0 or self.growth <= 1:
-            raise ValueError("The radius must start above 0 and grow")
-
-    @property
-    def min_collisions(self) -> int:
-        """The number of windows that a vector must lie in to be verified."""
-        in_window = math.erf(self.reach / math.sqrt(2))
-        return collision_threshold(self.projections, in_window, 1 - self.recall)
-
-
-class ProjectionIndex:
-    """The vectors of one shard, sorted along each of some random lines."""
-
-    def __init__(self, vectors: np.ndarray, settings: SearchSettings) -> None:
-        self._vectors, self._settings = vectors, settings
-        self._threshold = settings.min_collisions
-        norms = np.linalg.norm(vectors, axis=1)
-        self._scale = norms.max()
-        on_sphere = np.c_[vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)]
-        random = np.random.default_rng(settings.seed)
-        self._lines = random.standard_normal((settings.projections, on_sphere.shape[1]))
-
-        projected = self._lines @ on_sphere.T
-        order = projected.argsort(axis=1)
-        self._page_rows = math.ceil(len(vectors) / _PAGES)
-        self._pages, self._workspace = np.empty((2, *order.shape), np.uint8)
-        np.put_along_axis(self._pages, order, np.arange(len(vectors)) // self._page_rows, axis=1)
-        # The sorted arrays lie far apart on one axis, so one binary search serves them all.
-        spacing = 4 * (np.linalg.norm(self._lines, axis=1).max() + settings.reach * _DIAMETER)
-        self._origins = np.arange(settings.projections) * spacing
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._origins[:, None]).ravel()
-        self._firsts = np.arange(settings.projections) * len(vectors)
-
-    def first_radius(self, k: int) -> float:
-        """A radius that few searches undercut, judged by the neighbours of some indexed vectors."""
-        probes = self._vectors[:: math.ceil(len(self._vectors) / _PROBES)]
-        needed = [self._kth_distance(self._vectors @ probe, probe, k + 1) for probe in probes]
-        return max(sorted(needed)[len(needed) // 4], self._settings.min_radius)
-
-    def search(self, query: np.ndarray, k: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that had to be verified to find the ``k`` nearest, and their inner products.
-
-        The windows widen from ``radius``, which stands in for hashing anew with wider buckets,
-        until ``k`` verified vectors lie within it.
-        """
-        centres = self._lines[:, :-1] @ (query / np.linalg.norm(query)) + self._origins
-        verified, scores = np.zeros(len(self._vectors), bool), np.empty(len(self._vectors))
-        while True:
-            new = np.flatnonzero(self._colliding(centres, radius) & ~verified)
-            # Unlike a matrix product, this gives equal vectors exactly equal scores.
-            scores[new] = np.einsum("ij,j->i", self._vectors.take(new, axis=0), query)
-            verified[new] = True
-            distance = self._kth_distance(scores[verified], query, k)
-            if distance <= radius or radius >= _DIAMETER:
-                return np.flatnonzero(verified), scores[verified]
-            radius = min(radius * self._settings.growth, distance)
-
-    def _kth_distance(self, scores: np.ndarray, query: np.ndarray, k: int) -> float:
-        if len(scores) < k:
-            return math.inf
-        cosine = np.partition(scores, -k)[-k] / (np.linalg.norm(query) * self._scale)
-        return math.sqrt(max(0, 2 - 2 * cosine))
-
-    def _colliding(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        if radius >= _DIAMETER:
-            return np.ones(len(self._vectors), bool)
-        reach = self._settings.reach * radius
-        first, beyond = self._sorted.searchsorted([centres - reach, centres + reach]) - self._firsts
-        first, beyond = first // self._page_rows, -(-beyond // self._page_rows)
-        # Page numbers are unsigned, so those before the window wrap around to large numbers.
-        inside = np.subtract(self._pages, first.astype(np.uint8)[:, None], out=self._workspace)
-        np.less(inside, (beyond - first).astype(np.uint8)[:, None], out=inside.view(bool))
-        return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside))) >= self._threshold
+_SHARD = ["shard", "dimensions"]
+_INDEX = "shard int, dimensions int, max_norm double, arrays binary"
+_HITS = "query_id bigint, vec_id bigint, score double"
+# Below this many vectors, a shard isn't divided to give another core work.
+_SMALL_SHARD = 4096
+_WAVE_GROWTH = 16
 
 
 def nearest_neighbours(
@@ -121,8 +28,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` vectors found to have the largest inner product with each query.
 
-    Both tables have ``vec_id`` and ``embedding``. Every vector is indexed in one shard, and every
-    block of queries searches every shard. A query never finds its own id.
+    Both tables have ``vec_id`` and ``embedding``. Every vector is indexed, and a query never finds
+    its own id. To search the same vectors again, keep the result of ``build_index`` instead.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision.
     Ties go to the smaller id, and a query with at most ``k`` candidates gets them all.
@@ -131,58 +38,100 @@ def nearest_neighbours(
     non-finite number. Vectors meet only those of their own length. Of rows that share an id the
     greatest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / settings.block_rows))
+    return search_index(materialize(build_index(vectors, settings)), queries, k, settings)
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        placed = _usable(rows).withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
-        return placed.withColumn(other, F.explode(numbers_below(n_other)))
 
-    # Shards are random, so one seldom holds more of a query's neighbours than this.
-    share = k - collision_threshold(k, 1 - 1 / shards, miss=0.001)
+def build_index(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+    """A row per ``shard`` with its ids, vectors and sorted ``arrays``, to be stored as a table.
+
+    Shards are ranges of the norm. Their vectors then lie near one sphere, which sharpens the
+    hashing, and a shard's ``max_norm`` limits the scores that can be found in it.
+    """
+
+    def build(rows: Rows) -> Rows:
+        for shard, own in groupby(rows, itemgetter(0, 1)):
+            ids, matrix = map(np.array, zip(*((n, np.array(vector)) for *_, n, vector in own)))
+            index, arrays = ProjectionIndex(matrix, settings), io.BytesIO()
+            single = matrix.astype(np.float32)
+            stored = single if np.array_equal(single, matrix) else matrix
+            np.savez(arrays, ids=ids, vectors=stored, order=index.order, seed=settings.seed)
+            yield *shard, index.max_norm, arrays.getvalue()
+
+    n_rows, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, math.ceil(n_rows / settings.shard_rows), min(cores, n_rows // _SMALL_SHARD))
+    dealt = (
+        _usable(vectors)
+        .repartitionByRange(shards, "dimensions", "norm", "vec_id")
+        .sortWithinPartitions("dimensions", "vec_id")
+        .select(F.spark_partition_id(), "dimensions", "vec_id", "vector")
+    )
+    return map_partitions(dealt, build, _INDEX)
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """``nearest_neighbours`` in a stored index, built with the same projections and seed.
+
+    A query seeks all ``k`` in every shard that could hold any. It visits them in waves, each
+    reaching sixteen times as far as the last. Its ``k``-th best score so far rules shards out,
+    narrows the windows in the others, and keeps worse hits out of the shuffle.
+    """
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, max(share, 1), settings)
+    def search(rows: Rows) -> Rows:
+        for _, own in groupby(rows, itemgetter(0, 1)):
+            yield from _search_shard(next(own)[2], (row[3:] for row in own), k, settings)
 
-    tile = "dimensions", "shard", "block"
-    indexed = dealt(vectors, "shard", shards, "block", blocks).groupBy(*tile)
-    asking = dealt(queries, "block", blocks, "shard", shards).groupBy(*tile)
-    found = indexed.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
+    catalogue = materialize(index.select(*_SHARD, "max_norm").coalesce(1))
+    n_shards = (catalogue.agg(F.max("shard")).first()[0] or 0) + 1
+    asking = materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    home = F.pmod(F.hash("query_id"), F.lit(n_shards))
+    # The two norms are rounded differently from a score.
+    is_hopeless = F.col("bound") > F.col("norm") * F.col("max_norm") * (1 + 1e-9)
+
+    best, visited = None, 0
+    bounded = asking.withColumn("bound", F.lit(-math.inf))
+    while visited < n_shards:
+        first, visited = visited, min(n_shards, max(1, visited * _WAVE_GROWTH))
+        wave = bounded.withColumn("shard", F.explode(F.sequence(home + first, home + visited - 1)))
+        routed = lookup(wave.withColumn("shard", F.col("shard") % n_shards), catalogue, _SHARD)
+        visits = routed.where(~is_hopeless).select(*_SHARD, "query_id", "vector", "bound")
+        work = index.select(*_SHARD, "arrays").unionByName(visits, allowMissingColumns=True)
+        in_order = work.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "query_id")
+        hits = map_partitions(in_order, search, _HITS)
+        hits = hits if best is None else hits.unionByName(best.drop("rank"))
+        best = materialize(hits.withColumn("rank", rank).where(F.col("rank") <= k))
+        bounds = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("bound"))
+        bounded = asking.join(bounds, "query_id", "left").fillna(-math.inf, ["bound"])
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     return (
         rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(vector).alias("vector"))
-        .withColumn("dimensions", F.size("vector"))
+        .agg(F.max("embedding").cast("array<double>").alias("vector"))
+        .withColumns({"dimensions": F.size("vector"), "norm": norm})
     )
 
 
 def _search_shard(
-    shard: pa.Table, block: pa.Table, k: int, share: int, settings: SearchSettings
-) -> pa.Table:
-    """Search until each query's ``share`` of neighbours is found; return the best ``k`` seen."""
-    hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if shard.num_rows and block.num_rows:
-        ids, vectors = _as_arrays(shard)
-        index, held = ProjectionIndex(vectors, settings), set(ids.tolist())
-        sought = share if len(ids) > k + 1 else k
-        radius = index.first_radius(sought)
-        for query_id, query in zip(*_as_arrays(block)):
-            rows, scores = index.search(query, sought + (query_id in held), radius)
-            others = ids[rows] != query_id
-            rows, scores = rows[others], scores[others]
-            best = np.argsort(-scores, kind="stable")[:k]
-            hits.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*hits))), names=["query_id", "vec_id", "score"])
-
-
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    numbers = rows["vector"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), numbers.reshape(rows.num_rows, -1)
+    arrays: bytes, queries: Iterator[tuple], k: int, settings: SearchSettings
+) -> Rows:
+    """Load a shard once, and stream its queries past it."""
+    stored = np.load(io.BytesIO(arrays))
+    ids, order = stored["ids"], stored["order"]
+    if (len(order), stored["seed"]) != (settings.projections, settings.seed):
+        raise ValueError("The index was built with other projections")
+    index = ProjectionIndex(stored["vectors"].astype(np.float64), settings, order)
+    radius, held = index.first_radius(k), set(ids.tolist())
+    for query_id, query, bound in queries:
+        rows, scores = index.search(np.array(query), k + (query_id in held), radius, bound)
+        wanted = (ids[rows] != query_id) & (scores >= bound)
+        found, scores = ids[rows[wanted]], scores[wanted]
+        for place in np.argsort(-scores, kind="stable")[:k]:
+            yield query_id, found[place], scores[place]

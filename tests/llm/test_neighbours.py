@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from gaugeflow.llm.jobs import nearest_embeddings, read_table
-from gaugeflow.llm.neighbours import ProjectionIndex, SearchSettings, nearest_neighbours
+from gaugeflow.llm.neighbours import build_index, nearest_neighbours, search_index
+from gaugeflow.llm.projections import ProjectionIndex, SearchSettings
 from gaugeflow.sources.tables import small_table
 from tests.compare import frame, rows
 from tests.llm.corpus import cluttered
@@ -40,11 +41,33 @@ def test_recall_across_shards_with_vectors_of_any_length(as_if_large):
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(3000, 24)) * draw.lognormal(0, 0.5, size=(3000, 1))
     vectors = embeddings(as_if_large, list(enumerate(matrix.tolist())))
-    settings = SearchSettings(shard_rows=1000, block_rows=60)
+    settings = SearchSettings(shard_rows=1000)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10, settings)
     assert recall(found, vectors, 10) >= 0.95
 
 
+def test_a_stored_index_of_over_a_hundred_shards_is_searched_roughly_or_exactly(spark, tmp_path):
+    matrix = np.random.default_rng(1).normal(size=(3200, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = embeddings(spark, list(enumerate(matrix.tolist())))
+    build_index(vectors, SearchSettings(shard_rows=30)).write.parquet(str(tmp_path / "index"))
+    index, queries = spark.read.parquet(str(tmp_path / "index")), vectors.where("vec_id % 20 = 0")
+    assert index.count() > 100
+    assert recall(search_index(index, queries, 20), vectors, 20) >= 0.95
+    assert recall(search_index(index, queries, 20, SearchSettings(recall=1)), vectors, 20) == 1
+    with pytest.raises(Exception, match="other projections"):
+        search_index(index, queries, 20, SearchSettings(seed=1))
+
+
+def test_neighbours_that_all_lie_in_one_shard_are_all_found(spark):
+    draw = np.random.default_rng(2)
+    matrix = 1 + draw.normal(0, 0.1, size=(1000, 8))
+    matrix[:40] *= 9
+    vectors = embeddings(spark, list(enumerate(matrix.tolist())))
+    queries, settings = vectors.where("vec_id % 20 = 0"), SearchSettings(shard_rows=50)
+    assert recall(nearest_neighbours(vectors, queries, 20, settings), vectors, 20) >= 0.95
+
+
 def test_few_vectors_are_verified_where_neighbours_stand_out():
     draw = np.random.default_rng(0)
     matrix = np.repeat(draw.normal(size=(100, 32)), 40, axis=0) + draw.normal(0, 0.3, (4000, 32))
