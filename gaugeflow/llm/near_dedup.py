@@ -9,8 +9,10 @@ from gaugeflow.llm import texts
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.linking import link_within_groups
 from gaugeflow.llm.minhash import Similarity
+from gaugeflow.llm.prefix_filter import group_by_prefixes
 from gaugeflow.llm.shuffles import materialize_and_release, result_of_steps, with_group_summary
 from gaugeflow.llm.tasks import Rows, map_partitions
+from gaugeflow.operators.skew import lookup
 from gaugeflow.session import materialize
 
 _SKETCHES = (
@@ -18,6 +20,8 @@ _SKETCHES = (
 )
 # In a block of texts, this many shingles weigh as much as one more document.
 _SHINGLES_PER_ROW = 512
+# From this many members on, screening a group costs less than comparing them might.
+_CROWD = 128
 
 
 def mark_near_copies(
@@ -29,7 +33,8 @@ def mark_near_copies(
     2. Each set is posted under every coordinate and value of its signature. A pair with
        ``min_matches`` collisions must share a list outside the ``min_matches - 1`` longest of each,
        so those are skipped, and only that prefix of short lists is merged.
-    3. Within the merged lists, collisions are counted over the whole signatures.
+    3. Within the merged lists, collisions are counted over the whole signatures. A shared template
+       crowds lists with texts that aren't alike, so an exact prefix filter first divides those.
     4. Documents that reach the threshold fetch their texts, and links are confirmed on full sets.
 
     Steps 3 and 4 work in blocks of about ``block_rows``, and never list a group's pairs.
@@ -48,6 +53,7 @@ def mark_near_copies(
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         sets = materialize_and_release(_distinct_sets(linkable))
         listed = materialize_and_release(_merge_prefix_lists(sets, similarity.min_matches))
+        listed = _divide_crowds(listed, sets, docs, similarity)
         candidates = materialize(_count_collisions(listed, sets, similarity, block_rows))
         confirmed = _confirm(candidates, docs, similarity, block_rows)
 
@@ -111,6 +117,37 @@ def _merge_prefix_lists(sets: DataFrame, min_matches: int) -> DataFrame:
     return by_set.select(F.explode(F.array_distinct(prefix)).alias("group"), "id", "centrality")
 
 
+def _divide_crowds(
+    listed: DataFrame, sets: DataFrame, docs: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Group the members of crowded groups anew, by the rarest of their full sets' shingles."""
+
+    def shingle(rows: Rows) -> Rows:
+        for doc_id, text in rows:
+            yield doc_id, similarity.shingles(text).view(np.int64)
+
+    crowds = materialize(listed.groupBy("group").count().where(F.col("count") >= _CROWD))
+    if crowds.isEmpty():
+        return listed
+
+    def build() -> DataFrame:
+        marked = lookup(listed, crowds, ["group"], "left")
+        crowded = marked.where(F.col("count").isNotNull()).select("id", "centrality").distinct()
+        members = materialize(crowded.join(sets.select("id", "doc_id"), "id"))
+        full_texts = docs.select(texts.doc_id(), texts.utf8_text()).join(members, "doc_id", "semi")
+        shingled = map_partitions(full_texts, shingle, "doc_id bigint, shingles array<bigint>")
+        # Negative numbers, so that the new groups don't take the names of those that stay.
+        shingled = materialize(shingled.withColumn("id", -1 - F.monotonically_increasing_id()))
+        divided = group_by_prefixes(shingled, similarity.percent).join(shingled, "id")
+        regrouped = divided.select("group", "doc_id").distinct().join(members, "doc_id")
+        uncrowded = marked.where(F.col("count").isNull()).drop("count")
+        # A small group of only such members has no pair that the new groups lack.
+        with_others = uncrowded.join(members, "id", "left_anti")
+        return uncrowded.join(with_others, "group", "semi").unionByName(regrouped.drop("doc_id"))
+
+    return result_of_steps(build)
+
+
 def _count_collisions(
     listed: DataFrame, sets: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:

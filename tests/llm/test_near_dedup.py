@@ -12,6 +12,7 @@ from gaugeflow.llm.jobs import near_copy_components
 from gaugeflow.llm.linking import link_within_groups
 from gaugeflow.llm.minhash import Similarity
 from gaugeflow.llm.near_dedup import drop_near_copies, mark_near_copies
+from gaugeflow.llm.prefix_filter import group_by_prefixes
 from gaugeflow.sources.tables import small_table
 from tests.compare import assert_same, expected, rows
 from tests.llm.corpus import documents, edited, prose, words_of
@@ -115,6 +116,47 @@ def test_a_large_group_around_one_member_takes_linear_work(spark):
     assert compared.value == 5000 + 49
 
 
+def test_twice_the_pages_of_one_template_take_at_most_twice_the_comparisons(spark):
+    compared, template = spark.sparkContext.accumulator(0), prose(160, "template")
+
+    class Counted(Similarity):
+        def alike(self, texts):
+            compared.add(len(texts) ** 2)
+            return Similarity.alike(self, texts)
+
+        def colliding(self, marks):
+            compared.add(len(marks) ** 2)
+            return Similarity.colliding(self, marks)
+
+    def pairs_compared(n_pages: int) -> int:
+        listed = [(n, f"{template} {prose(40, n)}") for n in range(n_pages)]
+        listed += [(-1 - n, edited(listed[n][1], 2, n)) for n in range(0, n_pages, 10)]
+        before, similarity = compared.value, Counted(shingle_words=3, percent=85)
+        going = mark_near_copies(documents(spark, listed), similarity).where("NOT kept")
+        wanted = [(n, -1 - n) for n in range(0, n_pages, 10)]
+        assert rows(going.select("doc_id", "component_id")) == wanted
+        return compared.value - before
+
+    small, large = pairs_compared(2000), pairs_compared(4000)
+    assert large <= 2.5 * small
+
+
+def test_the_prefix_filter_brings_every_similar_pair_together(as_if_large):
+    draw = random.Random(4)
+    sets = [
+        {*draw.sample(range(60), draw.randint(50, 60)), *draw.sample(range(99, 9999), n % 30)}
+        for n in range(300)
+    ]
+    pairs = combinations(enumerate(sets), 2)
+    linked = [(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= 80 * len(x | y)]
+    listed = [(n, list(shingles)) for n, shingles in enumerate(sets)]
+    table = small_table(as_if_large, listed, "id bigint, shingles array<bigint>")
+    groups = dict(rows(group_by_prefixes(table, 80).groupBy("id").agg(F.collect_set("group"))))
+    assert len(linked) > 50 and all(set(groups[a]) & set(groups[b]) for a, b in linked)
+    # With 20 shingles of its own, a set can't be that alike with any other.
+    assert max(n % 30 for n in groups) < 20
+
+
 def test_components_of_paths_hubs_and_random_edges(spark):
     draw = random.Random(1)
     edges = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(100, 400)] + [(-5, -5)]
