@@ -1,6 +1,8 @@
 """Exact deduplication against a persistent index of digests, in DataFrame operations alone."""
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from gaugeflow.session import materialize
 
 
 class DigestIndex:
-    """The SHA-256 ``digest`` of every text seen so far, with the ``keep_id`` of its document.
+    """The SHA-256 ``digest`` of every text seen, with its ``keep_id`` and its ``batch_id``.
 
     The index is a Parquet table in ``folder``, bucketed and sorted by digest. Only a batch's
     distinct digests are shuffled to meet it; the index itself never is. The number of buckets is
@@ -26,19 +28,12 @@ class DigestIndex:
         wanted = {"buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))}
         self.buckets = (commits.latest() or commits.add(wanted, after=None))["buckets"]
         uri = location.file_system.makeQualified(location.path).toString()
-        self._spark = spark
-        self._table = f"digest_index_{hashlib.sha256(uri.encode()).hexdigest()[:24]}"
-        literal = uri.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) "
-            f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{literal}'"
-        )
+        self._spark, self._location = spark, uri.replace("\\", "\\\\").replace("'", "\\'")
 
     def entries(self) -> DataFrame:
         """The index as it is now."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._in_catalog() as table:
+            return self._spark.table(table)
 
     def look_up(self, digests: DataFrame) -> DataFrame:
         """Give distinct, known ``digests`` their ``keep_id``, bucket by bucket."""
@@ -51,16 +46,35 @@ class DigestIndex:
         return materialize(digests).join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
-        """Append the ``unseen`` digests with their ``keep_id``, as one sorted file per bucket."""
-        self.unseen(digests.select("digest", "keep_id")).write.insertInto(self._table)
+        """Append the ``unseen`` digests with their two ids, as one sorted file per bucket."""
+        unseen = self.unseen(digests.select("digest", "keep_id", "batch_id"))
+        with self._in_catalog() as table:
+            unseen.write.insertInto(table)
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """Only a catalog can tell Spark of buckets. Dropping an external table leaves its files."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self._spark.sql(
+            f"CREATE TABLE {table} (digest BINARY, keep_id BIGINT, batch_id STRING) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{self._location}'"
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
 
 
-def mark_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def mark_exact_copies(
+    docs: DataFrame, index: DigestIndex, batch_id: str | None = None
+) -> DataFrame:
     """Add a batch of documents to ``index``, and say for each row whether it stays.
 
-    Texts are equal if they are identical once each run of white space is one space. A text that
-    the index knows keeps the id it has there; for a new text the batch's smallest id stays.
-    Adding a batch again, as after a failure, changes nothing and gives the same answer.
+    Texts are equal if they are identical once each run of white space is one space. For a new text
+    the batch's smallest id stays. Of a text that an earlier batch brought no row does, not even one
+    with the same id. Adding a batch again, as after a failure, changes nothing and gives the same
+    answer. A batch is known by its ``batch_id``, by default a fingerprint of its ids and texts.
 
     Returns per row: ``doc_id``, ``keep_id``, ``group_size`` (the batch's rows with that text),
     ``kept`` and ``text_sha256``.
@@ -70,12 +84,14 @@ def mark_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     are ignored, and an empty batch gives no rows.
     """
     digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return _decide(docs, index).select("doc_id", "keep_id", "group_size", "kept", digest)
+    return _decide(docs, index, batch_id).select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_exact_copies(
+    docs: DataFrame, index: DigestIndex, batch_id: str | None = None
+) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with all their columns."""
-    staying = _decide(docs, index).where("kept").select("identity")
+    staying = _decide(docs, index, batch_id).where("kept").select("identity")
     rows = docs.select(_identity(), texts.whole_row()).dropDuplicates(["identity"])
     return rows.join(staying, "identity", "left_semi").select("row.*")
 
@@ -87,11 +103,13 @@ def _identity() -> Column:
     return F.struct(texts.doc_id(), text_hash).alias("identity")
 
 
-def _decide(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def _decide(docs: DataFrame, index: DigestIndex, batch_id: str | None) -> DataFrame:
     digest = F.unhex(F.sha2(texts.single_spaced(), 256)).alias("digest")
     serial = F.monotonically_increasing_id().alias("serial")
     rows = materialize(docs.select(texts.doc_id(), _identity(), digest, serial))
-    index.add(rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
+    fingerprint = F.sum(F.xxhash64("doc_id", "digest").cast("decimal(28, 0)"))
+    batch = F.lit(batch_id or str(rows.agg(fingerprint).first()[0]))
+    index.add(rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), batch.alias("batch_id")))
 
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "serial"))["serial"]
     decided = with_group_summary(
@@ -101,5 +119,5 @@ def _decide(docs: DataFrame, index: DigestIndex) -> DataFrame:
         spread_by="serial",
         refine=index.look_up,
     )
-    is_first = F.col("serial") == F.col("first_serial")
+    is_first = (F.col("serial") == F.col("first_serial")) & F.col("batch_id").eqNullSafe(batch)
     return decided.withColumn("kept", is_first & F.col("doc_id").eqNullSafe(F.col("keep_id")))

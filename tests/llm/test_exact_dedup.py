@@ -70,5 +70,22 @@ def test_later_batches_meet_the_index_and_add_only_what_is_new(spark, as_if_larg
     assert plan.count("Exchange") == 1
 
 
+def test_rows_that_a_later_batch_repeats_go_and_no_table_is_left_behind(spark, tmp_path):
+    def kept(listed: list[tuple], batch_id: str | None = None) -> list[str]:
+        index = DigestIndex(spark, tmp_path)
+        staying = drop_exact_copies(documents(spark, listed), index, batch_id)
+        return [text for (text,) in rows(staying.select("text"))]
+
+    spark = spark.newSession()
+    spark.sql(f"CREATE DATABASE later_batches LOCATION '{tmp_path / '_database'}'")
+    spark.catalog.setCurrentDatabase("later_batches")
+    first = [(1, "a"), (None, "b")]
+    assert kept(first) == ["a", "b"]
+    assert kept([*first, (2, "c")]) == ["c"]
+    assert kept(first[::-1]) == ["a", "b"]
+    assert kept(first, "delivered twice") == []
+    assert not spark.sql("SHOW TABLES").collect()
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert drop_exact_copies(documents(spark, []), DigestIndex(spark, tmp_path)).count() == 0
