@@ -1,6 +1,7 @@
 """Web archives compressed with a shared Zstandard dictionary, written and read by the executors."""
 
 import io
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain
@@ -9,8 +10,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.files import Location
-from gaugeflow.llm.shuffles import with_group_summary
+from gaugeflow.files import Commits, Location, MissingInputError
+from gaugeflow.llm.shuffles import shuffle_partitions, with_group_summary
+from gaugeflow.llm.task_files import resolve, whole_file
 from gaugeflow.llm.tasks import Rows, map_partitions
 from gaugeflow.llm.warc_format import (
     Page,
@@ -22,7 +24,6 @@ from gaugeflow.llm.warc_format import (
     response_record,
     revisit_record,
 )
-from gaugeflow.sources.task_files import resolve, whole_file
 
 _INDEX = "page_id bigint, url string, record_type string, file string, offset bigint, length bigint"
 _RECORDS = """
@@ -54,16 +55,16 @@ def write_archives(
     captured_at: datetime | None = None,
     settings: ArchiveSettings = ArchiveSettings(),
 ) -> DataFrame:
-    """Write one record per row of ``page_id``, ``url`` and ``html`` to ``folder/archives``.
+    """Write one record per row of ``page_id``, ``url`` and ``html`` to a new folder in ``folder``.
 
     Each ``.warc.zst`` file opens with the dictionary in a skippable frame, and every record is a
     frame that can be read alone. Of equal payloads the smallest id gets the response record, and
     the others revisit it. Records are dated ``captured_at``, by default now.
 
-    Returns the index, which is stored last, in ``folder/index``: ``page_id``, ``url``,
-    ``record_type``, ``file``, ``offset`` and ``length``. A file appears only when it is complete,
-    and a task that runs again writes the same files. ``folder`` must be new, and on a file system
-    that PyArrow reaches from every executor.
+    Returns the index: ``page_id``, ``url``, ``record_type``, ``file``, ``offset`` and ``length``.
+    It is stored beside the files, and a commit record then names both. Until then nothing can be
+    read, and a write that was stopped is simply started again; a complete one is never overwritten.
+    A folder that PyArrow can't reach is refused before any work is done.
 
     Null html is an empty payload, and payloads of any length are stored whole. A missing URL
     becomes ``about:blank``. A null id comes after all others, equal ids are ordered by URL, and of
@@ -71,10 +72,12 @@ def write_archives(
     """
     spark = pages.sparkSession
     root = Location(spark, str(folder))
-    archives, index = root / "archives", root / "index"
-    if archives.exists():
+    commits, attempt = Commits(root), uuid.uuid4().hex
+    if commits.latest():
         raise FileExistsError(f"There are archives in {root.uri} already")
-    target = archives.make_folder()
+    resolve(root.make_folder())
+    names = {part: f"{part}-{attempt}" for part in ("archives", "index")}
+    target, index = (root / names["archives"]).make_folder(), root / names["index"]
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
@@ -84,28 +87,32 @@ def write_archives(
     )
     writer = _Writer(target, date, _train_dictionary(rows, date, settings), settings)
     map_partitions(_with_originals(rows), writer.write, _INDEX).write.parquet(index.uri)
+    commits.add(names, after=None)
     return spark.read.schema(_INDEX).parquet(index.uri)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The response and revisit records of the files that ``write_archives`` put in ``folder``.
+    """The response and revisit records of the files that the index in ``folder`` lists.
 
     Returns ``page_id``, ``url``, ``record_type``, ``payload_digest`` and ``payload_bytes``; also
     ``payload`` for a response, and for a revisit the page that it ``refers_to``. A record that is
-    damaged, or whose payload doesn't match its digest, fails the job.
+    damaged, or whose payload doesn't match its digest, fails the job, and so does a missing file.
     """
 
-    def read(paths: Rows) -> Rows:
-        for (uri,) in paths:
-            file_system, path = resolve(uri)
+    def read(names: Rows) -> Rows:
+        for (name,) in names:
+            file_system, path = resolve(f"{archives}/{name}")
             with file_system.open_input_file(path) as file:
                 for fields, block in read_records(file):
                     if fields["warc-type"] in ("response", "revisit"):
                         yield _as_row(fields, block)
 
-    archives = Location(spark, str(folder)) / "archives"
-    files = spark.read.load(archives.uri, "binaryFile", pathGlobFilter="*.warc.zst")
-    return map_partitions(files.select("path"), read, _RECORDS)
+    root = Location(spark, str(folder))
+    if not (commit := Commits(root).latest()):
+        raise MissingInputError(f"No archives have been completed in {root.uri}")
+    archives = root.file_system.makeQualified((root / commit["archives"]).path).toString()
+    files = spark.read.schema("file string").parquet((root / commit["index"]).uri).distinct()
+    return map_partitions(files.repartition(shuffle_partitions(files)), read, _RECORDS)
 
 
 def _train_dictionary(rows: DataFrame, date: str, settings: ArchiveSettings) -> bytes:

@@ -8,11 +8,13 @@ from datetime import datetime, timezone
 import pytest
 import zstandard
 
+from gaugeflow.files import MissingInputError
 from gaugeflow.llm.jobs import archived_pages, read_table
 from gaugeflow.llm.warc import ArchiveSettings, read_archives, write_archives
 from gaugeflow.sources.tables import small_table
 from tests.compare import rows
 from tests.llm.corpus import cluttered, prose
+from tests.support import SimulatedStop, stopping_after
 
 pytestmark = pytest.mark.side_by_side
 
@@ -63,12 +65,13 @@ def test_each_record_is_a_frame_of_its_own_under_the_leading_dictionary(spark, d
     sample, day = read_table(spark, data_dir, "pages"), datetime(2025, 1, 2, tzinfo=timezone.utc)
     index = write_archives(sample, tmp_path, day, ArchiveSettings(file_bytes=100_000)).collect()
     assert len(index) == sample.count()
-    assert {row.file for row in index} == {file.name for file in tmp_path.glob("archives/*")}
+    (archives,) = tmp_path.glob("archives-*")
+    assert {row.file for row in index} == {file.name for file in archives.iterdir()}
     assert len({row.file for row in index}) > 1
 
     without_dictionary = 0
     for row in index:
-        content = (tmp_path / "archives" / row.file).read_bytes()
+        content = (archives / row.file).read_bytes()
         magic, size = struct.unpack_from("<II", content)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
         frame = content[row.offset : row.offset + row.length]
@@ -84,13 +87,29 @@ def test_each_record_is_a_frame_of_its_own_under_the_leading_dictionary(spark, d
 
 def test_a_damaged_file_fails_the_read(spark, tmp_path):
     write_archives(pages(spark, [(1, "http://a.example/", prose(5000, 1))]), tmp_path)
-    (file,) = tmp_path.glob("archives/*")
+    (file,) = tmp_path.glob("archives-*/*")
     # Cut off on purpose.
     file.write_bytes(file.read_bytes()[:-20])
     with pytest.raises(Exception, match="cut off"):
         read_archives(spark, tmp_path).collect()
 
 
+def test_a_stopped_write_is_not_read_and_can_be_started_again(spark, tmp_path):
+    listed = pages(spark, [(n, None, prose(9, n)) for n in range(3)])
+    with pytest.raises(SimulatedStop), stopping_after(0, tmp_path):
+        write_archives(listed, tmp_path)
+    with pytest.raises(MissingInputError):
+        read_archives(spark, tmp_path)
+    write_archives(listed, tmp_path)
+    assert rows(read_archives(spark, tmp_path).select("page_id")) == [(0,), (1,), (2,)]
+
+
+def test_a_folder_that_only_hadoop_can_open_is_refused_at_once(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawl.link./out", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="can't open"):
+        write_archives(pages(spark, []), "viewfs://crawl/out/today")
+
+
 def test_no_pages_give_no_records_and_archives_are_never_overwritten(spark, tmp_path):
     assert write_archives(pages(spark, []), tmp_path).count() == 0
     assert read_archives(spark, tmp_path).count() == 0
