@@ -8,9 +8,13 @@ entities, so nothing that is said can pass for a mark, and everything can be rea
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.texts import tie_break
+from gaugeflow.operators.skew import lookup, running_totals, sliced
+from gaugeflow.session import materialize
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -24,6 +28,7 @@ ATTACHMENT_TYPES = ("image", "audio", "document")
 
 _BEFORE_ROLE, _AFTER_ROLE, _END_OF_TURN = '<turn role="', '">', "</turn>\n"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+_PROMPTING_ROLE = "user"
 
 
 class PartVisitor(ABC):
@@ -109,68 +114,87 @@ def content_part(kind: str, **values: Column) -> Column:
     return F.struct(*fields)
 
 
-def format_conversations(
+def format_parts(
     turns: DataFrame,
     expansion: TokenExpansion = TokenExpansion(),
     learned_role: str = "assistant",
-    turns_per_example: int = 64,
+    long_conversation: int = 2048,
 ) -> DataFrame:
-    """Flatten rows of ``conv_id``, ``turn``, ``role`` and ``parts`` into training examples.
+    """Flatten rows of ``conv_id``, ``turn``, ``role`` and ``parts`` into formatted segments.
 
-    An example covers ``turns_per_example`` turn numbers from its ``first_turn``, so a conversation
-    of any length is spread over tasks. Its examples, joined in order, are the whole conversation.
+    Returns per part: ``conv_id``, its ``segment`` and that one's ``offset`` in the conversation,
+    the ``prompts`` (user turns) so far, and either its ``loss_span`` if ``learned_role`` wrote it
+    or its ``attachment`` (number, type, uri, place and tokens). Places count code points from 0.
 
-    Returns per example: ``conv_id``, ``first_turn``, the ``formatted`` text, the ``loss_spans`` of
-    what ``learned_role`` wrote, the ``attachments`` in order (number, type, uri, place and tokens)
-    and their ``attachment_tokens``. Places count code points from 0.
+    No conversation is gathered. One with more than ``long_conversation`` turns is cut into slices
+    of its order, across which running totals carry the numbers and places; that changes no result.
 
     A null role, text or list of parts is empty, and no text is shortened. Rows with a null
-    ``conv_id`` form one conversation, and those with a null turn an example whose ``first_turn`` is
-    null. Rows that share a turn number are all kept, ordered by role and content. Other columns
-    are ignored, and an empty table gives no examples.
+    ``conv_id`` form one conversation. Turn numbers give only the order, null last. Rows that share
+    one are all kept, ordered by role and then by the ``tie_break`` of their texts. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    example = ["conv_id", "first_turn"]
-    turn, part = F.col("turn").cast("long"), F.col("part")
-    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    first_turn = (turn - F.pmod(turn, F.lit(turns_per_example))).alias("first_turn")
-    by_turn = Window.partitionBy(*example).orderBy("turn", "role", "parts")
-    parts = (
-        turns.select("conv_id", first_turn, turn.alias("turn"), role, "parts")
-        .withColumn("turn", F.row_number().over(by_turn))
-        .withColumn("n_parts", F.array_size("parts"))
-        .select("*", F.posexplode_outer("parts").alias("place", "part"))
-        .drop("parts")
-    )
-
-    by_part = Window.partitionBy(*example).orderBy("turn", "place")
-    so_far = by_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part, number = F.col("part"), F.col("number")
     attached = F.coalesce(part["type"].isin(*ATTACHMENT_TYPES), F.lit(False))
-    opening = F.concat(F.lit(_BEFORE_ROLE), escape(F.col("role")), F.lit(_AFTER_ROLE))
-    more_follow = F.col("place") < F.col("n_parts") - 1
-    from_body_on = F.length("body") + F.length("closing")
-    laid_out = (
-        parts.withColumn("number", F.count_if(attached).over(so_far))
-        .withColumn("opening", F.when(F.col("place") > 0, "").otherwise(opening))
-        .withColumn("body", _Rendering(F.col("number")).visit(part))
-        .withColumn("closing", F.when(more_follow, "").otherwise(_END_OF_TURN))
-        .withColumn("start", F.sum(F.length("opening") + from_body_on).over(so_far) - from_body_on)
-        .withColumn("tokens", expansion.visit(part))
+    opens, closes = F.col("order.place") == 0, F.col("is_last")
+    head = F.concat(F.lit(_BEFORE_ROLE), escape(F.col("order.role")), F.lit(_AFTER_ROLE))
+    opening, closing = F.when(opens, head).otherwise(""), F.when(closes, _END_OF_TURN).otherwise("")
+    # Lengths are totalled as if each number had one digit, so that one pass gives both.
+    provisional = F.length(F.concat(opening, _Rendering(F.lit(0)).visit(part), closing))
+    terms = {
+        "number": attached.cast("long"),
+        "prompts": (opens & (F.col("order.role") == _PROMPTING_ROLE)).cast("long"),
+        "end": provisional.cast("long"),
+    }
+    further_digits = sum(F.greatest(number - (10**power - 1), F.lit(0)) for power in range(1, 19))
+    end, length = F.col("end"), F.length("body").cast("long").alias("length")
+    start = (end - F.length(closing) - length).alias("start")
+    learned = (F.col("order.role") == learned_role) & ~attached & (F.col("body") != "")
+    tokens = expansion.visit(part).alias("tokens")
+    reference = F.struct(number, "part.type", "part.uri", start, length, tokens)
+    return (
+        running_totals(_parts_in_slices(turns, long_conversation), ["conversation"], "order", terms)
+        .withColumns({"body": _Rendering(number).visit(part), "end": end + further_digits})
+        .withColumn("segment", F.concat(opening, "body", closing))
+        .select(
+            "conversation.conv_id",
+            "segment",
+            (end - F.length("segment")).alias("offset"),
+            "prompts",
+            F.when(learned, F.struct(start, length)).alias("loss_span"),
+            F.when(attached, reference).alias("attachment"),
+        )
     )
 
-    def in_order(condition: Column, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
-
-    length = F.length("body").cast("long").alias("length")
-    segment = F.concat("opening", "body", "closing").alias("segment")
-    learned = (F.col("role") == learned_role) & ~attached & (F.col("body") != "")
-    reference = "number", "part.type", "part.uri", "start", length, "tokens"
-    return laid_out.groupBy(*example).agg(
-        F.array_join(in_order(F.lit(True), "turn", "place", segment)["segment"], "").alias(
-            "formatted"
-        ),
-        in_order(learned, "start", length).alias("loss_spans"),
-        in_order(attached, *reference).alias("attachments"),
-        F.sum("tokens").alias("attachment_tokens"),
+
+def assemble_examples(segments: DataFrame, prompts_per_example: int | None = None) -> DataFrame:
+    """Join the rows of ``format_parts`` into training examples, by default one per conversation.
+
+    An example is one row. Where conversations may be too long for that, ``prompts_per_example``
+    cuts them, and only ever before a user turn. Attachments keep their numbers in the conversation.
+
+    Returns ``conv_id``, ``example`` from 0, the ``formatted`` text, its ``loss_spans``, its
+    ``attachments`` in order and their ``attachment_tokens``. Places count from the example's start.
+    """
+    earlier_prompts = F.greatest(F.col("prompts") - 1, F.lit(0))
+    example = F.floor(earlier_prompts / prompts_per_example) if prompts_per_example else F.lit(0)
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "segment")))
+
+    def from_its_start(name: str) -> Column:
+        return F.transform(name, lambda s: s.withField("start", s["start"] - F.col("offset")))
+
+    return (
+        segments.withColumn("example", example.cast("long"))
+        .groupBy("conv_id", "example")
+        .agg(
+            F.array_join(in_order["segment"], "").alias("formatted"),
+            F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
+            F.sort_array(F.collect_list("attachment")).alias("attachments"),
+            F.coalesce(F.sum("attachment.tokens"), F.lit(0)).alias("attachment_tokens"),
+            F.min("offset").alias("offset"),
+        )
+        .withColumns({name: from_its_start(name) for name in ("loss_spans", "attachments")})
+        .drop("offset")
     )
 
 
@@ -206,5 +230,39 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _parts_in_slices(turns: DataFrame, long_conversation: int) -> DataFrame:
+    """A row per ``part``, with its ``order`` and ``slice``; a short conversation is one slice."""
+    # In a struct, a null id joins like any other.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", "role", "parts")
+    sizes = rows.groupBy("conversation").count()
+    long_ones = materialize(sizes.where(F.col("count") > long_conversation))
+
+    turn, place = F.col("turn").cast("long"), F.coalesce("place", F.lit(0))
+    order = F.struct(
+        turn.isNull(),
+        turn,
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        tie_break(F.concat_ws("", "parts.text")),
+        F.xxhash64("parts"),
+        F.monotonically_increasing_id(),
+    )
+    parts = (
+        lookup(rows, long_ones, ["conversation"], "left")
+        .withColumns({"order": order, "n_parts": F.array_size("parts")})
+        .select("*", F.posexplode_outer("parts").alias("place", "part"))
+        .select(
+            "conversation",
+            F.col("count").isNotNull().alias("is_long"),
+            F.col("order").withField("place", place).alias("order"),
+            F.coalesce(place >= F.col("n_parts") - 1, F.lit(True)).alias("is_last"),
+            "part",
+        )
+    )
+    whole = parts.where("NOT is_long").withColumn("slice", F.lit(0))
+    if long_ones.isEmpty():
+        return whole
+    return whole.union(materialize(sliced(parts.where("is_long"), ["conversation"], "order")))
+
+
 def _positive(measure: Column) -> Column:
     return F.when(measure > 0, measure)

@@ -5,10 +5,10 @@ The folder holds ``documents``, ``pages``, ``conversations`` and ``embeddings``
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.chat import content_part, format_conversations, loss_text, read_turns
+from gaugeflow.llm.chat import assemble_examples, content_part, format_parts, loss_text, read_turns
 from gaugeflow.llm.exact_dedup import DigestIndex, mark_exact_copies
 from gaugeflow.llm.language_id import identify_languages, train_language_model
 from gaugeflow.llm.minhash import Similarity
@@ -21,6 +21,7 @@ from gaugeflow.llm.quality import judge_quality
 from gaugeflow.llm.repair import repair_conversations, report_repairs
 from gaugeflow.llm.substring_dedup import remove_repeated_passages
 from gaugeflow.llm.tokens import ID_BYTES
+from gaugeflow.llm.url_filter import judge_captures, validity_intervals
 from gaugeflow.llm.warc import read_archives, write_archives
 from gaugeflow.session import new_folder
 
@@ -89,43 +90,44 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, prompts_per_example: int | None = None
+) -> DataFrame:
+    """Format all conversations for training; their turns hold typed ``parts`` or plain ``text``."""
+    turns = read_table(spark, data_dir, "conversations")
+    typed = turns if "parts" in turns.columns else _with_text_part(turns)
+    return assemble_examples(format_parts(typed), prompts_per_example)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain ``text``, and digest per conversation what reads back from the output.
 
     A SHA-256 can't be put together from parts, so this audit, unlike the formatting, needs each
     conversation in one row.
     """
-    parts = F.array(content_part("text", text=F.col("text")))
-    examples = format_conversations(turns.withColumn("parts", parts))
     formatted, line_break = F.col("formatted"), F.lit("\n")
+    learned = loss_text(formatted, F.col("loss_spans"))
+    read_back = {"turns": read_turns(formatted), "learned": learned}
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    read_back = F.struct(
-        F.col("first_turn").isNull(),
-        "first_turn",
-        F.array_join(lines, "").alias("said"),
-        loss_text(formatted, F.col("loss_spans")).alias("learned"),
-    )
-    conversations = (
-        examples.withColumn("turns", read_turns(formatted))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("examples"),
-        )
+    conversations = assemble_examples(format_parts(_with_text_part(turns)))
+    return conversations.withColumns(read_back).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
 
-    def whole(field: str) -> Column:
-        return F.array_join(f"examples.{field}", "")
 
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(whole("said"), 256).alias("turns_sha256"),
-        F.length(whole("learned")).cast("long").alias("loss_chars"),
-        F.sha2(whole("learned"), 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+def _with_text_part(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+
+
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each of the ``captures`` by the dated ``url_lists`` as they stood at its fetch."""
+    intervals = validity_intervals(read_table(spark, data_dir, "url_lists"))
+    return judge_captures(read_table(spark, data_dir, "captures"), intervals)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +150,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.size("positions")).alias("taken"),
+        "taken",
         "row.source",
         F.array_min("positions").alias("first_position"),
         F.array_max("positions").alias("last_position"),

@@ -44,19 +44,21 @@ def plan_curriculum(
     max_epochs: int = 3,
     seed: int = 0,
     carry: Sequence[str] = ("*",),
+    whole_documents: bool = False,
 ) -> DataFrame:
     """Decide how often each document is taken, and at which positions of training.
 
     The mix holds ``share`` of all words. A source's target is in proportion to the integral of its
     schedule, but at most ``max_epochs`` times its size; the excess goes to the others. The source
-    supplies whole documents in a seeded order, epoch after epoch, and misses its target by at most
-    half a document. A copy's position is the time at which the source's cumulative demand reaches
-    the copy's middle. A large source is cut into ranges of that order, so no task gets it whole,
-    and the result doesn't depend on partitioning.
+    supplies documents in a seeded order, epoch after epoch, and its last copy ends at the word that
+    meets the target. With ``whole_documents`` that copy is taken or left, whichever comes nearer. A
+    copy's position is the time at which the source's cumulative demand reaches the copy's middle. A
+    large source is cut into ranges of that order, so no task gets it whole, and the result doesn't
+    depend on partitioning.
 
-    Returns per row: the ``carry`` columns as the struct ``row``, ``size`` in words,
-    ``source_size``, ``target`` and the ``positions`` of its copies. Texts are shuffled only if they
-    are carried.
+    Returns per row: the ``carry`` columns as the struct ``row``, its ``draw`` in that order,
+    ``size`` in words, ``source_size``, ``target``, the words ``taken`` and the ``positions`` of its
+    copies. Texts are shuffled only if they are carried.
 
     A null source is a source of its own. A text of any length is counted whole; one that is null or
     has no words is never taken, nor is a source without a schedule. A weight that is null, negative
@@ -79,21 +81,39 @@ def plan_curriculum(
     starts = slices.select(*part, words_before("words", ["source"], "slice").alias("start"))
     sources = _with_targets(_demands(slices, schedules), share, max_epochs)
     placed = rows.join(starts.join(sources, "source"), part).withColumn(
-        "middle", F.col("start") + words_before("size", part, "draw") + F.col("size") / 2
+        "start", F.col("start") + words_before("size", part, "draw")
     )
 
-    middle, epoch_words, target = F.col("middle"), F.col("source_size"), F.col("target")
-    copies = F.when(F.col("size") > 0, F.ceil((target - middle) / epoch_words)).otherwise(0)
-    positions = F.transform(
-        numbers_below(copies), lambda epoch: _time_of((epoch * epoch_words + middle) / target)
-    )
-    return placed.select("row", "size", "source_size", "target", positions.alias("positions"))
+    size, start, epoch_words, target = map(F.col, ("size", "start", "source_size", "target"))
+    if whole_documents:
+        taken = size * F.greatest(F.ceil((target - start - size / 2) / epoch_words), F.lit(0))
+    else:
+        goal = F.round(target).cast("long")
+        in_last_epoch = F.least(size, F.greatest(goal % epoch_words - start, F.lit(0)))
+        taken = size * F.floor(goal / epoch_words) + in_last_epoch
+
+    def position(epoch: Column) -> Column:
+        middle = epoch * epoch_words + start + _words_of_copy(epoch) / 2
+        return _time_of(middle / target)
+
+    copies = numbers_below(F.when(size > 0, F.ceil(F.col("taken") / size)).otherwise(0))
+    positions = F.transform(copies, position).alias("positions")
+    decided = placed.withColumn("taken", F.when(size > 0, taken).otherwise(0))
+    return decided.select("row", "draw", "size", "source_size", "target", "taken", positions)
 
 
 def training_order(plan: DataFrame) -> DataFrame:
-    """One ``row`` and ``position`` per copy that a plan takes, range-sorted by position."""
-    copies = plan.select("row", F.explode("positions").alias("position"))
-    return copies.orderBy("position", "row.doc_id")
+    """One ``row``, ``position`` and number of ``words`` per copy of a plan, sorted by position.
+
+    Copies at the same position come in the order of their documents' draws.
+    """
+    copies = plan.select("*", F.posexplode("positions").alias("epoch", "position"))
+    words = _words_of_copy(F.col("epoch")).alias("words")
+    return copies.select("row", "position", words, "draw").orderBy("position", "draw").drop("draw")
+
+
+def _words_of_copy(epoch: Column) -> Column:
+    return F.least("size", F.col("taken") - epoch * F.col("size"))
 
 
 def _store_totals(totals: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^
 _ACTIONS = ("lift", "allow", "block")
 _RULE = ("list_name", "pattern")
 _SECONDS_PER_DAY = 86_400
+_PERIOD_DAYS = 32
+# In place of a period, for an interval that touches more than two.
+_LASTING = 2**62
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -81,14 +84,13 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         F.struct("page_id", url.alias("url"), time.alias("fetched_at")).alias("capture")
     )
 
-    day, fetched_at = F.col("day"), F.col("capture.fetched_at")
-    touches_day = (_day("valid_from") <= day) & _before_end(day - 1, _day("valid_to"))
+    fetched_at = F.col("capture.fetched_at")
     in_force = with_group_summary(
         _lookups(rows, most_labels or 1, most_segments or 0),
         ["pattern", "day"],
         {},
         spread_by="capture",
-        refine=lambda days: days.join(intervals, "pattern").where(touches_day),
+        refine=lambda days: _with_intervals(days, intervals),
     ).where((F.col("valid_from") <= fetched_at) & _before_end(fetched_at, F.col("valid_to")))
 
     precedence = "n_labels", "n_segments", "action", "valid_from"
@@ -101,6 +103,23 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def _with_intervals(days: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each ``pattern`` and ``day`` with the intervals that touch it.
+
+    They meet by periods of 32 days, so no task gets a pattern's whole history. The longer intervals
+    meet all days under a key of their own, but a list has room for only eleven of them a year.
+    """
+    day = F.col("day")
+    first, last = (F.floor(_day(end) / _PERIOD_DAYS) for end in ("valid_from", "valid_to"))
+    filed = F.when(last - first <= 1, F.sequence(first, last)).otherwise(F.lit([_LASTING]))
+    asked = F.array(F.floor(day / _PERIOD_DAYS), F.lit(_LASTING))
+    return (
+        days.withColumn("period", F.explode(asked))
+        .join(intervals.withColumn("period", F.explode(filed)), ["pattern", "period"])
+        .where((_day("valid_from") <= day) & _before_end(day - 1, _day("valid_to")))
+    )
+
+
 def _lookups(rows: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
     """Each capture under every ending of its host, with every beginning of its path."""
 

@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.chat import PART_FIELDS, format_conversations, loss_text
-from gaugeflow.llm.jobs import conversation_digests
+from gaugeflow.llm.chat import PART_FIELDS, assemble_examples, format_parts, loss_text
+from gaugeflow.llm.jobs import chat_examples, conversation_digests
 from gaugeflow.sources.tables import small_table
 from tests.compare import rows
 from tests.llm.corpus import cluttered, prose
@@ -24,6 +24,10 @@ def typed_turns(spark, listed):
     return cluttered(small_table(spark, listed, f"{TURN}, parts array<struct<{part}>>"))
 
 
+def format_conversations(turns, **options):
+    return assemble_examples(format_parts(turns, **options))
+
+
 def text(said: str | None) -> dict:
     return {"type": "text", "text": said}
 
@@ -37,8 +41,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         (1, 0, "user", [photo, text("What?"), voice]),
     ]
     examples = format_conversations(typed_turns(spark, listed))
-    plan = physical_plan(examples)
-    assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(examples))
 
     learned = loss_text(F.col("formatted"), F.col("loss_spans"))
     (example,) = examples.withColumn("learned", learned).collect()
@@ -74,11 +77,44 @@ def test_missing_parts_and_absurd_measures(spark):
     assert [attachment.tokens for attachment in second.attachments] == [1024, 1024, 750, 25, 25, 25]
 
 
-def test_a_long_conversation_is_spread_over_examples(spark):
-    listed = [(1, turn, "user", [text("a")]) for turn in range(-1, 150)]
-    examples = format_conversations(typed_turns(spark, listed))
-    assert rows(examples.select("first_turn")) == [(-64,), (0,), (64,), (128,)]
-    assert format_conversations(typed_turns(spark, [])).count() == 0
+def illustrated(numbers) -> list[tuple]:
+    """One conversation under these turn numbers, in which every prompt has a picture."""
+    return [
+        (1, turn, "assistant", [text(f"a<{n}")])
+        if n % 2
+        else (1, turn, "user", [{"type": "image", "uri": f"{n // 2 + 1}.png"}, text("?")])
+        for n, turn in enumerate(numbers)
+    ]
+
+
+def test_a_long_conversation_is_one_example_whatever_its_slices_and_numbers(as_if_large):
+    (whole,) = format_conversations(typed_turns(as_if_large, illustrated(range(300)))).collect()
+    placed = [(a.uri, whole.formatted[a.start :][: a.length]) for a in whole.attachments]
+    assert placed == [(f"{n}.png", f"<image {n}/>") for n in range(1, 151)]
+    learned = [whole.formatted[start:][:length] for start, length in whole.loss_spans]
+    assert learned == [f"a&lt;{n}" for n in range(1, 300, 2)]
+
+    renumbered = typed_turns(as_if_large, illustrated(range(-500, 29_500, 100)))
+    assert format_conversations(renumbered, long_conversation=10).collect() == [whole]
+    assert format_conversations(typed_turns(as_if_large, [])).count() == 0
+
+
+def test_equal_rows_without_a_turn_number_are_spread_over_tasks(as_if_large):
+    turns = typed_turns(as_if_large, [(None, None, "user", [text("a")])] * 3000)
+    segments = format_parts(turns).select("offset", F.length("segment"), F.spark_partition_id())
+    offsets, (length, *_), tasks = zip(*sorted(segments.collect()))
+    assert offsets == tuple(range(0, 3000 * length, length)) and len(set(tasks)) > 1
+
+
+def test_examples_are_cut_only_before_a_prompt(spark, tmp_path):
+    turns = typed_turns(spark, [(1, -1, "system", [text("Hi")]), *illustrated(range(70))])
+    turns.write.parquet(str(tmp_path / "conversations.parquet"))
+    (whole,) = chat_examples(spark, str(tmp_path)).collect()
+    first, second = chat_examples(spark, str(tmp_path), 32).orderBy("example").collect()
+    assert first.formatted + second.formatted == whole.formatted
+    assert second.formatted.startswith('<turn role="user"><image 33/>')
+    assert second.attachments[0].start == len('<turn role="user">')
+    assert second.formatted[second.loss_spans[0].start :].startswith("a&lt;65</turn>")
 
 
 def test_any_role_and_text_read_back_from_the_output(as_if_large):

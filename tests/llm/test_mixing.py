@@ -1,5 +1,7 @@
 """The mix meets its targets, and follows its schedules over the course of training."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def test_the_sample_meets_its_targets_however_it_is_partitioned(spark, as_if_lar
         target = mix["size"].sum() * weight / weights.sum()
         assert list(own["target"].unique()) == pytest.approx([target])
         assert (own["source_size"] == own["size"].sum()).all()
-        assert abs(own["taken"].sum() - target) <= own["size"].max() / 2
+        assert abs(own["taken"].sum() - target) <= 0.5
         assert np.ptp(own["taken"] / own["size"]) <= 1
     assert_same(curriculum_mix(as_if_large, data_dir), mix)
 
@@ -63,6 +65,36 @@ def test_each_stretch_of_training_has_the_mix_that_the_schedules_ask_for(as_if_l
     assert shares.to_numpy() == pytest.approx(wanted, abs=0.01)
 
 
+@pytest.mark.parametrize("whole_documents", [False, True])
+def test_every_copy_is_where_a_plain_loop_puts_it(as_if_large, whole_documents):
+    weights = {"rising": [0.0, 4.0, 5.0], "steady": [1.0], "alone": [2.0, 0.0]}
+    listed = [(n, prose(1 + n % 40, n), None, "steady" if n % 5 else "rising") for n in range(300)]
+    docs = documents(as_if_large, [*listed, (300, prose(4000, 1), None, "alone")])
+    plan = plan_curriculum(docs, schedules(as_if_large, **weights), whole_documents=whole_documents)
+
+    times, wanted = np.linspace(0, 1, 200_001), []
+    by_draw = frame(plan.select("draw", "row.doc_id", "row.source", "size", "target"))
+    for name, own in by_draw.groupby("source"):
+        rate = np.interp(times, np.linspace(0, 1, len(weights[name])), weights[name])
+        demand, target, supplied = np.cumsum([0, *(rate[1:] + rate[:-1])]), own["target"].max(), 0
+        for doc_id, size in cycle(zip(own["doc_id"], own["size"])):
+            words = size if whole_documents else min(size, round(target) - supplied)
+            if supplied + words / 2 >= target or not words:
+                break
+            position = np.interp((supplied + words / 2) / target, demand / demand[-1], times)
+            wanted.append((doc_id, words, position))
+            supplied += words
+    found = rows(training_order(plan).select("row.doc_id", "words", "position"))
+    assert np.array(found) == pytest.approx(np.array(sorted(wanted)), abs=1e-6)
+
+
+def test_copies_at_one_position_follow_their_draws(spark):
+    docs = documents(spark, [(n, "a b", None, f"s{n}") for n in range(9)])
+    plan = plan_curriculum(docs, ramp_schedules(docs, [1]))
+    ordered = training_order(plan).select("row.doc_id", "position").collect()
+    assert ordered == [(doc_id, 0.5) for _, doc_id in rows(plan.select("draw", "row.doc_id"))]
+
+
 def test_odd_rows_and_odd_schedules(spark):
     listed = [*[(1, "a b", None, "x")] * 2, (None, prose(100_000, 1), None, "x")]
     listed += [(2, "a b", None, "unscheduled"), (3, "a b", None, "absurd"), (4, "", None, "x")]

@@ -1,6 +1,7 @@
 """Every stage's decisions take effect, and a stopped run goes on where it was."""
 
 from collections import Counter
+from itertools import islice
 
 import pytest
 
@@ -46,6 +47,19 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     assert copies == {-1 if doc_id is None else doc_id: n for doc_id, n in mixed.items()}
 
 
+def test_the_curriculum_survives_packing(as_if_large, tmp_path):
+    docs = documents(as_if_large, [(n, prose(30, n), None, f"s{n % 3}") for n in range(300)])
+    mixed = corpus_pipeline.mix_sources(as_if_large, docs, tmp_path)
+    curriculum = iter([row.doc_id for row in mixed.collect()])
+    mixed.write.parquet(str(tmp_path / "mixed"))
+    stored = as_if_large.read.parquet(str(tmp_path / "mixed"))
+    pieces = frame(corpus_pipeline.pack_sequences(as_if_large, stored, tmp_path))
+    sections = pieces.drop_duplicates("row_id").groupby("section")["doc_id"]
+    assert list(sections.groups) == [0, 1, 2, 3]
+    for _, ids in sections:
+        assert Counter(ids) == Counter(islice(curriculum, len(ids)))
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

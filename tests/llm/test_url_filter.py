@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from gaugeflow.llm.jobs import capture_verdicts
 from gaugeflow.llm.url_filter import judge_captures, validity_intervals
 from gaugeflow.sources.tables import small_table
 from tests.compare import rows
@@ -112,3 +113,14 @@ def test_an_empty_list_blocks_nothing_and_no_captures_give_no_rows(spark):
     assert rows(judge_captures(one, intervals(spark)).select("blocked")) == [(False,)]
     lists = intervals(spark, ("main", "a.example", "block", 0, None))
     assert judge_captures(captures(spark, []), lists).count() == 0
+
+
+def test_the_job_finds_short_and_long_intervals_over_years(spark, tmp_path):
+    spans = [(24 * day, 24 * day + 5 * day + 1) for day in (1, 40, 100, 150, 300, 500, 700)]
+    entries = [("main", "a.example", "block", "spam", at(start), at(end)) for start, end in spans]
+    small_table(spark, entries, ENTRIES).write.parquet(str(tmp_path / "url_lists.parquet"))
+    hours = range(0, 22_000, 6)
+    listed = captures(spark, [(hour, "http://a.example", hour) for hour in hours])
+    listed.write.parquet(str(tmp_path / "captures.parquet"))
+    wanted = [(hour, any(start <= hour < end for start, end in spans)) for hour in hours]
+    assert rows(capture_verdicts(spark, str(tmp_path)).select("page_id", "blocked")) == wanted
