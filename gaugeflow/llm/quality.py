@@ -117,8 +117,8 @@ def judge_quality(
 ) -> DataFrame:
     """Measure every text, let the rules vote, and weigh the votes by the rules' accuracies.
 
-    Those are estimated from all of ``docs``, unless a ``model`` of an earlier corpus is given. Texts
-    are read once and never shuffled.
+    Those are estimated from all of ``docs``, unless a ``model`` of an earlier corpus is given.
+    Texts are read once and never shuffled.
 
     Returns per row the columns of ``measure_texts``, its ``votes`` in the order of the rules, the
     names of those with ``objections``, the posterior ``quality``, ``base_failed`` and ``kept``.

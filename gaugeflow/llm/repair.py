@@ -44,10 +44,10 @@ def repair_conversations(
     """The cheapest edits after which each conversation's role initials match ``(s?(ua)+)?``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A row's fault is the first of
-    ``blank`` (no word), ``duplicate`` (its role and text came earlier) and ``truncated`` (it doesn't
-    end in ``.``, ``!`` or ``?``). A row is kept (K), given another role (R) or deleted (D), which a
-    blank or duplicate one must be, and an empty turn can be inserted (I) anywhere. Of equally cheap
-    repairs, that whose letters sort first is chosen.
+    ``blank`` (no word), ``duplicate`` (its role and text came earlier) and ``truncated`` (it
+    doesn't end in ``.``, ``!`` or ``?``). A row is kept (K), given another role (R) or deleted (D),
+    which a blank or duplicate one must be, and an empty turn can be inserted (I) anywhere. Of
+    equally cheap repairs, that whose letters sort first is chosen.
 
     The search sees only signatures of roles and faults, and works once on each distinct ending
     among all conversations. A long conversation is cut into segments of at most ``segment_rows``,
@@ -85,9 +85,9 @@ def repair_conversations(
 def report_repairs(edits: DataFrame) -> DataFrame:
     """Per conversation, what was wrong with it and what the ``edits`` make of it.
 
-    Returns ``conv_id``; the turn numbers that it skips as ``gaps``; its ``blank``, ``duplicate`` and
-    ``truncated`` rows; its ``illegal`` pairs of neighbouring roles; the total ``cost``; the edits'
-    letters as ``audit``; and the ``repaired_sha256`` of its ``role:text`` lines.
+    Returns ``conv_id``; the turn numbers that it skips as ``gaps``; its ``blank``, ``duplicate``
+    and ``truncated`` rows; its ``illegal`` pairs of neighbouring roles; the total ``cost``; the
+    edits' letters as ``audit``; and the ``repaired_sha256`` of its ``role:text`` lines.
 
     A SHA-256 can't be put together from parts, so each conversation streams through one task, which
     holds only its audit.
@@ -99,7 +99,8 @@ def report_repairs(edits: DataFrame) -> DataFrame:
 
     line = F.concat("new_role", F.lit(":"), "text").cast("binary")
     ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "step")
-    shown = ordered.select("conv_id", "edit", "cost", "turn", F.left("role", F.lit(1)), "fault", line)
+    initial = F.left("role", F.lit(1))
+    shown = ordered.select("conv_id", "edit", "cost", "turn", initial, "fault", line)
     return map_partitions(shown, report, _REPORT)
 
 

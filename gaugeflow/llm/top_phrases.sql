@@ -10,7 +10,9 @@ WITH pieces AS (
     )
 ), windows AS (
     SELECT lang, word AS x, lead(word) OVER w AS y, lead(word, 2) OVER w AS z
-    FROM (SELECT piece, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces)
+    FROM (
+        SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces
+    )
     WINDOW w AS (PARTITION BY piece ORDER BY place)
 ), ones AS (
     SELECT lang, x, count(*) AS a FROM windows GROUP BY ALL
