@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is a source of its own, and texts without words go.
     """
-    plan = plan_curriculum(docs, ramp_schedules(docs, SOURCE_WEIGHTS))
+    plan = plan_curriculum(docs, ramp_schedules(docs, SOURCE_WEIGHTS), whole_documents=True)
     return training_order(plan).select("row.*")
 
 
@@ -56,7 +56,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     the curriculum by reading in the order of ``section`` and ``step_id``.
     """
     section = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1)
-    return list_pieces(pack_documents(docs, default_tokenizer(), section=section))
+    pieces = list_pieces(pack_documents(docs, default_tokenizer(), section=section))
+    return pieces.withColumn("section", F.col("section").try_cast("long"))
 
 
 STAGES = [

@@ -32,7 +32,7 @@ def add_hours(ts: Column | str, hours: Column | int) -> Column:
 
 
 def ceil_to_millisecond(ts: Column | str) -> Column:
-    """``ts`` rounded up. A watermark counts milliseconds, and so passes a deadline when ``ts`` does."""
+    """``ts`` rounded up, so that a watermark in milliseconds passes a deadline when it does."""
     return F.timestamp_micros(F.unix_micros(ts) + F.pmod(-F.unix_micros(ts), F.lit(1_000)))
 
 

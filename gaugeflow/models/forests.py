@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
@@ -35,7 +35,8 @@ class ForestSettings:
     A few absurd labels would decide most splits of a pooled forest. So a label that
     ``screen_spikes`` finds in its basin's series is learnt as its neighbours' mean, if it also
     stands out by over ``spike_size`` times the usual range of all labels. A flood of two hours, and
-    a label beside a gap or at either end, is left alone. None learns every label as it is.
+    a label beside a gap or at either end, is left alone. As a sensor's dropout may be among those,
+    no forecast lies that far below the median of the lowest basin. None turns both rules off.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -57,7 +58,8 @@ class ForestSettings:
 class TrainingSet:
     """A summary of the examples of one model; ``key`` is like ``{"target": "outlet_flow"}``.
 
-    ``usual_range`` is the distance from the 5th to the 95th percentile of the labels.
+    ``usual_range`` is the distance from the 5th to the 95th percentile of the labels. ``floor`` is
+    the lowest forecast, where that isn't the lowest label.
     """
 
     key: dict[str, str | int]
@@ -67,6 +69,12 @@ class TrainingSet:
     label_mean: float
     usual_range: float
     feature_means: dict[str, float]
+    floor: float | None = None
+
+    @property
+    def forecast_range(self) -> tuple[float, float]:
+        """The lowest and the highest forecast."""
+        return self.label_min if self.floor is None else self.floor, self.label_max
 
     @property
     def trainable(self) -> bool:
@@ -114,12 +122,12 @@ class Forecaster:
         """
         summary = self.trained_on
         own = summary.select(rows).fillna({n: summary.feature_means[n] for n in self.features})
-        low, high = F.lit(summary.label_min), F.lit(summary.label_max)
+        low, high = map(F.lit, summary.forecast_range)
         return self.forest.transform(_assemble(own, self.features)).select(
             *rows.columns,
             F.lit(summary.n_examples).cast("long").alias("n_examples"),
-            low.alias("label_min"),
-            high.alias("label_max"),
+            F.lit(summary.label_min).alias("label_min"),
+            F.lit(summary.label_max).alias("label_max"),
             F.lit(summary.label_mean).alias("training_mean"),
             # Averaging equal leaves can overshoot their value in the last digit.
             F.least(F.greatest("prediction", low), high).alias("projected"),
@@ -155,11 +163,13 @@ def training_sets(
     return [TrainingSet(**row.asDict(recursive=True)) for row in sorted(summaries.collect())]
 
 
-def screen_labels(rows: DataFrame, training_set: TrainingSet, settings: ForestSettings) -> DataFrame:
-    """Add to the rows of one set what their labels are ``learnt_as``, unless they say so already."""
+def screen_labels(
+    rows: DataFrame, training_set: TrainingSet, settings: ForestSettings
+) -> DataFrame:
+    """Add to the rows of one set what their labels are ``learnt_as``, unless they have it."""
     if "learnt_as" in rows.columns:
         return rows
-    margin = (settings.spike_size or 0) * training_set.usual_range
+    margin = _absurd_distance(training_set, settings)
     if not 0 < margin < training_set.label_max - training_set.label_min:
         return rows.withColumn("learnt_as", F.col("label"))
     # Without a time of their own, labels lie a fixed number of hours after their rows.
@@ -168,6 +178,20 @@ def screen_labels(rows: DataFrame, training_set: TrainingSet, settings: ForestSe
     return screened.drop("is_spike").withColumnRenamed("screened_value", "learnt_as")
 
 
+def with_floor(rows: DataFrame, training_set: TrainingSet, settings: ForestSettings) -> TrainingSet:
+    """The summary of these rows with a ``floor``, if any of their labels is absurdly low."""
+    margin, lowest = _absurd_distance(training_set, settings), training_set.label_min
+    if training_set.floor is not None or not 0 < margin < training_set.label_mean - lowest:
+        return training_set
+    medians = rows.groupBy(*BASIN).agg(F.percentile_approx("label", 0.5).alias("median"))
+    (lowest_median,) = medians.agg(F.min("median")).first()
+    return replace(training_set, floor=max(lowest, lowest_median - margin))
+
+
+def _absurd_distance(training_set: TrainingSet, settings: ForestSettings) -> float:
+    return (settings.spike_size or 0) * training_set.usual_range
+
+
 def train_forecaster(
     examples: DataFrame, training_set: TrainingSet, settings: ForestSettings
 ) -> Forecaster:
@@ -191,7 +215,8 @@ def train_forecaster(
     )
     with cached(rows.select("label", *settings.features)) as kept:
         forest = regressor.fit(_assemble(kept, settings.features))
-    return Forecaster(training_set, settings.features, forest)
+    summary = with_floor(training_set.select(examples), training_set, settings)
+    return Forecaster(summary, settings.features, forest)
 
 
 def train_forecasters(

@@ -21,13 +21,13 @@ def as_pipeline(forecaster: Forecaster) -> PipelineModel:
 
     A null or NaN feature takes its mean in training, so a row's forecast depends on no other row.
     """
-    summary = forecaster.trained_on
+    summary, means = forecaster.trained_on, forecaster.trained_on.feature_means
     filled = {name: f"__filled_{name}" for name in forecaster.features}
     fills = ", ".join(
-        f"coalesce(nanvl(double({name}), NULL), {_exactly(summary.feature_means[name])}) AS {column}"
+        f"coalesce(nanvl(double({name}), NULL), {_exactly(means[name])}) AS {column}"
         for name, column in filled.items()
     )
-    low, high = _exactly(summary.label_min), _exactly(summary.label_max)
+    low, high = map(_exactly, summary.forecast_range)
     working = ", ".join([*filled.values(), _VECTOR, _PREDICTION])
     bounded = f"least(greatest({_PREDICTION}, {low}), {high}) AS projected"
     return PipelineModel(

@@ -42,7 +42,8 @@ def with_validity(copies: DataFrame, keys: Sequence[str]) -> DataFrame:
         keep_latest(dated, [*keys, "known_from"], ARCHIVE_RANK)
         .withColumn("is_news", is_news)
         .where("is_news")
-        .select(*keys, "value", "known_from", F.lead("known_from").over(history).alias("known_until"))
+        .withColumn("known_until", F.lead("known_from").over(history))
+        .select(*keys, "value", *VALIDITY)
     )
 
 
@@ -67,7 +68,8 @@ def greatest_known(
         .where("asked")
     )
 
-    first, last = -F.expr("shiftright(-known_from, level)"), F.expr("shiftright(known_until, level)") - 1
+    first = -F.expr("shiftright(-known_from, level)")
+    last = F.expr("shiftright(known_until, level)") - 1
     blocks = (
         valued.where(until.isNotNull())
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(until - since)) - 1)))

@@ -59,9 +59,10 @@ def input_drift(
         return F.struct(position.alias("value"), F.lit(is_probe).alias("is_probe"))
 
     is_probe, position = F.col("point.is_probe"), F.col("point.value")
+    step_and_probe = F.array(point(value, False), point(value + tolerance, True))
     points = (
         lookup(samples.dropna(subset="value"), comparable.select(*_COMPARISON), _COMPARISON)
-        .withColumn("point", F.explode(F.array(point(value, False), point(value + tolerance, True))))
+        .withColumn("point", F.explode(step_and_probe))
         .select(
             *_COMPARISON,
             "point",

@@ -43,7 +43,7 @@ REACH_HOURS = max(SATURATION_HOURS - 1, *LAG_HOURS)
 def bridge_ratings(
     stations: DataFrame, documents: DataFrame, rolled_out: DataFrame | None = None
 ) -> DataFrame:
-    """The rating parameters of each basin's bridge station, with the curves ``rolled_out`` since."""
+    """The rating parameters of each basin's bridge, with the curves ``rolled_out`` since."""
     bridges = resolve_rating_params(stations.where(F.col("site_role") == "bridge"), documents)
     return with_rollouts(bridges, rolled_out).select(*BASIN, *RATING_COLUMNS)
 
@@ -98,7 +98,7 @@ def build_features(
 
 
 def rerate(features: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The feature rows, with the bridge's flow estimated anew in the basins that ``ratings`` lists."""
+    """The feature rows, with the bridge's flow estimated anew in the basins of ``ratings``."""
     anew = F.when(F.col("breakpoint").isNotNull(), apply_rating(F.col("bridge_height")))
     return (
         features.join(ratings, list(BASIN), "left")

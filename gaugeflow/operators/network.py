@@ -45,8 +45,10 @@ def place_rain(rain: DataFrame, locations: DataFrame) -> DataFrame:
     return lookup(rain, listed, ["location_id"])
 
 
-def window_ends(as_of: datetime | None, days: int, whole_days: bool = False) -> tuple[Column, Column]:
-    """The first and the last instant of the ``days`` before ``as_of``, or of their whole UTC days."""
+def window_ends(
+    as_of: datetime | None, days: int, whole_days: bool = False
+) -> tuple[Column, Column]:
+    """The first and last instant of the ``days`` before ``as_of``, or of their whole UTC days."""
     end = F.lit(as_of).cast("timestamp")
     start = add_hours(end, -24 * days)
     if not whole_days:

@@ -55,7 +55,9 @@ def with_rollouts(resolved: DataFrame, rolled_out: DataFrame | None) -> DataFram
     return joined.withColumns(chosen).select(*resolved.columns)
 
 
-def curves_to_roll_out(in_force: DataFrame, refitted: DataFrame, precision: float = 1e-12) -> DataFrame:
+def curves_to_roll_out(
+    in_force: DataFrame, refitted: DataFrame, precision: float = 1e-12
+) -> DataFrame:
     """The ``refitted`` curves, each with the ``params_id`` of the document that it replaces.
 
     Two fits of the same pairs can differ in their last digits. So a curve in force is kept where

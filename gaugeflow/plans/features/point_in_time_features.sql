@@ -18,7 +18,8 @@ WITH copies AS (
     FROM gauge_copies JOIN stations USING (site_id)
 ), records AS (
     SELECT basin_id, run_ts,
-           max(hour) FILTER (series IN ('bridge_height', 'outlet_height') AND value IS NOT NULL) AS ts,
+           max(hour) FILTER (series IN ('bridge_height', 'outlet_height') AND value IS NOT NULL)
+               AS ts,
            min(hour) FILTER (series NOT LIKE 'precip%') AS first_hour,
            count(value) FILTER (series = 'lake_height') > 0 AS has_lake
     FROM runs JOIN revisions USING (basin_id)

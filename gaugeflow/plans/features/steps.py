@@ -30,7 +30,8 @@ def read_bridge_ratings(
 ) -> DataFrame:
     """Each basin's bridge rating: as rolled out in ``outputs``, else as saved, else the defaults.
 
-    With ``use_refits``, all curves that calibration jobs have stored there count as saved documents.
+    With ``use_refits``, all curves that calibration jobs have stored there count as saved
+    documents.
     """
     documents = inputs.read_optional("rating_params")
     for name in ("calibrated_rating_params", "refitted_rating_params"):
@@ -56,7 +57,8 @@ def operational_features(
     inputs: Inputs, outputs: Outputs | None = None, use_refits: bool = False
 ) -> DataFrame:
     """The features of the published forecasts: rain by local clock, unknown bridge flow as 0."""
-    return build_features(read_basin_hours(inputs), read_bridge_ratings(inputs, outputs, use_refits))
+    hours = read_basin_hours(inputs)
+    return build_features(hours, read_bridge_ratings(inputs, outputs, use_refits))
 
 
 def backtest_features(inputs: Inputs) -> DataFrame:

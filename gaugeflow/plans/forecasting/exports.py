@@ -46,6 +46,7 @@ def export_and_verify(outputs: Outputs) -> DataFrame:
     forecasters = model_registry(outputs).load().forecasters
     compared = reduce(DataFrame.union, concurrently(spark, export, forecasters), nothing)
     exported = [forecaster.trained_on.key["target"] for forecaster in forecasters]
-    outputs.report("targets_not_exported", all_targets(spark).where(~F.col("target").isin(exported)))
+    left_out = all_targets(spark).where(~F.col("target").isin(exported))
+    outputs.report("targets_not_exported", left_out)
     outputs.report("export_disagreements", compared.where("NOT projected <=> original_projected"))
     return compared

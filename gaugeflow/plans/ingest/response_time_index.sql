@@ -7,7 +7,8 @@ WITH responses AS (
     FROM rain_payloads p LEFT JOIN rain_response_entries USING (payload_id)
 ), days AS (
     SELECT feed, fetched::DATE AS fetch_date, count(DISTINCT payload_id) AS n_responses,
-           min(ts) AS first_ts, max(ts) AS last_ts, max(max(fetched)) OVER (PARTITION BY feed) AS as_of
+           min(ts) AS first_ts, max(ts) AS last_ts,
+           max(max(fetched)) OVER (PARTITION BY feed) AS as_of
     FROM responses
     GROUP BY feed, fetch_date
 )

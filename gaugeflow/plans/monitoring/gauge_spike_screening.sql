@@ -1,6 +1,7 @@
 -- uses: gauge_hourly_means
 WITH compared AS (
-    SELECT basin_id, series, ts, value, lag(value) OVER hours AS before, lead(value) OVER hours AS after,
+    SELECT basin_id, series, ts, value,
+           lag(value) OVER hours AS before, lead(value) OVER hours AS after,
            quantile_cont(value, [0.05, 0.5, 0.95]) OVER (PARTITION BY basin_id, series) AS p
     FROM gauge_hourly_means
     WINDOW hours AS (PARTITION BY basin_id, series ORDER BY ts)

@@ -44,8 +44,10 @@ def gauge_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outages(gauge_hourly_means(spark, data_dir))
 
 
-def gauge_spike_screening(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every hourly gauge series with its one-hour spikes levelled, and report each of them."""
+def gauge_spike_screening(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store every hourly gauge series with its one-hour spikes levelled, and report those."""
     outputs = Outputs(spark, out_dir)
     screened = screen_spikes(gauge_hourly_means(spark, data_dir).drop("n_readings"), BASIN_SERIES)
     stored = outputs.table("screened_series", time="ts", key="basin_id").replace(screened)

@@ -12,7 +12,8 @@ WITH cells AS (
     FROM (SELECT DISTINCT day AS utc_date FROM cells)
     JOIN cells ON day BETWEEN utc_date - 5 AND utc_date
 ), placed AS (
-    SELECT *, min(earlier) OVER whole - own > 1e-7 AS below, own - max(earlier) OVER whole > 1e-7 AS above,
+    SELECT *, min(earlier) OVER whole - own > 1e-7 AS below,
+           own - max(earlier) OVER whole > 1e-7 AS above,
            abs(count(own) OVER up_to / count(own) OVER whole
                - count(earlier) OVER up_to / count(earlier) OVER whole) AS gap
     FROM samples

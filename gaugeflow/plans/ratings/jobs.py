@@ -103,7 +103,9 @@ def rating_params_refresh(
     return updated
 
 
-def rating_refit_rollout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rating_refit_rollout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Refit the ratings, put them in force over all stored history, and show each hour's new flow.
 
     Every later feature build in ``out_dir`` uses these curves, and so do its incremental table and
@@ -112,10 +114,12 @@ def rating_refit_rollout(spark: SparkSession, data_dir: str, out_dir: str | None
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     hand_set = features.read_bridge_ratings(inputs)
     before = materialize(features.read_bridge_ratings(inputs, outputs))
-    first_build = features.feature_table(outputs).replace(features.operational_features(inputs, outputs))
+    rows = features.operational_features(inputs, outputs)
+    first_build = features.feature_table(outputs).replace(rows)
 
     refreshed = rating_params_refresh(spark, data_dir, outputs.folder.uri)
-    in_force = with_rollouts(rating_params_resolved(spark, data_dir), features.read_rollouts(outputs))
+    saved = rating_params_resolved(spark, data_dir)
+    in_force = with_rollouts(saved, features.read_rollouts(outputs))
     curves = curves_to_roll_out(in_force, refreshed.where(F.col("origin") == "fitted"))
     features.rollout_table(outputs).replace(curves)
     features.backfill_ratings(outputs, before, features.read_bridge_ratings(inputs, outputs))
@@ -123,11 +127,11 @@ def rating_refit_rollout(spark: SparkSession, data_dir: str, out_dir: str | None
     old_flows = rerate(first_build, hand_set.subtract(before)).select(
         *BASIN_HOUR, F.col("bridge_flow_est").alias("flow_before")
     )
-    bridges = inputs.read("stations").where(F.col("site_role") == "bridge").join(refreshed, "site_id")
+    bridges = inputs.read("stations").where(F.col("site_role") == "bridge")
     return (
         features.stored_features(outputs)
         .join(old_flows.hint("merge"), list(BASIN_HOUR))
-        .join(bridges, "basin_id", "left")
+        .join(bridges.join(refreshed, "site_id"), "basin_id", "left")
         .select(*BASIN_HOUR, "site_id", "origin", "bridge_height", "flow_before", "bridge_flow_est")
     )
 

@@ -30,5 +30,6 @@ def parse_bodies(landed: DataFrame, data_type: str) -> DataFrame:
     sealed = F.col("doc._unreadable").isNull() & (F.col("doc.seal") == seal)
     whole = sealed & (F.size("doc.values") == 1)
     doc = F.when(whole, F.col("doc.values")[0])
-    opened = landed.withColumn("_seal", F.xxhash64("body")).withColumn("doc", evaluated_once(parsed))
+    hashed = landed.withColumn("_seal", F.xxhash64("body"))
+    opened = hashed.withColumn("doc", evaluated_once(parsed))
     return opened.withColumn("doc", doc).drop("body", "_seal")

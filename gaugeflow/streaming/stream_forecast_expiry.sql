@@ -5,7 +5,8 @@ WITH fetches AS (
     FROM gauge_copies JOIN stations USING (site_id)
     WHERE site_role IN ('bridge', 'outlet') AND code = '00065' AND value IS NOT NULL
 ), forecasts AS (
-    SELECT basin_id, newest AS ts, min(fetched_at) AS issued_at, newest + INTERVAL 6 HOUR AS valid_ts,
+    SELECT basin_id, newest AS ts, min(fetched_at) AS issued_at,
+           newest + INTERVAL 6 HOUR AS valid_ts,
            lead(min(fetched_at)) OVER (PARTITION BY basin_id ORDER BY newest) AS renewed_at
     FROM fetches
     GROUP BY basin_id, newest

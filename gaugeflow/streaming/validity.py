@@ -47,8 +47,8 @@ def first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         clocks.append(pc.max(batch["fetched"]).as_py())
         seen = pa.concat_tables([*firsts, pa.table(batch.drop_null())], promote_options="default")
-        earliest = seen.group_by(["basin_id", "hour"], use_threads=False)
-        firsts = [earliest.aggregate([("fetched", "min")]).rename_columns({"fetched_min": "fetched"})]
+        hours = seen.group_by(["basin_id", "hour"], use_threads=False)
+        firsts = [hours.aggregate([("fetched", "min")]).rename_columns({"fetched_min": "fetched"})]
     for table in firsts:
         yield from table.add_column(0, "is_clock", pa.repeat(False, len(table))).to_batches()
         yield pa.record_batch([[True], [0], [0], [max(clocks)]], ["is_clock", *table.column_names])
@@ -75,13 +75,15 @@ def follow_basin(
     yield pd.DataFrame(rows, columns=columns, dtype=object)
 
 
-def _advance(arrivals: list[tuple[int, int]], state: GroupState) -> list[tuple[_Forecast, int | None]]:
+def _advance(
+    arrivals: list[tuple[int, int]], state: GroupState
+) -> list[tuple[_Forecast, int | None]]:
     current = _Forecast(*state.get) if state.exists else _Forecast(*arrivals[0][::-1])
     changes = []
     for fetched, hour in arrivals:
         if hour <= current.hour:
             continue
-        # A forecast that the rest of its own fetch overtakes was never issued, even if it is logged.
+        # A forecast that the rest of its own fetch overtakes was never issued, even if logged.
         lapsed = fetched > max(current.issued, current.valid_until)
         if lapsed or current.expired:
             changes.append((current._replace(expired=lapsed), fetched))

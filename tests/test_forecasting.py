@@ -124,6 +124,19 @@ def test_a_few_absurd_labels_do_not_spoil_a_forest(spark, examples):
     assert (scored["projected"] - scored["label"]).abs().mean() <= 0.7 * spread(clean["label"])
 
 
+def test_a_dropout_that_stays_in_the_labels_is_not_forecast_but_a_low_lake_is(spark, examples):
+    lakes = examples.query("target == 'lake_height'").reset_index(drop=True)
+    is_low = lakes["basin_id"] == lakes["basin_id"].max()
+    lakes = lakes[~is_low | (lakes.index % 4 == 0)].copy()
+    lakes.loc[is_low, ["label", *FEATURES]] = 800.0
+    lakes.loc[:19, ["label", *FEATURES]] = -1.0
+    rows = spark.createDataFrame(lakes)
+    settings = ForestSettings(trees=10, max_bins=512)
+    (forecaster,) = train_forecasters(rows, training_sets(rows), settings)
+    projected = frame(forecaster.score(rows)).groupby("label")["projected"].mean()
+    assert 780 < projected[-1.0] < 800 <= projected[800.0] < 850
+
+
 def test_a_spike_is_reported_and_a_two_hour_flood_reaches_the_fit(spark, tmp_path):
     flows = {50: 9000.0, 100: 5000.0, 101: 4000.0}
     sensors = [("010", STAGE), ("011", FLOW), ("013", STAGE)]

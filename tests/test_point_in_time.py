@@ -47,7 +47,7 @@ def test_late_revised_and_withdrawn_readings_against_a_rebuild_per_run(as_if_lar
         for half in range(0, 200, 23 if sensor[0] > "03" else 1)
         for value, fetched in copies(half / 2)
     ]
-    rain = [(p, clock(h), *copy) for p in range(10, 14) for h in range(-9, 99) for copy in copies(h)]
+    rain = [(p, clock(h), *c) for p in range(10, 14) for h in range(-9, 99) for c in copies(h)]
     tables = odd_network.tables() | {"gauge_readings": gauges, "rain_readings": rain}
     folder = write_tables(tmp_path, **tables | {"outlook_payloads": []})
 
@@ -107,7 +107,8 @@ def test_the_greatest_known_value_against_a_look_at_every_fact(as_if_large):
 
 
 def test_an_hour_of_a_fast_sensor_is_one_fact_however_often_it_is_confirmed(spark, tmp_path):
-    archive = [reading("013", STAGE, n / 500, 2.0, fetch - n / 500) for n in range(500) for fetch in (1.5, 7.5)]
+    times = [n / 500 for n in range(500)]
+    archive = [reading("013", STAGE, t, 2.0, fetch - t) for t in times for fetch in (1.5, 7.5)]
     tables = odd_network.tables() | {"gauge_readings": archive, "rain_readings": []}
     inputs = Inputs(spark, write_tables(tmp_path, **tables))
     names = "gauge_readings", "stations", "rain_readings", "rain_locations"

@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeflow.plans.ingest.jobs import gauge_network_ingest, observed_rain_ingest
 from gaugeflow.plans.ingest.steps import GAUGE_FEED
@@ -39,7 +38,8 @@ def test_old_files_are_skipped_but_not_one_whose_readings_lay_in_the_future(spar
     for day in range(0, 20, 2):
         write_tables(landing, gauge_payloads=[response(day, day, day - 1, day)])
     write_tables(landing, gauge_payloads=[response(day, day, day) for day in (21, 26)])
-    assert_same(gauge_network_ingest(spark, landing, out), expected(landing, "gauge_network_ingest"))
+    first = gauge_network_ingest(spark, landing, out)
+    assert_same(first, expected(landing, "gauge_network_ingest"))
 
     write_tables(landing, gauge_payloads=[response(30, 30, 30), response(31, 3, 3)])
     entries, _ = GAUGE_FEED.recent_entries(Inputs(spark, landing), Outputs(spark, out), 5, None)
@@ -71,4 +71,4 @@ def test_a_downloaded_file_that_is_written_anew_is_decoded_again(spark, tmp_path
     for day, wanted in ((-20, []), (1, [(clock(24),)])):
         file.write_text(response(1, 0, day)[-1])
         os.utime(file, (0, at(48 + day).timestamp()))
-        assert rows(gauge_network_ingest(spark, tmp_path, tmp_path).select(F.col("ts"))) == wanted
+        assert rows(gauge_network_ingest(spark, tmp_path, tmp_path).select("ts")) == wanted

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeflow.models.forests import ForestSettings, TrainingSet, screen_labels
 from gaugeflow.operators.drift import input_drift
@@ -78,9 +77,9 @@ def test_drift_equals_a_comparison_at_every_value(as_if_large):
         day: draw.integers(day // 2, 9 + day, 200) + draw.integers(0, 4, 200) * 0.7e-7
         for day in (0, 1, 2, 3, 7, 8, 20)
     }
-    listed = [(1, at(24 * day + n / 9), v) for day in days for n, v in enumerate(days[day].tolist())]
+    listed = [(1, at(24 * day + n / 9), v) for day in days for n, v in enumerate(days[day])]
     listed += [(1, at(24 * day), None) for day in (2, 2, 4)]
-    drift = input_drift(small_table(as_if_large, listed, SERIES).withColumn("x", F.col("value")), ["x"])
+    drift = input_drift(small_table(as_if_large, listed, "key int, ts timestamp, x double"), ["x"])
 
     for found, day in zip(rows(drift), sorted([*days, 4]), strict=True):
         own = days.get(day, np.empty(0))
@@ -89,7 +88,8 @@ def test_drift_equals_a_comparison_at_every_value(as_if_large):
         assert found[:5] == (at(24 * day).date(), "x", *sizes)
         moved = (None,) * 3
         if len(own) and len(earlier):
-            gaps = [np.mean(own <= x + 1e-7) - np.mean(earlier <= x + 1e-7) for x in [*own, *earlier]]
+            probes = np.append(own, earlier) + 1e-7
+            gaps = [np.mean(own <= x) - np.mean(earlier <= x) for x in probes]
             outside = np.sum(earlier.min() - own > 1e-7), np.sum(own - earlier.max() > 1e-7)
             moved = *outside, pytest.approx(np.abs(gaps).max(), abs=1e-12)
         assert found[5:] == moved
