@@ -65,7 +65,7 @@ def test_features_equal_those_of_an_archive_of_the_same_rows(spark, data_dir, re
 
 
 def test_a_stopped_refresh_resumes_with_the_step_it_was_in(spark, data_dir, refreshed, tmp_path):
-    for commits in (2, 7, 4):
+    for commits in (2, 9, 4):
         with pytest.raises(SimulatedStop), stopping_after(commits, tmp_path):
             full_refresh(spark, data_dir, tmp_path, SMALL_FOREST)
     finished = sorted(tmp_path.glob("*/rows-*"))
