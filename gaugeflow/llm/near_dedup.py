@@ -21,7 +21,7 @@ _SKETCHES = (
 # In a block of texts, this many shingles weigh as much as one more document.
 _SHINGLES_PER_ROW = 512
 # From this many members on, screening a group costs less than comparing them might.
-_CROWD = 128
+_CROWD = 32
 
 
 def mark_near_copies(
