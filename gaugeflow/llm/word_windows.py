@@ -19,7 +19,14 @@ from xxhash import xxh3_64_intdigest
 
 from gaugeflow.llm import texts
 from gaugeflow.llm.shuffles import shuffle_partitions
-from gaugeflow.llm.tasks import Batches, Rows, bounded_batches, map_batches, map_partitions, unbatched
+from gaugeflow.llm.tasks import (
+    Batches,
+    Rows,
+    bounded_batches,
+    map_batches,
+    map_partitions,
+    unbatched,
+)
 
 # It ends a piece and pads the windows that reach beyond it, so it is never a word.
 PADDING = "\n"
@@ -44,7 +51,10 @@ def count_windows(docs: DataFrame, names: Sequence[str], min_count: int) -> Data
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(texts.UNDETERMINED)).alias("lang")
     rows = docs.select(lang, texts.utf8_text())
     text_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(docs))
+    portions = text_bytes // _TEXT_BYTES_PER_BUCKET
+    n_buckets = max(portions, shuffle_partitions(docs), 2)
+    # Every partition sends a parcel to every bucket, so those that are far from full are merged.
+    rows = rows.coalesce(max(portions, docs.sparkSession.sparkContext.defaultParallelism))
 
     def send(documents: Rows) -> Rows:
         for batch in bounded_batches(documents, _TEXTS):
