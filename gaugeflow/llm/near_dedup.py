@@ -132,7 +132,10 @@ def _divide_crowds(
 
     def build() -> DataFrame:
         marked = lookup(listed, crowds, ["group"], "left")
-        crowded = marked.where(F.col("count").isNotNull()).select("id", "centrality").distinct()
+        # A set belongs to a crowd also if only the lists that it skipped are that long.
+        has_long_lists = F.col("centrality") >= _CROWD * similarity.min_matches
+        in_a_crowd = F.col("count").isNotNull() | has_long_lists
+        crowded = marked.where(in_a_crowd).select("id", "centrality").distinct()
         members = materialize(crowded.join(sets.select("id", "doc_id"), "id"))
         full_texts = docs.select(texts.doc_id(), texts.utf8_text()).join(members, "doc_id", "semi")
         shingled = map_partitions(full_texts, shingle, "doc_id bigint, shingles array<bigint>")
