@@ -21,6 +21,8 @@ _HITS = "query_id bigint, vec_id bigint, score double"
 # Below this many vectors, a shard isn't divided to give another core work.
 _SMALL_SHARD = 4096
 _WAVE_GROWTH = 16
+# The norms within a shard differ by at most this factor.
+_BAND_RATIO = 1.2
 
 
 def nearest_neighbours(
@@ -44,8 +46,8 @@ def nearest_neighbours(
 def build_index(vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """A row per ``shard`` with its ids, vectors and sorted ``arrays``, to be stored as a table.
 
-    Shards are ranges of the norm. Their vectors then lie near one sphere, which sharpens the
-    hashing, and a shard's ``max_norm`` limits the scores that can be found in it.
+    Vectors are put in bands by their norms, and each band is dealt into shards by a hash. A shard
+    then lies near one sphere, which sharpens the hashing, and its ``max_norm`` limits its scores.
     """
 
     def build(rows: Rows) -> Rows:
@@ -57,13 +59,22 @@ def build_index(vectors: DataFrame, settings: SearchSettings = SearchSettings())
             np.savez(arrays, ids=ids, vectors=stored, order=index.order, seed=settings.seed)
             yield *shard, index.max_norm, arrays.getvalue()
 
-    n_rows, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(n_rows / settings.shard_rows), min(cores, n_rows // _SMALL_SHARD))
+    band, count = ["dimensions", "band"], F.col("count")
+    cores = F.lit(vectors.sparkSession.sparkContext.defaultParallelism)
+    wanted = F.ceil(count / settings.shard_rows), F.least(cores, F.floor(count / _SMALL_SHARD))
+    banded = _usable(vectors).withColumn("band", F.round(F.log(_BAND_RATIO, "norm")))
+    bands = (
+        banded.groupBy(*band)
+        .count()
+        .withColumn("shards", F.greatest(*wanted))
+        .withColumn("end", F.sum("shards").over(Window.partitionBy("dimensions").orderBy("band")))
+    )
+    shard = F.col("end") - 1 - F.pmod(F.xxhash64("vec_id"), "shards")
     dealt = (
-        _usable(vectors)
-        .repartitionByRange(shards, "dimensions", "norm", "vec_id")
-        .sortWithinPartitions("dimensions", "vec_id")
-        .select(F.spark_partition_id(), "dimensions", "vec_id", "vector")
+        lookup(banded, materialize(bands), band)
+        .select(shard.cast("int").alias("shard"), "dimensions", "vec_id", "vector")
+        .repartition(*_SHARD)
+        .sortWithinPartitions(*_SHARD, "vec_id")
     )
     return map_partitions(dealt, build, _INDEX)
 
