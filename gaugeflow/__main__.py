@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--out", help="folder of the stored tables and models")
         if "use_refits" in parameters:
             command.add_argument("--use-refits", action="store_true", help="use fitted ratings")
+        if "retrain" in parameters:
+            command.add_argument("--retrain", action="store_true", help="replace the saved models")
         if "pace" in parameters:
             command.add_argument("--every", help='keep running, with a batch every, say, "1 hour"')
             command.add_argument("--files-per-batch", type=int, help="divide a backlog")
@@ -47,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["out_dir"] = args.out
     if "use_refits" in args:
         options["use_refits"] = args.use_refits
+    if "retrain" in args:
+        options["retrain"] = args.retrain
     if "every" in args:
         options["pace"] = Pace(args.files_per_batch, args.every)
     if "trees" in args:

@@ -57,6 +57,11 @@ class ModelRegistry:
         commit = self._commits.latest()
         return commit["notes"] if commit else None
 
+    def in_force(self) -> tuple[int, list[dict[str, str | int]]]:
+        """The version of the set in force and its models' keys, without loading any of them."""
+        commit = self._commits.latest() or {"version": 0, "models": []}
+        return commit["version"], [entry["trained_on"]["key"] for entry in commit["models"]]
+
     def save(
         self, forecasters: Sequence[Forecaster], keep_others: bool = False, **notes: Any
     ) -> None:
