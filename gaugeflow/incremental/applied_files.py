@@ -25,6 +25,25 @@ def in_files(ids: Collection[int]) -> Column:
     return F.expr(f"{_FILE_ID} IN ({', '.join(f'{n}L' for n in ids)})") if ids else F.lit(False)
 
 
+class LandedTable:
+    """The ``files`` of an input table by ``file_id``, and its ``rows``, as they are right now.
+
+    The files are known from the folder's listing, so finding the new ones costs nothing per row.
+    """
+
+    def __init__(self, inputs: Inputs, name: str) -> None:
+        # In this order, a file that lands in between is left to the next run and isn't lost.
+        self.files = inputs.files(name).select(file_id())
+        self.rows = inputs.read(name)
+
+    def beyond(self, known: StoredTable) -> tuple[DataFrame, DataFrame]:
+        """The files that a table of ``file_id``s lacks, and their rows."""
+        if not known.exists:
+            return self.files, self.rows
+        new = self.files.join(known.read(), "file_id", "left_anti")
+        return new, self.rows.where(in_files(new.agg(F.collect_list("file_id")).first()[0]))
+
+
 class AppliedFiles:
     """A stored list of input files. A file that has been written anew counts as a new one."""
 
@@ -33,16 +52,13 @@ class AppliedFiles:
         self._listings: list[DataFrame] = []
 
     def unapplied(self, name: str, optional: bool = False) -> DataFrame:
-        """The rows of a table's new files; the others aren't scanned."""
+        """The rows of a table's new files; the others aren't opened."""
         if optional and not self._inputs.has(name):
             return self._inputs.read_optional(name)
-        rows = self._inputs.read(name)
-        files = rows.select(file_id()).distinct()
-        self._listings.append(files)
-        if not self._table.exists:
-            return rows
-        new = files.join(self._table.read(), "file_id", "left_anti")
-        return rows.where(in_files(new.agg(F.collect_list("file_id")).first()[0]))
+        landed = LandedTable(self._inputs, name)
+        self._listings.append(landed.files)
+        _, rows = landed.beyond(self._table)
+        return rows
 
     def record(self) -> None:
         """Note as applied all files that were there when ``unapplied`` looked."""

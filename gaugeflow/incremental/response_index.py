@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.clock import utc_date
-from gaugeflow.incremental.applied_files import file_id, in_files
+from gaugeflow.incremental.applied_files import LandedTable, file_id, in_files
 from gaugeflow.operators.timeseries import latest_time
 from gaugeflow.session import materialize
 from gaugeflow.sources.store import StoredTable
@@ -23,31 +23,33 @@ class ResponseIndex:
     """The ``first_ts`` and ``last_ts`` that were read in each landed file, by day of fetching.
 
     Opening the index brings it up to date. New and rewritten files are decoded once, for the index
-    and for this run's result alike, and the entries of files that have gone are dropped. ``decode``
-    turns responses into entries with their other columns, and ``time`` is an entry's instant.
+    and for this run's result alike, and the entries of files that have gone are dropped. No other
+    file is opened for that. ``decode`` turns responses into entries with their other columns, and
+    ``time`` is an entry's instant.
     """
 
     def __init__(
         self,
         table: StoredTable,
-        responses: DataFrame,
+        responses: LandedTable,
         decode: Callable[[DataFrame], DataFrame],
         time: Column,
     ) -> None:
-        self._responses, self._decode = responses, decode
-        parts = materialize(
-            _with_part(responses)
-            .groupBy(*_PART)
-            .agg(F.count("*").alias("n_responses"), F.max("fetched_at").alias("fetched_at"))
+        self._responses, self._decode = responses.rows, decode
+        present = responses.files
+        self._known = table.read().join(present, "file_id", "left_semi") if table.exists else None
+        new_files, unread = responses.beyond(table)
+        unread = _with_part(unread)
+        self._new_entries = materialize(decode(unread))
+        fetches = unread.groupBy(*_PART).agg(
+            F.count("*").alias("n_responses"), F.max("fetched_at").alias("fetched_at")
         )
-        self._known = table.read().join(parts, _PART, "left_semi") if table.exists else None
-        new = parts.join(table.read(), _PART, "left_anti") if table.exists else parts
-        unread = self._responses_in(new) if table.exists else responses
-        self._new_entries = materialize(decode(_with_part(unread)))
         spans = self._new_entries.groupBy(*_PART).agg(
             F.min(time).alias("first_ts"), F.max(time).alias("last_ts")
         )
-        self.parts = table.replace(self._with_known(new.join(spans, _PART, "left")))
+        # A file without responses gets a row of nulls, or it would count as new in every run.
+        new = new_files.join(fetches.join(spans, _PART, "left"), "file_id", "left")
+        self.parts = table.replace(self._with_known(new)).dropna(subset="n_responses")
 
     @property
     def newest_fetch(self) -> datetime | None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import LOOKBACK_DAYS
 from gaugeflow.functions.clock import clock_as_utc
+from gaugeflow.incremental.applied_files import LandedTable
 from gaugeflow.incremental.response_index import ResponseIndex
 from gaugeflow.operators.network import (
     ingest_gauges,
@@ -46,7 +47,7 @@ class Feed:
         """The stored index of the feed's reading times, brought up to date."""
         time = clock_as_utc(F.col("local_time")) if self.by_local_date else F.col("ts")
         stored = outputs.table(f"response_index/{self.table}")
-        return ResponseIndex(stored, inputs.read(self.table), self._decode, time)
+        return ResponseIndex(stored, LandedTable(inputs, self.table), self._decode, time)
 
     def recent_entries(
         self, inputs: Inputs, outputs: Outputs, days: int, as_of: datetime | None

@@ -83,14 +83,24 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._load(reader, name)
 
+    def files(self, name: str) -> DataFrame:
+        """A row with the ``_metadata`` of each of a table's files, none of which is opened."""
+        form = self._required_form(name)
+        where = self._folder / (f"{name}.raw/*" if form == "raw" else f"{name}.{form}")
+        return self.spark.read.load(where.uri, "binaryFile", _FILE_SCHEMA).select("_metadata")
+
     def _form(self, name: str) -> str | None:
         forms = ("parquet", "csv", "raw") if "body" in SCHEMAS[name] else ("parquet", "csv")
         return next((form for form in forms if (self._folder / f"{name}.{form}").exists()), None)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+    def _required_form(self, name: str) -> str:
         form = self._form(name)
         if form is None:
             raise MissingInputError(f"The input table {name} doesn't exist in {self._folder.uri}")
+        return form
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str) -> DataFrame:
+        form = self._required_form(name)
         if form == "raw":
             files = reader.format("binaryFile").schema(_FILE_SCHEMA)
             return _as_landed(files.load((self._folder / f"{name}.raw/*").uri), SCHEMAS[name])

@@ -3,7 +3,7 @@
 import os
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
@@ -67,6 +67,14 @@ def replace_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     return write_tables(folder, **tables)
 
 
+def make_unreadable(files: Iterable[Path]) -> None:
+    """Fill landed files with made-up bytes but keep their sizes and times; opening one fails."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def reading(site: str, code: str, hours: float, value: float | None, delay: float = 0.5) -> tuple:
     """A row of the gauge archive, fetched ``delay`` hours after it was measured."""
     return site, code, at(hours), value, None, at(hours + delay)

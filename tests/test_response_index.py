@@ -11,7 +11,7 @@ from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import Inputs
 from tests import odd_network
 from tests.compare import assert_same, expected, rows
-from tests.support import STAGE, at, clock, replace_tables, write_tables
+from tests.support import STAGE, at, clock, make_unreadable, replace_tables, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -55,6 +55,19 @@ def test_old_files_are_skipped_but_not_one_whose_readings_lay_in_the_future(spar
     assert rows(gauge_network_ingest(spark, landing, out).select("outlet_height")) == [(7,)]
 
 
+def test_files_before_the_window_and_empty_ones_are_never_opened_again(spark, tmp_path):
+    landing, out = tmp_path / "in", tmp_path / "out"
+    write_tables(landing, stations=STATIONS, gauge_payloads=[])
+    write_tables(landing, gauge_payloads=[response(1, 1, 1), response(2, 2)])
+    assert rows(gauge_network_ingest(spark, landing, out).select("outlet_height")) == [(1,)]
+
+    make_unreadable(landing.glob("gauge_payloads.parquet/*"))
+    write_tables(landing, gauge_payloads=[response(9, 9, 9)])
+    assert rows(gauge_network_ingest(spark, landing, out).select("outlet_height")) == [(9,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        gauge_network_ingest(spark, landing, out, days=10)
+
+
 @pytest.mark.parametrize("job", [gauge_network_ingest, observed_rain_ingest])
 def test_odd_responses_that_land_in_parts_give_the_full_decode(as_if_large, tmp_path, job):
     landing, out, tables = tmp_path / "in", tmp_path / "out", odd_network.tables()
