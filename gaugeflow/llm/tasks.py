@@ -45,8 +45,10 @@ def map_batches(
     return df.mapInArrow(generate, schema)
 
 
-def bounded_batches(rows: Rows, layout: pa.Schema) -> Iterator[list[tuple]]:
-    """The rows, 256 at a time or as few as make 8 million bytes, characters and list items.
+def bounded_batches(
+    rows: Rows, layout: pa.Schema, max_rows: int = _ROWS_AT_ONCE, max_size: int = _BYTES_AT_ONCE
+) -> Iterator[list[tuple]]:
+    """The rows, ``max_rows`` at a time or as few as make ``max_size`` bytes, characters and items.
 
     A run of very long texts would otherwise be held all at once, and overflow an Arrow array.
     """
@@ -55,7 +57,7 @@ def bounded_batches(rows: Rows, layout: pa.Schema) -> Iterator[list[tuple]]:
     for row in rows:
         batch.append(row)
         held += sum(len(row[place]) for place in sized if row[place] is not None)
-        if len(batch) == _ROWS_AT_ONCE or held >= _BYTES_AT_ONCE:
+        if len(batch) == max_rows or held >= max_size:
             yield batch
             batch, held = [], 0
     if batch:

@@ -39,6 +39,9 @@ _PLAIN = bytes.maketrans(
 _TEXTS = pa.schema({"lang": pa.string(), "text": pa.binary()})
 _PARCELS = "lang string, bucket bigint, words binary, counts binary"
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+# A batch holds as much text as a bucket, as fuller parcels compress better. Only very short texts
+# reach this number first.
+_TEXTS_PER_BATCH = 1 << 16
 
 
 def count_windows(docs: DataFrame, names: Sequence[str], min_count: int) -> DataFrame:
@@ -57,7 +60,7 @@ def count_windows(docs: DataFrame, names: Sequence[str], min_count: int) -> Data
     rows = rows.coalesce(max(portions, docs.sparkSession.sparkContext.defaultParallelism))
 
     def send(documents: Rows) -> Rows:
-        for batch in bounded_batches(documents, _TEXTS):
+        for batch in bounded_batches(documents, _TEXTS, _TEXTS_PER_BATCH, _TEXT_BYTES_PER_BUCKET):
             for language, own in groupby(sorted(batch, key=itemgetter(0)), itemgetter(0)):
                 text = PADDING.encode().join(text for _, text in own)
                 yield from ((language, *parcel) for parcel in _parcels(text, names, n_buckets))

@@ -22,3 +22,9 @@ def test_long_texts_make_short_batches_and_no_row_is_lost(texts, sizes):
     batches = list(bounded_batches(iter(rows), LAYOUT))
     assert list(map(len, batches)) == sizes
     assert [row for batch in batches for row in batch] == rows
+
+
+@pytest.mark.parametrize("text, sizes", [(b"0123456789", [400, 400, 200]), (b"", [900, 100])])
+def test_a_batch_ends_at_whichever_chosen_bound_comes_first(text, sizes):
+    batches = bounded_batches(iter([(0, text, [])] * 1000), LAYOUT, max_rows=900, max_size=4000)
+    assert list(map(len, batches)) == sizes
