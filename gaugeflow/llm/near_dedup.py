@@ -99,7 +99,8 @@ def _merge_prefix_lists(sets: DataFrame, min_matches: int) -> DataFrame:
     """The ``group`` of each list in a set's prefix. Lists with the same first member are merged.
 
     Near copies share dozens of lists, which mostly begin alike, so they meet in few groups. A set
-    whose lists are long resembles many others, which is its ``centrality``.
+    whose lists are long resembles many others, which is its ``centrality``. It ``has_long_lists``
+    if enough of them for a match are crowded. A common line makes only a few so, however long.
     """
     values = sets.select("id", F.posexplode("signature").alias("coordinate", "value"))
     postings = with_group_summary(
@@ -112,9 +113,10 @@ def _merge_prefix_lists(sets: DataFrame, min_matches: int) -> DataFrame:
     by_set = postings.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("length", "term", "group"))).alias("lists"),
         F.sum("length").alias("centrality"),
+        (F.count_if(F.col("length") >= _CROWD) >= min_matches).alias("has_long_lists"),
     )
     prefix = F.slice("lists.group", 1, F.greatest(F.size("lists") - min_matches + 1, F.lit(0)))
-    return by_set.select(F.explode(F.array_distinct(prefix)).alias("group"), "id", "centrality")
+    return by_set.select(F.explode(F.array_distinct(prefix)).alias("group"), "*").drop("lists")
 
 
 def _divide_crowds(
@@ -128,13 +130,12 @@ def _divide_crowds(
 
     crowds = materialize(listed.groupBy("group").count().where(F.col("count") >= _CROWD))
     if crowds.isEmpty():
-        return listed
+        return listed.drop("has_long_lists")
 
     def build() -> DataFrame:
         marked = lookup(listed, crowds, ["group"], "left")
         # A set belongs to a crowd also if only the lists that it skipped are that long.
-        has_long_lists = F.col("centrality") >= _CROWD * similarity.min_matches
-        in_a_crowd = F.col("count").isNotNull() | has_long_lists
+        in_a_crowd = F.col("count").isNotNull() | F.col("has_long_lists")
         crowded = marked.where(in_a_crowd).select("id", "centrality").distinct()
         members = materialize(crowded.join(sets.select("id", "doc_id"), "id"))
         full_texts = docs.select(texts.doc_id(), texts.utf8_text()).join(members, "doc_id", "semi")
@@ -143,7 +144,7 @@ def _divide_crowds(
         shingled = materialize(shingled.withColumn("id", -1 - F.monotonically_increasing_id()))
         divided = group_by_prefixes(shingled, similarity.percent).join(shingled, "id")
         regrouped = divided.select("group", "doc_id").distinct().join(members, "doc_id")
-        uncrowded = marked.where(F.col("count").isNull()).drop("count")
+        uncrowded = marked.where(F.col("count").isNull()).drop("count", "has_long_lists")
         # A small group of only such members has no pair that the new groups lack.
         with_others = uncrowded.join(members, "id", "left_anti")
         return uncrowded.join(with_others, "group", "semi").unionByName(regrouped.drop("doc_id"))

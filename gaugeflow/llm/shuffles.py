@@ -30,13 +30,9 @@ def with_group_summary(
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     aggregates = [aggregate.alias(name) for name, aggregate in summary.items()]
     salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    groups = (
-        refine(salted.groupBy(*keys).agg(salts, *aggregates))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.getbit("salts", "salt") == 1)
-        .drop("salts")
-    )
-    return salted.join(groups, [*keys, "salt"])
+    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda n: F.getbit("salts", n) == 1)
+    groups = refine(salted.groupBy(*keys).agg(salts, *aggregates))
+    return salted.join(groups.withColumn("salt", F.explode(used)).drop("salts"), [*keys, "salt"])
 
 
 def first_of_each(

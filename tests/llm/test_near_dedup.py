@@ -141,6 +141,23 @@ def test_twice_the_pages_of_one_template_take_at_most_twice_the_comparisons(spar
     assert large <= 2.5 * small
 
 
+def test_a_line_that_many_pages_share_does_not_make_crowds_of_their_near_copies(spark):
+    shingled, line = spark.sparkContext.accumulator(0), prose(25, "footer")
+
+    class Counted(Similarity):
+        def shingles(self, text):
+            shingled.add(1)
+            return Similarity.shingles(self, text)
+
+    listed = [(n, f"{prose(150, n)} {line}") for n in range(300)]
+    listed += [(1000 + n, f"{text} {n}") for n, text in listed]
+    listed += [(2000 + n, f"{prose(150, 'crowd')} {n}") for n in range(50)]
+    marked = mark_near_copies(documents(spark, listed), Counted())
+    assert marked.where("kept").count() == 300 + 1
+    # Every page is sketched and confirmed. Only the crowd goes through the prefix filter as well.
+    assert shingled.value < 2.5 * len(listed)
+
+
 def test_the_prefix_filter_brings_every_similar_pair_together(as_if_large):
     draw = random.Random(4)
     sets = [
