@@ -31,6 +31,7 @@ from gaugeflow.operators.features import pointwise_features
 from gaugeflow.operators.hourly import BASIN, BASIN_HOUR, BASIN_SERIES
 from gaugeflow.operators.network import name_series, place_rain
 from gaugeflow.operators.revisions import clean_rain, clean_readings, differs
+from gaugeflow.operators.skew import even_ranges
 from gaugeflow.session import materialize
 
 _LEVELS = tuple(dict.fromkeys(UPSTREAM_SERIES + DOWNSTREAM_SERIES + ANCHOR_SERIES))
@@ -56,8 +57,10 @@ def hourly_facts(
     fallen = place_rain(clean_rain(rain), locations).withColumns(
         {"ts": clock_as_utc(F.col("local_time")), "value": F.col("precip_mm")}
     )
-    facts = with_validity(gauged.select(*columns).union(fallen.select(*columns)), columns[:3])
-    return facts.groupBy(*BASIN_SERIES, epoch_hour("ts").alias("hour"), *VALIDITY).agg(
+    copies = gauged.select(*columns).union(fallen.select(*columns))
+    copies, series_hour = copies.withColumn("hour", epoch_hour("ts")), [*BASIN_SERIES, "hour"]
+    facts = with_validity(even_ranges(copies, series_hour) or copies, [*series_hour, "ts"])
+    return facts.groupBy(*series_hour, *VALIDITY).agg(
         F.sum("value").alias("total"), F.count("value").alias("n")
     )
 
