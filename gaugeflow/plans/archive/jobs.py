@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.network import network_table, newest_points, newest_rain_entries
 from gaugeflow.operators.revisions import (
+    ARCHIVE_RANK,
     RAIN_KEY,
     READING_KEY,
+    clean_readings,
     current_rain,
     current_readings,
     keep_latest,
@@ -45,7 +47,8 @@ def gauge_archive_upsert(
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, out_dir).table("current_readings", time="ts", key="site_id")
     if not table.exists:
-        _seed(table, current_readings(inputs.read("gauge_readings")))
+        copies, keys = table.gather(clean_readings(inputs.read("gauge_readings")), READING_KEY)
+        _seed(table, keep_latest(copies, keys, ARCHIVE_RANK))
     incoming = newest_points(flatten_gauge_json(inputs.read("gauge_payloads")))
     return _merge(table, incoming, READING_KEY, "value")
 
@@ -72,7 +75,8 @@ def _seed(table: StoredTable, current: DataFrame) -> None:
 def _merge(table: StoredTable, incoming: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     incoming = materialize(incoming)
     touched = table.partitions_of(incoming)
-    table.rewrite(touched, merge_revisions(table.read(touched), incoming, keys, value))
+    merged = merge_revisions(table.read(touched), incoming, keys, value, table.gather)
+    table.rewrite(touched, merged)
     return table.read().drop("payload_id")
 
 
