@@ -78,7 +78,8 @@ def stream_hourly_means(
     def apply_batch(batch: DataFrame) -> None:
         stations = inputs.read("stations")
         touched, current = log.absorb(batch, sensor_hour)
-        means = name_series(resample_mean(current, ["site_id", "code"]), stations)
+        # An hour has few readings, so a task that took many would hold nearly as many means.
+        means = name_series(resample_mean(*log.stored.gather(current, sensor_hour)), stations)
         table.upsert(
             means.select(*BASIN_SERIES, "ts", "value", "n_readings"),
             scope=name_series(touched, stations).select(*BASIN_SERIES, F.col("hour").alias("ts")),
