@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from gaugeflow.incremental.keyed_table import KeyedTable
 from gaugeflow.incremental.revision_log import RevisionLog
 from gaugeflow.operators.revisions import keep_latest
 from gaugeflow.operators.skew import even_ranges
 from gaugeflow.sources.store import Outputs
+from gaugeflow.streaming.readings import stream_hourly_means
 from tests.compare import assert_same, rows
 from tests.support import physical_plan
 
@@ -35,3 +37,16 @@ def test_a_reading_with_very_many_copies_is_reduced_before_it_is_shuffled(spark,
     table, landed = Outputs(spark, tmp_path).table("log", "ts", "site"), copies(spark, 600_000, 1)
     assert even_ranges(landed, KEYS) is None
     assert rows(RevisionLog(table, KEYS, ["id"]).add_landed(landed).select("id")) == [(599_999,)]
+
+
+def test_a_stream_averages_its_hours_in_bounded_ranges(spark, odd_dir, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+
+    def noted(self, means, scope):
+        plans.append(physical_plan(means))
+        upsert(self, means, scope)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noted)
+    stream_hourly_means(spark, odd_dir)
+    (plan,) = plans
+    assert plan.count(" Exchange ") == plan.count("REPARTITION_BY_NUM") == 1
