@@ -100,7 +100,7 @@ def _merge_prefix_lists(sets: DataFrame, min_matches: int) -> DataFrame:
 
     Near copies share dozens of lists, which mostly begin alike, so they meet in few groups. A set
     whose lists are long resembles many others, which is its ``centrality``. It ``has_long_lists``
-    if enough of them for a match are crowded. A common line makes only a few so, however long.
+    if most of those that it skips are crowded. A common line makes only a few so, however long.
     """
     values = sets.select("id", F.posexplode("signature").alias("coordinate", "value"))
     postings = with_group_summary(
@@ -113,7 +113,7 @@ def _merge_prefix_lists(sets: DataFrame, min_matches: int) -> DataFrame:
     by_set = postings.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("length", "term", "group"))).alias("lists"),
         F.sum("length").alias("centrality"),
-        (F.count_if(F.col("length") >= _CROWD) >= min_matches).alias("has_long_lists"),
+        (2 * F.count_if(F.col("length") >= _CROWD) >= min_matches).alias("has_long_lists"),
     )
     prefix = F.slice("lists.group", 1, F.greatest(F.size("lists") - min_matches + 1, F.lit(0)))
     return by_set.select(F.explode(F.array_distinct(prefix)).alias("group"), "*").drop("lists")
