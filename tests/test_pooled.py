@@ -1,5 +1,8 @@
 """A pooled forest learns from every example, keeps little of each, and is MLlib's to apply."""
 
+from dataclasses import replace
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from gaugeflow.files import Location
+from gaugeflow.models import histograms
 from gaugeflow.models.histograms import LEAF, NODE, Grower, bin_edges
 from gaugeflow.models.mllib_format import save_forest
 from gaugeflow.models.pooled import binned_blocks, grow_forest
@@ -95,3 +99,25 @@ def test_mllib_predicts_the_means_of_the_leaves(spark, tmp_path):
     for row in forest.transform(vectors).collect():
         votes = [leaf_mean(np.frombuffer(tree, NODE), row.features.toArray()) for tree in trees]
         assert row.prediction == pytest.approx(np.mean(votes))
+
+
+def grown(grower: Grower, values: np.ndarray, depth: int) -> list[np.ndarray]:
+    block, levels = grower.block(0, 0, *grower.binned(values)[0]), []
+    for _ in range(depth):
+        levels.append(grower.best_splits(0, levels, grower.histogram(0, levels, [block])))
+    return levels
+
+
+def test_rows_pass_the_upper_levels_together_and_reach_the_same_nodes():
+    values = made_up(5_001)
+    grower = grower_for(values)
+    levels, row_by_row = grown(grower, values, 9), grown(replace(grower, max_bins=128), values, 9)
+    assert np.array_equal(np.concatenate(levels), np.concatenate(row_by_row))
+
+    def lookups_per_row(depth: int) -> int:
+        block = grower.block(0, 0, *grower.binned(values)[0])
+        with mock.patch.object(histograms, "_at", wraps=histograms._at) as lookup:
+            grower.histogram(0, levels[:depth], [block])
+        return sum(np.size(call.args[1]) > 1_000 for call in lookup.call_args_list)
+
+    assert lookups_per_row(6) == lookups_per_row(1)
