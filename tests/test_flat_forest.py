@@ -68,3 +68,12 @@ def test_a_damaged_forest_is_left_out(spark, examples, tmp_path, part):
         # Damage that is made up for the test.
         file.write_bytes(b"?" * file.stat().st_size)
     assert ModelRegistry(Location(spark, str(tmp_path))).load().forecasters == []
+
+
+def test_a_forest_is_stored_as_it_was_written_and_not_rebuilt(spark, examples, tmp_path):
+    with without_mllib():
+        forecaster = trained(examples)
+        ModelRegistry(Location(spark, str(tmp_path))).save([forecaster])
+        (loaded,) = ModelRegistry(Location(spark, str(tmp_path))).load().forecasters
+    assert loaded.score(examples).collect() == forecaster.score(examples).collect()
+    assert loaded.forest.totalNumNodes == forecaster.forest.totalNumNodes
