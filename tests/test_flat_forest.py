@@ -77,3 +77,11 @@ def test_a_forest_is_stored_as_it_was_written_and_not_rebuilt(spark, examples, t
         (loaded,) = ModelRegistry(Location(spark, str(tmp_path))).load().forecasters
     assert loaded.score(examples).collect() == forecaster.score(examples).collect()
     assert loaded.forest.totalNumNodes == forecaster.forest.totalNumNodes
+
+
+def test_features_are_ranked_without_loading_the_forest_into_mllib(examples):
+    with without_mllib():
+        forecaster = trained(examples)
+        shares = forecaster.importances()
+    wanted = dict(zip(NAMES, forecaster.forest.featureImportances.toArray()))
+    assert shares == pytest.approx(wanted, abs=1e-12)
