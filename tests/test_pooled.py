@@ -1,6 +1,7 @@
 """A pooled forest learns from every example, keeps little of each, and is MLlib's to apply."""
 
 import time
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from unittest import mock
@@ -140,3 +141,20 @@ def test_growing_a_forest_leaves_no_shuffle_files_behind(spark, tasks):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_small_nodes_compare_the_splits_of_their_filled_bins_alone():
+    values = np.random.default_rng(0).random((4, 4_000))
+    grower = Grower.fitted_to(values, 128, tried_per_split=3, min_leaf=1, seed=1)
+    levels, block = grown(grower, values, 18), grower.block(0, 0, *grower.binned(values)[0])
+    histogram = grower.histogram(0, levels, [block])
+    tracemalloc.start()
+    grower.best_splits(0, levels, histogram)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * histogram.nbytes
+
+
+def test_a_tree_that_draws_no_example_is_a_single_leaf():
+    grower = grower_for(made_up(50))
+    assert list(grower.best_splits(0, [], grower.histogram(0, [], []))["feature"]) == [LEAF]
