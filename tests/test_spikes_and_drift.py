@@ -63,6 +63,27 @@ def test_labels_at_the_end_of_a_record_or_beside_a_gap_reach_the_fit_unchanged(s
     assert rows(levelled) == [(4, clock(1), 5000, 300)]
 
 
+def test_only_basins_whose_labels_lie_far_apart_are_searched_for_spikes(spark):
+    # Made-up labels: one spike in basin 3, and one among the rows without a basin.
+    labels = spark.range(5_000).selectExpr(
+        "nullif(id DIV 100, 7) AS basin_id",
+        "timestamp_seconds(id % 100 * 3600) AS ts",
+        "IF(id IN (350, 750), 9000D, 300D) AS label",
+    )
+    summary = TrainingSet({}, 5_000, 300, 9000, 303, usual_range=200, feature_means={})
+    screened = screen_labels(labels, summary, ForestSettings())
+    assert [row.learnt_as for row in screened.collect()] == [300] * 5_000
+
+    def rows_shuffled(plan) -> int:
+        if plan.nodeName() == "Exchange":
+            return plan.metrics().apply("shuffleRecordsWritten").value()
+        if plan.nodeName().endswith("QueryStage"):
+            return rows_shuffled(plan.plan())
+        return sum(rows_shuffled(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    assert rows_shuffled(screened._jdf.queryExecution().executedPlan().executedPlan()) == 200
+
+
 def test_every_spike_is_reported_with_both_values(spark, tmp_path):
     archive = [reading("1", STAGE, n, value) for n, value in enumerate([*CALM, 0.0, *CALM])]
     folder = write_tables(tmp_path, stations=[("1", 7, "lake", None)], gauge_readings=archive)
