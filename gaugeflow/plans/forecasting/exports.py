@@ -1,6 +1,8 @@
 """Exporting the saved models, and proving on every stored feature row that nothing was lost."""
 
+import logging
 from functools import reduce
+from itertools import compress
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import FEATURES
 from gaugeflow.models.forests import Forecaster
 from gaugeflow.models.portable import export_model
+from gaugeflow.models.registry import SPARK_FAILURES
 from gaugeflow.models.reports import all_targets
 from gaugeflow.operators.examples import rows_to_score
 from gaugeflow.plans.features.steps import stored_features
@@ -17,6 +20,8 @@ from gaugeflow.session import concurrently, materialize
 from gaugeflow.sources.store import Outputs
 from gaugeflow.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 _COMPARISON = """
     basin_id bigint, ts timestamp, target string, path string, n_missing int, current_value double,
     original_projected double, projected double
@@ -37,16 +42,24 @@ def export_and_verify(outputs: Outputs) -> DataFrame:
         path = export_model(forecaster, folder)
         package = PipelineModel.load((folder / path).uri)
         own = forecaster.trained_on.select(rows).withColumn("n_missing", n_missing)
-        # Stored in between, so that no task loads the forest twice.
-        by_package = materialize(package.transform(own).withColumnRenamed("projected", "exported"))
+        by_package = package.transform(own).withColumnRenamed("projected", "exported")
         names = {"projected": "original_projected", "exported": "projected"}
         by_both = forecaster.score(by_package).withColumnsRenamed(names)
         return materialize(by_both.withColumn("path", F.lit(path)).select(*nothing.columns))
 
-    forecasters = model_registry(outputs).load().forecasters
+    saved = model_registry(outputs).load().forecasters
+    forecasters = list(compress(saved, concurrently(spark, _loads_in_mllib, saved)))
     compared = reduce(DataFrame.union, concurrently(spark, export, forecasters), nothing)
     exported = [forecaster.trained_on.key["target"] for forecaster in forecasters]
     left_out = all_targets(spark).where(~F.col("target").isin(exported))
     outputs.report("targets_not_exported", left_out)
     outputs.report("export_disagreements", compared.where("NOT projected <=> original_projected"))
     return compared
+
+
+def _loads_in_mllib(forecaster: Forecaster) -> bool:
+    try:
+        return forecaster.forest is not None
+    except SPARK_FAILURES:
+        log.exception("The model for %s can't be loaded and is left out", forecaster.trained_on.key)
+        return False
