@@ -11,9 +11,11 @@ from gaugeflow.files import Commits, Location, MissingInputError
 from gaugeflow.functions.clock import utc_date
 from gaugeflow.functions.parsing import finite, parse_export_time, parse_number, split_lines
 from gaugeflow.sources.bodies import evaluated_once
+from gaugeflow.sources.small_files import disk_path, write_lines
 
 _CSV_OPTIONS = {"header": "true", "timeZone": "UTC"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def csv_cells(files: DataFrame) -> DataFrame:
@@ -52,6 +54,19 @@ def read_series_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table.withColumns({n: finite(F.col(n)) for n, kind in table.dtypes if kind == "double"})
 
 
+def _write_by_basin(arranged: DataFrame, folder: Location) -> None:
+    options = {**_CSV_OPTIONS, "timestampFormat": _TIME_FORMAT}
+    if not (root := disk_path(folder)):
+        arranged.write.partitionBy("basin_id").options(**options).csv(folder.uri)
+        return
+    folder.make_folder()
+    columns = arranged.drop("basin_id").columns
+    basin = F.coalesce(F.col("basin_id").cast("string"), F.lit(_NULL_FOLDER))
+    name = F.concat(F.lit("basin_id="), basin, F.lit("/part-"), F.spark_partition_id())
+    line, header = F.to_csv(F.struct(*columns), options), ",".join(columns) + "\n"
+    write_lines(arranged, root, F.concat(name, F.lit(".csv")), line, header)
+
+
 class BasinCsvExport:
     """A wide table as CSV files with one folder per basin, replaced as a whole by each export."""
 
@@ -65,15 +80,13 @@ class BasinCsvExport:
         No rows leave the earlier export in use.
         """
         export = {"folder": f"export-{uuid.uuid4().hex}", "columns": wide.dtypes}
-        (
+        arranged = (
             wide.withColumn("month", F.trunc(utc_date("ts"), "month"))
             .hint("rebalance", "basin_id", "month")
             .drop("month")
             .sortWithinPartitions("basin_id", "ts")
-            .write.partitionBy("basin_id")
-            .options(**_CSV_OPTIONS, timestampFormat=_TIME_FORMAT)
-            .csv((self._location / export["folder"]).uri)
         )
+        _write_by_basin(arranged, self._location / export["folder"])
         exported = self._read(export)
         if not exported.isEmpty():
             self._commits.add(export, after=self._commits.latest())
