@@ -11,7 +11,7 @@ from gaugeflow.files import Commits, Location, MissingInputError
 from gaugeflow.functions.clock import utc_date
 from gaugeflow.functions.parsing import finite, parse_export_time, parse_number, split_lines
 from gaugeflow.sources.bodies import evaluated_once
-from gaugeflow.sources.small_files import disk_path, write_lines
+from gaugeflow.sources.small_files import disk_path, read_files, write_lines
 
 _CSV_OPTIONS = {"header": "true", "timeZone": "UTC"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
@@ -109,4 +109,5 @@ class BasinCsvExport:
     def _read(self, export: dict[str, Any]) -> DataFrame:
         folder = self._location / export["folder"]
         schema = ", ".join(f"{name} {kind}" for name, kind in export["columns"])
-        return read_series_csv(folder.spark, folder.uri, schema).select(*dict(export["columns"]))
+        rows = read_files(folder, lambda uri: read_series_csv(folder.spark, uri, schema))
+        return rows.select(*dict(export["columns"]))
