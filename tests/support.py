@@ -85,6 +85,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(df: DataFrame) -> int:
+    """Run ``df``, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 class SimulatedStop(Exception):
     """Stands for the loss of the whole application."""
 
