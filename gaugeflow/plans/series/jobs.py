@@ -6,14 +6,20 @@ from gaugeflow.config import LAG_HOURS
 from gaugeflow.operators.hourly import BASIN_SERIES, basin_grid, gauge_grid, rain_grid, saturation
 from gaugeflow.operators.skew import tasks_for
 from gaugeflow.operators.timeseries import fill_with_provenance, first_difference, lag_features
-from gaugeflow.plans.series.steps import read_basin_hours, read_named_readings, read_rain_hours
+from gaugeflow.plans.series.steps import (
+    archive_sorts,
+    read_basin_hours,
+    read_named_readings,
+    read_rain_hours,
+)
 from gaugeflow.sources.tables import Inputs
 
 
 def gauge_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every gauge series in every hour of its basin's record, null where empty."""
     inputs = Inputs(spark, data_dir)
-    return gauge_grid(read_named_readings(inputs), tasks_for(inputs.read("gauge_readings")))
+    tasks = tasks_for(inputs.read("gauge_readings"))
+    return gauge_grid(read_named_readings(inputs), tasks, archive_sorts(inputs))
 
 
 def rain_hourly_utc(spark: SparkSession, data_dir: str) -> DataFrame:
